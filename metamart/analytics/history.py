@@ -16,7 +16,8 @@ from metamart.functions.variant import KEYS_ONLY, Record, get, keys
 from metamart.operators.columns import PHYSICAL_COLUMN, column_list
 from metamart.operators.flatten import section_array
 from metamart.operators.nodes import NODE, NODE_KEY, is_model, is_published_model
-from metamart.sources.documents import CATALOG, MANIFEST, parse_bodies, readable, scope_to_registry
+from metamart.sources.documents import CATALOG, MANIFEST, parse_bodies, readable
+from metamart.sources.registry import scope_to_registry
 from metamart.sources.uploads import UPLOAD_ORDER, latest_uploads, upload_hour, upload_position
 from metamart.storage.scratch import materialize
 

@@ -10,7 +10,8 @@ from metamart.operators.nodes import nodes
 from metamart.operators.semantics import link_ends, links_between, semantic_entities
 from metamart.schemas import MART_SCHEMAS, schema_of
 from metamart.sources.descriptors import normalise_descriptors
-from metamart.sources.documents import DESCRIPTOR, MANIFEST, readable, scope_to_registry
+from metamart.sources.documents import DESCRIPTOR, MANIFEST, readable
+from metamart.sources.registry import scope_to_registry
 from metamart.sources.uploads import UPLOAD_TYPES, latest_uploads, upload_position
 from metamart.storage.scratch import materialize
 from metamart.storage.table import StoredTable

@@ -6,11 +6,28 @@ Queries that store something take an ``output`` folder, and use a new one below
 Where SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect, as an independent check.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
 _SHARED = "_shared"
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def queries_with_sql() -> list[str]:
     """The names of the queries whose result is also stated in SQL."""
     names = (entry.name.removesuffix(".sql") for entry in (files(__name__) / "sql").iterdir())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metamart.analytics import sketches
-from metamart.sources.documents import CATALOG, MANIFEST, scope_to_registry
+from metamart.sources.documents import CATALOG, MANIFEST
+from metamart.sources.registry import scope_to_registry
 from metamart.sources.uploads import UploadLog, read_documents
 
 

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -31,7 +35,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     try:
         yield
     finally:
-        for name, value in previous.items():
+        for name, value in reversed(previous.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

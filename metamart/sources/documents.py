@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metamart.functions.toml import toml_to_json
 from metamart.functions.variant import get, parse_object
 from metamart.sources.descriptors import DEFAULT_TARGET, Target, normalise_descriptors
+from metamart.sources.registry import scope_to_registry
 
 MANIFEST = "manifest"
 CATALOG = "catalog"
@@ -23,11 +24,6 @@ SECTIONS = {
 }
 
 
-def scope_to_registry(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows of registered datasources. The registry grows with the data, so Spark picks the join by its size."""
-    return rows.join(registry, "datasource", "left_semi")
-
-
 def parse_bodies(files: DataFrame, artifact: str) -> DataFrame:
     """Add ``document``, the parsed ``body`` or null, and ``state``: 'deleted', 'empty', 'unreadable' or 'ok'."""
     body = F.col("body")

@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, TimestampType
 from metamart.functions.time import HOUR, time_slot
 from metamart.schemas import schema_of
 from metamart.sources.descriptors import DEFAULT_TARGET, Target
-from metamart.sources.documents import Documents, scope_to_registry
+from metamart.sources.documents import Documents
+from metamart.sources.registry import read_registry, scope_to_registry
 
 UPLOAD_TYPES = {"upload_id": LongType(), "uploaded_at": TimestampType(), "received_at": TimestampType()}
 UPLOAD_SCHEMA = schema_of("upload_id datasource uploaded_at received_at body", **UPLOAD_TYPES)
@@ -65,7 +66,7 @@ class UploadLog:
     @cached_property
     def registry(self) -> DataFrame:
         """The names of the datasets to read; a name may be listed twice."""
-        return self.spark.read.schema(schema_of("datasource")).parquet(f"{self.folder}/dataset_registry.parquet")
+        return read_registry(self.spark, f"{self.folder}/dataset_registry.parquet")
 
     def uploads(self, artifact: str) -> DataFrame:
         """Every reported write, repeats included."""

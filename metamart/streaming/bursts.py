@@ -35,9 +35,8 @@ class UploadBurstStream(MergingStreamJob):
         return uploads.select("artifact", "upload_id", "datasource", "uploaded_at").dropDuplicates(["artifact", "upload_id"])
 
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
-        # Every batch commits exactly one version. One that comes again must run, for the state's sake, but not count.
+        # Every batch commits exactly one version, which tells whether this one has been counted already.
         if self.table.version() > batch_id:
-            updates.count()
             return
         arrived = _spans(updates)
         stored = self.table.read().join(arrived, "datasource", "left_semi")

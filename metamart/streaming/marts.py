@@ -13,7 +13,8 @@ from pyspark.sql.types import LongType, StructType
 from metamart.operators.search import keyed_search_entries
 from metamart.plans.merge import TRACKED_NODES_SCHEMA, tracked_nodes
 from metamart.schemas import MART_SCHEMAS, schema_of
-from metamart.sources.documents import DESCRIPTOR, MANIFEST, readable, scope_to_registry
+from metamart.sources.documents import DESCRIPTOR, MANIFEST, readable
+from metamart.sources.registry import scope_to_registry
 from metamart.sources.uploads import UPLOAD_ORDER
 from metamart.streaming.job import MergingStreamJob
 

@@ -1,0 +1,63 @@
+"""The Spark session and the folders of input tables."""
+
+import os
+from contextlib import ExitStack
+from pathlib import Path
+
+import pytest
+
+from metamart.session import create_session, temporary_settings
+from tests.support.corpus import write_odd_corpus
+from tests.support.tables import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    folder = tmp_path_factory.mktemp("spark")
+    session = create_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+            ),
+        },
+    )
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(folder / "shared"))
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the rest of the test."""
+    with ExitStack() as stack:
+        yield lambda changes: stack.enter_context(temporary_settings(spark, changes))
+
+
+@pytest.fixture(scope="session")
+def sample_tables():
+    """About 200 generated datasets."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    """A few dozen datasets in which nearly everything is irregular."""
+    return write_odd_corpus(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    """Tables without a single row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), registry=[])
+
+
+@pytest.fixture(params=["odd", "sample"])
+def tables(request):
+    return request.getfixturevalue(f"{request.param}_tables")
