@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from metamart.functions.text import fold, non_blank
 from metamart.functions.variant import get, or_no_elements, present_elements
-from metamart.operators.columns import (
-    DECLARED_COLUMN,
-    column_list,
-    declared_columns,
-    observed_columns,
-    with_observed_type,
-    with_type_and_index,
-)
+from metamart.operators.columns import best_known_type, indexed_columns, matched_columns
 from metamart.operators.flatten import outline, outline_rows
 from metamart.operators.lineage import distinct_edges
 from metamart.operators.nodes import IS_MODEL, IS_PUBLISHED_MODEL, NODE, NODE_KEY, inherit_attributes, published_models
@@ -26,14 +19,11 @@ def table_pages(manifests: DataFrame, catalogs: DataFrame, descriptors: DataFram
 
     Every list belongs to one table of one manifest, and so is smaller than that manifest.
     """
-    node = NODE.only(
-        *("resource_type", "is_published", "schema_name", "name", "title", "license"),
-        columns=column_list(DECLARED_COLUMN.only("data_type")),
-    )
+    node = NODE.only("resource_type", "is_published", "schema_name", "name", "title", "license")
     outlines = outline(manifests, nodes=node, semantic_models=SEMANTIC_MODEL.only("alias", "entities"))
     nodes, edges = outline_rows(outlines, "nodes"), distinct_edges(outlines)
     columns = (
-        with_type_and_index(nodes.select(*NODE_KEY, F.inline("columns")), catalogs)
+        indexed_columns(manifests, catalogs)
         .groupBy(*NODE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("column_index", "column_name", "data_type"))).alias("columns"))
     )
@@ -49,7 +39,7 @@ def table_pages(manifests: DataFrame, catalogs: DataFrame, descriptors: DataFram
         *(F.sort_array(F.collect_set(F.when(F.col("list") == name, F.col("item")))).alias(name) for name in list_names)
     )
     return (
-        inherit_attributes(nodes.where(IS_PUBLISHED_MODEL).drop("columns"), descriptors)
+        inherit_attributes(nodes.where(IS_PUBLISHED_MODEL), descriptors)
         .join(columns, NODE_KEY, "left")
         .join(lists, NODE_KEY, "left")
         .select(
@@ -92,15 +82,15 @@ def tag_facets(manifests: DataFrame, descriptors: DataFrame) -> DataFrame:
 
 def column_glossary(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Each folded name of a model column, with how widely it is used and its usual type and title."""
-    declared = declared_columns(manifests, "title", "data_type", of_node=("resource_type",)).where(IS_MODEL)
     facts = F.create_map(
         *(F.lit("datasource"), "datasource"),
-        *(F.lit("type"), non_blank(fold("data_type"))),
+        *(F.lit("type"), non_blank(fold(best_known_type()))),
         *(F.lit("title"), non_blank(F.col("title"))),
     )
     is_datasource, is_type, is_title = (F.col("fact") == name for name in ("datasource", "type", "title"))
     return (
-        with_observed_type(declared, observed_columns(catalogs, "catalog_type"))
+        matched_columns(manifests, catalogs, ["title", "data_type"], of_node=["resource_type"])
+        .where(IS_MODEL)
         .select(fold("column_name").alias("column_name"), F.explode(facts).alias("fact", "value"))
         .where("value is not null")
         .groupBy("column_name", "fact", "value")

@@ -1,15 +1,14 @@
 """Column-level lineage, read from the models' compiled SQL.
 
 Each select item gives edges from the column that it makes to the columns that it reads. Names match regardless of
-ASCII case. The subqueries of a model share one namespace, so two that use the same name for different things make the
-result too wide, not too narrow.
+ASCII case. The subqueries of a model share one namespace, so where two of them use one name for different things, a
+column is traced to the origins of both.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metamart.distributed import walks
-from metamart.distributed.ordering import top_per_group
 from metamart.functions.sql_text import columns_used, output_name, select_items, tables_used, without_comments
 from metamart.functions.text import fold
 from metamart.functions.variant import KEYS_ONLY, Field, Record, keys
@@ -21,7 +20,8 @@ from metamart.storage.scratch import materialize
 
 _NODE = NODE.only(
     *("resource_type", "is_published", "name", "alias", "schema_name", "database", "column_names"),
-    sql=Field("compiled_code", finish=without_comments),
+    reads=Field("compiled_code", finish=lambda sql: tables_used(without_comments(sql))),
+    items=Field("compiled_code", finish=lambda sql: select_items(without_comments(sql))),
 )
 _SOURCE = SOURCE.only(
     "name", "schema_name", "database", alias=Field("identifier"), column_names=Field("columns", KEYS_ONLY, keys)
@@ -38,40 +38,27 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
     nodes, sources = outline_rows(outlines, "nodes"), outline_rows(outlines, "sources")
     tables = nodes.unionByName(sources, allowMissingColumns=True).where("resource_type is distinct from 'test'")
     known = materialize(_known_columns(tables, catalogs))
-    edges = materialize(_column_edges(tables, _inputs(tables, distinct_edges(outlines)), known))
+    uses = materialize(_column_uses(nodes.join(_inputs(tables, distinct_edges(outlines)), NODE_KEY)))
+    edges = materialize(_column_edges(_with_stars_expanded(uses, known), known))
 
     published = nodes.where(IS_PUBLISHED_MODEL).select(*NODE_KEY, F.explode("column_names").alias("column_name"))
     published = published.withColumn("start_id", _vertex("unique_id", fold("column_name")))
-    # Both lists stem from one dataset's documents and grow only with those.
-    starts = published.groupBy("datasource").agg(F.collect_list("start_id").alias("starts"))
-    graphs = (
-        edges.groupBy("datasource", _vertex("unique_id", "output").alias("child"))
-        .agg(F.collect_list(_vertex("input_id", "column")).alias("inputs"))
-        .groupBy("datasource")
-        .agg(F.map_from_entries(F.collect_list(F.struct("child", "inputs"))).alias("parents"))
-    )
     source_columns = (
-        edges.groupBy("datasource", F.col("input_id").alias("unique_id"), "column")
-        .agg(F.min("spelling").alias("source_column"))
+        edges.select("datasource", F.col("input_id").alias("unique_id"), "column", "spelling")
         .join(sources.select(*NODE_KEY, F.col("database").alias("source_database")), NODE_KEY)
+        .groupBy(*NODE_KEY, "column", "source_database")
+        .agg(F.min("spelling").alias("source_column"))
         .join(known.withColumnRenamed("catalog_type", "source_type"), [*NODE_KEY, "column"], "left")
         .withColumn("reached_id", _vertex("unique_id", "column"))
         .withColumnRenamed("unique_id", "source_id")
     )
-    origins = walks.ancestors(graphs.join(starts, "datasource")).join(source_columns, ["datasource", "reached_id"])
-    return published.join(origins, ["datasource", "start_id"], "left").select(
+    reached = walks.ancestors(_graphs(edges, published))
+    origins = reached.join(source_columns.hint("merge"), ["datasource", "reached_id"])
+    return published.join(origins.hint("merge"), ["datasource", "start_id"], "left").select(
         *COLUMN_KEY, "source_id", "source_column", "source_database", "source_type", "distance"
     )
 
 
-def _vertex(table: str, column: Column | str) -> Column:
-    return F.concat_ws("\0", table, column)
-
-
-def _part(path: str, from_end: int) -> Column:
-    return F.try_element_at(path, F.lit(-from_end))
-
-
 def _known_columns(tables: DataFrame, catalogs: DataFrame) -> DataFrame:
     """The folded name (``column``) and observed type of every column that either document gives a node or source."""
     record = Record(columns=column_list(PHYSICAL_COLUMN.only("catalog_type")))
@@ -86,62 +73,93 @@ def _known_columns(tables: DataFrame, catalogs: DataFrame) -> DataFrame:
 
 
 def _inputs(tables: DataFrame, lineage: DataFrame) -> DataFrame:
-    """The node or source (``input_id``) behind each table that a model's SQL reads, and its ``qualifier`` there.
+    """Per model, the ``inputs`` that its SQL reads: each one's ``qualifier`` there and its node or source id.
 
-    Among tables of that name, a listed parent is preferred, then one with the same schema and database.
+    Among tables of the same name, a listed parent is preferred, then one with the same schema and database.
     """
-    uses = tables.select(*NODE_KEY, F.inline(tables_used("sql"))).withColumn("table", _part("path", 1))
+    reads = tables.select(*NODE_KEY, F.inline("reads")).withColumn("table", _from_end(1))
     names = F.array_distinct(F.array(*map(fold, ("name", "alias", F.substring_index("unique_id", ".", -1)))))
     candidates = tables.select(
         "datasource", F.col("unique_id").alias("input_id"), "schema_name", "database", F.explode(names).alias("table")
     )
     parents = lineage.toDF(*NODE_KEY, "input_id").withColumn("is_parent", F.lit(True))
-    preferences = (F.col("is_parent"), fold("schema_name") == _part("path", 2), fold("database") == _part("path", 3))
-    matches = (
-        uses.join(candidates, ["datasource", "table"])
+    merits = (F.col("is_parent"), fold("schema_name") == _from_end(2), fold("database") == _from_end(3))
+    shortcomings = F.struct(*(~merit.eqNullSafe(True) for merit in merits), "input_id")
+    return (
+        reads.join(candidates, ["datasource", "table"])
         .join(parents, [*NODE_KEY, "input_id"], "left")
         # A bare name that is no parent is a subquery which happens to be called like a table.
         .where("input_id != unique_id and (is_parent or size(path) > 1)")
-    )
-    order = [*(preference.desc_nulls_last() for preference in preferences), "input_id"]
-    return (
-        top_per_group(matches, [*NODE_KEY, "path", "qualifier"], order, 1)
+        .repartition(*NODE_KEY)
+        .groupBy(*NODE_KEY, "path", "qualifier")
+        .agg(F.min_by("input_id", shortcomings).alias("input_id"))
         .groupBy(*NODE_KEY)
-        .agg(F.collect_set(F.struct("qualifier", "input_id")).alias("inputs"))
+        .agg(F.collect_list(F.struct("qualifier", "input_id")).alias("inputs"))
     )
 
 
-def _column_edges(tables: DataFrame, inputs: DataFrame, known: DataFrame) -> DataFrame:
-    """From a model's ``output`` column to the ``column`` of ``input_id`` that it reads, both folded."""
+def _column_uses(models: DataFrame) -> DataFrame:
+    """Each column that a select item reads: the item's ``output``, the ``spelling`` read, and where it may be from."""
     item = F.col("item")
-    uses = (
-        tables.select(*NODE_KEY, F.explode(select_items("sql")).alias("item"))
-        .select(*NODE_KEY, fold(output_name(item)).alias("output"), F.explode(columns_used(item)).alias("path"))
-        .where("output is not null")
-        .join(inputs, NODE_KEY)
-    )
-    named = F.filter("inputs", lambda table: table["qualifier"] == fold(_part("path", 2)))["input_id"]
-    uses = uses.select(
-        *NODE_KEY,
-        "output",
-        _part("path", 1).alias("spelling"),
-        (F.size(named) > 0).alias("is_qualified"),
-        F.array_distinct(F.when(F.size(named) > 0, named).otherwise(F.col("inputs.input_id"))).alias("candidates"),
+    named = F.filter("inputs", lambda table: table["qualifier"] == fold(_from_end(2)))["input_id"]
+    is_qualified = F.size(named) > 0
+    return (
+        models.withColumn("item", F.explode("items"))
+        .select(*NODE_KEY, "inputs", fold(output_name(item)).alias("output"), "item")
+        .withColumn("path", F.explode(columns_used(item)))
+        .select(
+            *NODE_KEY,
+            "output",
+            _from_end(1).alias("spelling"),
+            is_qualified.alias("is_qualified"),
+            F.array_distinct(F.when(is_qualified, named).otherwise(F.col("inputs.input_id"))).alias("candidates"),
+        )
     )
-    uses = materialize(uses)
-    # A star passes on every column of the model that no other item makes.
+
+
+def _with_stars_expanded(uses: DataFrame, known: DataFrame) -> DataFrame:
+    """A star passes on every known column of the model that no other item makes."""
     unexplained = known.join(uses.withColumnRenamed("output", "column"), [*NODE_KEY, "column"], "left_anti")
-    starred = uses.where("output = '*'").join(unexplained, NODE_KEY)
-    starred = starred.withColumns({"output": F.col("column"), "spelling": F.col("column")}).select(*uses.columns)
-    expanded = uses.where("output != '*'").union(starred).withColumn("column", fold("spelling"))
+    passed_on = uses.where("output = '*'").join(unexplained, NODE_KEY)
+    spelled_out = passed_on.withColumns({"output": F.col("column"), "spelling": F.col("column")})
+    return uses.where("output != '*'").union(spelled_out.select(*uses.columns))
+
+
+def _column_edges(uses: DataFrame, known: DataFrame) -> DataFrame:
+    """From a model's ``output`` column to the ``column`` of ``input_id`` that it reads, both folded.
 
-    # A name that a subquery of the model derives from other columns is followed within the model first.
-    derived = F.collect_set(F.when(F.col("output") != F.col("column"), F.col("output"))).over(Window.partitionBy(*NODE_KEY))
-    expanded = expanded.withColumn("is_derived", ~F.col("is_qualified") & F.array_contains(derived, F.col("column")))
+    A name is looked for in the inputs known to have it and among those that the model's own subqueries derive. Failing
+    both, it belongs to the only input that it can be from, as sources seldom list their columns.
+    """
+    renamed = F.when(F.col("output") != F.col("column"), F.col("output"))
+    is_derived = F.array_contains(F.collect_set(renamed).over(Window.partitionBy(*NODE_KEY)), F.col("column"))
     held = known.select("datasource", F.col("unique_id").alias("input_id"), "column", F.lit(True).alias("is_held"))
     return (
-        expanded.withColumn("input_id", F.explode(F.array_append("candidates", F.col("unique_id"))))
+        uses.withColumn("column", fold("spelling"))
+        .withColumn("is_derived", is_derived & ~F.col("is_qualified"))
+        .withColumn("input_id", F.explode(F.array_append("candidates", F.col("unique_id"))))
         .join(held, ["datasource", "input_id", "column"], "left")
         .where("if(input_id = unique_id, is_derived, is_held or (size(candidates) = 1 and not is_derived))")
         .select(*NODE_KEY, "output", "input_id", "column", "spelling")
     )
+
+
+def _graphs(edges: DataFrame, published: DataFrame) -> DataFrame:
+    """One graph per dataset. It stems from that dataset's two documents, and grows only with them."""
+    starts = published.groupBy("datasource").agg(F.collect_list("start_id").alias("starts"))
+    return (
+        edges.repartition("datasource")
+        .groupBy("datasource", _vertex("unique_id", "output").alias("child"))
+        .agg(F.collect_list(_vertex("input_id", "column")).alias("inputs"))
+        .groupBy("datasource")
+        .agg(F.map_from_entries(F.collect_list(F.struct("child", "inputs"))).alias("parents"))
+        .join(starts, "datasource")
+    )
+
+
+def _vertex(table: str, column: Column | str) -> Column:
+    return F.concat_ws("\0", table, column)
+
+
+def _from_end(place: int) -> Column:
+    return F.try_element_at("path", F.lit(-place))

@@ -31,11 +31,11 @@ def suggest_entity_matches(entities: DataFrame, catalogs: DataFrame, min_score:
     profiles = materialize(_profiles(entities, catalogs))
     leaders = top_per_group(profiles, ["subject"], [F.desc("table_count"), "entity_name"], 1)
     pairs = lookup_join(profiles, leaders.select("subject", F.struct(*profiles.columns).alias("match")), "subject")
-    own_words, match_words = _meaningful_words("entity_name"), _meaningful_words("match.entity_name")
+    name_words = _meaningful_words("entity_name"), _meaningful_words("match.entity_name")
     same_type = F.col("data_type") == F.col("match.data_type")
     evidence = {
         "usage": F.col("subject_share") * F.col("match.subject_share"),
-        "name": F.try_divide(F.size(F.array_intersect(own_words, match_words)), F.size(F.array_union(own_words, match_words))),
+        "name": F.try_divide(F.size(F.array_intersect(*name_words)), F.size(F.array_union(*name_words))),
         "column": (F.col("key_column") == F.col("match.key_column")).cast("int"),
         "type": F.coalesce(same_type.cast("int"), F.lit(0.5)),
     }

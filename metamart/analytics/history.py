@@ -4,16 +4,14 @@ One busy datasource can account for a third of all uploads. So bodies are parsed
 uploads are found on narrow rows in slices of an hour, and each pair of them is compared wherever it happens to land.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metamart.distributed.joins import lookup_join
 from metamart.distributed.ordering import count_before, greatest_before, least_after, with_running
 from metamart.functions.time import SECOND, elapsed, utc_month
-from metamart.functions.variant import KEYS_ONLY, Record, get, keys
-from metamart.operators.columns import PHYSICAL_COLUMN, column_list
+from metamart.functions.variant import KEYS_ONLY, get, keys, zip_maps
+from metamart.operators.columns import PHYSICAL_COLUMN, column_tree, side_by_side
 from metamart.operators.flatten import section_array
 from metamart.operators.nodes import NODE, NODE_KEY, is_model, is_published_model
 from metamart.sources.documents import CATALOG, MANIFEST, parse_bodies, readable
@@ -30,9 +28,15 @@ def model_history(manifest_uploads: DataFrame, registry: DataFrame) -> DataFrame
 
     A deletion ends all of a dataset's models. Empty and unreadable uploads change nothing.
     """
-    models = F.filter(section_array("nodes", NODE.only("resource_type", *VERSIONED_FIELDS)), is_model)
-    snapshots = parse_bodies(manifest_uploads, MANIFEST).where("state in ('ok', 'deleted')").withColumn("items", models)
-    changes = materialize(_changes(snapshots, registry, ["unique_id"]).select(*NODE_KEY, *UPLOAD_ORDER, "new"))
+    node = NODE.only("resource_type", *VERSIONED_FIELDS)
+    models = F.map_filter(node.by_key(get("document", "nodes", node.map_type)), lambda _, found: is_model(found))
+    effective = parse_bodies(manifest_uploads, MANIFEST).where("state in ('ok', 'deleted')")
+    changes = materialize(
+        _with_previous(effective, models, registry)
+        .select("datasource", *UPLOAD_ORDER, F.explode(zip_maps("left", "right")).alias("unique_id", "pair"))
+        .where("pair.left is distinct from pair.right")
+        .select(*NODE_KEY, *UPLOAD_ORDER, F.col("pair.right").alias("new"))
+    )
     versions = with_running(
         changes,
         NODE_KEY,
@@ -52,22 +56,20 @@ def model_history(manifest_uploads: DataFrame, registry: DataFrame) -> DataFrame
 
 def physical_schema_changes(catalog_uploads: DataFrame, registry: DataFrame) -> DataFrame:
     """Every column that a readable catalog upload added, dropped or retyped compared with the one before it."""
-    tables = section_array("nodes", Record(columns=column_list(PHYSICAL_COLUMN.only("catalog_type"))))
-    columns = F.transform(
-        tables,
-        lambda table: F.transform(table["columns"], lambda column: column.withField("unique_id", table["unique_id"])),
-    )
-    snapshots = readable(catalog_uploads, CATALOG).withColumn("items", F.flatten(columns))
-    changes = _changes(snapshots, registry, ["unique_id", "column_name"], report_first=False)
+    types = F.coalesce(column_tree(PHYSICAL_COLUMN.only("catalog_type")), F.create_map())
+    pairs = _with_previous(readable(catalog_uploads, CATALOG), types, registry).where("left is not null")
+    changes = side_by_side(pairs).where("left is distinct from right")
     return changes.select(
         *("upload_id", "unique_id", "column_name", "datasource", "uploaded_at"),
-        F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("retyped").alias("change"),
-        F.col("old.catalog_type").alias("old_type"),
-        F.col("new.catalog_type").alias("new_type"),
+        F.when(F.isnull("left"), "added").when(F.isnull("right"), "dropped").otherwise("retyped").alias("change"),
+        F.col("left.catalog_type").alias("old_type"),
+        F.col("right.catalog_type").alias("new_type"),
     )
 
 
-def catalog_manifest_alignment(manifest_uploads: DataFrame, catalog_uploads: DataFrame, registry: DataFrame) -> DataFrame:
+def catalog_manifest_alignment(
+    manifest_uploads: DataFrame, catalog_uploads: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Each readable catalog upload with the manifest that was in storage at the time, if that one is readable."""
 
     def events(uploads: DataFrame, is_catalog: bool) -> DataFrame:
@@ -90,10 +92,12 @@ def catalog_manifest_alignment(manifest_uploads: DataFrame, catalog_uploads: Dat
         ["uploaded_at", "is_catalog"],
         stored=greatest_before(F.when(~F.col("is_catalog"), upload_position())),
     )
-    catalogs = in_storage.where("is_catalog").select(
-        "datasource", F.col("upload_id").alias("catalog_upload_id"), F.col("stored.upload_id").alias("manifest_upload_id")
+    catalogs = (
+        in_storage.where("is_catalog")
+        .select("datasource", "upload_id", "stored.upload_id")
+        .toDF("datasource", "catalog_upload_id", "manifest_upload_id")
+        .join(runs(catalog_uploads, CATALOG), "catalog_upload_id")
     )
-    catalogs = catalogs.join(runs(catalog_uploads, CATALOG), "catalog_upload_id")
     return lookup_join(catalogs, runs(manifest_uploads, MANIFEST), "manifest_upload_id", "left").select(
         "catalog_upload_id",
         "datasource",
@@ -131,39 +135,24 @@ def monthly_catalog_growth(manifest_uploads: DataFrame, registry: DataFrame) ->
     return months.join(totals, "month_start", "left").fillna(0)
 
 
-def _changes(snapshots: DataFrame, registry: DataFrame, item_key: Sequence[str], report_first: bool = True) -> DataFrame:
-    """One row per upload and item that differs from the upload before, as structs ``old`` and ``new`` or null.
-
-    ``snapshots`` are uploads with an ``items`` array of structs, which the ``item_key`` fields identify.
-    """
+def _with_previous(uploads: DataFrame, content: Column, registry: DataFrame) -> DataFrame:
+    """One row per registered upload, with its ``content`` as ``right`` and that of the upload before as ``left``."""
     upload = ["datasource", *UPLOAD_ORDER]
-    stored = materialize(snapshots.select(*upload, "items").dropDuplicates(["upload_id"]))
+    stored = materialize(uploads.select(*upload, content.alias("content")))
     successors = with_running(
-        scope_to_registry(stored.select(*upload), registry),
+        scope_to_registry(stored.select(*upload).distinct(), registry),
         ["datasource"],
         upload_hour(),
         UPLOAD_ORDER,
         successor=least_after(upload_position()),
     )
-    # Each snapshot is the new side of its own upload and the old side of the next.
-    roles = F.explode(F.create_map(F.lit("new"), upload_position(), F.lit("old"), "successor")).alias("side", "at")
-
-    def by_side(value: str) -> list:
-        sides = {side: F.when(F.col("side") == side, F.col(value)) for side in ("old", "new")}
-        return [F.first(present, ignorenulls=True).alias(side) for side, present in sides.items()]
-
-    pairs = (
-        stored.join(successors.select("upload_id", "successor"), "upload_id")
-        .select("datasource", "items", roles)
+    uses = F.explode(F.create_map(F.lit("right"), upload_position(), F.lit("left"), "successor")).alias("side", "at")
+    sides = {side: F.when(F.col("side") == side, F.col("content")) for side in ("left", "right")}
+    return (
+        stored.dropDuplicates(["upload_id"])
+        .join(successors.select("upload_id", "successor"), "upload_id")
+        .select("datasource", "content", uses)
         .where("at is not null")
         .groupBy("datasource", "at.uploaded_at", "at.upload_id")
-        .agg(*by_side("items"))
-        .where("old is distinct from new" if report_first else "old != new")
-    )
-    return (
-        pairs.select(*upload, F.explode(F.create_map(F.lit("old"), "old", F.lit("new"), "new")).alias("side", "items"))
-        .select(*upload, "side", F.explode("items").alias("item"))
-        .groupBy(*upload, *(f"item.{name}" for name in item_key))
-        .agg(*by_side("item"))
-        .where("old is distinct from new")
+        .agg(*(F.first(present, ignorenulls=True).alias(side) for side, present in sides.items()))
     )

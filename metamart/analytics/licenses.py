@@ -66,7 +66,7 @@ def license_changes(
     """The tables that were and are published, but under another license. A change of level alone does not count."""
 
     def side(name: str, licenses: DataFrame) -> DataFrame:
-        return licenses.select(*NODE_KEY, "license", "license_level").toDF(*NODE_KEY, f"{name}_license", f"{name}_level")
+        return licenses.withColumnsRenamed({"license": f"{name}_license", "license_level": f"{name}_level"})
 
     return (
         side("old", _table_licenses(earlier_manifests, earlier_descriptors))
@@ -85,7 +85,7 @@ def upstream_license_conflicts(manifests: DataFrame, descriptors: DataFrame) ->
     nearest = F.min(F.struct("distance", "reached_id"))
     return (
         walks.ancestors(outlines.withColumn("starts", published_model_ids()))
-        .join(upstream, ["datasource", "reached_id"])
+        .join(upstream.hint("merge"), ["datasource", "reached_id"])
         .groupBy("datasource", F.col("start_id").alias("unique_id"), "upstream_license")
         .agg(
             F.count("*").alias("ancestor_count"),

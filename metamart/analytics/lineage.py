@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed import walks
-from metamart.operators.columns import PHYSICAL_COLUMN, column_list, side_by_side
-from metamart.operators.flatten import outline, outline_rows, parent_lists
+from metamart.operators.columns import PHYSICAL_COLUMN, column_tree, side_by_side
+from metamart.operators.flatten import join_documents, outline, outline_rows, parent_lists
 from metamart.operators.lineage import SOURCE, distinct_edges
 from metamart.operators.nodes import IS_MODEL, IS_PUBLISHED_MODEL, NODE, NODE_KEY, is_published_model
 from metamart.storage.scratch import materialize
@@ -86,8 +86,11 @@ def unused_models(manifests: DataFrame) -> DataFrame:
 
 def breaking_changes(earlier_catalogs: DataFrame, catalogs: DataFrame) -> DataFrame:
     """The tables that lost or retyped columns, among datasets that have a catalog on both sides."""
-    columns = column_list(PHYSICAL_COLUMN.only("catalog_type"))
-    changed = side_by_side(earlier_catalogs, columns, catalogs, columns).where("left is not null and not left <=> right")
+    types = column_tree(PHYSICAL_COLUMN.only("catalog_type"))
+    pairs = join_documents(
+        earlier_catalogs.select("datasource", types.alias("left")), catalogs.select("datasource", types.alias("right"))
+    )
+    changed = side_by_side(pairs).where("left is not null and left is distinct from right")
     return changed.groupBy(*NODE_KEY).agg(
         F.count_if(F.isnull("right")).alias("dropped_columns"), F.count("right").alias("retyped_columns")
     )

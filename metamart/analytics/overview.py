@@ -33,7 +33,8 @@ def section_sizes(raw: DataFrame, artifact: str) -> DataFrame:
         )
     node = NODE.only("column_names")
     nodes = node.structs(get("nodes", as_type=node.map_type), "unique_id")
-    return raw.select("datasource", *in_both, F.size(F.flatten(nodes["column_names"])).cast("long").alias("column_count"))
+    column_count = F.size(F.flatten(nodes["column_names"])).cast("long")
+    return raw.select("datasource", *in_both, column_count.alias("column_count"))
 
 
 def served_datasets(serving: ServingStore) -> DataFrame:

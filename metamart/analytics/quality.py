@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from metamart.functions.text import fold, non_blank, or_empty
 from metamart.functions.variant import Field, Record, keys
-from metamart.operators.columns import COLUMN_KEY, DECLARED_COLUMN, column_list, side_by_side
+from metamart.operators.columns import COLUMN_KEY, DECLARED_COLUMN, column_list, column_tree, side_by_side
 from metamart.operators.datasets import schema_entries
-from metamart.operators.flatten import outline, outline_rows, section_array
+from metamart.operators.flatten import join_documents, outline, outline_rows, section_array
 from metamart.operators.lineage import SOURCE, distinct_edges
 from metamart.operators.nodes import IS_MODEL, IS_PUBLISHED_MODEL, NODE, NODE_KEY, is_model
 from metamart.operators.semantics import ROLE_LISTS, SEMANTIC_MODEL, column_roles, members_of, table_id
@@ -70,7 +70,10 @@ def model_test_coverage(manifests: DataFrame) -> DataFrame:
 
 def column_reconciliation(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Every declared or observed column of the datasets that have both documents, and how the two sides differ."""
-    declared, physical = (column_list(Record(type=Field(key))) for key in ("data_type", "type"))
+    pairs = join_documents(
+        manifests.select("datasource", column_tree(Record(type=Field("data_type"))).alias("left")),
+        catalogs.select("datasource", column_tree(Record(type=Field("type"))).alias("right")),
+    )
     namesakes = Window.partitionBy(*NODE_KEY, fold("column_name"))
     is_declared, is_physical = F.isnotnull("left"), F.isnotnull("right")
     status = (
@@ -80,7 +83,7 @@ def column_reconciliation(manifests: DataFrame, catalogs: DataFrame) -> DataFram
         .when(is_declared, "not_built")
         .otherwise("undeclared")
     )
-    return side_by_side(manifests, declared, catalogs, physical).select(
+    return side_by_side(pairs).select(
         *COLUMN_KEY,
         F.col("left.type").alias("declared_type"),
         F.col("right.type").alias("physical_type"),

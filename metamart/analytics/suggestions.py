@@ -6,27 +6,9 @@ from pyspark.sql import functions as F
 from metamart.distributed.voting import suggest_labels
 from metamart.functions.text import fold, non_blank, tokens
 from metamart.functions.variant import Field, or_no_elements, present_elements
-from metamart.operators.columns import (
-    COLUMN_KEY,
-    DECLARED_COLUMN,
-    column_list,
-    declared_columns,
-    observed_columns,
-    with_observed_type,
-)
-from metamart.operators.flatten import outline, outline_rows
-from metamart.operators.nodes import IS_MODEL, NODE, NODE_KEY, published_models
-from metamart.operators.semantics import ROLE_LISTS, SEMANTIC_MODEL, column_roles, members_of
-
-
-def column_texts() -> Field:
-    """The names, titles and descriptions of a node's columns as one text."""
-    listed = column_list(DECLARED_COLUMN.only("title", "description"))
-
-    def text(column: Column) -> Column:
-        return F.concat_ws(" ", column["column_name"], column["title"], column["description"])
-
-    return Field(listed.path, listed.as_type, lambda columns: F.concat_ws(" ", F.transform(listed.finish(columns), text)))
+from metamart.operators.columns import COLUMN_KEY, best_known_type, column_texts, matched_columns
+from metamart.operators.nodes import IS_MODEL, NODE_KEY, published_models
+from metamart.operators.semantics import column_semantics
 
 
 def suggest_column_types(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
@@ -34,8 +16,7 @@ def suggest_column_types(manifests: DataFrame, catalogs: DataFrame) -> DataFrame
 
     The declared type is left out on purpose: the suggestion is for columns where it is missing or in doubt.
     """
-    declared = declared_columns(manifests, "title", "description")
-    examples = declared.join(observed_columns(catalogs, "catalog_type"), COLUMN_KEY, "left").select(
+    examples = matched_columns(manifests, catalogs, ["title", "description"]).select(
         *COLUMN_KEY, _column_features().alias("features"), _listed(non_blank(fold("catalog_type"))).alias("labels")
     )
     return suggest_labels(examples, "datasource", ["unique_id", "column_name"], count=1)
@@ -43,21 +24,16 @@ def suggest_column_types(manifests: DataFrame, catalogs: DataFrame) -> DataFrame
 
 def suggest_semantic_roles(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
     """``suggest_labels`` for every model column, where the label is its semantic role if it has exactly one."""
-    outlines = outline(
-        manifests,
-        nodes=NODE.only("resource_type", columns=column_list(DECLARED_COLUMN.only("title", "description", "data_type"))),
-        semantic_models=SEMANTIC_MODEL.only("alias", *ROLE_LISTS.values()),
-    )
-    declared = outline_rows(outlines, "nodes").where(IS_MODEL).select(*NODE_KEY, F.inline("columns"))
     known = (
-        column_roles(members_of(outline_rows(outlines, "semantic_models")))
+        column_semantics(manifests)
         .groupBy(*COLUMN_KEY)
         .agg(F.collect_set("semantic_role").alias("roles"))
         .where(F.size("roles") == 1)
     )
-    features = F.concat(_column_features(), _prefixed("type", _listed(non_blank(fold("data_type")))))
+    features = F.concat(_column_features(), _prefixed("type", _listed(non_blank(fold(best_known_type())))))
     examples = (
-        with_observed_type(declared, observed_columns(catalogs, "catalog_type"))
+        matched_columns(manifests, catalogs, ["title", "description", "data_type"], of_node=["resource_type"])
+        .where(IS_MODEL)
         .join(known, COLUMN_KEY, "left")
         .select(*COLUMN_KEY, features.alias("features"), or_no_elements("roles").alias("labels"))
     )

@@ -1,22 +1,21 @@
 """Topics of datasets: spherical k-means over the TF-IDF weights of their words."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metamart.analytics.suggestions import column_texts
 from metamart.functions.text import tokens
-from metamart.operators.flatten import section_array
+from metamart.operators.columns import column_texts
+from metamart.operators.flatten import join_documents, section_array
 from metamart.operators.nodes import NODE, is_model
-from metamart.storage.scratch import materialize
+from metamart.storage.scratch import checkpoint, materialize
 
 TOPICS = 20
 # Words are hashed into this many dimensions, which fixes the size of the model whatever the vocabulary.
 DIMENSIONS = 1 << 15
 DATASETS_PER_TASK = 20_000
+MIN_TASKS = 8
 SEED = 1
 
 
@@ -37,7 +36,7 @@ def _dataset_words(descriptors: DataFrame, manifests: DataFrame) -> DataFrame:
     fields = ("name", "title", "description")
     models = F.filter(section_array("nodes", NODE.only("resource_type", *fields, columns=column_texts())), is_model)
     model_texts = F.transform(models, lambda model: F.concat_ws(" ", *(model[name] for name in (*fields, "columns"))))
-    joined = descriptors.join(manifests.select("datasource", model_texts.alias("models")), "datasource", "left")
+    joined = join_documents(descriptors, manifests.select("datasource", model_texts.alias("models")), "left")
     words = F.array_distinct(tokens(F.concat_ws(" ", "title", "description", "models")))
     return joined.select("datasource", words.alias("words"))
 
@@ -46,10 +45,12 @@ def _k_means(texts: DataFrame, count: int, topics: int) -> DataFrame:
     hashing = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="words", outputCol="present")
     # One text without words keeps every weight above zero; the cosine distance is undefined for a vector of zeros.
     wordless = texts.sparkSession.range(0, 1, 1, 1).select(F.array().alias("words"))
-    weighting = IDF(inputCol="present", outputCol="features").fit(hashing.transform(texts.select("words").union(wordless)))
+    corpus = hashing.transform(texts.select("words").union(wordless))
+    weighting = IDF(inputCol="present", outputCol="features").fit(corpus)
     # K-means draws its first centres by position, so the layout must depend on nothing but the data.
-    layout = texts.repartition(math.ceil(count / DATASETS_PER_TASK) + 7, "datasource").sortWithinPartitions("datasource")
-    vectors = weighting.transform(hashing.transform(layout))
+    tasks = max(MIN_TASKS, count // DATASETS_PER_TASK)
+    layout = texts.repartition(tasks, "datasource").sortWithinPartitions("datasource")
+    vectors = checkpoint(weighting.transform(hashing.transform(layout)).select("datasource", "features"))
     model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id").fit(vectors)
     return model.transform(vectors).select("datasource", "cluster_id")
 

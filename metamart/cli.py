@@ -69,7 +69,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the serving tables from the stored marts."""
     marts = MartStore(spark, options.marts)
     if options.dry_run:
-        log.info("%d statements written to %s", dry_run(marts, options.dry_run, options.batch_size).count(), options.dry_run)
+        statements = dry_run(marts, options.dry_run, options.batch_size)
+        log.info("%d statements written to %s", statements.count(), options.dry_run)
     elif options.changes_only:
         publish_changes(marts, _serving_store(spark, options.serving))
     else:
@@ -140,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
         origin = added.add_mutually_exclusive_group(required=True)
         origin.add_argument("--tables", **tables)
         origin.add_argument("--storage", metavar="FOLDER", help="folder that holds one folder per dataset")
-        added.add_argument("--registry", metavar="PATH", help="with --storage: a Parquet table or YAML file of datasets")
-        added.add_argument("--descriptor-file", default=DEFAULT_LAYOUT[DESCRIPTOR], help="with --storage: its file name")
+        added.add_argument("--registry", metavar="PATH", help="with --storage: the datasets, as Parquet or YAML")
+        added.add_argument("--descriptor-file", default=DEFAULT_LAYOUT[DESCRIPTOR], help="with --storage: its name")
         added.add_argument("--target", default=DEFAULT_TARGET.name, help="the target whose public URL is published")
         added.add_argument("--fallback-url", default=DEFAULT_TARGET.fallback_url, help="for targets without a URL")
         return added

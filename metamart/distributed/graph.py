@@ -4,30 +4,39 @@ Every iteration is a few joins and aggregates whose result is stored in the shar
 lost executor costs one iteration at most.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metamart.storage.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 5
+# Ships ``_local_leaders`` inside the task, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_STEPS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for the ends of undirected ``(src, dst)`` edges; a component is named by a vertex of it.
 
-    In each iteration every vertex merges into the one with the least hash among itself and its neighbours. The graph
-    shrinks by a constant factor each time, even if it is one long chain (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    In each iteration every vertex merges into the one with the least hash that it is seen to be connected to. Direct
+    neighbours alone make the graph shrink by a constant factor, even if it is one long chain (Boegeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). Following the edges within each batch as well saves most
+    of the late iterations.
     """
     merges = []
     edges = materialize(edges.select("src", "dst").distinct())
     while not merges or not edges.isEmpty():
-        ranked = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in ("src", "dst"))
-        offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array("src", "dst")).alias("vertex"))
-        merged = materialize(offers.groupBy("vertex").agg(F.min("offer")["id"].alias("component")))
+        hashes = {f"{end}_hash": F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")}
+        offers = edges.withColumns(hashes).mapInArrow(_local_leaders, "vertex string, hash long, leader string")
+        best_offer = F.min_by("leader", F.struct("hash", "leader"))
+        merged = materialize(offers.groupBy("vertex").agg(best_offer.alias("component")))
         merges.append(merged)
         edges = materialize(
             edges.join(merged.toDF("src", "a"), "src")
@@ -96,6 +105,26 @@ def page_rank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, dampi
     return all_flows.groupBy("vertex").agg(F.sum(weight * F.col("amount")).alias("score"))
 
 
+def _local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each vertex of a batch of edges, the least ``(hash, vertex)`` that those edges connect it to."""
+    for batch in batches:
+        src, dst, src_hash, dst_hash = (column.to_pylist() for column in batch.columns)
+        above: dict[tuple, tuple] = {}
+        for ends in zip(zip(src_hash, src), zip(dst_hash, dst)):
+            lesser, greater = sorted(_root(above, end) for end in ends)
+            above[greater] = lesser
+        if found := [(vertex[1], *_root(above, vertex)) for vertex in above]:
+            yield pa.record_batch(list(zip(*found)), names=["vertex", "hash", "leader"])
+
+
+def _root(above: dict[tuple, tuple], vertex: tuple) -> tuple:
+    """The find of a union-find forest, with path halving."""
+    while (parent := above.setdefault(vertex, vertex)) != vertex:
+        above[vertex] = above[parent]
+        vertex = above[parent]
+    return vertex
+
+
 def _step_weights(totals: dict[int, float], iterations: int) -> list[float]:
     """The common amount of each iteration, newest first. It is whatever makes that iteration's scores sum to 1."""
     weights: list[float] = []

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metamart.session import shuffle_partitions
@@ -31,27 +31,31 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     """
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    frequent = materialize(
+    frequent = (
         sides.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("_left_bands"),
             F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_bands"),
         )
-        .where("greatest(_left_bands, _right_bands) > 1")
+        .where("_left_bands > 1 or _right_bands > 1")
+    )
+    if not frequent.isEmpty():
+        frequent = materialize(frequent)
+        left = _in_tiles(left, frequent, keys, own="left", other="right")
+        right = _in_tiles(right, frequent, keys, own="right", other="left")
+        keys += ["_left_band", "_right_band"]
+    # A stated number of partitions keeps adaptive execution from merging the small inputs into a few tasks again.
+    partitions = shuffle_partitions(left.sparkSession)
+    joined = left.repartition(partitions, *keys).join(right.repartition(partitions, *keys).hint("merge"), keys)
+    return joined.drop("_left_band", "_right_band")
+
+
+def _in_tiles(rows: DataFrame, frequent: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Put each row into one band of its own side, and copy it for every band of the other side."""
+    own_bands, other_bands = (F.greatest(f"_{side}_bands", F.lit(1)) for side in (own, other))
+    return (
+        rows.join(frequent, keys, "left")
+        .withColumn(f"_{own}_band", F.pmod(F.xxhash64(*rows.columns), own_bands))
+        .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+        .drop("_left_bands", "_right_bands")
     )
-    tile = [*keys, "_left_band", "_right_band"]
-
-    def bands(side: str) -> Column:
-        return F.greatest(f"_{side}_bands", F.lit(1))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(frequent, keys, "left")
-            .withColumn(f"_{own}_band", F.pmod(F.xxhash64(*rows.columns), bands(own)))
-            .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), bands(other) - 1)))
-            .drop("_left_bands", "_right_bands")
-            # A stated number of partitions keeps adaptive execution from merging the small tiles again.
-            .repartition(shuffle_partitions(rows.sparkSession), *tile)
-        )
-
-    return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop("_left_band", "_right_band")

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from metamart.distributed.joins import lookup_join
 from metamart.storage.scratch import materialize
 
-RANGE_BUCKETS = 128
+LARGE_GROUP = 10_000
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -24,13 +25,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, by the ``order`` columns, which are then dropped.
+    """Number all rows from 1 without gaps.
 
     The rows are sorted across partitions and stored, which fixes their partition and their place in it. Only one
     count per partition is then summed up and broadcast.
     """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order).withColumns(places).drop(*order))
+    placed = materialize(rows.orderBy(*order).withColumns(places))
     partitions = placed.groupBy("_partition").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy("_partition")) - F.col("size")
     shifts = partitions.select("_partition", (rows_before - F.col("first") + 1).alias("_shift"))
@@ -38,20 +39,32 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return numbered.drop("_partition", "_place", "_shift")
 
 
-def with_range_bucket(rows: DataFrame, column: str, identity: Sequence[str], name: str) -> DataFrame:
-    """Add a bucket number that never falls as ``column`` rises, and that spreads the rows about evenly.
+def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str, large: int = LARGE_GROUP) -> DataFrame:
+    """Number the rows of each non-null ``key`` from 1. They are read several times, so pass cheap ones.
 
-    The bucket limits are the values of a fixed number of rows, picked by the hash of their ``identity`` columns.
+    A window gives a whole group to one task, so it only gets the groups of up to ``large`` rows. Any others are sorted
+    across partitions and numbered from their own first row.
     """
-    picked = rows.orderBy(F.xxhash64(*identity), column).limit(RANGE_BUCKETS - 1)
-    limits = picked.agg(F.collect_list(column)).scalar()
-    bucket = F.size(F.filter("_limits", lambda limit: limit <= F.col(column)))
-    return rows.withColumn("_limits", limits).withColumn(name, bucket).drop("_limits")
+
+    def by_window(small: DataFrame) -> DataFrame:
+        return small.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
+
+    large_keys = rows.groupBy(key).count().where(F.col("count") > large)
+    if large_keys.isEmpty():
+        return by_window(rows)
+    large_keys = materialize(large_keys)
+    in_sequence = number_rows(rows.join(large_keys, key, "left_semi"), [key, *order], name)
+    starts = in_sequence.groupBy(key).agg(F.min(name).alias("_start"))
+    restarted = lookup_join(in_sequence, starts, key).withColumn(name, F.col(name) - F.col("_start") + 1)
+    return by_window(rows.join(large_keys, key, "left_anti")).unionByName(restarted.drop("_start"))
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over all earlier, or all later, rows of a group; ``combine`` unites two partial results."""
+    """An aggregate over all earlier, or all later, rows of a group.
+
+    Partial results are united by ``combine`` if there are two, and by the aggregate function ``merge`` if many.
+    """
 
     aggregate: Column
     combine: Callable[[Column, Column], Column]

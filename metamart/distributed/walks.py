@@ -3,6 +3,8 @@
 A dataset's lineage never leaves the dataset and arrives as one row: ``datasource`` and ``parents``, a map from child
 id to parent ids. Walking such a row inside a task takes one pass at any depth, where joins would shuffle all datasets
 once per level. Graphs that span datasets have no such bound; see ``metamart.distributed.graph`` for those.
+
+Spark sizes a walk's output by its input, which may be far smaller. Hint inner joins with it away from a broadcast.
 """
 
 import sys

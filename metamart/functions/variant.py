@@ -75,6 +75,12 @@ def keys(mapping: Column | str) -> Column:
     return or_no_elements(F.map_keys(mapping))
 
 
+def zip_maps(left: Column | str, right: Column | str) -> Column:
+    """A full outer join of two maps that may be null: each key with a struct of its ``left`` and ``right`` value."""
+    left, right = (F.coalesce(side, F.create_map()) for side in (left, right))
+    return F.map_zip_with(left, right, lambda _, a, b: F.struct(a.alias("left"), b.alias("right")))
+
+
 def key_count(value: Column | str, path: str = "") -> Column:
     """The number of keys of the object at a path; 0 for anything else."""
     return F.size(keys(get(value, path, KEYS_ONLY))).cast("long")
@@ -146,6 +152,10 @@ class Record:
             lambda entry: F.struct(entry["key"].alias(key_name), *self.columns(entry["value"])),
         )
 
+    def by_key(self, mapping: Column) -> Column:
+        """The same entries as a map. No value is null, even where the entry is no object."""
+        return F.transform_values(mapping, lambda _, item: F.struct(*self.columns(item)))
+
     def _read(self, item: Column, field: Field) -> Column:
         value = item[field.top_key]
         already_cast = not field.subpath and self._key_types[field.top_key] == field.as_type

@@ -1,13 +1,15 @@
 """Columns: those that a manifest declares, those that the database holds, and the two combined."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metamart.distributed.ordering import count_before, with_range_bucket, with_running
+from metamart.distributed.ordering import number_within
 from metamart.functions.text import or_empty
-from metamart.functions.variant import Field, Record, exact_text, subtree
-from metamart.operators.flatten import section_array, section_rows
-from metamart.operators.nodes import declared_nodes
+from metamart.functions.variant import Field, Record, exact_text, get, subtree, zip_maps
+from metamart.operators.flatten import join_documents, section_rows
+from metamart.operators.nodes import NODE
 from metamart.schemas import MART_SCHEMAS
 from metamart.storage.scratch import materialize
 
@@ -16,7 +18,7 @@ COLUMN_KEY = ["datasource", "unique_id", "column_name"]
 
 def as_index(text: Column) -> Column:
     """The text as an integer if it is digits, perhaps after a minus, that fit 32 bits; else null."""
-    return F.regexp_substr(text, F.lit(r"\A-?[0-9]+\z")).try_cast("int")
+    return F.regexp_extract(text, r"\A-?[0-9]+\z", 0).try_cast("int")
 
 
 DECLARED_COLUMN = Record(
@@ -38,19 +40,44 @@ def column_list(record: Record) -> Field:
     return Field("columns", record.map_type, lambda columns: record.structs(columns, "column_name"))
 
 
-def declared_columns(manifests: DataFrame, *names: str, of_node: tuple[str, ...] = ()) -> DataFrame:
-    """One row per declared column, with the named ``DECLARED_COLUMN`` columns and those ``of_node``."""
-    record = DECLARED_COLUMN.only(*names)
-    return _column_rows(declared_nodes(manifests, *of_node, columns=Field("columns", record.map_type)), record)
+def column_texts() -> Field:
+    """The names, titles and descriptions of a node's columns as one text."""
+    record = DECLARED_COLUMN.only("title", "description")
 
+    def text(columns: Column) -> Column:
+        listed = record.structs(columns, "name")
+        texts = F.transform(listed, lambda one: F.concat_ws(" ", one["name"], one["title"], one["description"]))
+        return F.array_join(texts, " ")
 
-def observed_columns(catalogs: DataFrame, *names: str, section: str = "nodes") -> DataFrame:
-    """One row per column that a physical catalog lists, with the named ``PHYSICAL_COLUMN`` columns."""
-    record = PHYSICAL_COLUMN.only(*names)
-    return _column_rows(section_rows(catalogs, section, Record(columns=Field("columns", record.map_type))), record)
+    return Field("columns", record.map_type, text)
+
+
+def column_tree(record: Record, *of_node: str) -> Column:
+    """From ``document``, a map from node id to the named ``NODE`` columns and ``columns``, a map of records by name."""
+    node = NODE.only(*of_node, columns=Field("columns", record.map_type, record.by_key))
+    return node.by_key(get("document", "nodes", node.map_type))
+
+
+def side_by_side(pairs: DataFrame, *of_node: str) -> DataFrame:
+    """Join the ``left`` and ``right`` ``column_tree`` of each row, within the row and so without a shuffle.
+
+    One row per column of either tree, with its two records as ``left`` and ``right``, or null, and with the named
+    columns of the left node.
+    """
+    kept = [*(name for name in pairs.columns if name not in ("left", "right")), "unique_id"]
+    column_pairs = zip_maps("nodes.left.columns", "nodes.right.columns")
+    return (
+        pairs.select("*", F.explode(zip_maps("left", "right")).alias("unique_id", "nodes"))
+        .select(*kept, *(f"nodes.left.{name}" for name in of_node), "nodes")
+        .select(*kept, *of_node, F.explode(column_pairs).alias("column_name", "pair"))
+        .select(*kept, *of_node, "column_name", "pair.*")
+    )
 
 
-def _column_rows(nodes: DataFrame, record: Record) -> DataFrame:
+def observed_columns(catalogs: DataFrame, *names: str) -> DataFrame:
+    """One row per column that a physical catalog lists for a node, with the named ``PHYSICAL_COLUMN`` columns."""
+    record = PHYSICAL_COLUMN.only(*names)
+    nodes = section_rows(catalogs, "nodes", Record(columns=Field("columns", record.map_type)))
     kept = [name for name in nodes.columns if name != "columns"]
     entries = nodes.select(*kept, F.explode("columns").alias("column_name", "entry"))
     return entries.select(*kept, "column_name", *record.columns(F.col("entry")))
@@ -61,54 +88,38 @@ def physical_columns(catalogs: DataFrame) -> DataFrame:
     return observed_columns(catalogs, "catalog_type", "catalog_index").withColumnRenamed("column_name", "col_name")
 
 
-def side_by_side(left: DataFrame, left_columns: Field, right: DataFrame, right_columns: Field) -> DataFrame:
-    """The node columns of two documents of a dataset, for the datasets that have both.
-
-    One row per column of either document, with its two ``column_list`` structs as ``left`` and ``right``, or null.
-    Whole documents are joined, so the comparison needs no shuffle of its own.
-    """
-
-    def tables(documents: DataFrame, columns: Field, side: str) -> DataFrame:
-        return documents.select("datasource", section_array("nodes", Record(columns=columns)).alias(side))
-
-    sides = F.explode(F.create_map(F.lit("left"), "left", F.lit("right"), "right")).alias("side", "tables")
-    picks = (F.max(F.when(F.col("side") == side, F.col("column"))).alias(side) for side in ("left", "right"))
-    return (
-        tables(left, left_columns, "left")
-        .join(tables(right, right_columns, "right"), "datasource")
-        .select("datasource", sides)
-        .select("datasource", "side", F.inline("tables"))
-        .select("datasource", "side", "unique_id", F.explode("columns").alias("column"))
-        .groupBy("datasource", "unique_id", "column.column_name")
-        .agg(*picks)
-    )
+def matched_columns(
+    manifests: DataFrame,
+    catalogs: DataFrame,
+    declared: Sequence[str],
+    observed: Sequence[str] = ("catalog_type",),
+    of_node: Sequence[str] = (),
+) -> DataFrame:
+    """One row per declared column, with the named fields of itself, its exact physical namesake and its node."""
+    left = manifests.select("datasource", column_tree(DECLARED_COLUMN.only(*declared), *of_node).alias("left"))
+    right = catalogs.select("datasource", column_tree(PHYSICAL_COLUMN.only(*observed)).alias("right"))
+    matches = side_by_side(join_documents(left, right, "left"), *of_node).where("left is not null")
+    return matches.select(*COLUMN_KEY, *of_node, "left.*", "right.*")
 
 
-def with_observed_type(declared: DataFrame, observed: DataFrame) -> DataFrame:
-    """Join each declared column to its exact namesake and prefer that one's type as ``data_type``."""
-    data_type = F.coalesce("catalog_type", "data_type", F.lit(""))
-    return declared.join(observed, COLUMN_KEY, "left").withColumn("data_type", data_type)
+def best_known_type() -> Column:
+    """A matched column's observed type, else its declared type, else ''."""
+    return F.coalesce("catalog_type", "data_type", F.lit(""))
 
 
-def with_type_and_index(declared: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """Resolve ``data_type`` and add ``column_index``. The declared columns are read several times.
+def indexed_columns(
+    manifests: DataFrame, catalogs: DataFrame, declared: Sequence[str] = (), of_node: Sequence[str] = ()
+) -> DataFrame:
+    """``matched_columns`` with their ``best_known_type`` as ``data_type``, and with a ``column_index``.
 
     A column without an observed index gets its place by name, then datasource, among all columns of that node id in
-    *any* dataset. A shared package puts the same id into a large part of all datasets, so the numbering is sliced by
-    column name and range of datasources.
+    *any* dataset. A shared package puts the same id into a large part of all datasets.
     """
-    numbered = with_running(
-        with_range_bucket(declared, "datasource", COLUMN_KEY, "_bucket"),
-        keys=["unique_id"],
-        slice_by=F.struct("column_name", "_bucket"),
-        order=["datasource"],
-        _earlier=count_before(F.lit(True)),
-    )
-    return (
-        with_observed_type(numbered, observed_columns(catalogs, "catalog_type", "catalog_index"))
-        .withColumn("column_index", F.coalesce("catalog_index", (F.col("_earlier") + 1).cast("int")))
-        .select(*declared.columns, "column_index")
-    )
+    matched = matched_columns(manifests, catalogs, ["data_type", *declared], ["catalog_type", "catalog_index"], of_node)
+    typed = materialize(matched.withColumn("data_type", best_known_type()).drop("catalog_type"))
+    numbered = number_within(typed, "unique_id", ["column_name", "datasource"], "place")
+    index = F.coalesce("catalog_index", F.col("place").cast("int"))
+    return numbered.withColumn("column_index", index).drop("catalog_index", "place")
 
 
 def columns(manifests: DataFrame, catalogs: DataFrame, *of_node: str) -> DataFrame:
@@ -116,10 +127,9 @@ def columns(manifests: DataFrame, catalogs: DataFrame, *of_node: str) -> DataFra
 
     Neither document states nullability, so ``nullable`` is always true.
     """
-    stated = ("title", "description", "data_type", "meta_json", "constraints_json")
-    declared = materialize(declared_columns(manifests, *stated, of_node=("name", *of_node)))
+    stated = ["title", "description", "meta_json", "constraints_json"]
     return (
-        with_type_and_index(declared, catalogs)
+        indexed_columns(manifests, catalogs, stated, ["name", *of_node])
         .withColumns({"table_name": F.col("name"), "nullable": F.lit(True)})
         .select(*MART_SCHEMAS["mart_columns"].names, *of_node)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.functions.variant import get
+from metamart.operators.flatten import join_documents
 from metamart.schemas import MART_SCHEMAS
 
 
@@ -22,8 +23,8 @@ def datasets(descriptors: DataFrame, manifests: DataFrame) -> DataFrame:
         get("document", "metadata.invocation_id").alias("dbt_invocation_id"),
     )
     return (
-        descriptors.withColumnsRenamed({"tags": "tags_json", "schemas": "schemas_json"})
-        .join(builds, "datasource", "left")
+        join_documents(descriptors, builds, "left")
+        .withColumnsRenamed({"tags": "tags_json", "schemas": "schemas_json"})
         .withColumn("readme", F.lit(None).cast("string"))
         .select(*MART_SCHEMAS["mart_datasets"].names)
     )

@@ -24,6 +24,15 @@ def parent_lists() -> Column:
     return get("document", "parent_map", "map<string,array<string>>")
 
 
+def join_documents(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what was taken from two kinds of document, dataset by dataset.
+
+    Documents from an upload log are partitioned by datasource already, so merging needs no shuffle. It also rules out
+    a broadcast, which Spark would base on the size of the compressed files and not of what is parsed from them.
+    """
+    return left.join(right.hint("merge"), "datasource", how)
+
+
 def outline(manifests: DataFrame, **sections: Record) -> DataFrame:
     """The datasource, its ``parents`` map and the named sections as arrays, stored once.
 

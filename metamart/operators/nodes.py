@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metamart.functions.text import fold, or_empty, trim_spaces
 from metamart.functions.variant import KEYS_ONLY, Field, Record, exact_text, keys, present_elements, subtree
 from metamart.operators.datasets import schema_entries
-from metamart.operators.flatten import section_rows
+from metamart.operators.flatten import join_documents, section_rows
 from metamart.schemas import MART_SCHEMAS
 from metamart.sources.descriptors import RECORD_SCHEMA
 
@@ -95,7 +95,7 @@ def inherit_attributes(nodes: DataFrame, descriptors: DataFrame) -> DataFrame:
         supplied = (F.when(value.isNotNull(), level) for level, value in levels.items())
         resolved[name] = F.coalesce(*levels.values())
         resolved[f"{name}_level"] = F.coalesce(*supplied, F.lit("none"))
-    return nodes.join(defaults, "datasource", "left").withColumns(resolved).drop("_dataset", "_schemas")
+    return join_documents(nodes, defaults, "left").withColumns(resolved).drop("_dataset", "_schemas")
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:

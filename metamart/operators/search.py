@@ -44,6 +44,16 @@ def search_entries(manifests: DataFrame) -> DataFrame:
     return keyed_search_entries(manifests).drop("unique_id")
 
 
+def table_search_entries(manifests: DataFrame) -> DataFrame:
+    """The entries of tables: their name, title, description and tags."""
+    return search_entries(manifests).where("entry_type = 'table'")
+
+
+def column_search_entries(manifests: DataFrame) -> DataFrame:
+    """The entries of columns: their name, title and description, and their table's name."""
+    return search_entries(manifests).where("entry_type = 'column'")
+
+
 def _spaced(name: str) -> Column:
     return F.replace(name, F.lit("_"), F.lit(" "))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -73,10 +74,11 @@ def build_catalog(
     reports = f"{store.path}/reports"
     with documents.cached(*ARTIFACTS):
         violations = strict_value_violations(documents.manifests, documents.catalogs)
-        problems = InputProblems(
-            report_missing(documents, reports, *ARTIFACTS),
-            report(violations, f"{reports}/strict_value_violations", "unreadable values"),
+        checks = (
+            lambda: report_missing(documents, reports, *ARTIFACTS),
+            lambda: report(violations, f"{reports}/strict_value_violations", "unreadable values"),
         )
+        problems = InputProblems(*map_concurrently(store.spark, call, checks))
         if strict and (problems.missing_documents or problems.bad_values):
             raise InvalidInput(f"{problems}; see {reports}")
         if descriptors is None:

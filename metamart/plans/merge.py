@@ -29,7 +29,8 @@ def tracked_nodes(manifest_uploads: DataFrame, descriptor_uploads: DataFrame) ->
     """Rows in ``TRACKED_NODES_SCHEMA`` from each datasource's latest manifest and descriptor upload."""
 
     def live(uploads: DataFrame, artifact: str) -> DataFrame:
-        return readable(uploads.select("datasource", "body", F.col("upload_id").alias(f"{artifact}_upload_id")), artifact)
+        origin = F.col("upload_id").alias(f"{artifact}_upload_id")
+        return readable(uploads.select("datasource", "body", origin), artifact)
 
     descriptors = normalise_descriptors(live(descriptor_uploads, DESCRIPTOR))
     return nodes(live(manifest_uploads, MANIFEST), descriptors, *_ORIGIN_COLUMNS)
@@ -55,11 +56,12 @@ class MergedMart(ABC):
         known = self._latest.read()
         arrived = uploads.where(F.col("artifact").isin(*self.artifacts)).select(*_LATEST_SCHEMA.names)
         both = known.withColumn("is_known", F.lit(True)).union(arrived.withColumn("is_known", F.lit(False)))
-        newest = both.groupBy("datasource", "artifact").agg(F.max(F.struct(upload_position(), "is_known")).alias("last"))
-        advanced = newest.where("not last.is_known").select("datasource").distinct()
-        changed = materialize(scope_to_registry(advanced, registry))
+        last = F.max(F.struct(upload_position(), "is_known")).alias("last")
+        advanced = both.groupBy("datasource", "artifact").agg(last).where("not last.is_known")
+        changed = materialize(scope_to_registry(advanced.select("datasource").distinct(), registry))
         if not changed.isEmpty():
-            latest = materialize(latest_uploads(known.union(arrived).join(changed, "datasource", "left_semi"), "artifact"))
+            candidates = known.union(arrived).join(changed, "datasource", "left_semi")
+            latest = materialize(latest_uploads(candidates, "artifact"))
             self._redo(changed, latest)
             self._latest.merge(latest, remove=changed)
         return changed

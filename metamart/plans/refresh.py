@@ -8,7 +8,9 @@ from metamart.storage.marts import MartStore
 from metamart.storage.serving import ServingStore
 
 
-def refresh_catalog(documents: Documents, marts: MartStore, serving: ServingStore, strict: bool = False) -> InputProblems:
+def refresh_catalog(
+    documents: Documents, marts: MartStore, serving: ServingStore, strict: bool = False
+) -> InputProblems:
     """Prepare the descriptors, build the marts and publish them. If the build fails, nothing is published."""
     with documents.cached(DESCRIPTOR):
         descriptors = prepare_descriptors(documents, f"{marts.path}/descriptors")

@@ -59,6 +59,16 @@ def mart_search_entries(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_entries(read_documents(spark, tables).manifests)
 
 
+def table_search_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The part of the search corpus that describes published tables."""
+    return search.table_search_entries(read_documents(spark, tables).manifests)
+
+
+def column_search_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The part of the search corpus that describes their columns."""
+    return search.column_search_entries(read_documents(spark, tables).manifests)
+
+
 def physical_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Every column that a dataset's database holds, declared or not."""
     return columns.physical_columns(read_documents(spark, tables).catalogs)

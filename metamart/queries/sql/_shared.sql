@@ -24,8 +24,8 @@ nodes AS (
         item ->> 'resource_type' AS resource_type,
         item ->> 'name' AS name,
         coalesce(resource_type = 'model', false) AS is_model,
-        is_model AND coalesce(regexp_full_match(item ->> '$.meta.published', '[tT]([rR][uU][eE])?|[yY]([eE][sS])?|1'), false)
-            AS is_table
+        translate(item ->> '$.meta.published', 'AEFLNORSTUY', 'aeflnorstuy') AS folded_flag,
+        is_model AND coalesce(folded_flag IN ('true', 't', 'yes', 'y', '1'), false) AS is_table
     FROM entries WHERE artifact = 'manifest' AND section = 'nodes'
 ),
 sources AS (SELECT * FROM entries WHERE artifact = 'manifest' AND section = 'sources'),

@@ -1,6 +1,7 @@
 WITH complete AS (SELECT datasource FROM live GROUP BY datasource HAVING count(*) = 2),
 on_both_sides AS (
-    SELECT datasource, unique_id, folded_name FROM declared INTERSECT SELECT datasource, unique_id, folded_name FROM physical
+    SELECT datasource, unique_id, folded_name FROM declared
+    INTERSECT SELECT datasource, unique_id, folded_name FROM physical
 )
 SELECT datasource, unique_id, column_name, spec ->> 'data_type' AS declared_type, catalog_type AS physical_type,
     CASE

@@ -1,7 +1,10 @@
 WITH frequencies AS (
     SELECT *, count(*) OVER (PARTITION BY token) AS df, sum(tf) OVER (PARTITION BY datasource, unique_id) AS len,
         sum(tf) OVER () AS all_tokens, (SELECT count(*) FROM nodes WHERE is_table) AS n
-    FROM (SELECT datasource, unique_id, token, count(*)::DOUBLE AS tf FROM tokens WHERE entry_type != 'phrase' GROUP BY ALL)
+    FROM (
+        SELECT datasource, unique_id, token, count(*)::DOUBLE AS tf
+        FROM tokens WHERE entry_type != 'phrase' GROUP BY ALL
+    )
 ),
 scores AS (
     SELECT phrase_id, datasource, unique_id,

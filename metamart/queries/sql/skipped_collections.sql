@@ -13,6 +13,6 @@ WITH collections AS (
     FROM semantic_models, json_each(item) WHERE key IN ('entities', 'dimensions', 'measures')
 )
 SELECT datasource, artifact, collection, owner_id,
-    CASE WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN lower(type) WHEN type = 'VARCHAR' THEN 'string' ELSE 'number' END
-        AS found
+    CASE WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN lower(type)
+        WHEN type = 'VARCHAR' THEN 'string' ELSE 'number' END AS found
 FROM collections WHERE type NOT IN (proper, 'NULL')

@@ -1,7 +1,6 @@
 SELECT datasource, unique_id, 'published' AS field, '' AS column_name, item ->> '$.meta.published' AS bad_value
 FROM nodes
-WHERE translate(bad_value, 'AEFLNORSTUY', 'aeflnorstuy')
-    NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0')
+WHERE folded_flag NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0')
 UNION ALL
 SELECT datasource, unique_id, 'tags', '', item ->> '$.meta.tags'
 FROM nodes WHERE is_table AND json_type(item, '$.meta.tags') NOT IN ('ARRAY', 'NULL')

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metamart.functions.toml import toml_to_json
 from metamart.functions.variant import get, parse_object
+from metamart.session import map_concurrently, temporary_settings
 from metamart.sources.descriptors import DEFAULT_TARGET, Target, normalise_descriptors
 from metamart.sources.registry import scope_to_registry
 
@@ -91,8 +92,12 @@ class Documents:
     @contextmanager
     def cached(self, *artifacts: str) -> Iterator[None]:
         """Parse these artifacts once for all the actions in a block. Lost partitions are parsed again."""
-        ours = [parsed.persist() for parsed in map(self.parsed, artifacts) if not parsed.is_cached]
+        spark = self.registry.sparkSession
+        # The cache holds a batch of rows in one buffer, and these rows are whole documents.
+        with temporary_settings(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": "500"}):
+            ours = [parsed.persist() for parsed in map(self.parsed, artifacts) if not parsed.is_cached]
         try:
+            map_concurrently(spark, lambda parsed: parsed.count(), ours)
             yield
         finally:
             for parsed in ours:

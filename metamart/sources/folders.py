@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metamart.schemas import schema_of
-from metamart.session import temporary_settings
+from metamart.session import shuffle_partitions, temporary_settings
 from metamart.sources.descriptors import DEFAULT_TARGET, Target
 from metamart.sources.documents import CATALOG, DESCRIPTOR, MANIFEST, Documents
 from metamart.storage.filesystem import Folder, no_rows
@@ -49,7 +49,9 @@ def read_files(spark: SparkSession, base: str, relative_path: str) -> DataFrame:
         return no_rows(spark, schema_of("datasource body"))
     folder = F.split_part("path", F.lit("/"), F.lit(-2 - relative_path.count("/")))
     body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_NOT_TEXT))
-    return files.select(folder.alias("datasource"), body.alias("body"))
+    # Spark gives a task only a few dozen small files. Fewer, larger partitions by datasource suit all later steps.
+    rows = files.select(folder.alias("datasource"), body.alias("body"))
+    return rows.coalesce(shuffle_partitions(spark)).repartition("datasource")
 
 
 def _escape_glob(path: str) -> str:

@@ -91,7 +91,8 @@ class UploadLog:
 
     def documents_then_and_now(self, moment: datetime, *artifacts: str) -> tuple[Documents, Documents]:
         """The earlier and the current documents of just those datasets that uploaded one of the artifacts since."""
-        active = scope_to_registry(self.uploads_since(moment, *artifacts).select("datasource").distinct(), self.registry)
+        uploaders = self.uploads_since(moment, *artifacts).select("datasource").distinct()
+        active = scope_to_registry(uploaders, self.registry)
         return Documents(active, self.as_of(moment).latest), Documents(active, self.latest)
 
 

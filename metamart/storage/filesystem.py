@@ -22,6 +22,10 @@ class Folder:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that this application made."""
+        self._filesystem.deleteOnExit(self._path)
+
     def add_marker(self, name: str) -> None:
         """Create an empty file. Having no content, it appears all at once on every file system."""
         self._filesystem.create(self._path.suffix(f"/{name}"), False).close()

@@ -28,7 +28,9 @@ class JdbcServingStore(ServingStore):
     ones are created. At most ``connections`` tasks talk to the database about one table at a time.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
@@ -42,7 +44,7 @@ class JdbcServingStore(ServingStore):
         # The key's length is the one way to split a text-keyed table that every database understands.
         shares = [f"MOD(LENGTH({key}), {self.connections}) = {share}" for share in range(self.connections)]
         rows = self.spark.read.jdbc(self.url, table.name, predicates=shares, properties=self.properties)
-        return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name, metadata={}) for field in table.schema))
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
 
     def clear(self, table: ServingTable) -> None:
         self._write(no_rows(self.spark, table.schema), table.name, table.key, "ignore")

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metamart.storage.filesystem import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -18,16 +20,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from a scratch table.
 
     This cuts the lineage like a checkpoint. In addition, readers can prune columns, and Spark knows the table's true
-    size when it chooses whether to broadcast it.
+    size when it chooses whether to broadcast it. The table gets a new folder, which goes when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for endless jobs: Spark can clean it up once the DataFrame is no longer in use."""
+    """A reliable checkpoint. Unlike ``materialize`` it keeps the partitions, and Spark can clean it up once unused."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(rows.sparkSession))

@@ -1,6 +1,6 @@
 """Bursts of uploads, so that one rebuild can follow a burst instead of every file."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
@@ -32,7 +32,7 @@ class UploadBurstStream(MergingStreamJob):
     )
 
     def _updates(self, uploads: DataFrame) -> DataFrame:
-        return uploads.select("artifact", "upload_id", "datasource", "uploaded_at").dropDuplicates(["artifact", "upload_id"])
+        return uploads.drop("body", "received_at").dropDuplicates(["artifact", "upload_id"])
 
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
         # Every batch commits exactly one version, which tells whether this one has been counted already.
@@ -57,7 +57,7 @@ def _bursts(spans: DataFrame) -> DataFrame:
     """Unite the spans that overlap or lie at most ``MAX_GAP`` apart."""
     in_time = Window.partitionBy("datasource").orderBy("first_at")
     covered_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    totals: list[Column] = [F.sum(name).alias(name) for name in _COUNTS]
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
     return (
         spans.withColumn("follows_gap", elapsed(covered_until, "first_at") > MAX_GAP)
         .withColumn("burst", F.count_if("follows_gap").over(in_time))

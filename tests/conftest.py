@@ -53,11 +53,11 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
-    """Tables without a single row."""
-    return write_tables(tmp_path_factory.mktemp("empty"), registry=[])
+def corpora(sample_tables, odd_tables, tmp_path_factory):
+    """Those two folders by name, and one whose tables have no rows."""
+    return {"sample": sample_tables, "odd": odd_tables, "empty": write_tables(tmp_path_factory.mktemp("empty"), [])}
 
 
 @pytest.fixture(params=["odd", "sample"])
-def tables(request):
-    return request.getfixturevalue(f"{request.param}_tables")
+def tables(request, corpora):
+    return corpora[request.param]

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -13,12 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metamart.sources.documents import ARTIFACTS
+from metamart.sources.uploads import UPLOAD_SCHEMA
 
 START = datetime(2025, 6, 1, tzinfo=UTC)
-_TIME = pa.timestamp("us", "UTC")
-UPLOAD_COLUMNS = pa.schema(
-    {"upload_id": pa.int64(), "datasource": pa.string(), "uploaded_at": _TIME, "received_at": _TIME, "body": pa.string()}
-)
+UPLOAD_COLUMNS = to_arrow_schema(UPLOAD_SCHEMA)
 _upload_ids = count(1)
 
 
@@ -72,17 +72,33 @@ def stored_rows(path):
     return pq.read_table(max(Path(path).glob("*-full-*"))).to_pylist()
 
 
+@contextmanager
+def running_ahead(request, query):
+    """Futures of ``query(name, corpus)`` as Arrow tables, for all selected tests of a module.
+
+    On small inputs a query mostly waits for its own short stages, so several at once take little longer than one.
+    """
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], params["corpus"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(lambda case: query(*case).toArrow(), case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result, *columns):
-    """The rows of a DataFrame as plain tuples, with times in UTC."""
-    table = (result.select(*columns) if columns else result).toArrow()
+    """The rows of a DataFrame or Arrow table as plain tuples, with times in UTC."""
+    table = result if isinstance(result, pa.Table) else result.select(*columns or "*").toArrow()
     return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
 
 
 def assert_rows(result, expected):
-    """The DataFrame holds exactly the expected tuples, in any order. Floats may differ in their last digits."""
+    """The result holds exactly the expected tuples, in any order. Floats may differ in their last digits."""
     actual, expected = rows_of(result), [tuple(map(_plain, row)) for row in expected]
-    surplus, lacking = (Counter(map(_exact, a)) - Counter(map(_exact, b)) for a, b in [(actual, expected), (expected, actual)])
-    assert not surplus and not lacking, f"surplus {sorted(surplus, key=repr)[:3]}, lacking {sorted(lacking, key=repr)[:3]}"
+    found, wanted = Counter(map(_exact, actual)), Counter(map(_exact, expected))
+    surplus, lacking = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
+    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
     assert _floats(actual) == pytest.approx(_floats(expected), rel=1e-9)
 
 
@@ -97,4 +113,5 @@ def _exact(row):
 
 
 def _floats(rows):
-    return [value for row in sorted(rows, key=lambda row: repr(_exact(row))) for value in row if isinstance(value, float)]
+    ordered = sorted(rows, key=lambda row: repr(_exact(row)))
+    return [value for row in ordered for value in row if isinstance(value, float)]

@@ -15,7 +15,7 @@ from metamart.distributed.ordering import (
     last_per_key,
     least_after,
     number_rows,
-    with_range_bucket,
+    number_within,
     with_running,
 )
 from metamart.distributed.voting import suggest_labels
@@ -65,17 +65,18 @@ def test_running_aggregates_equal_a_window_over_the_whole_group(spark):
     assert_rows(result, [expected(*row) for row in rows])
 
 
-def test_range_buckets_keep_the_order_and_split_names_with_a_common_prefix(spark):
-    names = spark.range(3000).select(F.format_string("dataset_%06d", "id").alias("name"))
-    buckets = [bucket for _, bucket in sorted(rows_of(with_range_bucket(names, "name", ["name"], "bucket")))]
-    assert buckets == sorted(buckets)
-    assert max(Counter(buckets).values()) < 300
+def test_large_and_small_groups_are_numbered_alike(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"hot": 900, "warm": 51, "edge": 50, "single": 1}
+    rows = frame(spark, [(key, -n) for key, size in sizes.items() for n in range(size)], "k string, order int")
+    expected = [(key, -n, size - n) for key, size in sizes.items() for n in range(size)]
+    assert_rows(number_within(rows, "k", ["order"], "position", large=50), expected)
 
 
 def test_rows_are_numbered_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(5000).select("id", (-F.col("id")).alias("order"))
-    assert_rows(number_rows(rows, ["order"], "position"), [(number, 5000 - number) for number in range(5000)])
+    assert_rows(number_rows(rows, ["order"], "position"), [(n, -n, 5000 - n) for n in range(5000)])
 
 
 def test_the_last_row_of_a_key_survives_whole_and_nulls_come_last(spark):
@@ -83,7 +84,9 @@ def test_the_last_row_of_a_key_survives_whole_and_nulls_come_last(spark):
     assert_rows(last_per_key(rows, "k", ["a", "b"]), [("k", None, 2), ("j", "a", 3)])
 
 
-def test_components_of_a_chain_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
+def test_components_of_a_chain_a_star_and_random_edges(spark, settings, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)})
     edges = chain(40) + [("hub", f"s{n}") for n in range(60)] + random_edges(2, 60, 35)
     both_ways = edges + [edge[::-1] for edge in edges]
     found = defaultdict(set)

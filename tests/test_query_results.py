@@ -6,7 +6,7 @@ from metamart.queries import all_queries, queries_with_sql
 from metamart.schemas import SERVING_TABLES
 from tests.support.plain import PlainCatalog, plain_catalog
 from tests.support.sql import run_sql
-from tests.support.tables import assert_rows, rows_of
+from tests.support.tables import assert_rows, running_ahead
 
 QUERIES = all_queries()
 WITH_SQL = queries_with_sql()
@@ -18,22 +18,31 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, corpora):
+    with running_ahead(request, lambda name, corpus: QUERIES[name](spark, corpora[corpus])) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("corpus", ["odd", "sample"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, tables, name):
-    columns, expected = run_sql(tables, name)
-    result = QUERIES[name](spark, tables)
+def test_query_equals_its_sql(results, corpora, name, corpus):
+    columns, expected = run_sql(corpora[corpus], name)
+    result = results[name, corpus].result()
     assert expected
-    assert result.columns == columns
+    assert result.column_names == columns
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("corpus", ["odd", "sample"])
 @pytest.mark.parametrize("name", WITH_LOOPS)
-def test_query_equals_plain_loops(spark, tables, name):
-    expected = list(getattr(plain_catalog(tables), name)())
+def test_query_equals_plain_loops(results, corpora, name, corpus):
+    expected = list(getattr(plain_catalog(corpora[corpus]), name)())
     assert expected
-    assert_rows(QUERIES[name](spark, tables), expected)
+    assert_rows(results[name, corpus].result(), expected)
 
 
+@pytest.mark.parametrize("corpus", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_tables, name):
-    assert rows_of(QUERIES[name](spark, empty_tables)) == ROWS_WITHOUT_INPUT.get(name, [])
+def test_query_copes_without_any_rows(results, name, corpus):
+    assert_rows(results[name, corpus].result(), ROWS_WITHOUT_INPUT.get(name, []))
