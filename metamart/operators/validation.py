@@ -44,6 +44,36 @@ def missing_artifacts(registry: DataFrame, states: Mapping[str, DataFrame], abse
     return reduce(DataFrame.union, reports)
 
 
+def registry_audit(registry: DataFrame, labelled_uploads: DataFrame) -> DataFrame:
+    """Where the registry and the uploads disagree: names 'listed_twice', 'never_uploaded' or 'unregistered'.
+
+    A build silently ignores an unregistered folder. If its name is a registered one in another case, which is
+    usually a slip, ``registered_as`` gives that name.
+    """
+    listings = registry.groupBy("datasource").agg(F.count("*").alias("listings"))
+    traffic = labelled_uploads.groupBy("datasource").agg(
+        F.count_distinct("artifact", "upload_id").alias("upload_count"), F.max("uploaded_at").alias("last_uploaded_at")
+    )
+    spellings = registry.groupBy(fold("datasource").alias("folded")).agg(F.min("datasource").alias("spelling"))
+    problems = F.array(
+        F.when(F.col("listings") > 1, "listed_twice"),
+        F.when(F.isnull("upload_count"), "never_uploaded"),
+        F.when(F.isnull("listings"), "unregistered"),
+    )
+    return (
+        listings.join(traffic, "datasource", "full")
+        .withColumn("problem", F.explode(F.array_compact(problems)))
+        .join(spellings, fold("datasource") == F.col("folded"), "left")
+        .select(
+            "datasource",
+            "problem",
+            F.when(F.isnull("listings"), F.col("spelling")).alias("registered_as"),
+            F.zeroifnull("upload_count").alias("upload_count"),
+            "last_uploaded_at",
+        )
+    )
+
+
 def strict_value_violations(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
     """The values that a lenient build ignores and a strict one fails on.
 

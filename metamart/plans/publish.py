@@ -1,8 +1,10 @@
 """From the stored marts to the serving store."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metamart.operators import export
 from metamart.operators.nodes import NODE_KEY
@@ -77,7 +79,16 @@ def synchronise(serving: ServingStore, table: ServingTable, wanted: DataFrame) -
     return changes
 
 
-def publish_changes(marts: MartStore, serving: ServingStore) -> None:
-    """Reach the same tables as ``publish`` in place, so that readers never find one empty."""
-    for table, rows in serving_rows(marts).items():
-        synchronise(serving, table, export.last_write_wins(rows, table))
+def publish_changes(marts: MartStore, serving: ServingStore) -> DataFrame:
+    """Reach the same tables as ``publish`` in place, so that readers never find one empty.
+
+    Returns what was sent, as ``(serving_table, action, row_count)``.
+    """
+    rows = serving_rows(marts)
+
+    def update(table: ServingTable) -> DataFrame:
+        changes = synchronise(serving, table, export.last_write_wins(rows[table], table))
+        return changes.select(F.lit(table.name).alias("serving_table"), "action")
+
+    sent = reduce(DataFrame.union, map_concurrently(marts.spark, update, rows))
+    return sent.groupBy("serving_table", "action").agg(F.count("*").alias("row_count"))

@@ -23,6 +23,12 @@ def storage_inventory(spark: SparkSession, tables: str, output: str | None = Non
     return intake.take_inventory(UploadLog(spark, tables), output or scratch_folder(spark, "inventory"))
 
 
+def registry_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The datasets that are listed twice, are listed but silent, or upload without being listed."""
+    log = UploadLog(spark, tables)
+    return validation.registry_audit(log.registry, log.labelled_uploads(*ARTIFACTS))
+
+
 def quarantine_bad_uploads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Set aside every upload that was empty or unreadable, and say when it was made good."""
     return intake.quarantine_bad_uploads(UploadLog(spark, tables), output or scratch_folder(spark, "intake"))

@@ -8,7 +8,7 @@ from metamart.operators import export
 from metamart.operators.columns import columns
 from metamart.operators.nodes import nodes
 from metamart.plans.build import build_catalog
-from metamart.plans.publish import PUBLISHED_MARTS, dry_run, publish, synchronise
+from metamart.plans.publish import PUBLISHED_MARTS, dry_run, publish, publish_changes, synchronise
 from metamart.queries import marts
 from metamart.queries.defaults import EARLIER_BUILD
 from metamart.schemas import SERVED_COLUMNS, SERVED_NODES, SERVED_SCHEMAS, SERVED_SEMANTICS
@@ -57,14 +57,24 @@ def publish_serving_tables(
     """Build the marts that are published, reload the serving store from them, and count what it then holds."""
     output = output or scratch_folder(spark, "publish")
     serving = serving or FileServingStore(spark, f"{output}/serving")
-    publish(_built_marts(spark, tables, output), serving)
+    publish(_built_marts(UploadLog(spark, tables), output), serving)
     return serving.row_counts()
 
 
 def publish_dry_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every statement that a publish amounts to, in order and by batch. Their values are stored for review."""
     output = output or scratch_folder(spark, "dry-run")
-    return dry_run(_built_marts(spark, tables, output), f"{output}/statements").drop("values")
+    return dry_run(_built_marts(UploadLog(spark, tables), output), f"{output}/statements").drop("values")
+
+
+def publish_changed_rows(
+    spark: SparkSession, tables: str, output: str | None = None, since: datetime = EARLIER_BUILD
+) -> DataFrame:
+    """Publish the catalog as of an earlier moment, update all five tables in place, and count what had to be sent."""
+    log, output = UploadLog(spark, tables), output or scratch_folder(spark, "publish")
+    serving = FileServingStore(spark, f"{output}/serving")
+    publish(_built_marts(log.as_of(since), output), serving)
+    return publish_changes(_built_marts(log, output), serving)
 
 
 def upsert_serving_nodes(
@@ -82,7 +92,7 @@ def _served_nodes(documents: Documents) -> DataFrame:
     return export.last_write_wins(export.node_rows(nodes(documents.manifests, documents.descriptors)), SERVED_NODES)
 
 
-def _built_marts(spark: SparkSession, tables: str, output: str) -> MartStore:
-    store = MartStore(spark, f"{output}/marts")
-    build_catalog(read_documents(spark, tables), store, marts=PUBLISHED_MARTS)
+def _built_marts(log: UploadLog, output: str) -> MartStore:
+    store = MartStore(log.spark, f"{output}/marts")
+    build_catalog(log.documents(), store, marts=PUBLISHED_MARTS)
     return store

@@ -101,14 +101,16 @@ class _Maker(random.Random):
             nodes=self.fields(**{key: self.node() for key in self.sample(ids, self.choice([0, 5, 6, 7, 7]))}),
             sources=self.fields(**{key: self.source() for key in source_ids}),
             parent_map=self.fields(**{key: self.some(parents, 3) for key in [*ids, "unknown"]}),
-            semantic_models=self.fields(**{f"semantic.{n}": self.semantic_model(ids) for n in range(self.randint(0, 4))}),
+            semantic_models=self.fields(**{f"sm.{n}": self.semantic_model(ids) for n in range(self.randint(0, 4))}),
         )
 
     def run(self):
         return self.fields(dbt_version="1.9", generated_at=self.choice(TIMES), invocation_id=self.choice("aaab"))
 
     def node(self):
-        meta = self.fields(title=self.choice(TEXTS), published=self.choice(FLAGS), tags=self.some(TAGS, 4), **self.terms())
+        meta = self.fields(
+            title=self.choice(TEXTS), published=self.choice(FLAGS), tags=self.some(TAGS, 4), **self.terms()
+        )
         return self.fields(
             resource_type=self.choice(["model"] * 5 + ["test", "seed", "Model"]),
             name=self.choice(NAMES),
@@ -131,10 +133,13 @@ class _Maker(random.Random):
 
     def declared_column(self):
         meta, constraints = self.fields(title=self.choice(TEXTS)), [{"type": "not_null"}]
-        return self.fields(description=self.choice(TEXTS), data_type=self.choice(TYPES), meta=meta, constraints=constraints)
+        return self.fields(
+            description=self.choice(TEXTS), data_type=self.choice(TYPES), meta=meta, constraints=constraints
+        )
 
     def source(self):
-        texts = {key: self.choice(NAMES) for key in ("source_name", "name", "schema", "description", "identifier", "loader")}
+        keys = ("source_name", "name", "schema", "description", "identifier", "loader")
+        texts = {key: self.choice(NAMES) for key in keys}
         database = self.choice([*DATASOURCES, *["lake"] * 30])
         return self.fields(database=database, meta={"tags": ["inner"]}, tags=self.some(TAGS, 2), **texts)
 
@@ -155,9 +160,11 @@ class _Maker(random.Random):
         )
 
     def catalog(self, ids):
+        def column():
+            return self.fields(type=self.choice(TYPES), index=self.choice(INDEXES))
+
         def table():
-            columns = {name: self.fields(type=self.choice(TYPES), index=self.choice(INDEXES)) for name in self.column_names()}
-            return self.fields(columns=self.fields(**columns))
+            return self.fields(columns=self.fields(**{name: column() for name in self.column_names()}))
 
         nodes = self.fields(**{key: table() for key in self.sample([*ids, "undeclared"], 6)})
         return self.fields(metadata=self.run(), nodes=nodes, sources={"source.raw.a": table()})
@@ -175,4 +182,4 @@ class _Maker(random.Random):
             **self.terms(),
         )
         default = self.fields(public_url=self.choice(["", "https://data.example/"]))
-        return self.fields(meta=meta, targets=self.fields(default=default, local={"public_url": "http://local.example"}))
+        return self.fields(meta=meta, targets=self.fields(default=default, local={"public_url": "http://l.example"}))

@@ -1,4 +1,4 @@
-"""The catalog worked out by plain loops over Python objects, as an expectation that shares no code with the library.
+"""The catalog worked out by plain loops over Python objects, as an expectation that shares no logic with the library.
 
 Each public method of ``PlainCatalog`` that is named like a query returns that query's rows.
 """
@@ -14,7 +14,7 @@ from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 
-from metamart.schemas import MART_SCHEMAS, SERVING_TABLES
+from metamart.schemas import MART_SCHEMAS, SERVED_NODES, SERVING_TABLES
 
 ARTIFACTS = ("manifest", "catalog", "descriptor")
 DECEMBER = datetime(2025, 12, 1, tzinfo=UTC)
@@ -22,7 +22,9 @@ ATTRIBUTES = ("license", "license_url", "source_url")
 SPACES = "".join(chr(code) for code in range(0x3001) if unicodedata.category(chr(code)) == "Zs")
 
 Upload = namedtuple("Upload", "uploaded_at upload_id datasource received_at body state doc")
-Node, Column, Dataset = (namedtuple("Row", MART_SCHEMAS[f"mart_{name}"].names) for name in ("nodes", "columns", "datasets"))
+Dataset = namedtuple("Dataset", MART_SCHEMAS["mart_datasets"].names)
+Node = namedtuple("Node", MART_SCHEMAS["mart_nodes"].names)
+Column = namedtuple("Column", MART_SCHEMAS["mart_columns"].names)
 
 
 def at(value, *path):
@@ -43,7 +45,7 @@ def text(value, *path):
 def subtree(value, *path):
     """JSON text. 1.0 and 1 are the same JSON number, and the marts spell it 1."""
     if path[-1] in entries(value, *path[:-1]):
-        return dump(json.loads(dump(at(value, *path)), parse_float=lambda number: json.loads(number.removesuffix(".0"))))
+        return dump(json.loads(dump(at(value, *path)), parse_float=lambda real: json.loads(real.removesuffix(".0"))))
     return None
 
 
@@ -89,7 +91,8 @@ def column_types(catalog):
 
 
 def edges(manifest):
-    return [(child, text(parent)) for child in entries(manifest, "parent_map") for parent in elements(manifest, "parent_map", child)]
+    lists = entries(manifest, "parent_map").items()
+    return [(child, text(parent)) for child, parents in lists for parent in elements(parents)]
 
 
 def distances(pairs, start):
@@ -158,7 +161,8 @@ class PlainCatalog:
 
     @cached_property
     def nodes(self):
-        return {(name, key): node for name, doc in self.manifests.items() for key, node in entries(doc, "nodes").items()}
+        manifests = self.manifests.items()
+        return {(name, key): node for name, doc in manifests for key, node in entries(doc, "nodes").items()}
 
     @cached_property
     def published(self):
@@ -175,7 +179,8 @@ class PlainCatalog:
         return (text(meta, name) or "", "dataset") if of_schema is None else (of_schema, "schema")
 
     def database_url(self, datasource):
-        base = first(text(self.descriptors[datasource], "targets", "default", "public_url"), "https://default.example.org")
+        stated = text(self.descriptors[datasource], "targets", "default", "public_url")
+        base = first(stated, "https://default.example.org")
         return f"{base}/{datasource}/ducklake.duckdb"
 
     def semantic_tables(self):
@@ -194,12 +199,15 @@ class PlainCatalog:
 
     def prepare_descriptors(self):
         for row in self.mart_datasets():
-            yield *row[:4], row.tags_json, row.repository_url, row.schedule, *row[8:11], row.ducklake_url, row.schemas_json
+            yield (
+                *(row.datasource, row.title, row.description, row.cover, row.tags_json, row.repository_url),
+                *(row.schedule, row.license, row.license_url, row.source_url, row.ducklake_url, row.schemas_json),
+            )
 
     def storage_inventory(self):
         for artifact, name, sent in self.files():
-            last = sent[-1]
-            yield artifact, name, last.upload_id, last.uploaded_at, last.state, size(last.body), len(sent), name in self.registry
+            last, listed = sent[-1], name in self.registry
+            yield artifact, name, last.upload_id, last.uploaded_at, last.state, size(last.body), len(sent), listed
 
     def missing_artifacts(self):
         for artifact in ARTIFACTS:
@@ -236,12 +244,12 @@ class PlainCatalog:
             yield from ((name, key, text(entry, "title")) for key, entry in entries(doc, "meta", "schemas").items())
 
     def mart_nodes(self):
+        paths = "resource_type name schema database alias description config.materialized access original_file_path"
         for name, doc in self.manifests.items():
             nodes = entries(doc, "nodes")
             order = sorted(nodes, key=lambda key: nulls_last(text(nodes[key], "schema"), text(nodes[key], "name"), key))
             for index, key in enumerate(order, 1):
                 node = nodes[key]
-                paths = "resource_type name schema database alias description config.materialized access original_file_path"
                 yield Node(
                     *(name, key, *(text(node, *path.split(".")) for path in paths.split())),
                     *(text(node, "meta", "title") or "", flag(node)),
@@ -277,7 +285,8 @@ class PlainCatalog:
         for datasource, table, name, expr, member in self.members("entities"):
             ends[name].append((datasource, table, text(member, "type"), expr))
         ends.pop(None, None)
-        return [(*a[:2], name, *a[2:], *b) for name, group in ends.items() for a in group for b in group if a[:2] != b[:2]]
+        pairs = ((name, a, b) for name, group in ends.items() for a in group for b in group)
+        return [(*a[:2], name, *a[2:], *b) for name, a, b in pairs if a[:2] != b[:2]]
 
     def serving_rows(self):
         """Per serving table, its rows in the order of their insertion. A row's first value is its key."""
@@ -285,10 +294,12 @@ class PlainCatalog:
         def served_tags(tags_json):
             return None if tags_json == "null" else tags_json
 
-        nodes = sorted((row for row in self.mart_nodes() if row.resource_type == "model"), key=lambda row: (row[0], row[-1]))
+        nodes = [row for row in self.mart_nodes() if row.resource_type == "model"]
+        nodes.sort(key=lambda row: (row.datasource, row.node_index))
         model_keys = {row[:2] for row in nodes}
         served_columns = [
-            (f"{row.unique_id}/{row.column_name}", *row[:4], row.title, row.description or "", row.data_type, row.column_index)
+            (f"{row.unique_id}/{row.column_name}", *row[:4])
+            + (row.title, row.description or "", row.data_type, row.column_index)
             for row in self.mart_columns()
             if row[:2] in model_keys
         ]
@@ -328,20 +339,30 @@ class PlainCatalog:
         rows = self.serving_rows()
         statements = [("delete", table, None, None) for table in rows]
         for table in SERVING_TABLES:
-            statements += [("insert", table.name, row[table.schema.names.index("datasource")], row[0]) for row in rows[table.name]]
+            owner = table.schema.names.index("datasource")
+            statements += [("insert", table.name, row[owner], row[0]) for row in rows[table.name]]
         return [(place + 1, place // 200 + 1, *statement) for place, statement in enumerate(statements)]
 
+    def publish_changed_rows(self):
+        for table, new in self.served.items():
+            old = self.earlier.served[table]
+            differing = {key for key, _ in old.items() ^ new.items()}
+            sent = Counter("insert" if key not in old else "update" if key in new else "delete" for key in differing)
+            yield from ((table, *counted) for counted in sent.items())
+
     def upsert_serving_nodes(self):
         old, new = self.earlier.served["catalog_nodes"], self.served["catalog_nodes"]
         yield from ((key, "delete", old[key][1], "") for key in old.keys() - new.keys())
         yield from ((key, "insert", new[key][1], "") for key in new.keys() - old.keys())
         for key in old.keys() & new.keys():
-            if changed := sorted(name for name, a, b in zip(SERVING_TABLES[2].schema.names, old[key], new[key]) if a != b):
+            compared = zip(SERVED_NODES.schema.names, old[key], new[key])
+            if changed := sorted(name for name, before, after in compared if before != after):
                 yield key, "update", new[key][1], ",".join(changed)
 
     def merge_changed_datasets(self):
         for row in self.mart_nodes():
-            now, then = ([state.latest_id(kind, row[0]) for kind in ("manifest", "descriptor")] for state in (self, self.earlier))
+            now = [self.latest_id(artifact, row.datasource) for artifact in ("manifest", "descriptor")]
+            then = [self.earlier.latest_id(artifact, row.datasource) for artifact in ("manifest", "descriptor")]
             yield *row[:2], row.name, row.is_published, row.license, row.node_index, now[0], now != then
 
     def merge_entity_links(self):
@@ -360,7 +381,8 @@ class PlainCatalog:
         groups = defaultdict(list, {("total", "(all)", "(all)"): []})
         for key, node in self.published.items():
             value, level = self.inherited(*key)
-            for group in (("total", "(all)", "(all)"), ("license", value or "(none)", "(all)"), ("level", value or "(none)", level)):
+            shown = value or "(none)"
+            for group in (("total", "(all)", "(all)"), ("license", shown, "(all)"), ("level", shown, level)):
                 groups[group].append((key[0], len(entries(node, "columns"))))
         return [(*group, len(rows), sum(width for _, width in rows), len(dict(rows))) for group, rows in groups.items()]
 
@@ -388,11 +410,13 @@ class PlainCatalog:
             manifest = self.manifests.get(name)
             for key in dropped | retyped:
                 below = distances([edge[::-1] for edge in edges(manifest)], key).keys() & models(manifest).keys()
-                yield name, key, dropped[key], retyped[key], len(below), sum((name, one) in self.published for one in below)
+                published = sum((name, one) in self.published for one in below)
+                yield name, key, dropped[key], retyped[key], len(below), published
 
     def dataset_dependencies(self):
         for name, doc in self.manifests.items():
-            for other, sources in Counter(text(source, "database") for source in entries(doc, "sources").values()).items():
+            databases = Counter(text(source, "database") for source in entries(doc, "sources").values())
+            for other, sources in databases.items():
                 if other != name and other in self.registry:
                     yield name, other, self.database_url(other) if other in self.descriptors else None, sources
 
@@ -451,8 +475,8 @@ class PlainCatalog:
     def model_history(self):
         def version(upload, key):
             node = at(upload.doc, "nodes", key)
-            if at(node, "resource_type") == "model":
-                return text(node, "meta", "title") or "", text(node, "description"), text(node, "config", "materialized"), flag(node)
+            texts = text(node, "meta", "title") or "", text(node, "description"), text(node, "config", "materialized")
+            return (*texts, flag(node)) if at(node, "resource_type") == "model" else None
 
         for name, sent in self.registered("manifest"):
             sent = [one for one in sent if one.state in ("ok", "deleted")]
@@ -477,7 +501,8 @@ class PlainCatalog:
             so_far = ([one for one in sent if month(one) <= start] for _, sent in self.registered("manifest"))
             docs = [sent[-1].doc for sent in so_far if sent and sent[-1].state == "ok"]
             nodes = [node for doc in docs for node in models(doc).values()]
-            yield start, len(docs), len(nodes), sum(map(flag, nodes)), sum(len(entries(node, "columns")) for node in nodes)
+            widths = (len(entries(node, "columns")) for node in nodes)
+            yield start, len(docs), len(nodes), sum(map(flag, nodes)), sum(widths)
 
     def upload_activity(self):
         days = defaultdict(list)
@@ -490,8 +515,9 @@ class PlainCatalog:
             yield *day, len(sent), len({one.datasource for one in sent}), deleted, late, volume
 
     def upload_bursts(self):
+        uploads = [(name, one.uploaded_at, artifact) for artifact, name, sent in self.files() for one in sent]
         bursts = []
-        for name, time, artifact in sorted((name, one.uploaded_at, kind) for kind, name, sent in self.files() for one in sent):
+        for name, time, artifact in sorted(uploads):
             if not bursts or bursts[-1][0] != name or time - bursts[-1][2] > timedelta(minutes=30):
                 bursts.append([name, time, time, 0, 0, 0])
             bursts[-1][2] = time
@@ -505,4 +531,5 @@ class PlainCatalog:
                 for catalog in self.history["catalog"].get(name, []):
                     near = abs(manifest.uploaded_at - catalog.uploaded_at) <= timedelta(hours=1)
                     if near and run is not None and run == text(catalog.doc, "metadata", "invocation_id"):
-                        yield manifest.upload_id, catalog.upload_id, name, run, max(manifest.uploaded_at, catalog.uploaded_at)
+                        ready_at = max(manifest.uploaded_at, catalog.uploaded_at)
+                        yield manifest.upload_id, catalog.upload_id, name, run, ready_at

@@ -22,6 +22,7 @@ from metamart.distributed.voting import suggest_labels
 from tests.support.plain import distances
 from tests.support.tables import assert_rows, frame, rows_of
 
+EDGES = "src string, dst string"
 GRAPH = "datasource string, parents map<string,array<string>>, starts array<string>"
 EXAMPLES = "owner string, item int, features array<string>, labels array<string>"
 
@@ -38,7 +39,8 @@ def chain(length):
 def test_tiled_join_is_whole_and_spreads_a_frequent_key(spark):
     left = [("hot", n) for n in range(90)] + [("hot", 1), ("cold", 0), ("alone", 0), (None, 0)]
     right = [("hot", n) for n in range(40)] + [("cold", n) for n in range(25)] + [(None, 0)]
-    joined = tiled_join(frame(spark, left, "k string, a int"), frame(spark, right, "k string, b int"), ["k"], tile_rows=10)
+    sides = frame(spark, left, "k string, a int"), frame(spark, right, "k string, b int")
+    joined = tiled_join(*sides, ["k"], tile_rows=10)
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key and key == other])
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < 0.5 * per_task.total()
@@ -59,7 +61,8 @@ def test_running_aggregates_equal_a_window_over_the_whole_group(spark):
     )
 
     def expected(key, time, own):
-        before, after = ([v for k, t, v in rows if k == key and v is not None and sign * (t - time) > 0] for sign in (-1, 1))
+        before = [v for k, t, v in rows if k == key and t < time and v is not None]
+        after = [v for k, t, v in rows if k == key and t > time and v is not None]
         return key, time, own, len(before), max(before, default=None), min(after, default=None)
 
     assert_rows(result, [expected(*row) for row in rows])
@@ -80,7 +83,8 @@ def test_rows_are_numbered_across_partitions(spark, settings):
 
 
 def test_the_last_row_of_a_key_survives_whole_and_nulls_come_last(spark):
-    rows = frame(spark, [("k", "b", 1), ("k", None, 2), ("k", "a", 9), ("j", "a", 1), ("j", "a", 3)], "k string, a string, b int")
+    listed = [("k", "b", 1), ("k", None, 2), ("k", "a", 9), ("j", "a", 1), ("j", "a", 3)]
+    rows = frame(spark, listed, "k string, a string, b int")
     assert_rows(last_per_key(rows, "k", ["a", "b"]), [("k", None, 2), ("j", "a", 3)])
 
 
@@ -90,25 +94,26 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, settings, edges_pe
     edges = chain(40) + [("hub", f"s{n}") for n in range(60)] + random_edges(2, 60, 35)
     both_ways = edges + [edge[::-1] for edge in edges]
     found = defaultdict(set)
-    for vertex, component in rows_of(connected_components(frame(spark, edges, "src string, dst string"))):
+    for vertex, component in rows_of(connected_components(frame(spark, edges, EDGES))):
         found[component].add(vertex)
-    assert set(map(frozenset, found.values())) == {frozenset({start, *distances(both_ways, start)}) for start, _ in edges}
+    expected = {frozenset({start, *distances(both_ways, start)}) for start, _ in edges}
+    assert set(map(frozenset, found.values())) == expected
 
 
 def test_shortest_paths_through_cycles_and_long_chains(spark):
     edges = chain(19) + random_edges(3, 15, 30)
     expected = [(start, *reached) for start in dict(edges) for reached in distances(edges, start).items()]
-    assert_rows(shortest_paths(frame(spark, edges, "src string, dst string")), expected)
+    assert_rows(shortest_paths(frame(spark, edges, EDGES)), expected)
 
 
-@pytest.mark.parametrize("edges", [chain(3), sorted(set(random_edges(4, 12, 20) + chain(25)))], ids=["shallow", "cyclic"])
+@pytest.mark.parametrize("edges", [chain(3), sorted(set(random_edges(4, 12, 20) + chain(25)))], ids=["short", "cyclic"])
 def test_page_rank_equals_the_power_iteration(spark, edges):
     vertices = sorted({"isolated", *(end for edge in edges for end in edge)})
     degree, scores = Counter(src for src, _ in edges), dict.fromkeys(vertices, 1 / len(vertices))
     for _ in range(20):
         common = (0.15 + 0.85 * sum(scores[vertex] for vertex in vertices if not degree[vertex])) / len(vertices)
         scores = {v: common + 0.85 * sum(scores[src] / degree[src] for src, dst in edges if dst == v) for v in vertices}
-    ranked = page_rank(frame(spark, list(zip(vertices)), "vertex string"), frame(spark, edges, "src string, dst string"))
+    ranked = page_rank(frame(spark, list(zip(vertices)), "vertex string"), frame(spark, edges, EDGES))
     assert_rows(ranked, scores.items())
 
 

@@ -65,7 +65,7 @@ def test_an_index_is_plain_digits_within_32_bits(spark):
 
 def test_toml_styles_read_alike_and_invalid_toml_is_null(spark):
     styles = ["[a.b]\r\nc = 'x' # note", 'a.b."c" = "\\u0078"', "a = { b = { c = '''\nx''' } }"]
-    special = {"d = 2025-01-02\nt = 03:04:05\nn = nan": '{"d": "2025-01-02", "t": "03:04:05", "n": "NaN"}', "# only": "{}"}
+    special = {"d = 2025-01-02\nt = 03:04:05\nn = nan": '{"d": "2025-01-02", "t": "03:04:05", "n": "NaN"}', "#": "{}"}
     invalid = [None, "[]", "a = 1\na = 2", 'a = "cut', "a = " + "[" * 5000]
     check(spark, toml_to_json, dict.fromkeys(styles, '{"a": {"b": {"c": "x"}}}') | special | dict.fromkeys(invalid))
 

@@ -3,6 +3,7 @@
 import json
 import shutil
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -129,7 +130,8 @@ def test_synchronising_reaches_the_full_export_and_then_finds_nothing_to_do(spar
     serving, plain = FileServingStore(spark, str(tmp_path)), plain_catalog(odd_tables)
     serving.load(SERVED_NODES, frame(spark, list(plain.earlier.export_nodes()), SERVED_NODES.schema))
     wanted = frame(spark, list(plain.export_nodes()), SERVED_NODES.schema)
-    assert {action for (action,) in rows_of(synchronise(serving, SERVED_NODES, wanted), "action")} == {"insert", "update", "delete"}
+    changes = synchronise(serving, SERVED_NODES, wanted)
+    assert set(rows_of(changes, "action")) == {("insert",), ("update",), ("delete",)}
     assert_rows(serving.read(SERVED_NODES), plain.export_nodes())
     respaced = wanted.selectExpr("* except (tags)", "' ' || tags as tags").select(*wanted.columns)
     assert_rows(synchronise(serving, SERVED_NODES, respaced), [])
@@ -137,7 +139,9 @@ def test_synchronising_reaches_the_full_export_and_then_finds_nothing_to_do(spar
 
 
 @pytest.mark.parametrize(("kind", "name"), [(MergedNodes, "mart_nodes"), (MergedLinks, "mart_entity_links")])
-def test_a_stopped_merge_is_made_good_and_a_repeated_one_changes_nothing(spark, odd_tables, tmp_path, monkeypatch, kind, name):
+def test_a_stopped_merge_is_made_good_and_a_repeated_one_changes_nothing(
+    spark, odd_tables, tmp_path, monkeypatch, kind, name
+):
     log, mart = UploadLog(spark, odd_tables), kind(spark, str(tmp_path))
     mart.merge(log.as_of(DECEMBER).labelled_uploads(*mart.artifacts), log.registry)
     later, merge = log.uploads_since(DECEMBER, *mart.artifacts), StoredTable.merge
@@ -160,7 +164,8 @@ def test_a_stopped_merge_is_made_good_and_a_repeated_one_changes_nothing(spark,
 
 def test_every_upload_is_either_accepted_or_quarantined_with_its_body(spark, odd_tables, tmp_path):
     quarantine_bad_uploads(UploadLog(spark, odd_tables), str(tmp_path))
-    uploads = [(kind, one.upload_id, one.state, one.body) for kind, _, sent in plain_catalog(odd_tables).files() for one in sent]
+    files = plain_catalog(odd_tables).files()
+    uploads = [(artifact, one.upload_id, one.state, one.body) for artifact, _, sent in files for one in sent]
     for table, states in (("accepted", ("ok", "deleted")), ("quarantine", ("empty", "unreadable"))):
-        stored = [(row["artifact"], row["upload_id"], row["state"], row["body"]) for row in stored_rows(tmp_path / table)]
+        stored = map(itemgetter("artifact", "upload_id", "state", "body"), stored_rows(tmp_path / table))
         assert sorted(stored) == sorted(upload for upload in uploads if upload[2] in states)

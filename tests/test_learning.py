@@ -1,7 +1,7 @@
 """Estimates stay within their error bounds, and learned suggestions beat guessing on datasets they never saw."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -31,10 +31,10 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
     values = {
         "manifest_bytes": [size(plain.history["manifest"][name][-1].body) for name in plain.manifests],
         "nodes_per_manifest": [len(entries(document, "nodes")) for document in documents],
-        "columns_per_model": [len(entries(node, "columns")) for document in documents for node in models(document).values()],
+        "columns_per_model": [len(entries(node, "columns")) for doc in documents for node in models(doc).values()],
     }
     rows = rows_of(estimates.approx_size_quantiles(spark, tables))
-    assert sorted(row[:2] for row in rows) == [(metric, percent) for metric in sorted(values) for percent in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(values, (50, 90, 99)))
     for metric, percent, count, estimate in rows:
         assert count == len(values[metric]) and estimate in values[metric]
         assert sum(value <= estimate for value in values[metric]) >= (percent - 0.5) / 100 * count - 1
@@ -50,7 +50,7 @@ def test_frequent_names_are_found_and_rare_ones_are_not(spark, tables):
 
 
 def known_types(plain):
-    observed = {(name, *key): found for name, catalog in plain.catalogs.items() for key, found in column_types(catalog).items()}
+    observed = {(name, *key): found for name, doc in plain.catalogs.items() for key, found in column_types(doc).items()}
     declared = ((name, *key) for name, manifest in plain.manifests.items() for key in columns(manifest))
     return {key: fold(observed[key]) if (observed.get(key) or "").strip() else None for key in declared}
 
@@ -59,7 +59,7 @@ def known_roles(plain):
     roles = defaultdict(set)
     for row in plain.mart_column_semantics():
         roles[row[:3]].add(row[3])
-    declared = ((name, *key) for name, manifest in plain.manifests.items() for key in columns({"nodes": models(manifest)}))
+    declared = ((name, *key) for name, doc in plain.manifests.items() for key in columns({"nodes": models(doc)}))
     return {key: min(roles[key]) if len(roles[key]) == 1 else None for key in declared}
 
 
@@ -74,7 +74,8 @@ def test_held_out_predictions_beat_the_commonest_label(spark, tables, tmp_path,
     labels, rows = Counter(filter(None, known.values())), rows_of(result)
     assert {row[4] for row in rows} <= set(labels)
     hits = sum(row[3] == row[4] for row in rows)
-    assert stored_rows(tmp_path / "score") == [{"labelled": labels.total(), "hits": hits, "hit_rate": hits / labels.total()}]
+    [score] = stored_rows(tmp_path / "score")
+    assert score == {"labelled": labels.total(), "hits": hits, "hit_rate": hits / labels.total()}
     if labels.total() >= enough:
         assert hits >= max(labels.values()) + 0.2 * labels.total()
 

@@ -18,7 +18,8 @@ def test_related_datasets_are_exact_whichever_route_finds_them(spark, rare_limit
     names |= {f"copy{n}": set(pool[100:112]) for n in range(70)}
     expected = []
     for owner, own in names.items():
-        ranked = sorted((-len(own & held), other, min(own & held)) for other, held in names.items() if other != owner and own & held)
+        in_common = {other: own & held for other, held in names.items() if other != owner}
+        ranked = sorted((-len(shared), other, min(shared)) for other, shared in in_common.items() if shared)
         expected += [(owner, rank, other, -shared, least) for rank, (shared, other, least) in enumerate(ranked[:5], 1)]
     uses = [(owner, name) for owner, own in names.items() for name in [*own, min(own), None]]
     entities = frame(spark, uses, "datasource string, entity_name string")
@@ -34,7 +35,7 @@ def test_similar_tables_misses_no_pair_of_any_width(spark, tmp_path):
     manifests = {owner: {"nodes": {}} for owner, _ in tables}
     for (owner, key), names in tables.items():
         manifests[owner]["nodes"][key] = model("ID", *(rng.choice([name, name.upper()]) for name in sorted(names)))
-    pairs = [(*a, *b, len(tables[a] & tables[b]), len(tables[a] | tables[b])) for a, b in combinations(sorted(tables), 2)]
+    pairs = [(*a, *b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sorted(tables.items()), 2)]
     expected = [pair for pair in pairs if pair[0] != pair[2] and 10 * pair[4] >= 7 * pair[5]]
     assert_rows(similar_tables(spark, write_documents(tmp_path, manifest=manifests)), expected)
 

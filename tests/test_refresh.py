@@ -16,7 +16,8 @@ from metamart.storage.marts import MartStore
 from metamart.storage.serving import FileServingStore
 from tests.support.tables import assert_rows, frame, rows_of, stored_rows
 
-CITY_STATS, DRAFT, SALES, CITIES = "model.alpha.city_stats", "model.alpha.draft", "model.beta.sales", "source.alpha.raw.cities"
+CITY_STATS, DRAFT, SALES = "model.alpha.city_stats", "model.alpha.draft", "model.beta.sales"
+CITIES = "source.alpha.raw.cities"
 FILES = {
     "alpha/descriptor.toml": """
         targets.local.public_url = "https://data.example.org"
@@ -38,7 +39,10 @@ FILES = {
                 "description": "Per city",
                 "compiled_code": " select 1;\n",
                 "meta": {"published": True, "tags": ["geo", "人口"], "title": "Cities"},
-                "columns": {"city_code": {"description": "Code", "data_type": "text", "meta": {"title": "City"}}, "pop": {}},
+                "columns": {
+                    "city_code": {"description": "Code", "data_type": "text", "meta": {"title": "City"}},
+                    "pop": {},
+                },
             },
             DRAFT: {"resource_type": "model", "name": "draft", "schema": "open", "meta": {"license": ""}},
             "test.alpha.t1": {"resource_type": "test", "name": "t1"},
@@ -56,7 +60,9 @@ FILES = {
     },
     "alpha/dbt/catalog.json": {
         "nodes": {
-            CITY_STATS: {"columns": {"extra": {"type": "INTEGER", "index": 1}, "city_code": {"type": "VARCHAR", "index": 2}}}
+            CITY_STATS: {
+                "columns": {"extra": {"type": "INTEGER", "index": 1}, "city_code": {"type": "VARCHAR", "index": 2}}
+            }
         }
     },
     "beta/descriptor.toml": 'meta.title = "Beta"',
@@ -64,12 +70,21 @@ FILES = {
     "beta/dbt/manifest.json": {
         "nodes": {SALES: {"resource_type": "model", "name": "sales", "schema": "main"}},
         "semantic_models": {
-            "semantic_model.beta.sales": {"node_relation": {"alias": "sales"}, "entities": [{"name": "city", "type": "foreign"}]}
+            "semantic_model.beta.sales": {
+                "node_relation": {"alias": "sales"},
+                "entities": [{"name": "city", "type": "foreign"}],
+            }
         },
     },
     # Made up for the test: a broken file in a folder that the registry does not list.
     "unlisted/dbt/manifest.json": "<html>",
-    "registry.yml": 'datasets:\n  - name: alpha  # first\n    description: "name: no"\n  - description: x\n    name: "beta"\n',
+    "registry.yml": """
+        datasets:
+          - name: alpha  # first
+            description: "name: no"
+          - description: second
+            name: "beta"
+    """,
 }
 
 
@@ -84,7 +99,8 @@ def write_files(base, files):
 def refresh(folder, files, *options):
     base = write_files(folder / "storage", files)
     places = ["--marts", str(folder / "marts"), "--serving", str(folder / "serving")]
-    return main(["refresh", "--storage", base, "--registry", f"{base}/registry.yml", "--target", "local", *places, *options])
+    origin = ["--storage", base, "--registry", f"{base}/registry.yml", "--target", "local"]
+    return main(["refresh", *origin, *places, *options])
 
 
 @pytest.fixture(scope="module")
@@ -169,7 +185,8 @@ def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_
     # The broken files are made up for the test.
     good = ["a b%20c", "_hidden", ".dot", "統計", "UPPER", "x[1]*", "k=v"]
     bad = {"cut": '{"nodes": {', "twice": "{} {}", "latin": b'{"a": "\xe9"}', "empty": ""}
-    files = {f"{name}/dbt/manifest.json": body for name, body in (dict.fromkeys(good, {"nodes": {"n": 1}}) | bad).items()}
+    bodies = dict.fromkeys(good, '{"nodes": {"n": 1}}') | bad
+    files = {f"{name}/dbt/manifest.json": body for name, body in bodies.items()}
     registry = frame(spark, list(zip([*good, *bad, "upper"])), "datasource string")
     documents = read_folders(write_files(tmp_path / "base [1]", files), registry)
 
@@ -177,7 +194,7 @@ def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_
     assert raw.columns == ["datasource", "nodes", "sources", "parent_map", "metadata", "semantic_models"]
     assert_rows(section_sizes(raw, MANIFEST), [(name, None, None, 1, 0, 0, 0) for name in good])
     reasons = {row["datasource"]: row["reason"] for row in stored_rows(tmp_path / "out" / "missing_artifacts")}
-    assert reasons == dict.fromkeys(["cut", "twice", "latin"], "unreadable") | dict.fromkeys(["empty", "upper"], "absent")
+    assert reasons == dict.fromkeys(["cut", "twice", "latin"], "unreadable") | {"empty": "absent", "upper": "absent"}
     assert_rows(section_sizes(store_raw_table(documents, CATALOG, str(tmp_path / "none")), CATALOG), [])
 
 

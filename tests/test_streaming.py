@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from metamart.cli import main
-from metamart.schemas import MART_SCHEMAS
 from metamart.sources.uploads import UploadLog
 from metamart.streaming.activity import UploadActivityStream
 from metamart.streaming.bursts import UploadBurstStream
@@ -60,7 +59,8 @@ def test_nodes(spark, replay, odd_tables):
 
 def test_search_entries(spark, replay, odd_tables):
     entries = replay(SearchEntriesStream, UploadLog(spark, odd_tables).registry)
-    assert_rows(entries.select(*MART_SCHEMAS["mart_search_entries"].names), run_sql(odd_tables, "mart_search_entries")[1])
+    columns, expected = run_sql(odd_tables, "mart_search_entries")
+    assert_rows(entries.select(*columns), expected)
     plain = plain_catalog(odd_tables)
     origins = [(name, key, plain.latest_id("manifest", name)) for name, key in plain.published]
     assert_rows(entries.select("datasource", "unique_id", "upload_id").distinct(), origins)
@@ -83,7 +83,8 @@ def test_run_pairs(replay, odd_tables):
 def test_an_upload_that_comes_months_late_unites_two_bursts(spark, tmp_path):
     command = ["stream", "bursts", "--tables", str(tmp_path / "inbox"), "--output", str(tmp_path / "job")]
     job = UploadBurstStream(spark, str(tmp_path / "job"))
-    for artifact, rows in {"manifest": [upload("a", "", 0)], "catalog": [upload("a", None, 60)], "descriptor": []}.items():
+    on_time = {"manifest": [upload("a", "", 0)], "catalog": [upload("a", None, 60)], "descriptor": []}
+    for artifact, rows in on_time.items():
         deliver(tmp_path / "inbox", artifact, rows)
     assert main(command) == 0
     assert_rows(job.read().drop("first_at", "last_at"), [("a", 1, 0, 0), ("a", 0, 1, 0)])
