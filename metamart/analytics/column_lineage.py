@@ -29,10 +29,10 @@ _SOURCE = SOURCE.only(
 
 
 def trace_columns(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """Each declared column of a published table with each source column that it derives from.
+    """Each declared column of a published table with each column at which its trail ends.
 
-    ``distance`` is the fewest select items between the two. A column that reaches no source, because it is a constant,
-    stems from a seed or has no SQL, gives one row with nulls.
+    As a rule that origin ``is_source``. Otherwise it is a constant, or belongs to a seed or a model without SQL.
+    ``distance`` is the fewest select items between the two. A column that reads no other gives one row with nulls.
     """
     outlines = outline(manifests, nodes=_NODE, sources=_SOURCE)
     nodes, sources = outline_rows(outlines, "nodes"), outline_rows(outlines, "sources")
@@ -43,19 +43,10 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
 
     published = nodes.where(IS_PUBLISHED_MODEL).select(*NODE_KEY, F.explode("column_names").alias("column_name"))
     published = published.withColumn("start_id", _vertex("unique_id", fold("column_name")))
-    source_columns = (
-        edges.select("datasource", F.col("input_id").alias("unique_id"), "column", "spelling")
-        .join(sources.select(*NODE_KEY, F.col("database").alias("source_database")), NODE_KEY)
-        .groupBy(*NODE_KEY, "column", "source_database")
-        .agg(F.min("spelling").alias("source_column"))
-        .join(known.withColumnRenamed("catalog_type", "source_type"), [*NODE_KEY, "column"], "left")
-        .withColumn("reached_id", _vertex("unique_id", "column"))
-        .withColumnRenamed("unique_id", "source_id")
-    )
     reached = walks.ancestors(_graphs(edges, published))
-    origins = reached.join(source_columns.hint("merge"), ["datasource", "reached_id"])
+    origins = reached.join(_origins(edges, sources, known).hint("merge"), ["datasource", "reached_id"])
     return published.join(origins.hint("merge"), ["datasource", "start_id"], "left").select(
-        *COLUMN_KEY, "source_id", "source_column", "source_database", "source_type", "distance"
+        *COLUMN_KEY, "origin_id", "origin_column", "origin_type", "is_source", "source_database", "distance"
     )
 
 
@@ -157,6 +148,27 @@ def _graphs(edges: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def _origins(edges: DataFrame, sources: DataFrame, known: DataFrame) -> DataFrame:
+    """The columns that are read but read no other."""
+    marked_sources = sources.select(*NODE_KEY, F.struct("database").alias("source"))
+    return (
+        edges.groupBy("datasource", F.col("input_id").alias("unique_id"), "column")
+        .agg(F.min("spelling").alias("origin_column"))
+        .join(edges.select(*NODE_KEY, F.col("output").alias("column")), [*NODE_KEY, "column"], "left_anti")
+        .join(known, [*NODE_KEY, "column"], "left")
+        .join(marked_sources, NODE_KEY, "left")
+        .select(
+            "datasource",
+            _vertex("unique_id", "column").alias("reached_id"),
+            F.col("unique_id").alias("origin_id"),
+            "origin_column",
+            F.col("catalog_type").alias("origin_type"),
+            F.isnotnull("source").alias("is_source"),
+            F.col("source.database").alias("source_database"),
+        )
+    )
+
+
 def _vertex(table: str, column: Column | str) -> Column:
     return F.concat_ws("\0", table, column)
 

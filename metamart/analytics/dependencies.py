@@ -15,9 +15,10 @@ _SOURCE_DATABASE = SOURCE.only("database")
 
 def dataset_dependencies(manifests: DataFrame, descriptors: DataFrame, registry: DataFrame) -> DataFrame:
     """Each reader with each upstream dataset (``alias``), that one's database URL and the number of sources."""
-    pairs = _reader_pairs(section_rows(manifests, "sources", _SOURCE_DATABASE), registry)
-    urls = descriptors.select(F.col("datasource").alias("alias"), "ducklake_url")
-    return lookup_join(pairs, urls, "alias", "left").select("datasource", "alias", "ducklake_url", "source_count")
+    upstreams = registry.distinct().join(descriptors.select("datasource", "ducklake_url"), "datasource", "left")
+    reads = _databases_read(section_rows(manifests, "sources", _SOURCE_DATABASE))
+    pairs = lookup_join(reads, upstreams.withColumnRenamed("datasource", "alias"), "alias")
+    return pairs.select("datasource", "alias", "ducklake_url", "source_count")
 
 
 def dataset_outage_reach(manifests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -53,14 +54,12 @@ def dataset_importance(manifests: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _reader_pairs(sources: DataFrame, registry: DataFrame) -> DataFrame:
-    return (
-        sources.where("database != datasource")
-        .groupBy("datasource", F.col("database").alias("alias"))
-        .agg(F.count("*").alias("source_count"))
-        .join(registry.select(F.col("datasource").alias("alias")), "alias", "left_semi")
-    )
+def _databases_read(sources: DataFrame) -> DataFrame:
+    foreign = sources.where("database != datasource")
+    return foreign.groupBy("datasource", F.col("database").alias("alias")).agg(F.count("*").alias("source_count"))
 
 
 def _edges(sources: DataFrame, registry: DataFrame) -> DataFrame:
-    return _reader_pairs(sources, registry).select("datasource", "alias").toDF("src", "dst")
+    """``(src, dst)`` from each reader to each registered upstream."""
+    reads = _databases_read(sources).select("datasource", "alias").toDF("src", "dst")
+    return reads.join(registry.toDF("dst"), "dst", "left_semi")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metamart.functions.text import fold, non_blank, or_empty
+from metamart.functions.text import fold, non_blank
 from metamart.functions.variant import Field, Record, keys
 from metamart.operators.columns import COLUMN_KEY, DECLARED_COLUMN, column_list, column_tree, side_by_side
 from metamart.operators.datasets import schema_entries
@@ -109,7 +109,7 @@ def dangling_references(manifests: DataFrame, descriptors: DataFrame) -> DataFra
     schema_names = descriptors.select("datasource", keys(schema_entries("title")).alias("schema_names"))
     broken = {
         "edge_parent": without(edges, F.concat("nodes.unique_id", "sources.unique_id")),
-        "semantic_table": without(models.withColumn("target", or_empty(table_id())), "nodes.unique_id"),
+        "semantic_table": without(models.withColumn("target", table_id()), "nodes.unique_id"),
         "semantic_column": column_roles(members_of(models))
         .join(nodes, NODE_KEY)
         .where("not array_contains(column_names, column_name)")
@@ -123,7 +123,7 @@ def dangling_references(manifests: DataFrame, descriptors: DataFrame) -> DataFra
         rows.select("datasource", F.lit(kind).alias("kind"), F.col("unique_id").alias("owner_id"), "target")
         for kind, rows in broken.items()
     )
-    return reduce(DataFrame.union, reports).distinct()
+    return reduce(DataFrame.union, reports).fillna("", "target").distinct()
 
 
 def dataset_freshness(datasets: DataFrame, today: date) -> DataFrame:

@@ -1,7 +1,7 @@
 """Topics of datasets: spherical k-means over the TF-IDF weights of their words."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from metamart.storage.scratch import checkpoint, materialize
 TOPICS = 20
 # Words are hashed into this many dimensions, which fixes the size of the model whatever the vocabulary.
 DIMENSIONS = 1 << 15
+# A word that fewer datasets use says something about them, but nothing about a topic.
+MIN_DATASETS = 3
 DATASETS_PER_TASK = 20_000
 MIN_TASKS = 8
 SEED = 1
@@ -21,12 +23,9 @@ SEED = 1
 
 def cluster_datasets_by_topic(descriptors: DataFrame, manifests: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``(datasource, cluster_id, cluster_size)`` per descriptor. Tags are not used, so they can verify the result."""
-    texts = materialize(_dataset_words(descriptors, manifests))
-    has_words = F.size("words") > 0
-    clusters = texts.where(~has_words).select("datasource", _drawn_from(list(range(topics))).alias("cluster_id"))
-    if count := texts.where(has_words).count():
-        clusters = clusters.union(_k_means(texts.where(has_words), count, topics))
-    clusters = _split_oversized(materialize(clusters), topics)
+    hashing = HashingTF(numFeatures=DIMENSIONS, inputCol="words", outputCol="counts")
+    counted = materialize(hashing.transform(_dataset_words(descriptors, manifests)).drop("words"))
+    clusters = _split_oversized(materialize(_k_means(counted, topics)), topics)
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     # There is one size per topic.
     return clusters.join(F.broadcast(sizes), "cluster_id").select("datasource", "cluster_id", "cluster_size")
@@ -37,22 +36,26 @@ def _dataset_words(descriptors: DataFrame, manifests: DataFrame) -> DataFrame:
     models = F.filter(section_array("nodes", NODE.only("resource_type", *fields, columns=column_texts())), is_model)
     model_texts = F.transform(models, lambda model: F.concat_ws(" ", *(model[name] for name in (*fields, "columns"))))
     joined = join_documents(descriptors, manifests.select("datasource", model_texts.alias("models")), "left")
-    words = F.array_distinct(tokens(F.concat_ws(" ", "title", "description", "models")))
-    return joined.select("datasource", words.alias("words"))
+    return joined.select("datasource", tokens(F.concat_ws(" ", "title", "description", "models")).alias("words"))
 
 
-def _k_means(texts: DataFrame, count: int, topics: int) -> DataFrame:
-    hashing = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="words", outputCol="present")
-    # One text without words keeps every weight above zero; the cosine distance is undefined for a vector of zeros.
-    wordless = texts.sparkSession.range(0, 1, 1, 1).select(F.array().alias("words"))
-    corpus = hashing.transform(texts.select("words").union(wordless))
-    weighting = IDF(inputCol="present", outputCol="features").fit(corpus)
+def _k_means(counted: DataFrame, topics: int) -> DataFrame:
+    """``(datasource, cluster_id)``. Datasets without any telling word are dealt evenly over all topics."""
+    any_topic = _drawn_from(list(range(topics))).alias("cluster_id")
+    if counted.isEmpty():
+        return counted.select("datasource", any_topic)
+    weighting = IDF(minDocFreq=MIN_DATASETS, inputCol="counts", outputCol="weights").fit(counted)
+    scaling = Normalizer(inputCol="weights", outputCol="features")
     # K-means draws its first centres by position, so the layout must depend on nothing but the data.
-    tasks = max(MIN_TASKS, count // DATASETS_PER_TASK)
-    layout = texts.repartition(tasks, "datasource").sortWithinPartitions("datasource")
-    vectors = checkpoint(weighting.transform(hashing.transform(layout)).select("datasource", "features"))
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).select("datasource", "cluster_id")
+    tasks = max(MIN_TASKS, weighting.numDocs // DATASETS_PER_TASK)
+    layout = counted.repartition(tasks, "datasource").sortWithinPartitions("datasource")
+    vectors = checkpoint(scaling.transform(weighting.transform(layout)).select("datasource", "features"))
+    is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    telling, dealt = vectors.where(is_telling), vectors.where(~is_telling).select("datasource", any_topic)
+    if telling.isEmpty():
+        return dealt
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id").fit(telling)
+    return dealt.union(model.transform(telling).drop("features"))
 
 
 def _split_oversized(clusters: DataFrame, topics: int) -> DataFrame:

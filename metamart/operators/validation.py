@@ -88,7 +88,7 @@ def strict_value_violations(manifests: DataFrame, catalogs: DataFrame) -> DataFr
         tags=Field("meta.tags", "variant"),
     )
     bad_flag = F.when(~fold("flag").isin(*TRUE_WORDS, *FALSE_WORDS), F.col("flag"))
-    bad_tags = F.when(F.expr(IS_PUBLISHED_MODEL) & (kind(F.col("tags")) != "array"), get("tags"))
+    bad_tags = F.when(F.expr(IS_PUBLISHED_MODEL) & (kind("tags") != "array"), exact_text(F.col("tags")))
     checks = F.create_map(F.lit("published"), bad_flag, F.lit("tags"), bad_tags)
     of_nodes = nodes.select(
         "datasource", "unique_id", F.lit("").alias("column_name"), F.explode(checks).alias("field", "bad_value")

@@ -50,18 +50,19 @@ class MergedMart(ABC):
     def merge(self, uploads: DataFrame, registry: DataFrame) -> DataFrame:
         """Take in labelled uploads, in any order and with repeats, and return the datasources that were redone.
 
-        The uploads are recorded last. A merge that is stopped therefore finds the same changes when it is run again,
-        and one that finished finds none.
+        A dataset that has left the registry loses its rows. The uploads are recorded last: a merge that is stopped
+        finds the same changes when it is run again, and one that finished finds none.
         """
         known = self._latest.read()
         arrived = uploads.where(F.col("artifact").isin(*self.artifacts)).select(*_LATEST_SCHEMA.names)
         both = known.withColumn("is_known", F.lit(True)).union(arrived.withColumn("is_known", F.lit(False)))
         last = F.max(F.struct(upload_position(), "is_known")).alias("last")
         advanced = both.groupBy("datasource", "artifact").agg(last).where("not last.is_known")
-        changed = materialize(scope_to_registry(advanced.select("datasource").distinct(), registry))
+        delisted = known.select("datasource").join(registry, "datasource", "left_anti")
+        changed = materialize(scope_to_registry(advanced.select("datasource"), registry).union(delisted).distinct())
         if not changed.isEmpty():
             candidates = known.union(arrived).join(changed, "datasource", "left_semi")
-            latest = materialize(latest_uploads(candidates, "artifact"))
+            latest = materialize(scope_to_registry(latest_uploads(candidates, "artifact"), registry))
             self._redo(changed, latest)
             self._latest.merge(latest, remove=changed)
         return changed

@@ -11,6 +11,7 @@ def schema_of(names: str, **types: DataType) -> StructType:
     return StructType([StructField(name, types.get(name, StringType())) for name in names.split()])
 
 
+# The columns of each mart, in the order in which they are stored.
 MART_SCHEMAS = {
     "mart_datasets": schema_of(
         "datasource title description cover ducklake_url repository_url schedule tags_json license license_url"
@@ -60,6 +61,7 @@ class ServingTable:
     schema: StructType
 
 
+# The tables that the web site reads, with their columns in stored order.
 SERVED_DATASETS = ServingTable(
     "catalog_datasets",
     key="datasource",

@@ -17,7 +17,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A megabyte of shuffled documents takes long enough to parse to be worth several tasks.
+    # A megabyte of compressed documents takes long enough to parse to be worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint every batch.

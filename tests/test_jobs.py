@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pytest
 
+from metamart.cli import main
 from metamart.plans.build import ALL_MARTS, InvalidInput, build_catalog
 from metamart.plans.intake import quarantine_bad_uploads
 from metamart.plans.merge import MergedLinks, MergedNodes
@@ -19,7 +20,7 @@ from metamart.storage.serving import FileServingStore
 from metamart.storage.table import StoredTable
 from tests.support.plain import DECEMBER, plain_catalog
 from tests.support.sql import run_sql
-from tests.support.tables import assert_rows, frame, model, rows_of, stored_rows, write_documents
+from tests.support.tables import assert_rows, frame, model, rows_of, stored_rows, upload, write_documents, write_tables
 
 
 class Stop(Exception):
@@ -162,6 +163,14 @@ def test_a_stopped_merge_is_made_good_and_a_repeated_one_changes_nothing(
     assert mart.table.version() == version
 
 
+def test_a_merge_follows_the_registry(spark, tmp_path):
+    uploads = [upload(name, {"nodes": {"m": model()}}) for name in "abc"]
+    for number, registry in enumerate(["ab", "bc"]):
+        tables = write_tables(tmp_path / str(number), list(registry), manifest=uploads)
+        assert main(["merge", "nodes", "--tables", tables, "--output", str(tmp_path / "nodes")]) == 0
+        assert_rows(MergedNodes(spark, str(tmp_path / "nodes")).table.read().select("datasource"), zip(registry))
+
+
 def test_every_upload_is_either_accepted_or_quarantined_with_its_body(spark, odd_tables, tmp_path):
     quarantine_bad_uploads(UploadLog(spark, odd_tables), str(tmp_path))
     files = plain_catalog(odd_tables).files()
