@@ -19,7 +19,7 @@ def suggest_column_types(manifests: DataFrame, catalogs: DataFrame) -> DataFrame
     examples = matched_columns(manifests, catalogs, ["title", "description"]).select(
         *COLUMN_KEY, _column_features().alias("features"), _listed(non_blank(fold("catalog_type"))).alias("labels")
     )
-    return suggest_labels(examples, "datasource", ["unique_id", "column_name"], count=1)
+    return suggest_labels(examples, "datasource", count=1)
 
 
 def suggest_semantic_roles(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def suggest_semantic_roles(manifests: DataFrame, catalogs: DataFrame) -> DataFra
         .join(known, COLUMN_KEY, "left")
         .select(*COLUMN_KEY, features.alias("features"), or_no_elements("roles").alias("labels"))
     )
-    return suggest_labels(examples, "datasource", ["unique_id", "column_name"], count=1)
+    return suggest_labels(examples, "datasource", count=1)
 
 
 def suggest_table_tags(manifests: DataFrame, count: int = 3) -> DataFrame:
@@ -45,7 +45,7 @@ def suggest_table_tags(manifests: DataFrame, count: int = 3) -> DataFrame:
     tables = published_models(manifests, "name", "title", "description", "tags", columns=column_texts())
     features = tokens(F.concat_ws(" ", "name", "title", "description", "columns"))
     examples = tables.select(*NODE_KEY, features.alias("features"), F.col("tags").alias("labels"))
-    return suggest_labels(examples, "datasource", ["unique_id"], count)
+    return suggest_labels(examples, "datasource", count)
 
 
 def held_out_score(suggested: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """A label suggester that learns by counting, and never lets a group see its own labels.
 
-Each feature votes for the labels that are more common with it than overall. Training is one aggregate and suggesting
-one join, so neither the vocabulary nor the set of labels has to fit on a machine. Votes are integers, which makes the
+Each feature votes for the labels that are more common with it than overall. Training is an aggregate and suggesting a
+join, so neither the vocabulary nor the set of labels has to fit on a machine. Votes are integers, which makes the
 result independent of the order in which they are added.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed.joins import lookup_join
 from metamart.distributed.ordering import top_per_group
+from metamart.functions.variant import or_no_elements
 from metamart.storage.scratch import materialize
 
 FOLDS = 10
@@ -21,69 +20,88 @@ SMOOTHING = 2
 MIN_GAIN = 0.05
 
 _VOTE_UNIT = 1_000_000
-# The feature that all examples have. Its counts are the overall rates.
-_EVERY = ""
 
 
-def suggest_labels(examples: DataFrame, group: str, keys: Sequence[str], count: int) -> DataFrame:
-    """Replace the ``features`` array by ``suggestions``: up to ``count`` labels, best first.
+def suggest_labels(examples: DataFrame, group: str, count: int) -> DataFrame:
+    """Replace each example's ``features`` array by ``suggestions``: up to ``count`` labels, best first.
 
-    ``labels`` is the array of an example's known labels, and ``group`` and ``keys`` identify it. Groups are dealt into
-    folds, and each fold is served by a model of the other folds, so the suggestions are held-out predictions. They
-    are empty only if no other group has any label.
+    ``labels`` is the array of an example's known labels. The values of ``group`` are dealt into folds, and each fold is
+    served by a model of the other folds, so the suggestions are held-out predictions. Places that no feature claims go
+    to the commonest labels, and the suggestions are empty only if no other group has any label.
     """
-    identity = [group, *keys]
     prepared = materialize(
         examples.withColumns(
             {
+                "example": F.monotonically_increasing_id(),
                 "fold": F.pmod(F.xxhash64(group), FOLDS).cast("int"),
-                "features": F.array_union("features", F.array(F.lit(_EVERY))),
+                "features": F.array_distinct("features"),
                 "labels": F.array_distinct("labels"),
             }
         )
     )
-    voters = prepared.select(*identity, "fold", F.explode("features").alias("feature"))
-    tallies = lookup_join(voters, _votes(prepared, count), ["fold", "feature"]).groupBy(*identity, "label")
-    winners = top_per_group(tallies.agg(F.sum("vote").alias("votes")), identity, [F.desc("votes"), "label"], count)
-    ranking = F.sort_array(F.collect_list(F.struct("rank", "label")))["label"]
+    labelled = prepared.where(F.size("labels") > 0)
+    rates = materialize(_label_rates(labelled))
+    sightings = prepared.select("example", "fold", "labels", F.explode("features").alias("feature"))
+    tallies = lookup_join(sightings, _votes(sightings, rates), ["fold", "feature"]).groupBy("example", "label")
+    elected = _best_labels(tallies.agg(F.sum("vote").alias("score")), "example", count)
+    commonest = _best_labels(rates.withColumnRenamed("rate", "score"), "fold", count)
+    by_fold = commonest.agg(F.map_from_entries(F.collect_list(F.struct("fold", "best")))).scalar()
+    fallback = F.coalesce(F.try_element_at(by_fold, "fold"), _any_foreign_label(labelled, group))
+    suggestions = F.slice(F.array_union(or_no_elements("best"), or_no_elements(fallback)), 1, count)
+    suggested = prepared.join(elected, "example", "left").withColumn("suggestions", suggestions)
+    return suggested.drop("example", "fold", "features", "best")
+
+
+def _count_outside_each_fold(condition: Column) -> Column:
+    """An aggregate that trains all folds at once: for each, how many rows of the other folds meet the condition."""
+    return F.array(*(F.count_if(condition & (F.col("fold") != fold)) for fold in range(FOLDS)))
+
+
+def _label_rates(labelled: DataFrame) -> DataFrame:
+    """``(fold, label, rate)``: the share of the other folds' labelled examples that have the label."""
+    counts = _count_outside_each_fold(F.lit(True))
     return (
-        prepared.join(winners.groupBy(*identity).agg(ranking.alias("suggestions")), identity, "left")
-        .withColumn("suggestions", F.coalesce("suggestions", _any_foreign_label(prepared, group)))
-        .drop("fold", "features")
+        labelled.withColumn("label", F.explode("labels"))
+        .groupBy("label")
+        .agg(counts.alias("counts"))
+        .select("label", F.posexplode("counts").alias("fold", "count"))
+        .where("count > 0")
+        .select("fold", "label", F.try_divide("count", F.get(labelled.agg(counts).scalar(), "fold")).alias("rate"))
     )
 
 
-def _votes(examples: DataFrame, count: int) -> DataFrame:
-    """``(fold, feature, label, vote)``, where a fold's votes are learned from all other folds."""
-    labelled = examples.where(F.size("labels") > 0)
-    # The row with a null label counts a feature's labelled examples.
-    sightings = labelled.withColumn("label", F.explode(F.array_append("labels", F.lit(None).cast("string"))))
-    outside_fold = F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS)))
-    counts = materialize(
-        sightings.withColumn("feature", F.explode("features")).groupBy("feature", "label").agg(outside_fold.alias("n"))
-    )
-    feature_totals = counts.where("label is null").select("feature", F.col("n").alias("totals"))
-    evidence = (
-        counts.where("label is not null")
-        .join(feature_totals, "feature")
-        .select("feature", "label", "totals", F.posexplode("n").alias("fold", "together"))
-        .where("together > 0")
-        .select("fold", "feature", "label", "together", F.get("totals", "fold").alias("total"))
+def _votes(sightings: DataFrame, rates: DataFrame) -> DataFrame:
+    """``(fold, feature, label, vote)`` for the features that occur in a fold, as learned from the other folds."""
+    features = (
+        sightings.groupBy("feature")
+        .agg(
+            _count_outside_each_fold(F.size("labels") > 0).alias("totals"),
+            F.bit_or(F.expr("shiftleft(1, fold)")).alias("folds"),
+        )
+        .where(F.bit_count("folds") > 1)
     )
-    overall = evidence.where(F.col("feature") == _EVERY)
-    rates = overall.select("fold", "label", F.try_divide("together", "total").alias("rate"))
-    gain = (F.col("together") - F.col("total") * F.col("rate")) / (F.col("total") + SMOOTHING)
-    informed = evidence.join(rates, ["fold", "label"]).where(gain >= MIN_GAIN)
-    # The commonest labels get the smallest possible votes: they only fill places that nothing else claims.
-    commonest = top_per_group(overall, ["fold"], [F.desc("together"), "label"], count)
-    return informed.select("fold", "feature", "label", F.floor(gain * gain * _VOTE_UNIT).alias("vote")).union(
-        commonest.select("fold", "feature", "label", count + 1 - F.col("rank"))
+    total = F.get("totals", "fold")
+    gain = (F.col("together") - total * F.col("rate")) / (total + SMOOTHING)
+    return (
+        sightings.withColumn("label", F.explode("labels"))
+        .groupBy("feature", "label")
+        .agg(_count_outside_each_fold(F.lit(True)).alias("counts"))
+        .join(features, "feature")
+        .select("feature", "label", "totals", "folds", F.posexplode("counts").alias("fold", "together"))
+        .where("together > 0 and getbit(folds, fold) = 1")
+        .join(rates, ["fold", "label"])
+        .where(gain >= MIN_GAIN)
+        .select("fold", "feature", "label", F.floor(gain * gain * _VOTE_UNIT).alias("vote"))
     )
 
 
-def _any_foreign_label(examples: DataFrame, group: str) -> Column:
+def _best_labels(scores: DataFrame, owner: str, count: int) -> DataFrame:
+    best = top_per_group(scores, [owner], [F.desc("score"), "label"], count)
+    return best.groupBy(owner).agg(F.sort_array(F.collect_list(F.struct("rank", "label")))["label"].alias("best"))
+
+
+def _any_foreign_label(labelled: DataFrame, group: str) -> Column:
     """A label of the first or last labelled group, for when all labelled groups fell into the example's own fold."""
-    labelled = examples.where(F.size("labels") > 0)
     sample = F.struct(F.col(group).alias("owner"), F.array(F.array_min("labels")).alias("labels"))
     ends = labelled.agg(F.array(F.min(sample), F.max(sample))).scalar()
-    return F.coalesce(*(F.when(ends[end]["owner"] != F.col(group), ends[end]["labels"]) for end in (0, 1)), F.array())
+    return F.coalesce(*(F.when(ends[end]["owner"] != F.col(group), ends[end]["labels"]) for end in (0, 1)))

@@ -50,6 +50,12 @@ def raw_sections(documents: DataFrame, artifact: str) -> DataFrame:
     return documents.select("datasource", *sections)
 
 
+def from_raw_sections(raw: DataFrame) -> DataFrame:
+    """The inverse of ``raw_sections``, so that operators can work from a stored raw table without parsing again."""
+    sections = (name for name in raw.columns if name != "datasource")
+    return raw.select("datasource", F.to_variant_object(F.struct(*sections)).alias("document"))
+
+
 class Documents:
     """The current files of the registered datasets, wherever they were read from.
 

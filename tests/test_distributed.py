@@ -131,7 +131,7 @@ def test_walks_have_no_depth_limit_and_share_out_a_large_graph(spark):
 
 
 def suggestions(spark, examples, count=1):
-    suggested = suggest_labels(frame(spark, examples, EXAMPLES), "owner", ["item"], count)
+    suggested = suggest_labels(frame(spark, examples, EXAMPLES), "owner", count)
     return {(owner, item): labels for owner, item, labels in rows_of(suggested, "owner", "item", "suggestions")}
 
 

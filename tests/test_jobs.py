@@ -8,12 +8,14 @@ from operator import itemgetter
 import pytest
 
 from metamart.cli import main
+from metamart.operators.columns import columns
 from metamart.plans.build import ALL_MARTS, InvalidInput, build_catalog
-from metamart.plans.intake import quarantine_bad_uploads
+from metamart.plans.intake import quarantine_bad_uploads, store_raw_table
 from metamart.plans.merge import MergedLinks, MergedNodes
 from metamart.plans.publish import UnfinishedBuild, dry_run, publish, synchronise
 from metamart.queries import queries_with_sql
 from metamart.schemas import MART_SCHEMAS, SERVED_NODES, SERVED_SEMANTICS, SERVING_TABLES
+from metamart.sources.documents import CATALOG, MANIFEST, from_raw_sections
 from metamart.sources.uploads import UploadLog, read_documents
 from metamart.storage.marts import FAILED, SUCCEEDED, MartStore, MissingMart
 from metamart.storage.serving import FileServingStore
@@ -171,6 +173,12 @@ def test_a_merge_follows_the_registry(spark, tmp_path):
         assert_rows(MergedNodes(spark, str(tmp_path / "nodes")).table.read().select("datasource"), zip(registry))
 
 
+def test_marts_can_be_built_from_stored_raw_tables(spark, odd_tables, tmp_path):
+    documents = read_documents(spark, odd_tables)
+    raw = [store_raw_table(documents, artifact, str(tmp_path / artifact)) for artifact in (MANIFEST, CATALOG)]
+    assert_rows(columns(*map(from_raw_sections, raw)), expected_mart(odd_tables, "mart_columns"))
+
+
 def test_every_upload_is_either_accepted_or_quarantined_with_its_body(spark, odd_tables, tmp_path):
     quarantine_bad_uploads(UploadLog(spark, odd_tables), str(tmp_path))
     files = plain_catalog(odd_tables).files()
