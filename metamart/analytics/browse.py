@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metamart.functions.collections import one_row_each, or_no_elements, present_elements
 from metamart.functions.text import fold, non_blank
-from metamart.functions.variant import get, or_no_elements, present_elements
+from metamart.functions.variant import get
 from metamart.operators.columns import best_known_type, indexed_columns, matched_columns
 from metamart.operators.flatten import outline, outline_rows
 from metamart.operators.lineage import distinct_edges
@@ -82,16 +83,14 @@ def tag_facets(manifests: DataFrame, descriptors: DataFrame) -> DataFrame:
 
 def column_glossary(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Each folded name of a model column, with how widely it is used and its usual type and title."""
-    facts = F.create_map(
-        *(F.lit("datasource"), "datasource"),
-        *(F.lit("type"), non_blank(fold(best_known_type()))),
-        *(F.lit("title"), non_blank(F.col("title"))),
+    facts = one_row_each(
+        datasource="datasource", type=non_blank(fold(best_known_type())), title=non_blank(F.col("title"))
     )
     is_datasource, is_type, is_title = (F.col("fact") == name for name in ("datasource", "type", "title"))
     return (
         matched_columns(manifests, catalogs, ["title", "data_type"], of_node=["resource_type"])
         .where(IS_MODEL)
-        .select(fold("column_name").alias("column_name"), F.explode(facts).alias("fact", "value"))
+        .select(fold("column_name").alias("column_name"), facts.alias("fact", "value"))
         .where("value is not null")
         .groupBy("column_name", "fact", "value")
         .count()

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metamart.distributed import walks
+from metamart.functions.collections import keys
 from metamart.functions.sql_text import columns_used, output_name, select_items, tables_used, without_comments
 from metamart.functions.text import fold
-from metamart.functions.variant import KEYS_ONLY, Field, Record, keys
+from metamart.functions.variant import KEYS_ONLY, Field, Record
 from metamart.operators.columns import COLUMN_KEY, PHYSICAL_COLUMN, column_list
 from metamart.operators.flatten import outline, outline_rows, section_array
 from metamart.operators.lineage import SOURCE, distinct_edges
@@ -19,7 +20,7 @@ from metamart.operators.nodes import IS_PUBLISHED_MODEL, NODE, NODE_KEY
 from metamart.storage.scratch import materialize
 
 _NODE = NODE.only(
-    *("resource_type", "is_published", "name", "alias", "schema_name", "database", "column_names"),
+    "resource_type", "is_published", "name", "alias", "schema_name", "database", "column_names",
     reads=Field("compiled_code", finish=lambda sql: tables_used(without_comments(sql))),
     items=Field("compiled_code", finish=lambda sql: select_items(without_comments(sql))),
 )

@@ -76,7 +76,7 @@ def _profiles(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
         .groupBy("entity_name")
         .agg(F.sum("tables").alias("table_count"), usual_subject)
         .select(
-            *("entity_name", "table_count", "usual.subject", "usual.key.key_column", "usual.key.data_type"),
+            "entity_name", "table_count", "usual.subject", "usual.key.key_column", "usual.key.data_type",
             (F.col("usual.tables") / F.col("table_count")).alias("subject_share"),
         )
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from metamart.distributed.joins import lookup_join
 from metamart.distributed.ordering import count_before, greatest_before, least_after, with_running
+from metamart.functions.collections import keys, one_row_each, zip_maps
 from metamart.functions.time import SECOND, elapsed, utc_month
-from metamart.functions.variant import KEYS_ONLY, get, keys, zip_maps
+from metamart.functions.variant import KEYS_ONLY, get
 from metamart.operators.columns import PHYSICAL_COLUMN, column_tree, side_by_side
 from metamart.operators.flatten import section_array
 from metamart.operators.nodes import NODE, NODE_KEY, is_model, is_published_model
@@ -60,7 +61,7 @@ def physical_schema_changes(catalog_uploads: DataFrame, registry: DataFrame) ->
     pairs = _with_previous(readable(catalog_uploads, CATALOG), types, registry).where("left is not null")
     changes = side_by_side(pairs).where("left is distinct from right")
     return changes.select(
-        *("upload_id", "unique_id", "column_name", "datasource", "uploaded_at"),
+        "upload_id", "unique_id", "column_name", "datasource", "uploaded_at",
         F.when(F.isnull("left"), "added").when(F.isnull("right"), "dropped").otherwise("retyped").alias("change"),
         F.col("left.catalog_type").alias("old_type"),
         F.col("right.catalog_type").alias("new_type"),
@@ -86,10 +87,11 @@ def catalog_manifest_alignment(
 
     timeline = events(manifest_uploads, False).union(events(catalog_uploads, True))
     in_storage = with_running(
-        scope_to_registry(timeline.distinct(), registry),
+        timeline.distinct(),
         ["datasource"],
         upload_hour(),
         ["uploaded_at", "is_catalog"],
+        only_keys=registry,
         stored=greatest_before(F.when(~F.col("is_catalog"), upload_position())),
     )
     catalogs = (
@@ -127,9 +129,9 @@ def monthly_catalog_growth(manifest_uploads: DataFrame, registry: DataFrame) ->
         month_ends.withColumn("models", models)
         .select("datasource", "month_start", *(size.alias(name) for name, size in sizes.items()))
         .withColumn("replaced_in", replaced_in)
-        .withColumn("last_month", last_month)
-        .withColumn("month_start", F.explode(F.sequence("month_start", "last_month", F.expr("interval 1 month"))))
-        .groupBy("month_start")
+        .withColumn("final_age", F.months_between(last_month, "month_start").cast("int"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "final_age")))
+        .groupBy(F.add_months("month_start", "age").alias("month_start"))
         .agg(*(F.sum(name).alias(name) for name in sizes))
     )
     return months.join(totals, "month_start", "left").fillna(0)
@@ -140,13 +142,14 @@ def _with_previous(uploads: DataFrame, content: Column, registry: DataFrame) ->
     upload = ["datasource", *UPLOAD_ORDER]
     stored = materialize(uploads.select(*upload, content.alias("content")))
     successors = with_running(
-        scope_to_registry(stored.select(*upload).distinct(), registry),
+        stored.select(*upload).distinct(),
         ["datasource"],
         upload_hour(),
         UPLOAD_ORDER,
+        only_keys=registry,
         successor=least_after(upload_position()),
     )
-    uses = F.explode(F.create_map(F.lit("right"), upload_position(), F.lit("left"), "successor")).alias("side", "at")
+    uses = one_row_each(right=upload_position(), left="successor").alias("side", "at")
     sides = {side: F.when(F.col("side") == side, F.col("content")) for side in ("left", "right")}
     return (
         stored.dropDuplicates(["upload_id"])

@@ -59,8 +59,8 @@ def foreign_key_joins(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
         tiled_join(side("from", "is_foreign"), side("to", "not is_foreign"), ["entity_name"])
         .where("from_datasource != to_datasource or from_unique_id != to_unique_id")
         .select(
-            *("from_datasource", "from_unique_id", "from_column", "entity_name"),
-            *("to_datasource", "to_unique_id", "to_column", "from_data_type", "to_data_type"),
+            "from_datasource", "from_unique_id", "from_column", "entity_name",
+            "to_datasource", "to_unique_id", "to_column", "from_data_type", "to_data_type",
             (fold("from_data_type") == fold("to_data_type")).alias("types_match"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed import walks
+from metamart.functions.collections import one_row_each
 from metamart.operators.columns import PHYSICAL_COLUMN, column_tree, side_by_side
 from metamart.operators.flatten import join_documents, outline, outline_rows, parent_lists
 from metamart.operators.lineage import SOURCE, distinct_edges
@@ -21,7 +22,7 @@ def published_model_ids() -> Column:
 def lineage_nodes(manifests: DataFrame) -> DataFrame:
     """The vertices of each lineage graph, with their kind and their numbers of distinct parents and children."""
     outlines = outline(manifests, nodes=NODE.only("resource_type", "name"), sources=SOURCE.only("name"))
-    ends = F.explode(F.create_map(F.lit("child"), "child_id", F.lit("parent"), "parent_id")).alias("role", "unique_id")
+    ends = one_row_each(child="child_id", parent="parent_id").alias("role", "unique_id")
     mentions = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
         [

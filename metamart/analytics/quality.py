@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metamart.functions.collections import keys
 from metamart.functions.text import fold, non_blank
-from metamart.functions.variant import Field, Record, keys
+from metamart.functions.variant import Field, Record
 from metamart.operators.columns import COLUMN_KEY, DECLARED_COLUMN, column_list, column_tree, side_by_side
 from metamart.operators.datasets import schema_entries
 from metamart.operators.flatten import join_documents, outline, outline_rows, section_array

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metamart.functions.collections import one_row_each
 from metamart.functions.text import fold
 from metamart.functions.time import utc_date
 from metamart.operators.columns import COLUMN_KEY, observed_columns
@@ -39,15 +40,15 @@ def approx_distinct_columns(catalog_uploads: DataFrame) -> DataFrame:
 def approx_size_quantiles(manifest_files: DataFrame) -> DataFrame:
     """Percentiles of the bytes and nodes of the readable manifests, and of the columns of their models."""
     manifests = readable(manifest_files.withColumn("bytes", F.octet_length("body")), MANIFEST)
-    metrics = F.create_map(
-        *(F.lit("manifest_bytes"), F.array("bytes")),
-        *(F.lit("nodes_per_manifest"), F.array(F.size("nodes"))),
-        *(F.lit("columns_per_model"), F.transform(F.filter("nodes", is_model)["column_names"], lambda c: F.size(c))),
+    metrics = one_row_each(
+        manifest_bytes=F.array("bytes"),
+        nodes_per_manifest=F.array(F.size("nodes")),
+        columns_per_model=F.transform(F.filter("nodes", is_model), lambda model: F.size(model["column_names"])),
     )
     quantiles = F.percentile_approx("value", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
     return (
         manifests.withColumn("nodes", section_array("nodes", NODE.only("resource_type", "column_names")))
-        .select(F.explode(metrics).alias("metric", "values"))
+        .select(metrics.alias("metric", "values"))
         .select("metric", F.explode(F.col("values").cast("array<long>")).alias("value"))
         .groupBy("metric")
         .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(PERCENTS)), quantiles).alias("estimates"))

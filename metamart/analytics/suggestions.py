@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed.voting import suggest_labels
+from metamart.functions.collections import or_no_elements, present_elements
 from metamart.functions.text import fold, non_blank, tokens
-from metamart.functions.variant import or_no_elements, present_elements
 from metamart.operators.columns import COLUMN_KEY, best_known_type, column_texts, matched_columns
 from metamart.operators.nodes import IS_MODEL, NODE_KEY, published_models
 from metamart.operators.semantics import column_semantics

@@ -88,17 +88,25 @@ def least_after(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], slice_by: Column, order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    slice_by: Column,
+    order: Sequence[str],
+    only_keys: DataFrame | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates, as a window over ``keys`` ordered by ``slice_by`` and then ``order`` would.
 
     Such a window gives a group to a single task. Here a task gets one slice of a group, and what the other slices
-    contribute comes from a summary with one row per slice. Keys and slices must not be null. The rows are read
-    twice, so pass ones that are cheap to compute.
+    contribute comes from a summary with one row per slice. That is also where the result is narrowed to ``only_keys``,
+    which on the rows would be a skewed join. Keys and slices must not be null. The rows are read twice, so pass ones
+    that are cheap to compute.
     """
     sliced = rows.withColumn("_slice", slice_by)
     slice_keys = [*keys, "_slice"]
     summary = sliced.groupBy(*slice_keys).agg(*(running.aggregate.alias(name) for name, running in columns.items()))
+    if only_keys is not None:
+        summary = summary.join(only_keys, list(keys), "left_semi")
     other_slices = summary.withColumns(
         {name: running.merge(name).over(_others(keys, ["_slice"], running)) for name, running in columns.items()}
     )

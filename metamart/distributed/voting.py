@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metamart.distributed.joins import lookup_join
 from metamart.distributed.ordering import top_per_group
-from metamart.functions.variant import or_no_elements
+from metamart.functions.collections import or_no_elements
 from metamart.storage.scratch import materialize
 
 FOLDS = 10

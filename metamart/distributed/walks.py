@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from metamart.schemas import schema_of
 from metamart.session import shuffle_partitions
@@ -64,7 +64,7 @@ def levels(graphs: DataFrame) -> DataFrame:
             sorter.done(*ready)
         return ((vertex, level_of.get(vertex)) for vertex in parents)
 
-    schema = schema_of("datasource unique_id level", level=IntegerType())
+    schema = schema_of("datasource unique_id level:int")
     return _per_graph(graphs.select("datasource", "parents"), walk, schema)
 
 
@@ -80,7 +80,7 @@ def cycles(graphs: DataFrame) -> DataFrame:
                     least = min(group)
                     yield from ((vertex, least, len(group)) for vertex in group)
 
-    schema = schema_of("datasource unique_id cycle_id cycle_size", cycle_size=LongType())
+    schema = schema_of("datasource unique_id cycle_id cycle_size:long")
     return _per_graph(graphs.select("datasource", "parents"), walk, schema)
 
 
@@ -103,7 +103,7 @@ def _distances(graphs: DataFrame, upward: bool) -> DataFrame:
         .select("datasource", "piece", "parents", share.alias("starts"))
         .repartition(partitions, "datasource", "piece")
     )
-    schema = schema_of("datasource start_id reached_id distance", distance=IntegerType())
+    schema = schema_of("datasource start_id reached_id distance:int")
     return _per_graph(pieces.drop("piece"), walk, schema)
 
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metamart.functions.collections import keys, or_no_elements
+
 # The cheapest type to read an object as when only its keys matter: nested values become null unvisited.
 KEYS_ONLY = "map<string,boolean>"
 
@@ -60,27 +62,6 @@ def kind(value: Column | str, path: str = "") -> Column:
     )
 
 
-def or_no_elements(array: Column | str) -> Column:
-    """The array, or an empty one in place of null."""
-    return F.coalesce(array, F.array())
-
-
-def present_elements(array: Column | str) -> Column:
-    """The non-null elements of an array that may be null."""
-    return F.array_compact(or_no_elements(array))
-
-
-def keys(mapping: Column | str) -> Column:
-    """The keys of a map that may be null."""
-    return or_no_elements(F.map_keys(mapping))
-
-
-def zip_maps(left: Column | str, right: Column | str) -> Column:
-    """A full outer join of two maps that may be null: each key with a struct of its ``left`` and ``right`` value."""
-    left, right = (F.coalesce(side, F.create_map()) for side in (left, right))
-    return F.map_zip_with(left, right, lambda _, a, b: F.struct(a.alias("left"), b.alias("right")))
-
-
 def key_count(value: Column | str, path: str = "") -> Column:
     """The number of keys of the object at a path; 0 for anything else."""
     return F.size(keys(get(value, path, KEYS_ONLY))).cast("long")

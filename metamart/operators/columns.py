@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed.ordering import number_within
+from metamart.functions.collections import zip_maps
 from metamart.functions.text import or_empty
-from metamart.functions.variant import Field, Record, exact_text, get, subtree, zip_maps
+from metamart.functions.variant import Field, Record, exact_text, get, subtree
 from metamart.operators.flatten import join_documents, section_rows
 from metamart.operators.nodes import NODE
 from metamart.schemas import MART_SCHEMAS

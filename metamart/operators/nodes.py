@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metamart.functions.collections import keys, present_elements
 from metamart.functions.text import fold, or_empty, trim_spaces
-from metamart.functions.variant import KEYS_ONLY, Field, Record, exact_text, keys, present_elements, subtree
+from metamart.functions.variant import KEYS_ONLY, Field, Record, exact_text, subtree
 from metamart.operators.datasets import schema_entries
 from metamart.operators.flatten import join_documents, section_rows
 from metamart.schemas import MART_SCHEMAS

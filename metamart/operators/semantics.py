@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed.joins import tiled_join
+from metamart.functions.collections import one_row_each
 from metamart.functions.text import or_empty
 from metamart.functions.variant import Field, Record, subtree
 from metamart.operators.flatten import section_rows
@@ -48,11 +49,11 @@ def semantic_models(manifests: DataFrame) -> DataFrame:
 
 def members_of(models: DataFrame) -> DataFrame:
     """One row per element of each member list that these ``SEMANTIC_MODEL`` rows carry, repeats kept."""
-    lists = [part for role, name in ROLE_LISTS.items() if name in models.columns for part in (F.lit(role), name)]
+    lists = {role: name for role, name in ROLE_LISTS.items() if name in models.columns}
     owner = ("datasource", "semantic_model_unique_id", "table_unique_id")
     return (
         models.withColumns({"semantic_model_unique_id": F.col("unique_id"), "table_unique_id": table_id()})
-        .select(*owner, F.explode(F.create_map(*lists)).alias("role", "members"))
+        .select(*owner, one_row_each(**lists).alias("role", "members"))
         .select(*owner, "role", F.explode("members").alias("member"))
         .select(*owner, "role", *MEMBER.columns(F.col("member")))
         .withColumn("expr", F.coalesce("expr", "name"))

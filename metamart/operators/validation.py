@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metamart.functions.collections import one_row_each, or_no_elements
 from metamart.functions.text import fold
-from metamart.functions.variant import Field, Record, exact_text, get, kind, or_no_elements
+from metamart.functions.variant import Field, Record, exact_text, get, kind
 from metamart.operators.columns import as_index, observed_columns
 from metamart.operators.flatten import section_array
 from metamart.operators.nodes import FALSE_WORDS, IS_PUBLISHED_MODEL, TRUE_WORDS, declared_nodes
@@ -89,10 +90,8 @@ def strict_value_violations(manifests: DataFrame, catalogs: DataFrame) -> DataFr
     )
     bad_flag = F.when(~fold("flag").isin(*TRUE_WORDS, *FALSE_WORDS), F.col("flag"))
     bad_tags = F.when(F.expr(IS_PUBLISHED_MODEL) & (kind("tags") != "array"), exact_text(F.col("tags")))
-    checks = F.create_map(F.lit("published"), bad_flag, F.lit("tags"), bad_tags)
-    of_nodes = nodes.select(
-        "datasource", "unique_id", F.lit("").alias("column_name"), F.explode(checks).alias("field", "bad_value")
-    )
+    checks = one_row_each(published=bad_flag, tags=bad_tags).alias("field", "bad_value")
+    of_nodes = nodes.select("datasource", "unique_id", F.lit("").alias("column_name"), checks)
     of_columns = (
         observed_columns(catalogs, "index_text")
         .where(as_index(F.col("index_text")).isNull())

@@ -47,7 +47,7 @@ def take_inventory(log: UploadLog, output: str) -> DataFrame:
         latest.join(uploads.agg(F.count_distinct("upload_id").alias("upload_count")), ["artifact", "datasource"])
         .join(log.registry.distinct().withColumn("is_registered", F.lit(True)), "datasource", "left")
         .select(
-            *("artifact", "datasource", "upload_id", "uploaded_at", "state", "body_bytes", "upload_count"),
+            "artifact", "datasource", "upload_id", "uploaded_at", "state", "body_bytes", "upload_count",
             F.isnotnull("is_registered").alias("is_registered"),
         )
     )

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from metamart.operators.nodes import nodes
 from metamart.operators.semantics import link_ends, links_between, semantic_entities
@@ -12,17 +12,15 @@ from metamart.schemas import MART_SCHEMAS, schema_of
 from metamart.sources.descriptors import normalise_descriptors
 from metamart.sources.documents import DESCRIPTOR, MANIFEST, readable
 from metamart.sources.registry import scope_to_registry
-from metamart.sources.uploads import UPLOAD_TYPES, latest_uploads, upload_position
+from metamart.sources.uploads import latest_uploads, upload_position
 from metamart.storage.scratch import materialize
 from metamart.storage.table import StoredTable
 
-_ORIGIN_COLUMNS = ("manifest_upload_id", "descriptor_upload_id")
+_ORIGINS = schema_of("manifest_upload_id:long descriptor_upload_id:long")
 # The nodes mart, with the uploads that each row was built from.
-TRACKED_NODES_SCHEMA = StructType(
-    [*MART_SCHEMAS["mart_nodes"], *schema_of(" ".join(_ORIGIN_COLUMNS), **dict.fromkeys(_ORIGIN_COLUMNS, LongType()))]
-)
-_LATEST_SCHEMA = schema_of("datasource artifact upload_id uploaded_at body", **UPLOAD_TYPES)
-_LINK_END_SCHEMA = schema_of("datasource table_unique_id entity_name entity_type expr copies", copies=LongType())
+TRACKED_NODES_SCHEMA = StructType([*MART_SCHEMAS["mart_nodes"], *_ORIGINS])
+_LATEST_SCHEMA = schema_of("datasource artifact upload_id:long uploaded_at:timestamp body")
+_LINK_END_SCHEMA = schema_of("datasource table_unique_id entity_name entity_type expr copies:long")
 
 
 def tracked_nodes(manifest_uploads: DataFrame, descriptor_uploads: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def tracked_nodes(manifest_uploads: DataFrame, descriptor_uploads: DataFrame) ->
         return readable(uploads.select("datasource", "body", origin), artifact)
 
     descriptors = normalise_descriptors(live(descriptor_uploads, DESCRIPTOR))
-    return nodes(live(manifest_uploads, MANIFEST), descriptors, *_ORIGIN_COLUMNS)
+    return nodes(live(manifest_uploads, MANIFEST), descriptors, *_ORIGINS.names)
 
 
 class MergedMart(ABC):
@@ -61,8 +59,8 @@ class MergedMart(ABC):
         delisted = known.select("datasource").join(registry, "datasource", "left_anti")
         changed = materialize(scope_to_registry(advanced.select("datasource"), registry).union(delisted).distinct())
         if not changed.isEmpty():
-            candidates = known.union(arrived).join(changed, "datasource", "left_semi")
-            latest = materialize(scope_to_registry(latest_uploads(candidates, "artifact"), registry))
+            of_changed = latest_uploads(known.union(arrived), "artifact").join(changed, "datasource", "left_semi")
+            latest = materialize(scope_to_registry(of_changed, registry))
             self._redo(changed, latest)
             self._latest.merge(latest, remove=changed)
         return changed

@@ -1,7 +1,6 @@
 """Searching and browsing the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
 from metamart.analytics import browse, search, topics
 from metamart.operators.search import keyed_search_entries
@@ -10,7 +9,7 @@ from metamart.sources.uploads import read_documents
 from metamart.storage.scratch import scratch_folder
 from metamart.storage.table import StoredTable
 
-PHRASE_SCHEMA = schema_of("phrase_id phrase", phrase_id=LongType())
+PHRASE_SCHEMA = schema_of("phrase_id:long phrase")
 
 
 def search_token_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -3,12 +3,25 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import types as T
+from pyspark.sql.types import StructType
+
+_TYPES = {
+    "": T.StringType(),
+    "int": T.IntegerType(),
+    "long": T.LongType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
+    "variant": T.VariantType(),
+}
 
 
-def schema_of(names: str, **types: DataType) -> StructType:
-    """A schema from space-separated column names; columns are strings unless ``types`` says otherwise."""
-    return StructType([StructField(name, types.get(name, StringType())) for name in names.split()])
+def schema_of(columns: str) -> StructType:
+    """A schema from space-separated ``name:type`` pairs, where a bare name is a string. Needs no session."""
+    parts = (column.partition(":") for column in columns.split())
+    return StructType([T.StructField(name, _TYPES[type_name]) for name, _, type_name in parts])
 
 
 # The columns of each mart, in the order in which they are stored.
@@ -20,16 +33,12 @@ MART_SCHEMAS = {
     "mart_schemas": schema_of("datasource schema_name title"),
     "mart_nodes": schema_of(
         "datasource unique_id resource_type name schema_name database alias description materialized access file_path"
-        " title is_published license license_url source_url tags_json meta_json config_json depends_on_json refs_json"
-        " sources_json fqn_json compiled_code node_index",
-        is_published=BooleanType(),
-        node_index=IntegerType(),
+        " title is_published:boolean license license_url source_url tags_json meta_json config_json depends_on_json"
+        " refs_json sources_json fqn_json compiled_code node_index:int"
     ),
     "mart_columns": schema_of(
-        "datasource unique_id table_name column_name column_index title description data_type meta_json"
-        " constraints_json nullable",
-        column_index=IntegerType(),
-        nullable=BooleanType(),
+        "datasource unique_id table_name column_name column_index:int title description data_type meta_json"
+        " constraints_json nullable:boolean"
     ),
     "mart_sources": schema_of(
         "datasource unique_id source_name name schema_name database description identifier loader meta_json tags_json"
@@ -82,19 +91,14 @@ SERVED_NODES = ServingTable(
     order=("datasource", "node_index", "unique_id"),
     schema=schema_of(
         "unique_id datasource resource_type name schema_name database description materialized title license"
-        " license_url source_url is_published tags compiled_code file_path node_index",
-        is_published=IntegerType(),
-        node_index=IntegerType(),
+        " license_url source_url is_published:int tags compiled_code file_path node_index:int"
     ),
 )
 SERVED_COLUMNS = ServingTable(
     "catalog_columns",
     key="id",
     order=("datasource", "column_index", "id", "unique_id"),
-    schema=schema_of(
-        "id datasource unique_id table_name column_name title description data_type column_index",
-        column_index=IntegerType(),
-    ),
+    schema=schema_of("id datasource unique_id table_name column_name title description data_type column_index:int"),
 )
 SERVED_SEMANTICS = ServingTable(
     "catalog_column_semantics",

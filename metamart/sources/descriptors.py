@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from metamart.functions.text import or_empty
 from metamart.functions.variant import get
@@ -12,10 +11,8 @@ from metamart.schemas import schema_of
 
 # A record as it is stored in JSON files. In a DataFrame, the two subtrees are JSON text.
 RECORD_SCHEMA = schema_of(
-    "datasource title description cover tags repository_url schedule license license_url source_url ducklake_url"
-    " schemas",
-    tags=VariantType(),
-    schemas=VariantType(),
+    "datasource title description cover tags:variant repository_url schedule license license_url source_url"
+    " ducklake_url schemas:variant"
 )
 _TEXT_FIELDS = ("title", "description", "cover", "repository_url", "schedule", "license", "license_url", "source_url")
 _SUBTREE_DEFAULTS = {"tags": "[]", "schemas": "{}"}

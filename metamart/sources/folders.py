@@ -1,12 +1,18 @@
 """Storage folders: one folder per dataset below a common base, each holding that dataset's three files."""
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from types import MappingProxyType
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from metamart.schemas import schema_of
 from metamart.session import shuffle_partitions, temporary_settings
@@ -14,31 +20,53 @@ from metamart.sources.descriptors import DEFAULT_TARGET, Target
 from metamart.sources.documents import CATALOG, DESCRIPTOR, MANIFEST, Documents
 from metamart.storage.filesystem import Folder, no_rows
 
+log = logging.getLogger(__name__)
+
 # Where each document lies within a dataset's folder.
 DEFAULT_LAYOUT = MappingProxyType(
     {MANIFEST: "dbt/manifest.json", CATALOG: "dbt/catalog.json", DESCRIPTOR: "descriptor.toml"}
 )
+# Spark finds the files of a scan one by one and keeps their list in memory, which is fine up to this many datasets.
+MAX_LISTED_DATASETS = 50_000
+
+_FILE_SCHEMA = schema_of("datasource content:binary")
+_CONCURRENT_READS = 32
 # Stands in for a file that is not UTF-8. It is neither JSON nor TOML, so the file counts as unreadable.
-_NOT_TEXT = "\ufffd"
+_NOT_TEXT = "\N{REPLACEMENT CHARACTER}"
 
 
 def read_folders(
     base: str, registry: DataFrame, target: Target = DEFAULT_TARGET, layout: Mapping[str, str] = DEFAULT_LAYOUT
 ) -> Documents:
-    """The documents of the registered datasets below ``base``, on any file system that Spark can read."""
+    """The documents of the registered datasets below ``base``. A file's folder names its datasource."""
     spark = registry.sparkSession
     if not Folder(spark, base).exists():
         raise FileNotFoundError(f"storage base not found: {base}")
-    return Documents(registry, lambda artifact: read_files(spark, base, layout[artifact]), target)
+    can_list = registry.count() <= MAX_LISTED_DATASETS
+
+    def files(relative_path: str) -> DataFrame:
+        if can_list:
+            try:
+                return scan_files(spark, base, relative_path)
+            except IllegalArgumentException as error:
+                # Hadoop cannot match a pattern against a folder name with a colon in it.
+                log.warning("cannot list %s (%s); opening the files by name", base, error)
+        return fetch_files(registry, base, relative_path)
+
+    def bodies(artifact: str) -> DataFrame:
+        body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_NOT_TEXT))
+        return files(layout[artifact]).select("datasource", body.alias("body")).repartition("datasource")
 
+    return Documents(registry, bodies, target)
 
-def read_files(spark: SparkSession, base: str, relative_path: str) -> DataFrame:
-    """``(datasource, body)`` for every ``<base>/<datasource>/<relative_path>``, in one scan however many there are.
+
+def scan_files(spark: SparkSession, base: str, relative_path: str) -> DataFrame:
+    """``(datasource, content)`` for every ``<base>/<datasource>/<relative_path>``, in one scan.
 
     Spark passes over files of zero length, so they give no row, like missing ones.
     """
     pattern = f"{_escape_glob(base.rstrip('/'))}/*/{_escape_glob(relative_path)}"
-    # Left alone, Spark starts one listing task per file.
+    # Left alone, Spark starts one listing task per file, and one reading task per few dozen.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     try:
         with temporary_settings(spark, listing):
@@ -46,12 +74,36 @@ def read_files(spark: SparkSession, base: str, relative_path: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return no_rows(spark, schema_of("datasource body"))
+        return no_rows(spark, _FILE_SCHEMA)
     folder = F.split_part("path", F.lit("/"), F.lit(-2 - relative_path.count("/")))
-    body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_NOT_TEXT))
-    # Spark gives a task only a few dozen small files. Fewer, larger partitions by datasource suit all later steps.
-    rows = files.select(folder.alias("datasource"), body.alias("body"))
-    return rows.coalesce(shuffle_partitions(spark)).repartition("datasource")
+    return files.select(folder.alias("datasource"), "content").coalesce(shuffle_partitions(spark))
+
+
+def fetch_files(registry: DataFrame, base: str, relative_path: str) -> DataFrame:
+    """What ``scan_files`` gives for the registered datasets, without any listing: executors open the files by name.
+
+    They do so through Arrow's file systems, which take their credentials from the executors' environment.
+    """
+    spark = registry.sparkSession
+    base_uri, schema = Folder(spark, base).arrow_uri(), to_arrow_schema(_FILE_SCHEMA)
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(base_uri)
+
+        def content(name: str) -> bytes | None:
+            try:
+                with filesystem.open_input_stream(f"{root}/{name}/{relative_path}") as file:
+                    return file.read() or None
+            except (FileNotFoundError, NotADirectoryError):
+                return None
+
+        with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
+            for names in batched((name for batch in batches for name in batch[0].to_pylist()), _CONCURRENT_READS):
+                yield pa.record_batch([names, list(pool.map(content, names))], schema=schema)
+
+    folder_names = registry.select("datasource").where(~F.col("datasource").rlike(r"/|\A\.{0,2}\z"))
+    spread = folder_names.repartition(shuffle_partitions(spark), "datasource").distinct()
+    return spread.mapInArrow(fetch, _FILE_SCHEMA).where("content is not null")
 
 
 def _escape_glob(path: str) -> str:

@@ -12,7 +12,6 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
 
 from metamart.functions.time import HOUR, time_slot
 from metamart.schemas import schema_of
@@ -20,8 +19,7 @@ from metamart.sources.descriptors import DEFAULT_TARGET, Target
 from metamart.sources.documents import Documents
 from metamart.sources.registry import read_registry, scope_to_registry
 
-UPLOAD_TYPES = {"upload_id": LongType(), "uploaded_at": TimestampType(), "received_at": TimestampType()}
-UPLOAD_SCHEMA = schema_of("upload_id datasource uploaded_at received_at body", **UPLOAD_TYPES)
+UPLOAD_SCHEMA = schema_of("upload_id:long datasource uploaded_at:timestamp received_at:timestamp body")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 

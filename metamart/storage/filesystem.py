@@ -19,9 +19,9 @@ class Folder:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._filesystem = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The absolute, escaped form of the path."""
-        return self._filesystem.makeQualified(self._path).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The folder as ``pyarrow.fs.FileSystem.from_uri`` expects it."""
+        return re.sub(r"\As3a:", "s3:", self._filesystem.makeQualified(self._path).toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
 
+from metamart.functions.collections import one_row_each
 from metamart.functions.time import HOUR, elapsed, utc_date
 from metamart.schemas import schema_of
 from metamart.sources.documents import ARTIFACTS
@@ -12,32 +12,33 @@ from metamart.streaming.job import MergingStreamJob
 # An upload that is reported more than this long after it happened counts as late.
 LATE_AFTER = HOUR
 
-_TOTALS = ("upload_count", "datasource_count", "deleted_count", "late_count", "body_bytes")
-
 
 class UploadActivityStream(MergingStreamJob):
     """Per artifact and UTC date: uploads, uploading datasources, deletions, late reports and bytes."""
 
     artifacts = ARTIFACTS
     key = ("artifact", "upload_date")
-    schema = schema_of(" ".join(key + _TOTALS), upload_date=DateType(), **dict.fromkeys(_TOTALS, LongType()))
+    schema = schema_of(
+        "artifact upload_date:date upload_count:long datasource_count:long deleted_count:long late_count:long"
+        " body_bytes:long"
+    )
 
     def _updates(self, uploads: DataFrame) -> DataFrame:
         """A stream cannot count distinct values, so each row reports two sightings: its upload and its datasource.
 
         One deduplication lets only the first sighting of either through, and what is left is simply counted.
         """
-        sightings = F.create_map(F.lit(True), F.col("upload_id").cast("string"), F.lit(False), "datasource")
-        is_upload = F.col("is_upload")
+        sightings = one_row_each(upload=F.col("upload_id").cast("string"), datasource="datasource")
+        is_upload = F.col("kind") == "upload"
         return (
             uploads.select(
                 "artifact",
                 utc_date("uploaded_at").alias("upload_date"),
                 F.octet_length("body").alias("bytes"),
                 (elapsed("uploaded_at", "received_at") > LATE_AFTER).alias("is_late"),
-                F.explode(sightings).alias("is_upload", "sighted"),
+                sightings.alias("kind", "sighted"),
             )
-            .dropDuplicates([*self.key, "is_upload", "sighted"])
+            .dropDuplicates([*self.key, "kind", "sighted"])
             .groupBy(*self.key)
             .agg(
                 F.count_if(is_upload).alias("upload_count"),

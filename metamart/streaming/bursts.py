@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
 
 from metamart.functions.time import MINUTE, elapsed, time_slot
 from metamart.schemas import schema_of
@@ -25,10 +24,7 @@ class UploadBurstStream(MergingStreamJob):
     artifacts = ARTIFACTS
     key = ("datasource",)
     schema = schema_of(
-        " ".join(["datasource", "first_at", "last_at", *_COUNTS]),
-        first_at=TimestampType(),
-        last_at=TimestampType(),
-        **dict.fromkeys(_COUNTS, LongType()),
+        "datasource first_at:timestamp last_at:timestamp manifest_count:long catalog_count:long descriptor_count:long"
     )
 
     def _updates(self, uploads: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from metamart.operators.search import keyed_search_entries
 from metamart.plans.merge import TRACKED_NODES_SCHEMA, tracked_nodes
@@ -57,7 +57,7 @@ class SearchEntriesStream(_MartStream):
     """The search entries, with their table's id and manifest upload. Tables no longer published are withdrawn."""
 
     artifacts = (MANIFEST,)
-    schema = StructType([*MART_SCHEMAS["mart_search_entries"], *schema_of("unique_id upload_id", upload_id=LongType())])
+    schema = StructType([*MART_SCHEMAS["mart_search_entries"], *schema_of("unique_id upload_id:long")])
 
     def _rows(self, *latest: DataFrame) -> DataFrame:
         return keyed_search_entries(readable(*latest, MANIFEST), "upload_id")

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, TimestampType
 
 from metamart.functions.time import HOUR, elapsed, time_slot
 from metamart.functions.variant import get
@@ -17,12 +16,7 @@ from metamart.streaming.job import StreamJob
 # A run's manifest and catalog are uploaded at most this far apart.
 MAX_APART = HOUR
 
-PAIR_SCHEMA = schema_of(
-    "manifest_upload_id catalog_upload_id datasource invocation_id ready_at",
-    manifest_upload_id=LongType(),
-    catalog_upload_id=LongType(),
-    ready_at=TimestampType(),
-)
+PAIR_SCHEMA = schema_of("manifest_upload_id:long catalog_upload_id:long datasource invocation_id ready_at:timestamp")
 
 
 class RunPairingStream(StreamJob):

@@ -8,6 +8,7 @@ from metamart.analytics.overview import section_sizes, served_datasets
 from metamart.cli import main
 from metamart.plans.intake import prepare_descriptors, store_raw_table
 from metamart.schemas import SERVED_DATASETS, SERVED_SEMANTICS
+from metamart.sources import folders
 from metamart.sources.descriptors import Target, read_descriptor_records
 from metamart.sources.documents import CATALOG, MANIFEST
 from metamart.sources.folders import read_folders
@@ -181,9 +182,13 @@ def test_publishing_from_the_command_line(spark, refreshed, tmp_path):
     assert_rows(in_place.read(SERVED_DATASETS), rows_of(reloaded.read(SERVED_DATASETS)))
 
 
-def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("listed", "more"), [(100, []), (0, []), (100, ["at 12:00"])], ids=["scanned", "fetched", "unlistable"]
+)
+def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_path, monkeypatch, listed, more):
+    monkeypatch.setattr(folders, "MAX_LISTED_DATASETS", listed)
+    good = ["a b%20c", "_hidden", ".dot", "統計", "UPPER", "x[1]*", "k=v", *more]
     # The broken files are made up for the test.
-    good = ["a b%20c", "_hidden", ".dot", "統計", "UPPER", "x[1]*", "k=v"]
     bad = {"cut": '{"nodes": {', "twice": "{} {}", "latin": b'{"a": "\xe9"}', "empty": ""}
     bodies = dict.fromkeys(good, '{"nodes": {"n": 1}}') | bad
     files = {f"{name}/dbt/manifest.json": body for name, body in bodies.items()}
