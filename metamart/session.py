@@ -7,7 +7,7 @@ from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -60,6 +60,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, rows_per_partition: int) -> int:
+    """How many of the ``shuffle_partitions`` are worth using where adaptive execution cannot merge small ones."""
+    cores, most = rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession)
+    return most if most <= cores else min(most, max(cores, rows.count() // rows_per_partition))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster.
 

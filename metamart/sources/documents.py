@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metamart.functions.toml import toml_to_json
 from metamart.functions.variant import get, parse_object
-from metamart.session import map_concurrently, temporary_settings
+from metamart.session import map_concurrently, partitions_for, temporary_settings
 from metamart.sources.descriptors import DEFAULT_TARGET, Target, normalise_descriptors
 from metamart.sources.registry import scope_to_registry
 
@@ -23,6 +23,7 @@ SECTIONS = {
     MANIFEST: ("nodes", "sources", "parent_map", "metadata", "semantic_models"),
     CATALOG: ("nodes", "sources"),
 }
+_DOCUMENTS_PER_PARTITION = 2000
 
 
 def parse_bodies(files: DataFrame, artifact: str) -> DataFrame:
@@ -99,8 +100,12 @@ class Documents:
     def cached(self, *artifacts: str) -> Iterator[None]:
         """Parse these artifacts once for all the actions in a block. Lost partitions are parsed again."""
         spark = self.registry.sparkSession
-        # The cache holds a batch of rows in one buffer, and these rows are whole documents.
-        with temporary_settings(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": "500"}):
+        cache_shape = {
+            "spark.sql.shuffle.partitions": str(partitions_for(self.registry, _DOCUMENTS_PER_PARTITION)),
+            # The cache holds a batch of rows in one buffer, and these rows are whole documents.
+            "spark.sql.inMemoryColumnarStorage.batchSize": "500",
+        }
+        with temporary_settings(spark, cache_shape):
             ours = [parsed.persist() for parsed in map(self.parsed, artifacts) if not parsed.is_cached]
         try:
             map_concurrently(spark, lambda parsed: parsed.count(), ours)

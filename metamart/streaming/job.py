@@ -49,11 +49,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, streams: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as '1 minute'. Without one, work off what has arrived and stop."""
+    def start(
+        self, streams: Mapping[str, DataFrame], interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch every ``interval``, such as '1 minute'. Without one, work off what has arrived and stop.
+
+        The state is split into ``partitions``, by default as many as a shuffle. The first start fixes this for good.
+        """
         writer = self._writer({artifact: streams[artifact] for artifact in self.artifacts})
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with temporary_settings(self.spark, _STATE_SETTINGS):
+        state_size = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with temporary_settings(self.spark, _STATE_SETTINGS | state_size):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     @abstractmethod
