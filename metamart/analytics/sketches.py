@@ -11,13 +11,14 @@ from metamart.operators.flatten import section_array
 from metamart.operators.nodes import NODE, NODE_KEY, is_model
 from metamart.sources.documents import CATALOG, MANIFEST, readable
 
-# 2^15 HyperLogLog buckets give a standard error of 0.6%.
-HLL_BITS = 15
+# 2^14 HyperLogLog buckets give a standard error of 0.8%.
+HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 PERCENTS = (50, 90, 99)
-# With this many counters, a name's count is off by at most 0.03% of all columns.
-NAME_COUNTERS = 10_000
+# Names are dealt by hash to many small sketches, so that merging them is parallel work too. Together they have so many
+# counters that a name's count is off by about 0.01% of all columns at most.
+NAME_SKETCHES, COUNTERS_PER_SKETCH = 64, 256
 # Names are reported from this share of all columns.
 FREQUENT_SHARE = 0.0015
 
@@ -59,12 +60,12 @@ def approx_size_quantiles(manifest_files: DataFrame) -> DataFrame:
 
 def approx_frequent_column_names(catalogs: DataFrame) -> DataFrame:
     """The folded names that make up at least about ``FREQUENT_SHARE`` of all observed columns."""
-    # Fewer than this many names can reach the share, even when their counts are overestimated.
-    most_names = round(1.5 / FREQUENT_SHARE)
-    leaders = F.call_function("approx_top_k", fold("column_name"), F.lit(most_names), F.lit(NAME_COUNTERS))
+    name, counters = fold("column_name"), F.lit(COUNTERS_PER_SKETCH)
     return (
         observed_columns(catalogs)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_columns"))
+        .groupBy(F.pmod(F.xxhash64(name), NAME_SKETCHES))
+        .agg(F.call_function("approx_top_k", name, counters, counters).alias("leaders"), F.count("*").alias("columns"))
+        .agg(F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("columns").alias("total_columns"))
         .select(F.inline("leaders").alias("column_name", "estimated_count"), "total_columns")
         .where(F.col("estimated_count") >= F.col("total_columns") * FREQUENT_SHARE)
     )

@@ -80,7 +80,9 @@ def build_catalog(
         )
         problems = InputProblems(*map_concurrently(store.spark, call, checks))
         if strict and (problems.missing_documents or problems.bad_values):
-            raise InvalidInput(f"{problems}; see {reports}")
+            raise InvalidInput(
+                f"{problems.missing_documents} missing documents and {problems.bad_values} bad values; see {reports}"
+            )
         if descriptors is None:
             descriptors = documents.descriptors
         built = build_marts(documents.manifests, documents.catalogs, descriptors, marts)

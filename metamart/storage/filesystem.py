@@ -26,6 +26,10 @@ class Folder:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders that this application made."""
         self._filesystem.deleteOnExit(self._path)

@@ -5,27 +5,36 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metamart.schemas import enforce_schema
+from metamart.schemas import enforce_schema, schema_of
 from metamart.storage.filesystem import Folder, no_rows
 
-# After this many change sets, the next merge rewrites the table so that reads stay cheap.
-MAX_CHANGE_SETS = 16
+# A merge rewrites the table once there are this many change sets, or once they are larger than the table itself.
+MAX_CHANGE_SETS = 200
 
 _FULL, _EMPTY, _CHANGES = "full", "empty", "changes"
+_CHANGE_COLUMNS = schema_of("_version:int _removal:boolean")
+
+
+class _Write(NamedTuple):
+    folder: str
+    version: int
+    kind: str
+    size: int
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A folder with one subfolder per write, named ``<version>-<kind>-<attempt>``.
 
-    A write counts once a marker of the same name exists in ``_commits``; until then readers see the table as it was.
-    ``replace`` writes the whole table, and ``merge`` only the changes, which ``read`` applies by ``key``. Nothing is
-    ever deleted, so running readers are safe too. There must be one writer at a time.
+    A write counts once a marker with its name and size exists in ``_commits``; until then readers see the table as it
+    was. ``replace`` writes the whole table, and ``merge`` only the changes, which ``read`` applies by ``key``. Nothing
+    is ever deleted, so running readers are safe too. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -43,20 +52,19 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of committed writes; 0 if the table does not exist."""
-        return _version(self._writes_in_use())
+        return max((write.version for write in self._writes_in_use()), default=0)
 
     def folders_in_use(self) -> list[str]:
         """The subfolders that make up the table now. All others are superseded and may be expired."""
-        return [f"{self.path}/{name}" for name in self._writes_in_use() if _kind(name) != _EMPTY]
+        return [write.folder for write in self._writes_in_use() if write.kind != _EMPTY]
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result. A table never written has none."""
         writes = self._writes_in_use()
         base = self._load(writes, _FULL, self.schema)
-        if not writes or _kind(writes[0]) != _CHANGES:
+        if len(writes) <= 1:
             return base
-        change_schema = StructType(list(self.schema)).add("_version", "long").add("_removal", "boolean")
-        changes = self._load(writes, _CHANGES, change_schema)
+        changes = self._load(writes, _CHANGES, StructType([*self.schema, *_CHANGE_COLUMNS]))
         removals = changes.where("_removal").groupBy(*self.key).agg(F.max("_version").alias("_removed_at"))
         return (
             base.unionByName(changes.where("not _removal"), allowMissingColumns=True)
@@ -76,43 +84,39 @@ class StoredTable:
     def merge(self, rows: DataFrame, remove: DataFrame) -> None:
         """In one step, drop the stored rows whose key is in ``remove`` and add ``rows``. Keys must not be null."""
         rows, remove = enforce_schema(rows, self.schema), remove.select(*self.key)
-        writes = self._writes_in_use()
-        if not writes:
-            self.replace(rows)
-        elif len(writes) > MAX_CHANGE_SETS:
+        if self._is_due_for_rewrite():
             self.replace(self.read().join(remove, list(self.key), "left_anti").unionByName(rows))
         else:
             changes = rows.withColumn("_removal", F.lit(False)).unionByName(
                 remove.withColumn("_removal", F.lit(True)), allowMissingColumns=True
             )
-            self._commit(_CHANGES, changes.withColumn("_version", F.lit(_version(writes) + 1).cast("long")))
+            self._commit(_CHANGES, changes.withColumn("_version", F.lit(self.version() + 1)))
+
+    def _is_due_for_rewrite(self) -> bool:
+        writes = self._writes_in_use()
+        changed = sum(write.size for write in writes if write.kind == _CHANGES)
+        return not writes or len(writes) > MAX_CHANGE_SETS or changed >= writes[-1].size
 
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
-    def _writes_in_use(self) -> list[str]:
+    def _writes_in_use(self) -> list[_Write]:
         """The committed writes back to the last one that replaced the table, newest first."""
         writes = []
-        for name in self._commits().markers():
-            writes.append(name)
-            if _kind(name) != _CHANGES:
+        for marker in self._commits().markers():
+            version, kind, attempt, size = marker.split("-")
+            writes.append(_Write(f"{self.path}/{version}-{kind}-{attempt}", int(version), kind, int(size)))
+            if kind != _CHANGES:
                 break
         return writes
 
-    def _load(self, writes: list[str], kind: str, schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in writes if _kind(name) == kind]
-        return self.spark.read.load(paths, self.file_format, schema) if paths else no_rows(self.spark, schema)
+    def _load(self, writes: list[_Write], kind: str, schema: StructType) -> DataFrame:
+        folders = [write.folder for write in writes if write.kind == kind]
+        return self.spark.read.load(folders, self.file_format, schema) if folders else no_rows(self.spark, schema)
 
     def _commit(self, kind: str, rows: DataFrame | None, **write_options: str) -> None:
-        name = f"{self.version() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        name, size = f"{self.version() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}", 0
         if rows is not None:
             rows.write.save(f"{self.path}/{name}", self.file_format, **write_options)
-        self._commits().add_marker(name)
-
-
-def _kind(write: str) -> str:
-    return write.split("-")[1]
-
-
-def _version(writes: list[str]) -> int:
-    return int(writes[0].split("-")[0]) if writes else 0
+            size = Folder(self.spark, f"{self.path}/{name}").size()
+        self._commits().add_marker(f"{name}-{size}")

@@ -86,7 +86,7 @@ def test_one_bad_value_fails_a_strict_build_before_any_mart_is_touched(spark, tm
     manifest = {"nodes": {"m": model(published="on")}}
     tables = write_documents(tmp_path / "in", manifest={"a": manifest}, catalog={"a": {}}, descriptor={"a": "x = 1"})
     store = MartStore(spark, str(tmp_path / "marts"))
-    with pytest.raises(InvalidInput, match="missing_documents=0, bad_values=1"):
+    with pytest.raises(InvalidInput, match="0 missing documents and 1 bad values"):
         build_catalog(read_documents(spark, tables), store, strict=True)
     assert [folder.name for folder in (tmp_path / "marts").iterdir()] == ["reports"]
 

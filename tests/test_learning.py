@@ -41,14 +41,26 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
         assert sum(value < estimate for value in values[metric]) <= (percent + 0.5) / 100 * count + 1
 
 
-def test_frequent_names_are_found_and_rare_ones_are_not(spark, tables):
+def assert_frequent_names(spark, tables):
     exact = Counter(fold(name) for catalog in plain_catalog(tables).catalogs.values() for _, name in columns(catalog))
     total, rows = exact.total(), rows_of(estimates.approx_frequent_column_names(spark, tables))
-    assert {name for name, count in exact.items() if count >= 0.002 * total} <= {row[0] for row in rows}
+    assert set() < {name for name, count in exact.items() if count >= 0.002 * total} <= {row[0] for row in rows}
     for name, estimate, reported_total in rows:
         assert reported_total == total and exact[name] >= 0.001 * total >= abs(estimate - exact[name])
 
 
+def test_frequent_names_are_found_and_rare_ones_are_not(spark, tables):
+    assert_frequent_names(spark, tables)
+
+
+def test_frequent_names_are_found_among_far_more_names_than_counters(spark, tmp_path):
+    def catalog(number):
+        names = [f"own{number}.{n}" for n in range(200)] + [f"shared{n}" for n in range(1, 9) if number % n == 0]
+        return {"nodes": {"table": {"columns": dict.fromkeys(names)}}}
+
+    assert_frequent_names(spark, write_documents(tmp_path, catalog={f"d{n}": catalog(n) for n in range(600)}))
+
+
 def known_types(plain):
     observed = {(name, *key): found for name, doc in plain.catalogs.items() for key, found in column_types(doc).items()}
     declared = ((name, *key) for name, manifest in plain.manifests.items() for key in columns(manifest))
