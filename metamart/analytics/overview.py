@@ -69,6 +69,27 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return _with_every_table(changes, list(MART_SCHEMAS))
 
 
+def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per entity name, the numbers of distinct links before, added, removed and after.
+
+    Links are by far the most numerous rows, so only a 128-bit fingerprint of each is shuffled.
+    """
+    parts = [part for name in before.columns for part in (F.isnull(name), name)]
+    sides = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
+    was, now = F.col("was"), F.col("now")
+    return (
+        sides.groupBy("entity_name", *(F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)))
+        .agg((~F.min("is_after")).alias("was"), F.max("is_after").alias("now"))
+        .groupBy("entity_name")
+        .agg(
+            F.count_if(was).alias("links_before"),
+            F.count_if(now & ~was).alias("links_added"),
+            F.count_if(was & ~now).alias("links_removed"),
+            F.count_if(now).alias("links_after"),
+        )
+    )
+
+
 def served_key_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per serving table, how its keys and rows differ between two results of ``ServingStore.keys``."""
     sides = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))

@@ -39,10 +39,10 @@ class MergedMart(ABC):
 
     artifacts: tuple[str, ...]
     schema: StructType
-    key: tuple[str, ...]
+    owners: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/mart", self.schema, self.key)
+        self.table = StoredTable(spark, f"{folder}/mart", self.schema, self.owners)
         self._latest = StoredTable(spark, f"{folder}/uploads", _LATEST_SCHEMA, ["datasource"])
 
     def merge(self, uploads: DataFrame, registry: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ class MergedNodes(MergedMart):
 
     artifacts = (MANIFEST, DESCRIPTOR)
     schema = TRACKED_NODES_SCHEMA
-    key = ("datasource",)
+    owners = ("datasource",)
 
     def _redo(self, changed: DataFrame, latest: DataFrame) -> None:
         manifests, descriptors = (latest.where(F.col("artifact") == artifact) for artifact in self.artifacts)
@@ -87,7 +87,7 @@ class MergedLinks(MergedMart):
 
     artifacts = (MANIFEST,)
     schema = MART_SCHEMAS["mart_entity_links"]
-    key = ("from_datasource", "to_datasource")
+    owners = ("from_datasource", "to_datasource")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -98,25 +98,4 @@ class MergedLinks(MergedMart):
         self._ends.merge(link_ends(semantic_entities(manifests)), remove=changed)
         ends = materialize(self._ends.read().join(changed.withColumn("is_new", F.lit(True)), "datasource", "left"))
         new, kept = (ends.where(condition).drop("is_new") for condition in ("is_new", "is_new is null"))
-        links = links_between(new, ends.drop("is_new")).union(links_between(kept, new))
-        # Every link has its reverse, so those that start at a changed datasource tell all pairs that touch one.
-        starts = self.table.read().join(changed.toDF("from_datasource"), "from_datasource", "left_semi")
-        outgoing = starts.select(*self.key).distinct()
-        self.table.merge(links, remove=outgoing.union(outgoing.select(*reversed(self.key))))
-
-
-def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per entity name, the numbers of distinct links before, added, removed and after."""
-    sides = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
-    was, now = F.col("was"), F.col("now")
-    return (
-        sides.groupBy(*before.columns)
-        .agg((~F.min("is_after")).alias("was"), F.max("is_after").alias("now"))
-        .groupBy("entity_name")
-        .agg(
-            F.count_if(was).alias("links_before"),
-            F.count_if(now & ~was).alias("links_added"),
-            F.count_if(was & ~now).alias("links_removed"),
-            F.count_if(now).alias("links_after"),
-        )
-    )
+        self.table.merge(links_between(new, ends.drop("is_new")).union(links_between(kept, new)), remove=changed)

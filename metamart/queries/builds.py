@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metamart.analytics.overview import link_changes
 from metamart.operators.nodes import NODE_KEY
 from metamart.plans import build
-from metamart.plans.merge import MergedLinks, MergedNodes, link_changes
+from metamart.plans.merge import MergedLinks, MergedNodes
 from metamart.queries.defaults import EARLIER_BUILD
 from metamart.sources.uploads import UploadLog, read_documents
 from metamart.storage.marts import MartStore

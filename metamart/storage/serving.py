@@ -56,7 +56,7 @@ class FileServingStore(ServingStore):
         self.path = path
 
     def table(self, table: ServingTable) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{table.name}", table.schema, key=[table.key])
+        return StoredTable(self.spark, f"{self.path}/{table.name}", table.schema, owners=[table.key])
 
     def read(self, table: ServingTable) -> DataFrame:
         return self.table(table).read()

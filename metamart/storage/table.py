@@ -18,7 +18,7 @@ from metamart.storage.filesystem import Folder, no_rows
 MAX_CHANGE_SETS = 200
 
 _FULL, _EMPTY, _CHANGES = "full", "empty", "changes"
-_CHANGE_COLUMNS = schema_of("_version:int _removal:boolean")
+_CHANGE_COLUMNS = schema_of("_version:int _removed_owner")
 
 
 class _Write(NamedTuple):
@@ -33,14 +33,16 @@ class StoredTable:
     """A folder with one subfolder per write, named ``<version>-<kind>-<attempt>``.
 
     A write counts once a marker with its name and size exists in ``_commits``; until then readers see the table as it
-    was. ``replace`` writes the whole table, and ``merge`` only the changes, which ``read`` applies by ``key``. Nothing
-    is ever deleted, so running readers are safe too. There must be one writer at a time.
+    was. ``replace`` writes the whole table, and ``merge`` only the changes, which ``read`` then applies. Nothing is
+    ever deleted, so running readers are safe too. There must be one writer at a time.
+
+    ``owners`` are the string columns by which a merge removes rows, such as a key or a datasource.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    key: Sequence[str] = ()
+    owners: Sequence[str] = ()
     file_format: str = "parquet"
 
     @classmethod
@@ -61,17 +63,16 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result. A table never written has none."""
         writes = self._writes_in_use()
-        base = self._load(writes, _FULL, self.schema)
+        rows = self._load(writes, _FULL, self.schema)
         if len(writes) <= 1:
-            return base
+            return rows
         changes = self._load(writes, _CHANGES, StructType([*self.schema, *_CHANGE_COLUMNS]))
-        removals = changes.where("_removal").groupBy(*self.key).agg(F.max("_version").alias("_removed_at"))
-        return (
-            base.unionByName(changes.where("not _removal"), allowMissingColumns=True)
-            .join(removals, list(self.key), "left")
-            .where("_removed_at is null or _version >= _removed_at")
-            .select(*self.schema.names)
-        )
+        removals = changes.where("_removed_owner is not null").groupBy("_removed_owner").max("_version")
+        rows = rows.unionByName(changes.where("_removed_owner is null"), allowMissingColumns=True)
+        for owner in self.owners:
+            marked = rows.join(removals.toDF(owner, "_removed_at"), owner, "left")
+            rows = marked.where("_removed_at is null or _version >= _removed_at").drop("_removed_at")
+        return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, **write_options: str) -> None:
         """Make the rows the whole table."""
@@ -82,14 +83,15 @@ class StoredTable:
         self._commit(_EMPTY, None)
 
     def merge(self, rows: DataFrame, remove: DataFrame) -> None:
-        """In one step, drop the stored rows whose key is in ``remove`` and add ``rows``. Keys must not be null."""
-        rows, remove = enforce_schema(rows, self.schema), remove.select(*self.key)
+        """In one step, drop the stored rows with any owner in the one-column ``remove``, and add ``rows``."""
+        rows = enforce_schema(rows, self.schema)
         if self._is_due_for_rewrite():
-            self.replace(self.read().join(remove, list(self.key), "left_anti").unionByName(rows))
+            kept = self.read()
+            for owner in self.owners:
+                kept = kept.join(remove.toDF(owner), owner, "left_anti")
+            self.replace(kept.unionByName(rows))
         else:
-            changes = rows.withColumn("_removal", F.lit(False)).unionByName(
-                remove.withColumn("_removal", F.lit(True)), allowMissingColumns=True
-            )
+            changes = rows.unionByName(remove.toDF("_removed_owner"), allowMissingColumns=True)
             self._commit(_CHANGES, changes.withColumn("_version", F.lit(self.version() + 1)))
 
     def _is_due_for_rewrite(self) -> bool:

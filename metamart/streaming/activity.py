@@ -17,7 +17,8 @@ class UploadActivityStream(MergingStreamJob):
     """Per artifact and UTC date: uploads, uploading datasources, deletions, late reports and bytes."""
 
     artifacts = ARTIFACTS
-    key = ("artifact", "upload_date")
+    # With three rows a day, the table is simply written whole.
+    output_mode = "complete"
     schema = schema_of(
         "artifact upload_date:date upload_count:long datasource_count:long deleted_count:long late_count:long"
         " body_bytes:long"
@@ -38,8 +39,8 @@ class UploadActivityStream(MergingStreamJob):
                 (elapsed("uploaded_at", "received_at") > LATE_AFTER).alias("is_late"),
                 sightings.alias("kind", "sighted"),
             )
-            .dropDuplicates([*self.key, "kind", "sighted"])
-            .groupBy(*self.key)
+            .dropDuplicates(["artifact", "upload_date", "kind", "sighted"])
+            .groupBy("artifact", "upload_date")
             .agg(
                 F.count_if(is_upload).alias("upload_count"),
                 F.count_if(~is_upload).alias("datasource_count"),
@@ -50,4 +51,4 @@ class UploadActivityStream(MergingStreamJob):
         )
 
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
-        self.table.merge(updates, remove=updates)
+        self.table.replace(updates)

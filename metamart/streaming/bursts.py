@@ -22,7 +22,6 @@ class UploadBurstStream(MergingStreamJob):
     """
 
     artifacts = ARTIFACTS
-    key = ("datasource",)
     schema = schema_of(
         "datasource first_at:timestamp last_at:timestamp manifest_count:long catalog_count:long descriptor_count:long"
     )

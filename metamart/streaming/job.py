@@ -72,20 +72,20 @@ class StreamJob(ABC):
 
 
 class MergingStreamJob(StreamJob):
-    """A job whose batches replace rows of a stored table by ``key``."""
+    """A job whose batches replace the rows of a stored table, all of them or datasource by datasource."""
 
     schema: StructType
-    key: tuple[str, ...]
+    output_mode = "update"
 
     @property
     def table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/table", self.schema, self.key)
+        return StoredTable(self.spark, f"{self.folder}/table", self.schema, owners=["datasource"])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
-        return self._updates(labelled(streams)).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        return self._updates(labelled(streams)).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
 
     def _run_batch(self, updates: DataFrame, batch_id: int) -> None:
         # Without this, each use of the batch would read its files and load its state again.

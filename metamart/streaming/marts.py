@@ -22,8 +22,6 @@ from metamart.streaming.job import MergingStreamJob
 class _MartStream(MergingStreamJob):
     """Rebuilds the rows of every registered datasource that uploaded something in a batch."""
 
-    key = ("datasource",)
-
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(spark, folder)
         self._registry = registry
@@ -36,7 +34,7 @@ class _MartStream(MergingStreamJob):
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
         registered = scope_to_registry(updates, self._registry)
         latest = (registered.select("datasource", f"{name}.upload_id", f"{name}.body") for name in self.artifacts)
-        self.table.merge(self._rows(*latest), remove=updates)
+        self.table.merge(self._rows(*latest), remove=updates.select("datasource"))
 
     @abstractmethod
     def _rows(self, *latest: DataFrame) -> DataFrame:
