@@ -5,7 +5,7 @@ A name on n tables stands for n(n-1) links, so these analyses go from tables to
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metamart.distributed.graph import connected_components
@@ -71,7 +71,7 @@ def join_graph_components(entities: DataFrame) -> DataFrame:
 
     The search runs on names, not tables: a table merely ties each of its names to its least one.
     """
-    least_name = F.min("entity_name").over(Window.partitionBy(*NODE_KEY))
+    least_name = F.min("entity_name").over(_per_table())
     memberships = materialize(_memberships(entities).withColumn("vertex", least_name))
     ties = memberships.where("entity_name != vertex").select("vertex", "entity_name").toDF("src", "dst")
     tables = materialize(
@@ -93,17 +93,19 @@ def join_paths_to_hub(entities: DataFrame) -> DataFrame:
     """For each table, the fewest joins to a table with the most widely used entity, and the first of those joins.
 
     A breadth-first search gives each name the hops of a table that leaves by it, and the table that it leads to.
+    Only tables with several names lead anywhere.
     """
-    memberships = materialize(_memberships(entities))
+    memberships = materialize(_memberships(entities).withColumn("names", F.count("*").over(_per_table())))
+    bridges = memberships.where("names > 1")
     hub = materialize(memberships.groupBy("entity_name").count().orderBy(F.desc("count"), "entity_name").limit(1))
     no_table = F.lit(None).cast("struct<datasource:string,unique_id:string>")
     layers = [hub.select("entity_name", F.lit(0).alias("hops"), no_table.alias("next"))]
     while not layers[-1].isEmpty():
-        reached_tables = memberships.join(layers[-1], "entity_name", "left_semi")
+        reached_tables = bridges.join(layers[-1], "entity_name", "left_semi")
         # Links go both ways, so a name that was seen before is in one of the last two layers.
         seen = reduce(DataFrame.union, layers[-2:])
         onward = (
-            memberships.join(reached_tables, NODE_KEY, "left_semi")
+            bridges.join(reached_tables, NODE_KEY, "left_semi")
             .groupBy("entity_name")
             .agg(F.lit(len(layers)).alias("hops"), F.min(F.struct(*NODE_KEY)).alias("next"))
         )
@@ -124,5 +126,9 @@ def join_paths_to_hub(entities: DataFrame) -> DataFrame:
     )
 
 
+def _per_table() -> WindowSpec:
+    return Window.partitionBy(*NODE_KEY)
+
+
 def _memberships(entities: DataFrame) -> DataFrame:
     return entities.select("datasource", F.col("table_unique_id").alias("unique_id"), "entity_name").dropna().distinct()

@@ -98,7 +98,7 @@ def _distances(graphs: DataFrame, upward: bool) -> DataFrame:
     share = F.filter("starts", lambda _, place: place % F.col("pieces") == F.col("piece"))
     pieces = (
         graphs.select("datasource", "parents", F.array_distinct("starts").alias("starts"))
-        .withColumn("pieces", F.least(F.ceil(pairs / PAIRS_PER_PIECE), F.lit(partitions)).cast("int"))
+        .withColumn("pieces", F.least(F.ceil(F.zeroifnull(pairs) / PAIRS_PER_PIECE), F.lit(partitions)).cast("int"))
         .select("*", F.posexplode(F.array_repeat(F.lit(0), "pieces")).alias("piece", "_"))
         .select("datasource", "piece", "parents", share.alias("starts"))
         .repartition(partitions, "datasource", "piece")

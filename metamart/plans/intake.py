@@ -33,10 +33,11 @@ def store_raw_table(documents: Documents, artifact: str, output: str) -> DataFra
     Files that are missing or unreadable are listed in ``<output>/missing_artifacts``.
     """
     spark = documents.registry.sparkSession
-    # The keys within a section are ids, different in every document, so there is no common layout to shred into.
-    with documents.cached(artifact), temporary_settings(spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+    with documents.cached(artifact):
         report_missing(documents, output, artifact)
-        return StoredTable.save(raw_sections(documents.live(artifact), artifact), f"{output}/raw")
+        # The keys within a section are ids, different in every document, so there is no common layout to shred into.
+        with temporary_settings(spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+            return StoredTable.save(raw_sections(documents.live(artifact), artifact), f"{output}/raw")
 
 
 def take_inventory(log: UploadLog, output: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Finding related datasets, similar tables and entity synonyms without comparing everything with everything."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
+from metamart.analytics import entity_matches
 from metamart.analytics.related import related_datasets
+from metamart.operators.semantics import semantic_entities
 from metamart.queries.joins import similar_tables, suggest_entity_matches
+from metamart.sources.uploads import read_documents
 from tests.support.tables import assert_rows, frame, model, rows_of, write_documents
 
 
@@ -61,3 +65,24 @@ def test_entities_with_the_same_key_are_matched_to_the_most_used_name(spark, tmp
     matches = suggest_entity_matches(spark, write_documents(tmp_path, manifest=manifests, catalog=catalogs))
     found = rows_of(matches.orderBy("score", ascending=False), "entity_name", "matched_entity_name", "types_match")
     assert found == [("City", "city", True), ("town", "city", True), ("home_city", "city", None)]
+
+
+def test_a_name_that_is_hidden_on_one_table_is_found_again(spark, sample_tables):
+    documents = read_documents(spark, sample_tables)
+    entities = semantic_entities(documents.manifests).dropna(subset=["entity_name", "table_unique_id"])
+    rows = entities.toArrow().to_pylist()
+    tables = defaultdict(set)
+    for row in rows:
+        tables[row["entity_name"]].add(row["table_unique_id"])
+    disguises = {name: f"hidden{number}" for number, name in enumerate(sorted(tables)) if len(tables[name]) >= 3}
+    for row in rows:
+        if row["table_unique_id"] == min(tables[row["entity_name"]]):
+            row["entity_name"] = disguises.get(row["entity_name"], row["entity_name"])
+
+    disguised = frame(spark, [tuple(row.values()) for row in rows], entities.schema)
+    matches = entity_matches.suggest_entity_matches(disguised, documents.catalogs)
+    suggested = dict(rows_of(matches, "entity_name", "matched_entity_name"))
+    verdicts = [suggested[disguise] == name for name, disguise in disguises.items() if disguise in suggested]
+    assert len(disguises) >= 20
+    assert sum(verdicts) >= 0.7 * len(disguises)
+    assert sum(verdicts) >= 0.8 * len(verdicts)
