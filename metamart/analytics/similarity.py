@@ -1,16 +1,19 @@
 """Published tables of different datasets with nearly the same columns. No qualifying pair is missed.
 
 Tables with equal column names are one *shape* and are compared once. With every shape's names ordered from rare to
-common, two similar shapes must agree on some of their first few names (prefix filtering: Chaudhuri, Ganti and Kaushik,
-2006), so only shapes that do are compared, and names that occur everywhere bring no candidates.
+common, two similar shapes must agree on some of their first few names, so only shapes that do are compared, and names
+that occur everywhere seldom bring candidates (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+detection", 2008).
 """
 
 from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.distributed.joins import lookup_join, tiled_join
+from metamart.functions.collections import or_no_elements
 from metamart.functions.text import fold
 from metamart.operators.nodes import published_models
 from metamart.storage.scratch import materialize
@@ -21,6 +24,8 @@ MIN_COLUMNS = 4
 # Up to this width, shapes must agree on two leading names instead of one. It does not affect the result.
 NARROW_COLUMNS = 40
 
+_PAIR = ("first", "second")
+
 
 def similar_tables(manifests: DataFrame) -> DataFrame:
     """One row per similar pair, lesser datasource first, with the numbers of names that both and either have."""
@@ -55,20 +60,36 @@ def _shapes(tables: DataFrame) -> DataFrame:
 
 def _similar_shapes(shapes: DataFrame) -> DataFrame:
     """Every ordered pair of similar shapes, each shape with itself included."""
-    signed = shapes.select("shape", F.size("names"), F.explode(_signatures()))
-    left, right = (signed.toDF(f"{side}_shape", f"{side}_width", "signature") for side in ("left", "right"))
-    widths = ("left_width", "right_width")
-    candidates = tiled_join(left, right, ["signature"]).where(_is_similar(F.least(*widths), F.greatest(*widths)))
-    shared = F.size(F.array_intersect("left_names", "right_names")).cast("long")
+    shared = F.size(F.array_intersect("first_names", "second_names")).cast("long")
+    both_ways = (F.struct(F.col(a).alias("left_shape"), F.col(b).alias("right_shape")) for a, b in permutations(_PAIR))
     return (
-        candidates.select("left_shape", "right_shape")
-        .distinct()
-        .join(shapes.toDF("left_shape", "left_names"), "left_shape")
-        .join(shapes.toDF("right_shape", "right_names"), "right_shape")
+        _candidates(shapes)
+        .join(shapes.toDF("first", "first_names"), "first")
+        .join(shapes.toDF("second", "second_names"), "second")
         .withColumn("shared_columns", shared)
-        .withColumn("all_columns", F.size("left_names") + F.size("right_names") - F.col("shared_columns"))
+        .withColumn("all_columns", F.size("first_names") + F.size("second_names") - F.col("shared_columns"))
         .where(_is_similar(F.col("shared_columns"), F.col("all_columns")))
-        .drop("left_names", "right_names")
+        .select(F.inline(F.array_distinct(F.array(*both_ways))), "shared_columns", "all_columns")
+    )
+
+
+def _candidates(shapes: DataFrame) -> DataFrame:
+    """The unordered pairs of shapes that share a signature, with enough names after it to be similar."""
+
+    def signed(side: str, least_shared: Fraction) -> DataFrame:
+        rows = shapes.select("shape", F.size("names"), F.inline(_signatures(least_shared)))
+        return rows.toDF(side, f"{side}_width", "signature", f"{side}_room")
+
+    # The smaller shape of a pair must share more of its names, which keeps mere near-copies from meeting at all.
+    smaller, larger = signed("smaller", 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)), signed("larger", MIN_SIMILARITY)
+    room = F.least("smaller_room", "larger_room")
+    return (
+        tiled_join(smaller, larger, ["signature"])
+        .where("smaller_width <= larger_width")
+        .where(_is_similar(room, F.col("smaller_width") + F.col("larger_width") - room))
+        .select(F.least("smaller", "larger"), F.greatest("smaller", "larger"))
+        .toDF(*_PAIR)
+        .distinct()
     )
 
 
@@ -76,21 +97,25 @@ def _is_similar(part: Column, whole: Column) -> Column:
     return part * MIN_SIMILARITY.denominator >= whole * MIN_SIMILARITY.numerator
 
 
-def _signatures() -> Column:
-    """Hashes of which a shape shares at least one with every similar shape.
+def _signatures(least_shared: Fraction) -> Column:
+    """Hashes of a shape's leading names, each with the most names that can be shared if these are the first.
 
-    A similar shape lacks at most ``slack`` of the names, so the first shared name is among the first slack + 1 and
-    the second among the first slack + 2. Pairs are far more selective, but a wide shape would have too many of them.
+    A partner lacks at most ``slack`` of the names, so the first shared name is among the first slack + 1 and the
+    second among the first slack + 2. Pairs are far more selective, but a wide shape would have too many of them.
     Shapes that are wide, or could be similar to a wide one, therefore sign with single names.
     """
-    width, may_lack = F.size("names"), 1 - MIN_SIMILARITY
+    width, may_lack = F.size("names"), 1 - least_shared
     slack = F.floor(width * may_lack.numerator / may_lack.denominator).cast("int")
+
+    def signature(last_place: Column, *names: Column) -> Column:
+        return F.struct(F.xxhash64(*names).alias("hash"), (len(names) + width - last_place - 1).alias("room"))
+
     pairs = F.transform(
         F.slice("names", 1, slack + 2),
-        lambda second, place: F.transform(F.slice("names", 1, place), lambda first: F.xxhash64(first, second)),
+        lambda second, place: F.transform(F.slice("names", 1, place), lambda first: signature(place, first, second)),
     )
-    singles = F.transform(F.slice("names", 1, slack + 1), lambda name: F.xxhash64(name))
+    singles = F.transform(F.slice("names", 1, slack + 1), lambda name, place: signature(place, name))
     return F.concat(
-        F.when(width <= NARROW_COLUMNS, F.flatten(pairs)).otherwise(F.array()),
-        F.when(_is_similar(width, F.lit(NARROW_COLUMNS + 1)), singles).otherwise(F.array()),
+        or_no_elements(F.when(width <= NARROW_COLUMNS, F.flatten(pairs))),
+        or_no_elements(F.when(_is_similar(width, F.lit(NARROW_COLUMNS + 1)), singles)),
     )
