@@ -1 +1 @@
-"""Column expressions for JSON, TOML, text and time."""
+"""Column expressions for JSON, TOML, SQL text, plain text, collections and time."""
