@@ -25,6 +25,27 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def text_key() -> Column:
+    """128 bits that tell texts apart. With ``doc_id`` it identifies a document even where ids are null or repeated."""
+    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
+
+
+def join_on_text(rows: DataFrame, key: Column, marks: DataFrame, how: str) -> DataFrame:
+    """Join stored ``marks`` on their ``doc_id`` and ``text_key``; ``key`` is the latter for the rows.
+
+    The rows are packed into one column meanwhile, so their other names cannot clash with anything.
+    """
+    packed = rows.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), key.alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
+    joined = packed.join(broadcast_if_few(marks), same, how)
+    return joined.select("row.*", *joined.drop(*packed.columns, "doc_id", "text_key").columns)
+
+
+def drop_marked(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that are not among the stored ``(doc_id, text_key)`` rows."""
+    return join_on_text(documents, text_key(), marks.select("doc_id", "text_key"), "left_anti")
+
+
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``(doc_id, label)`` per document. Rows with a null or a label other than 0 and 1 go; of both labels, 1 wins."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))

@@ -7,9 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metamart.llm import bpe
+from metamart.llm.capture_index import index_archives
+from metamart.llm.chat_format import format_conversations
+from metamart.llm.decontamination import find_contamination
 from metamart.llm.language_id import identify_languages, train_language_filters
+from metamart.llm.near_duplicates import duplicate_classes
 from metamart.llm.quality_classifier import classify_quality
 from metamart.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from metamart.llm.secret_scan import BASE_KINDS, bootstrap_samples, find_secrets, train_randomness_model
+from metamart.llm.toxicity import classify_toxicity
+from metamart.llm.warc import write_archives
+from metamart.storage.filesystem import Folder
+from metamart.storage.scratch import scratch_folder
 
 DECISION_THRESHOLD = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -39,6 +48,25 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return verdicts.select(*base, base_failed, "kept", *verdicts.drop(*base, "kept").columns)
 
 
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, their numbers by kind, and a digest of those the patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read_table(spark, tables, "documents")
+    return find_secrets(documents, train_randomness_model(bootstrap_samples(documents))).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_listed(of_kinds(*BASE_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("secrets", "kind", "start", "end").alias("spans"),
+        count("random"),
+    )
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out of training."""
     documents, held_out = read_table(spark, tables, "documents"), _in_fold(1, of=3)
@@ -46,6 +74,39 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and return the ordered index of what is read back."""
+    folder = scratch_folder(spark, "warc")
+    manifest = write_archives(read_table(spark, tables, "pages"), folder)
+    Folder(spark, folder).remove_on_exit()
+    records = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index_archives(manifest).select(*records, "url_key", "timestamp", "key_range", "position")
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class of exact and near copies, named by its least id, and the size of that class."""
+    return duplicate_classes(read_table(spark, tables, "documents"))
+
+
+def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation with repaired roles as ChatML, with the edits made and the assistant's ``start:end`` spans."""
+    return format_conversations(read_table(spark, tables, "conversations")).withColumns(
+        {"roles": F.array_join("roles", ","), "assistant_spans": _listed("assistant_spans", "start", "end")}
+    )
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which as ``item_id:distance``, and the least distance."""
+    found = find_contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_items"),
+        _listed("matches", "item_id", "distance").alias("items"),
+        F.array_min("matches.distance").alias("distance"),
+    )
+
+
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, and digests of its token ids and of the text that they decode to."""
     return bpe.round_trip(read_table(spark, tables, "documents"), default_tokenizer()).select(
@@ -56,6 +117,18 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity and the ``start:end`` of its significant passages. A third is held out of training."""
+    held_out = _in_fold(1, of=3)
+    labels = _training_labels(spark, tables, "toxic", held_out)
+    scores = classify_toxicity(read_table(spark, tables, "documents"), labels)
+    return _decisions(scores, held_out, _listed("passages", "start", "end").alias("passages"))
+
+
+def _listed(entries: Column | str, *fields: str) -> Column:
+    return F.array_join(F.transform(entries, lambda entry: F.concat_ws(":", *(entry[name] for name in fields))), ",")
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
 
