@@ -6,8 +6,9 @@ included, and other columns are left out.
 """
 
 import json
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,7 +24,15 @@ from metamart.llm.frames import texts
 from metamart.llm.token_automaton import TokenAutomaton, compile_merges
 
 # The words of byte-level BPE: contractions, letters, digits, other characters, white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+# The letters and digits that came after Unicode 16. The tokenizers library counts them among the other characters.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+"""
 
 _MEMO_WORDS = 500_000
 _MEMO_WORD_LENGTH = 32
@@ -99,8 +108,17 @@ class _WordMemo(dict):
         return packed
 
 
+def _word_splitter() -> Callable[[str], list[str]]:
+    """The pattern that takes out the newer characters is slower, so only the texts that have one get it."""
+    newer = re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _NEWER_CODE_POINTS).translate(str.maketrans("", "", " \n"))
+    plain = regex.compile(_WORD_PATTERN.format(letter=r"\p{L}", digit=r"\p{N}"))
+    pinned = regex.compile(_WORD_PATTERN.format(letter=rf"[\p{{L}}--[{newer}]]", digit=rf"[\p{{N}}--[{newer}]]"), regex.V1)
+    is_early, has_newer = re.compile(r"[\x00-\u0557]*+").fullmatch, re.compile(f"[{newer}]").search
+    return lambda text: (plain if is_early(text) or not has_newer(text) else pinned).findall(text, concurrent=False)
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
-    word_ids, split_words = _WordMemo(tokenizer.automaton).__getitem__, regex.compile(WORD_PATTERN).findall
+    word_ids, split_words = _WordMemo(tokenizer.automaton).__getitem__, _word_splitter()
     specials = "|".join(map(regex.escape, sorted(tokenizer.special_ids, key=len, reverse=True)))
     split_specials = regex.compile(f"({specials or '(?!)'})").split
 
