@@ -107,17 +107,20 @@ def crossing_costs(roles: Sequence[str | None], costs: Costs) -> list[int | None
 
 
 def _moves(state: str, role: str | None, costs: Costs) -> Iterator[Repair]:
-    """The ways to place one turn. Two insertions reach every role, so more never pay."""
-    change = costs.relabel if role in NEXT_ROLES and role != START else costs.assign
-    inserted: tuple[Edit, ...] = ()
-    for count in range(3):
-        before = inserted[-1].role if inserted else state
-        if role in NEXT_ROLES[before]:
-            yield Repair(count * costs.insert, (*inserted, Edit("keep", role)))
-        if role != _DIALOGUE_ROLE[before]:
-            yield Repair(count * costs.insert + change, (*inserted, Edit("relabel", _DIALOGUE_ROLE[before])))
-        inserted += (Edit("insert", _DIALOGUE_ROLE[before]),)
+    """The ways to place one turn, first those that leave it its role. Two insertions reach every role."""
+    paddings = [(state, ())]
+    for _ in range(2):
+        before, inserted = paddings[-1]
+        paddings.append((_DIALOGUE_ROLE[before], (*inserted, Edit("insert", _DIALOGUE_ROLE[before]))))
     if role == state != START:
         yield Repair(costs.merge, (Edit("merge", state),))
-    elif state in ("user", "assistant"):
+    for before, inserted in paddings:
+        if role in NEXT_ROLES[before]:
+            yield Repair(len(inserted) * costs.insert, (*inserted, Edit("keep", role)))
+
+    change = costs.relabel if role in NEXT_ROLES and role != START else costs.assign
+    for before, inserted in paddings:
+        if role != _DIALOGUE_ROLE[before]:
+            yield Repair(len(inserted) * costs.insert + change, (*inserted, Edit("relabel", _DIALOGUE_ROLE[before])))
+    if role != state and state in ("user", "assistant"):
         yield Repair(costs.merge + change, (Edit("merge", state),))
