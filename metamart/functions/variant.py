@@ -7,7 +7,7 @@ field as null, and a collection of the wrong shape as empty, without failing the
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -18,24 +18,43 @@ from metamart.functions.collections import keys, or_no_elements
 # The cheapest type to read an object as when only its keys matter: nested values become null unvisited.
 KEYS_ONLY = "map<string,boolean>"
 
-_END_KEY = "__end_of_document__"
+# No shorter text reaches Spark's limits on one VARIANT or on one string in it.
+_LARGE_BYTES = 16 << 20
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "_rest",
+}
 
 
-def parse_object(body: Column) -> Column:
+def parse_object(body: Column, sections: Sequence[str] = (), name: Column | None = None) -> Column:
     """The VARIANT of a text that is exactly one JSON object, else null.
 
-    Spark stops reading after the first JSON value and would accept ``{...} junk``. So one more key is put before the
-    text's last brace: the text was a single object exactly if that key turns up at the top level.
+    Spark stops reading after the first JSON value and would accept ``{...} junk``. So the text is read as the first
+    element of an array whose second holds the text's own hash, which the text cannot imitate.
+
+    If Spark's VARIANT parser gives up on a valid object, as it does on very long strings, just the top-level
+    ``sections`` are streamed out of it. If even those are too large, the job fails with the document's ``name``.
     """
-    tail = F.substring_index(body, "}", -1)
-    head = F.substring(body.cast("binary"), 1, F.octet_length(body) - F.octet_length(tail) - 1).cast("string")
-    ending = f'"{_END_KEY}":true}}'
-    marked = F.coalesce(
-        F.try_parse_json(F.concat(head, F.lit("," + ending))),
-        F.when(head.rlike(r"\A[ \t\r\n]*\{[ \t\r\n]*\z"), F.parse_json(F.lit("{" + ending))),
-    )
-    whole = F.filter(F.array(marked), lambda document: get(document, _END_KEY, "boolean"))
-    return F.when(tail.rlike(r"\A[ \t\r\n]*\z"), F.get(whole, 0))
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    opens_object = F.substring_index(body, "{", 1).rlike(r"\A[ \t\r\n]*\z")
+
+    def opened(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1].seal", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def held(found: Column) -> Column:
+        too_large = F.raise_error(F.concat_ws(" ", F.lit("a valid document is too large to hold:"), name))
+        kept = F.when(found["_rest"].isNull(), F.to_variant_object(found.dropFields("_rest")))
+        return kept.when(F.octet_length(body) >= _LARGE_BYTES, too_large)
+
+    document = F.transform(F.array(F.try_parse_json(sealed)), opened)[0]
+    if sections:
+        is_valid = F.get(F.from_json(sealed, "array<struct<seal:string>>", _STRICT_JSON), 1)["seal"] == seal
+        streamed = F.from_json(body, ", ".join([*(f"{key} variant" for key in sections), "_rest string"]), _STRICT_JSON)
+        document = F.coalesce(document, F.when(is_valid, F.transform(F.array(streamed), held)[0]))
+    return F.when(opens_object, document)
 
 
 def get(value: Column | str, path: str = "", as_type: str = "string") -> Column:

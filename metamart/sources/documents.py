@@ -29,7 +29,11 @@ _DOCUMENTS_PER_PARTITION = 2000
 def parse_bodies(files: DataFrame, artifact: str) -> DataFrame:
     """Add ``document``, the parsed ``body`` or null, and ``state``: 'deleted', 'empty', 'unreadable' or 'ok'."""
     body = F.col("body")
-    document = F.try_parse_json(toml_to_json(body)) if artifact == DESCRIPTOR else parse_object(body)
+    if artifact == DESCRIPTOR:
+        document = F.try_parse_json(toml_to_json(body))
+    else:
+        name = F.concat(F.lit(f"the {artifact} of "), "datasource")
+        document = parse_object(body, sorted({*SECTIONS[artifact], "metadata"}), name)
     state = (
         F.when(body.isNull(), "deleted")
         .when(body == "", "empty")
