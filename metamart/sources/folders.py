@@ -1,6 +1,5 @@
 """Storage folders: one folder per dataset below a common base, each holding that dataset's three files."""
 
-import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +8,7 @@ from types import MappingProxyType
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,14 +19,10 @@ from metamart.sources.descriptors import DEFAULT_TARGET, Target
 from metamart.sources.documents import CATALOG, DESCRIPTOR, MANIFEST, Documents
 from metamart.storage.filesystem import Folder, no_rows
 
-log = logging.getLogger(__name__)
-
 # Where each document lies within a dataset's folder.
 DEFAULT_LAYOUT = MappingProxyType(
     {MANIFEST: "dbt/manifest.json", CATALOG: "dbt/catalog.json", DESCRIPTOR: "descriptor.toml"}
 )
-# Spark finds the files of a scan one by one and keeps their list in memory, which is fine up to this many datasets.
-MAX_LISTED_DATASETS = 50_000
 
 _FILE_SCHEMA = schema_of("datasource content:binary")
 _CONCURRENT_READS = 32
@@ -36,22 +31,23 @@ _NOT_TEXT = "\N{REPLACEMENT CHARACTER}"
 
 
 def read_folders(
-    base: str, registry: DataFrame, target: Target = DEFAULT_TARGET, layout: Mapping[str, str] = DEFAULT_LAYOUT
+    base: str,
+    registry: DataFrame,
+    target: Target = DEFAULT_TARGET,
+    layout: Mapping[str, str] = DEFAULT_LAYOUT,
+    by_name: bool = False,
 ) -> Documents:
-    """The documents of the registered datasets below ``base``. A file's folder names its datasource."""
+    """The documents of the registered datasets below ``base``. A file's folder names its datasource.
+
+    They are read by ``scan_files`` or, with ``by_name``, by ``fetch_files``. The latter suits a base that is too large
+    to list, or whose folder names have colons, which Hadoop cannot match.
+    """
     spark = registry.sparkSession
     if not Folder(spark, base).exists():
         raise FileNotFoundError(f"storage base not found: {base}")
-    can_list = registry.count() <= MAX_LISTED_DATASETS
 
     def files(relative_path: str) -> DataFrame:
-        if can_list:
-            try:
-                return scan_files(spark, base, relative_path)
-            except IllegalArgumentException as error:
-                # Hadoop cannot match a pattern against a folder name with a colon in it.
-                log.warning("cannot list %s (%s); opening the files by name", base, error)
-        return fetch_files(registry, base, relative_path)
+        return fetch_files(registry, base, relative_path) if by_name else scan_files(spark, base, relative_path)
 
     def bodies(artifact: str) -> DataFrame:
         body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_NOT_TEXT))

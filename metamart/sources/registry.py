@@ -1,25 +1,56 @@
 """The registry: the list of datasets to read."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metamart.schemas import schema_of
 
-# The name in one line of a YAML list of entries such as ``- name: census``, quoted or not.
-_YAML_NAME = r"""\A\s*(?:-\s+)?name:\s+(["']?)(.+?)\1\s*(?:\s#.*)?\z"""
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
+
+class InvalidRegistry(ValueError):
+    """A registry cannot be read or names no dataset. Going on would empty the catalog."""
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """One ``datasource`` column, in which a name may occur twice.
 
-    ``path`` is a Parquet table with that column, or a hand-kept YAML file in block style whose entries have a ``name``.
+    ``path`` is a Parquet table with that column, or a hand-kept YAML file: a list of entries with a ``name``, on its
+    own or as the only list at the top level. Any other YAML is an ``InvalidRegistry``.
     """
     if path.endswith((".yml", ".yaml")):
-        names = spark.read.text(path).select(F.regexp_extract("value", _YAML_NAME, 2).alias("datasource"))
-        return names.where("datasource != ''")
+        file = spark.read.text(path, wholetext=True).first()
+        return spark.createDataFrame(pa.table({"datasource": _listed_names(file.value if file else "", path)}))
     return spark.read.schema(schema_of("datasource")).parquet(path)
 
 
+def require_datasets(registry: DataFrame) -> DataFrame:
+    """The registry, provided that it names a dataset."""
+    if registry.dropna(subset="datasource").isEmpty():
+        raise InvalidRegistry("the registry names no dataset")
+    return registry
+
+
 def scope_to_registry(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows of registered datasources. The registry grows with the data, so Spark picks the join by its size."""
     return rows.join(registry, "datasource", "left_semi")
+
+
+def _listed_names(text: str, path: str) -> list[str]:
+    if yaml is None:
+        raise InvalidRegistry(f"reading {path} needs PyYAML")
+    try:
+        # This loader keeps every scalar a string, so that a dataset may be called "no" or "2020".
+        document = yaml.load(text, yaml.BaseLoader)
+    except yaml.YAMLError as error:
+        raise InvalidRegistry(f"{path} is not valid YAML: {error}") from error
+    lists = [value for value in (document.values() if isinstance(document, dict) else [document]) if isinstance(value, list)]
+    if len(lists) != 1 or not lists[0]:
+        raise InvalidRegistry(f"{path} must hold exactly one list of datasets, and that must not be empty")
+    names = [entry.get("name") if isinstance(entry, dict) else None for entry in lists[0]]
+    if not all(name and isinstance(name, str) for name in names):
+        raise InvalidRegistry(f"{path} has an entry without a name")
+    return names

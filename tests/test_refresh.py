@@ -8,11 +8,10 @@ from metamart.analytics.overview import section_sizes, served_datasets
 from metamart.cli import main
 from metamart.plans.intake import prepare_descriptors, store_raw_table
 from metamart.schemas import SERVED_DATASETS, SERVED_SEMANTICS
-from metamart.sources import folders
 from metamart.sources.descriptors import Target, read_descriptor_records
 from metamart.sources.documents import CATALOG, MANIFEST
 from metamart.sources.folders import read_folders
-from metamart.sources.registry import read_registry
+from metamart.sources.registry import InvalidRegistry, read_registry
 from metamart.storage.marts import MartStore
 from metamart.storage.serving import FileServingStore
 from tests.support.tables import assert_rows, frame, rows_of, stored_rows
@@ -182,18 +181,15 @@ def test_publishing_from_the_command_line(spark, refreshed, tmp_path):
     assert_rows(in_place.read(SERVED_DATASETS), rows_of(reloaded.read(SERVED_DATASETS)))
 
 
-@pytest.mark.parametrize(
-    ("listed", "more"), [(100, []), (0, []), (100, ["at 12:00"])], ids=["scanned", "fetched", "unlistable"]
-)
-def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_path, monkeypatch, listed, more):
-    monkeypatch.setattr(folders, "MAX_LISTED_DATASETS", listed)
+@pytest.mark.parametrize(("by_name", "more"), [(False, []), (True, ["at 12:00"])], ids=["scanned", "fetched"])
+def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_path, by_name, more):
     good = ["a b%20c", "_hidden", ".dot", "統計", "UPPER", "x[1]*", "k=v", *more]
     # The broken files are made up for the test.
     bad = {"cut": '{"nodes": {', "twice": "{} {}", "latin": b'{"a": "\xe9"}', "empty": ""}
     bodies = dict.fromkeys(good, '{"nodes": {"n": 1}}') | bad
     files = {f"{name}/dbt/manifest.json": body for name, body in bodies.items()}
     registry = frame(spark, list(zip([*good, *bad, "upper"])), "datasource string")
-    documents = read_folders(write_files(tmp_path / "base [1]", files), registry)
+    documents = read_folders(write_files(tmp_path / "base [1]", files), registry, by_name=by_name)
 
     raw = store_raw_table(documents, MANIFEST, str(tmp_path / "out"))
     assert raw.columns == ["datasource", "nodes", "sources", "parent_map", "metadata", "semantic_models"]
@@ -203,6 +199,32 @@ def test_folder_names_are_taken_literally_and_bad_files_are_reported(spark, tmp_
     assert_rows(section_sizes(store_raw_table(documents, CATALOG, str(tmp_path / "none")), CATALOG), [])
 
 
+def test_the_size_of_the_registry_does_not_choose_the_reader(spark, tmp_path):
+    registry = spark.range(60_000).selectExpr("string(id) as datasource")
+    manifests = read_folders(write_files(tmp_path, {"7/dbt/manifest.json": "{}"}), registry).manifests
+    assert len(manifests.inputFiles()) == 1
+    assert_rows(manifests.select("datasource"), [("7",)])
+
+
+@pytest.mark.parametrize(
+    ("listed", "names"),
+    [
+        ("- {name: a, description: x}\n- {name: 'b #1'}", ["a", "b #1"]),
+        ("version: 2\nsets:\n  - owner:\n      name: team\n    name: no\n  - name: 2020", ["no", "2020"]),
+    ],
+)
+def test_a_registry_is_read_as_yaml(spark, tmp_path, listed, names):
+    assert_rows(read_registry(spark, write_files(tmp_path, {"r.yml": listed}) + "/r.yml"), zip(names))
+
+
+@pytest.mark.parametrize("listed", ["", "sets: []", "- title: a", "- {name: a", "name: a"])
+def test_a_registry_without_names_is_refused(spark, tmp_path, listed):
+    with pytest.raises(InvalidRegistry):
+        read_registry(spark, write_files(tmp_path / "alone", {"r.yml": listed}) + "/r.yml")
+    assert refresh(tmp_path, FILES | {"registry.yml": listed}) == 1
+    assert not (tmp_path / "serving").exists()
+
+
 def test_a_mistyped_storage_base_is_an_error_and_not_an_empty_catalog(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_folders(str(tmp_path / "nowhere"), frame(spark, [("alpha",)], "datasource string"))
