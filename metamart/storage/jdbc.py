@@ -20,53 +20,88 @@ log = logging.getLogger(__name__)
 KEY_TYPE = "VARCHAR(2000)"
 LOAD_ATTEMPTS = 3
 
+_KEYS_PER_RANGE = 32
+
 
 class JdbcServingStore(ServingStore):
     """Serving tables in a database that all executors can reach, and whose JDBC jar is on Spark's class path.
 
-    Values are bound as parameters, never spliced into SQL. Existing tables keep their definition and indexes; missing
-    ones are created. At most ``connections`` tasks talk to the database about one table at a time.
+    Values are bound as parameters, never spliced into SQL. Executors fill a staging table without a key, where a task
+    that runs twice does no harm, and one transaction then replaces the target's rows by key. Existing tables keep their
+    definition and indexes; missing ones are created with a primary key of ``key_type``. At most ``connections`` tasks
+    talk to the database about one table at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = 8,
+        key_type: str = KEY_TYPE,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        self.key_type = key_type
 
     def read(self, table: ServingTable) -> DataFrame:
         with self._transaction() as connection:
             if not _exists(connection, table.name):
                 return no_rows(self.spark, table.schema)
             key = _quoted(connection, table.key)
-        # The key's length is the one way to split a text-keyed table that every database understands.
-        shares = [f"MOD(LENGTH({key}), {self.connections}) = {share}" for share in range(self.connections)]
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=shares, properties=self.properties)
+        # Each range excludes all those before it, so they divide the table whatever the database's collation is.
+        bounds = self._key_bounds(table)
+        beyond, below = [f"{key} >= '{bound}'" for bound in bounds], [f"{key} < '{bound}'" for bound in bounds]
+        ranges = [" AND ".join([*beyond[:place], end]) for place, end in enumerate([*below, "1 = 1"])]
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self.properties)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
 
     def clear(self, table: ServingTable) -> None:
-        self._write(no_rows(self.spark, table.schema), table.name, table.key, "ignore")
+        self._create_if_missing(table)
         self._execute(f"DELETE FROM {table.name}")
 
     def load(self, table: ServingTable, rows: DataFrame, batch_size: int = BATCH_SIZE) -> None:
-        self._fill(enforce_schema(rows, table.schema), table.name, table.key, batch_size)
+        self._create_if_missing(table)
+        with self._staged(enforce_schema(rows, table.schema), table.key, batch_size) as new_rows:
+            self._replace_by_key(table, new_rows)
+
+    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame, batch_size: int = BATCH_SIZE) -> None:
+        self._create_if_missing(table)
+        with (
+            self._staged(enforce_schema(rows, table.schema), table.key, batch_size) as new_rows,
+            self._staged(deleted.select(table.key), table.key, batch_size) as deleted_keys,
+        ):
+            self._replace_by_key(table, new_rows, deleted_keys)
+
+    def _key_bounds(self, table: ServingTable) -> list[str]:
+        """Beginnings of sampled keys that cut the key's index into even ranges. They hold nothing to escape."""
+        keys = self.spark.read.jdbc(self.url, table.name, properties=self.properties).select(table.key)
+        sample = keys.orderBy(F.xxhash64(table.key)).limit(self.connections * _KEYS_PER_RANGE)
+        starts = sorted(row[0] for row in sample.select(F.regexp_extract(table.key, r"\A[\w./]*", 0)).collect())
+        return sorted(set(starts[_KEYS_PER_RANGE::_KEYS_PER_RANGE]) - {""})
+
+    def _create_if_missing(self, table: ServingTable) -> None:
+        with self._transaction() as connection:
+            if _exists(connection, table.name):
+                return
+            key = _quoted(connection, table.key)
+        # Spark declares a column of constants as NOT NULL, which a primary key must be.
+        self._write(no_rows(self.spark, table.schema).withColumn(table.key, F.lit("")), table.name, table.key, "error")
+        self._execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({key})")
 
-    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame) -> None:
+    def _replace_by_key(self, table: ServingTable, new_rows: str, *deleted_keys: str) -> None:
         with self._transaction() as connection:
             key = _quoted(connection, table.key)
             columns = ", ".join(_quoted(connection, name) for name in table.schema.names)
-        self._write(no_rows(self.spark, table.schema), table.name, table.key, "ignore")
-        outdated = rows.select(table.key).union(deleted.select(table.key))
-        with self._staged(rows, table.key) as new_rows, self._staged(outdated, table.key) as old_keys:
-            self._execute(
-                f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {old_keys})",
-                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {new_rows}",
-            )
+        self._execute(
+            *(f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {name})" for name in (new_rows, *deleted_keys)),
+            f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {new_rows}",
+        )
 
-    def _fill(self, rows: DataFrame, name: str, key: str, batch_size: int = BATCH_SIZE) -> None:
-        """Fill an empty table exactly once.
+    def _fill(self, rows: DataFrame, name: str, key: str, batch_size: int) -> None:
+        """Fill an empty staging table exactly once.
 
         A task whose executor is lost just after its commit is run again and inserts its rows twice. That shows in the
         row count, and the table is then filled anew.
@@ -83,17 +118,17 @@ class JdbcServingStore(ServingStore):
 
     def _write(self, rows: DataFrame, name: str, key: str, mode: str, batch_size: int = BATCH_SIZE) -> None:
         writer = rows.write.options(
-            batchsize=batch_size, numPartitions=self.connections, createTableColumnTypes=f"{key} {KEY_TYPE}"
+            batchsize=batch_size, numPartitions=self.connections, createTableColumnTypes=f"{key} {self.key_type}"
         )
         writer.jdbc(self.url, name, mode, self.properties)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, key: str, batch_size: int) -> Iterator[str]:
         """The name of a new table that holds the rows for the length of a block."""
         name = f"staged_{uuid.uuid4().hex[:16]}"
         self._write(no_rows(self.spark, rows.schema), name, key, "error")
         try:
-            self._fill(rows, name, key)
+            self._fill(rows, name, key, batch_size)
             yield name
         finally:
             self._execute(f"DROP TABLE {name}")

@@ -29,8 +29,8 @@ class ServingStore(ABC):
         """Fill a cleared table with rows that have distinct keys, in batches of at most ``batch_size``."""
 
     @abstractmethod
-    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame) -> None:
-        """In one step, insert or overwrite ``rows`` by key and drop the keys in ``deleted``."""
+    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame, batch_size: int = BATCH_SIZE) -> None:
+        """In one step, insert or overwrite ``rows`` by key and drop the keys in ``deleted``, sent in such batches."""
 
     def keys(self) -> DataFrame:
         """``(serving_table, datasource, row_key)`` of every row now served."""
@@ -65,11 +65,11 @@ class FileServingStore(ServingStore):
         self.table(table).clear()
 
     def load(self, table: ServingTable, rows: DataFrame, batch_size: int = BATCH_SIZE) -> None:
-        options = {
-            "parquet.block.row.count.limit": str(batch_size),
-            "maxRecordsPerFile": str(batch_size * self._BATCHES_PER_FILE),
-        }
-        self.table(table).replace(rows, **options)
-
-    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame) -> None:
-        self.table(table).merge(rows, remove=rows.select(table.key).union(deleted.select(table.key)))
+        self.table(table).replace(rows, **self._batches_of(batch_size))
+
+    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame, batch_size: int = BATCH_SIZE) -> None:
+        outdated = rows.select(table.key).union(deleted.select(table.key))
+        self.table(table).merge(rows, outdated, **self._batches_of(batch_size))
+
+    def _batches_of(self, size: int) -> dict[str, str]:
+        return {"parquet.block.row.count.limit": str(size), "maxRecordsPerFile": str(size * self._BATCHES_PER_FILE)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -57,9 +57,14 @@ class StoredTable:
         return max((write.version for write in self._writes_in_use()), default=0)
 
     def folders_in_use(self) -> list[str]:
-        """The subfolders that make up the table now. All others are superseded and may be expired."""
+        """The subfolders that make up the table now."""
         return [write.folder for write in self._writes_in_use() if write.kind != _EMPTY]
 
+    def superseded_folders(self) -> list[str]:
+        """The subfolders of earlier versions, which may be expired once their readers are done."""
+        oldest = min((write.version for write in self._writes_in_use()), default=0)
+        return [write.folder for write in self._writes() if write.version < oldest and write.kind != _EMPTY]
+
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result. A table never written has none."""
         writes = self._writes_in_use()
@@ -82,17 +87,17 @@ class StoredTable:
         """Make the table empty."""
         self._commit(_EMPTY, None)
 
-    def merge(self, rows: DataFrame, remove: DataFrame) -> None:
+    def merge(self, rows: DataFrame, remove: DataFrame, **write_options: str) -> None:
         """In one step, drop the stored rows with any owner in the one-column ``remove``, and add ``rows``."""
         rows = enforce_schema(rows, self.schema)
         if self._is_due_for_rewrite():
             kept = self.read()
             for owner in self.owners:
                 kept = kept.join(remove.toDF(owner), owner, "left_anti")
-            self.replace(kept.unionByName(rows))
+            self.replace(kept.unionByName(rows), **write_options)
         else:
             changes = rows.unionByName(remove.toDF("_removed_owner"), allowMissingColumns=True)
-            self._commit(_CHANGES, changes.withColumn("_version", F.lit(self.version() + 1)))
+            self._commit(_CHANGES, changes.withColumn("_version", F.lit(self.version() + 1)), **write_options)
 
     def _is_due_for_rewrite(self) -> bool:
         writes = self._writes_in_use()
@@ -102,13 +107,17 @@ class StoredTable:
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
+    def _writes(self) -> Iterator[_Write]:
+        for marker in self._commits().markers():
+            version, kind, attempt, size = marker.split("-")
+            yield _Write(f"{self.path}/{version}-{kind}-{attempt}", int(version), kind, int(size))
+
     def _writes_in_use(self) -> list[_Write]:
         """The committed writes back to the last one that replaced the table, newest first."""
         writes = []
-        for marker in self._commits().markers():
-            version, kind, attempt, size = marker.split("-")
-            writes.append(_Write(f"{self.path}/{version}-{kind}-{attempt}", int(version), kind, int(size)))
-            if kind != _CHANGES:
+        for write in self._writes():
+            writes.append(write)
+            if write.kind != _CHANGES:
                 break
         return writes
 
