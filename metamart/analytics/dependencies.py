@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metamart.distributed.graph import page_rank, shortest_paths
+from metamart.distributed.graph import page_rank
 from metamart.distributed.joins import lookup_join
+from metamart.distributed.reach import reach_totals
 from metamart.operators.flatten import outline_rows, section_array, section_rows
 from metamart.operators.lineage import SOURCE
 from metamart.operators.nodes import NODE, is_published_model
@@ -29,18 +30,12 @@ def dataset_outage_reach(manifests: DataFrame, registry: DataFrame) -> DataFrame
             "datasource", section_array("sources", _SOURCE_DATABASE).alias("sources"), F.size(published).alias("tables")
         )
     )
-    reach = (
-        shortest_paths(_edges(outline_rows(summaries, "sources"), registry))
-        .join(summaries.select(F.col("datasource").alias("src"), "tables"), "src")
-        .groupBy(F.col("dst").alias("datasource"))
-        .agg(
-            F.count_if(F.col("distance") == 1).alias("direct_dependents"),
-            F.count("*").alias("all_dependents"),
-            F.max("distance").alias("max_distance"),
-            F.sum("tables").alias("published_tables"),
-        )
+    edges = _edges(outline_rows(summaries, "sources"), registry)
+    direct = edges.groupBy("dst").count().toDF("datasource", "direct_dependents")
+    reach = reach_totals(edges, summaries.selectExpr("datasource as vertex", "bigint(tables) as weight")).selectExpr(
+        "vertex as datasource", "reached_by as all_dependents", "int(max_distance)", "weight as published_tables"
     )
-    return registry.distinct().join(reach, "datasource", "left").fillna(0)
+    return registry.distinct().join(direct, "datasource", "left").join(reach, "datasource", "left").fillna(0)
 
 
 def dataset_importance(manifests: DataFrame, registry: DataFrame) -> DataFrame:

@@ -81,19 +81,14 @@ def upstream_license_conflicts(manifests: DataFrame, descriptors: DataFrame) ->
     outlines = outline(manifests, nodes=NODE.only("resource_type", "is_published", "schema_name", "license"))
     resolved = inherit_attributes(outline_rows(outlines, "nodes"), descriptors)
     licenses = materialize(resolved.select(*NODE_KEY, "license"))
-    upstream = licenses.where("license != ''").toDF("datasource", "reached_id", "upstream_license")
-    nearest = F.min(F.struct("distance", "reached_id"))
+    # Each map holds the nodes of a single manifest.
+    by_id = F.map_from_entries(F.collect_list(F.struct("unique_id", "license"))).alias("labels")
+    graphs = outlines.withColumn("starts", published_model_ids()).join(licenses.groupBy("datasource").agg(by_id), "datasource")
     return (
-        walks.ancestors(outlines.withColumn("starts", published_model_ids()))
-        .join(upstream.hint("merge"), ["datasource", "reached_id"])
-        .groupBy("datasource", F.col("start_id").alias("unique_id"), "upstream_license")
-        .agg(
-            F.count("*").alias("ancestor_count"),
-            nearest["reached_id"].alias("nearest_ancestor_id"),
-            nearest["distance"].alias("distance"),
-        )
-        .join(licenses, NODE_KEY)
-        .where("license is distinct from upstream_license")
+        walks.totals_by_label(graphs, upward=True)
+        .toDF(*NODE_KEY, "upstream_license", "ancestor_count", "nearest_ancestor_id", "distance", "max_distance")
+        .join(licenses.hint("merge"), NODE_KEY)
+        .where("upstream_license != '' and license is distinct from upstream_license")
         .select(*NODE_KEY, "upstream_license", "license", "ancestor_count", "nearest_ancestor_id", "distance")
     )
 

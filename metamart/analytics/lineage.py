@@ -10,7 +10,7 @@ from metamart.functions.collections import one_row_each
 from metamart.operators.columns import PHYSICAL_COLUMN, column_tree, side_by_side
 from metamart.operators.flatten import join_documents, outline, outline_rows, parent_lists
 from metamart.operators.lineage import SOURCE, distinct_edges
-from metamart.operators.nodes import IS_MODEL, IS_PUBLISHED_MODEL, NODE, NODE_KEY, is_published_model
+from metamart.operators.nodes import IS_MODEL, NODE, NODE_KEY, is_published_model
 from metamart.storage.scratch import materialize
 
 
@@ -67,7 +67,7 @@ def lineage_cycles(manifests: DataFrame) -> DataFrame:
 def source_impact(manifests: DataFrame) -> DataFrame:
     """For every raw source, how many models, published tables and tests depend on it at any depth."""
     outlines = outline(manifests, nodes=NODE.only("resource_type", "is_published"), sources=SOURCE.only())
-    impact = _downstream(outlines.withColumn("starts", F.col("sources.unique_id")), outlines)
+    impact = _downstream(outlines.withColumn("starts", F.col("sources.unique_id")))
     return outline_rows(outlines, "sources").join(impact, NODE_KEY, "left").fillna(0)
 
 
@@ -104,7 +104,7 @@ def downstream_impact(changed_tables: DataFrame, manifests: DataFrame) -> DataFr
     outlines = outline(affected, nodes=NODE.only("resource_type", "is_published"))
     # The list holds ids from a single document, so it is no larger than that document.
     starts = changed_tables.groupBy("datasource").agg(F.collect_list("unique_id").alias("starts"))
-    impact = _downstream(outlines.join(starts, "datasource"), outlines)
+    impact = _downstream(outlines.join(starts, "datasource"))
     return changed_tables.join(impact, NODE_KEY, "left").select(
         *changed_tables.columns,
         F.zeroifnull("model_count").alias("downstream_models"),
@@ -112,16 +112,18 @@ def downstream_impact(changed_tables: DataFrame, manifests: DataFrame) -> DataFr
     )
 
 
-def _downstream(graphs: DataFrame, outlines: DataFrame) -> DataFrame:
-    nodes = outline_rows(outlines, "nodes").withColumnRenamed("unique_id", "reached_id")
-    return (
-        walks.descendants(graphs)
-        .join(nodes, ["datasource", "reached_id"], "left")
-        .groupBy("datasource", F.col("start_id").alias("unique_id"))
-        .agg(
-            F.count_if(F.expr(IS_MODEL)).alias("model_count"),
-            F.count_if(F.expr(IS_PUBLISHED_MODEL)).alias("published_count"),
-            F.count_if(F.col("resource_type") == "test").alias("test_count"),
-            F.max("distance").alias("max_distance"),
-        )
+def _downstream(graphs: DataFrame) -> DataFrame:
+    def labelled(node: Column) -> Column:
+        label = F.when(is_published_model(node), "published").when(node["resource_type"].isin("model", "test"), node["resource_type"])
+        return F.struct(node["unique_id"], label)
+
+    def count(*labels: str) -> Column:
+        return F.sum(F.when(F.col("label").isin(*labels), F.col("id_count")).otherwise(0))
+
+    totals = walks.totals_by_label(graphs.withColumn("labels", F.map_from_entries(F.transform("nodes", labelled))), upward=False)
+    return totals.groupBy("datasource", F.col("start_id").alias("unique_id")).agg(
+        count("model", "published").alias("model_count"),
+        count("published").alias("published_count"),
+        count("test").alias("test_count"),
+        F.max("max_distance").alias("max_distance"),
     )

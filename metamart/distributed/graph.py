@@ -53,28 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(follow, reversed(merges))
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """``(src, dst, distance)`` for every two different vertices that a chain of ``(src, dst)`` edges joins.
-
-    A shortest path of up to 2k edges is one of exactly k followed by one of at most k, so the known length doubles in
-    each iteration.
-    """
-    direct = edges.where("src != dst").select("src", "dst").distinct()
-    paths = longest = materialize(direct.withColumn("distance", F.lit(1)))
-    length = 1
-    while not longest.isEmpty():
-        extended = longest.select("src", F.col("dst").alias("via")).join(paths.withColumnRenamed("src", "via"), "via")
-        found = materialize(
-            extended.where("src != dst")
-            .groupBy("src", "dst")
-            .agg((F.min("distance") + length).alias("distance"))
-            .join(paths, ["src", "dst"], "left_anti")
-        )
-        length *= 2
-        paths, longest = paths.union(found), found.where(F.col("distance") == length)
-    return paths
-
-
 def page_rank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(vertex, score)`` after a fixed number of iterations over distinct vertices and ``(src, dst)`` edges.
 

@@ -35,19 +35,49 @@ Neighbours = dict[str, set[str]]
 
 def ancestors(graphs: DataFrame) -> DataFrame:
     """``(datasource, start_id, reached_id, distance)`` for each other id above each id of the ``starts`` array."""
-    return _distances(graphs, upward=True)
 
+    def walk(parents: Neighbours, starts: list[str]) -> Iterator[tuple]:
+        for start in starts:
+            for distance, layer in enumerate(_layers(parents, [start], set()), 1):
+                yield from ((start, vertex, distance) for vertex in layer)
+
+    return _per_graph(_shared_out(graphs), walk, schema_of("datasource start_id reached_id distance:int"))
 
-def descendants(graphs: DataFrame) -> DataFrame:
-    """``(datasource, start_id, reached_id, distance)`` for each other id below each id of the ``starts`` array."""
-    return _distances(graphs, upward=False)
+
+def totals_by_label(graphs: DataFrame, upward: bool) -> DataFrame:
+    """For each of the ``starts``, one row per label among the other ids above or below it, and so never a row per id.
+
+    ``labels`` maps ids to labels; any other id has a null one. A row has the ``id_count``, the ``nearest_id``, which is
+    the least at the least ``distance``, and the ``max_distance``.
+    """
+
+    def walk(parents: Neighbours, starts: list[str], labels: list[tuple]) -> Iterator[tuple]:
+        neighbours, label_of = parents if upward else _reversed(parents), dict(labels).get
+        for start in starts:
+            totals = {}
+            for distance, layer in enumerate(_layers(neighbours, [start], set()), 1):
+                for vertex in sorted(layer):
+                    total = totals.setdefault(label_of(vertex), [0, vertex, distance, distance])
+                    total[0], total[3] = total[0] + 1, distance
+            yield from ((start, label, *total) for label, total in totals.items())
+
+    schema = schema_of("datasource start_id label id_count:long nearest_id distance:int max_distance:int")
+    return _per_graph(_shared_out(graphs, "labels"), walk, schema)
 
 
 def ancestors_of_any(graphs: DataFrame) -> DataFrame:
-    """``(datasource, unique_id)`` for each id that is above one of the ``starts`` and is no start itself."""
+    """``(datasource, unique_id)`` for each id that is above one of the ``starts`` other than itself."""
 
     def walk(parents: Neighbours, starts: list[str]) -> Iterator[tuple]:
-        return ((vertex,) for layer in _layers(parents, starts, set()) for vertex in layer)
+        # Of two different starts below an id, at least one is not the id itself, so no id need remember more.
+        below, pending = defaultdict(set), [(start, start) for start in starts]
+        while pending:
+            vertex, start = pending.pop()
+            for parent in parents.get(vertex, ()):
+                if start not in below[parent] and len(below[parent]) < 2:
+                    below[parent].add(start)
+                    pending.append((parent, start))
+        return ((vertex,) for vertex, found in below.items() if found != {vertex})
 
     return _per_graph(graphs.select("datasource", "parents", "starts"), walk, schema_of("datasource unique_id"))
 
@@ -84,45 +114,46 @@ def cycles(graphs: DataFrame) -> DataFrame:
     return _per_graph(graphs.select("datasource", "parents"), walk, schema)
 
 
-def _distances(graphs: DataFrame, upward: bool) -> DataFrame:
-    """The result can be quadratic in a graph's size, so the starts of a large graph are shared among tasks."""
+def per_dataset(rows: DataFrame, walk: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
+    """Call ``walk`` with each row's values, and stream its tuples out in bounded batches, after the row's first value."""
+    arrow_schema = to_arrow_schema(schema)
 
-    def walk(parents: Neighbours, starts: list[str]) -> Iterator[tuple]:
-        neighbours = parents if upward else _reversed(parents)
-        for start in starts:
-            for distance, layer in enumerate(_layers(neighbours, [start], set()), 1):
-                yield from ((start, vertex, distance) for vertex in layer)
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                values = [value.as_py() for value in row]
+                yield from ((values[0], *found) for found in walk(*values))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched(results(batches), 50_000):
+            yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
 
+
+def _shared_out(graphs: DataFrame, *more: str) -> DataFrame:
+    """Walking from every start can be quadratic in a graph's size, so a large graph's starts are shared among tasks."""
     partitions = shuffle_partitions(graphs.sparkSession)
     pairs = F.size("starts").cast("long") * F.size("parents")
     share = F.filter("starts", lambda _, place: place % F.col("pieces") == F.col("piece"))
-    pieces = (
-        graphs.select("datasource", "parents", F.array_distinct("starts").alias("starts"))
+    return (
+        graphs.select("datasource", "parents", F.array_distinct("starts").alias("starts"), *more)
         .withColumn("pieces", F.least(F.ceil(F.zeroifnull(pairs) / PAIRS_PER_PIECE), F.lit(partitions)).cast("int"))
         .select("*", F.posexplode(F.array_repeat(F.lit(0), "pieces")).alias("piece", "_"))
-        .select("datasource", "piece", "parents", share.alias("starts"))
+        .select("datasource", "piece", "parents", share.alias("starts"), *more)
         .repartition(partitions, "datasource", "piece")
+        .drop("piece")
     )
-    schema = schema_of("datasource start_id reached_id distance:int")
-    return _per_graph(pieces.drop("piece"), walk, schema)
 
 
 def _per_graph(graphs: DataFrame, walk: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
-    """Call ``walk`` with each row's parents and further columns, and stream its tuples out in bounded batches."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for datasource, listed, *more in zip(*batch.columns):
-                parents = {child: set(ids) - {None} for child, ids in listed.as_py() or () if ids}
-                prefix = (datasource.as_py(),)
-                yield from (prefix + found for found in walk(parents, *(value.as_py() or () for value in more)))
+    """``per_dataset`` for a ``walk`` of a row's parents and further collections."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(results(batches), 50_000):
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+    def with_parents(_: str, listed: list | None, *more: list | None) -> Iterable[tuple]:
+        parents = {child: set(ids) - {None} for child, ids in listed or () if ids}
+        return walk(parents, *(values or () for values in more))
 
-    return graphs.mapInArrow(run, schema)
+    return per_dataset(graphs, with_parents, schema)
 
 
 def _layers(neighbours: Neighbours, starts: Iterable[str], seen: set[str]) -> Iterator[set[str]]:

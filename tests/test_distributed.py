@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metamart.distributed import walks
-from metamart.distributed.graph import connected_components, page_rank, shortest_paths
+from metamart.distributed.graph import connected_components, page_rank
 from metamart.distributed.joins import tiled_join
 from metamart.distributed.ordering import (
     count_before,
@@ -18,6 +18,7 @@ from metamart.distributed.ordering import (
     number_within,
     with_running,
 )
+from metamart.distributed.reach import reach_totals
 from metamart.distributed.voting import suggest_labels
 from tests.support.plain import distances
 from tests.support.tables import assert_rows, frame, rows_of
@@ -100,10 +101,31 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, settings, edges_pe
     assert set(map(frozenset, found.values())) == expected
 
 
-def test_shortest_paths_through_cycles_and_long_chains(spark):
-    edges = chain(19) + random_edges(3, 15, 30)
-    expected = [(start, *reached) for start in dict(edges) for reached in distances(edges, start).items()]
-    assert_rows(shortest_paths(frame(spark, edges, EDGES)), expected)
+@pytest.mark.parametrize(("shipped", "length"), [(1000, 150), (0, 5)], ids=["in tasks", "by joins"])
+def test_reach_through_cycles_and_long_chains(spark, shipped, length):
+    edges = chain(length) + random_edges(3, 15, 30) + [(f"leaf{n}", f"stem{n % 70}") for n in range(90)]
+    weights = {vertex: len(vertex) * 7 for vertex, _ in edges[::2]}
+    reached = defaultdict(dict)
+    for start in dict(edges):
+        for vertex, distance in distances(edges, start).items():
+            reached[vertex][start] = distance
+    expected = [(v, len(by), sum(weights.get(start, 0) for start in by), max(by.values())) for v, by in reached.items()]
+    totals = reach_totals(frame(spark, edges, EDGES), frame(spark, weights.items(), "vertex string, weight long"), shipped)
+    assert_rows(totals, expected)
+
+
+def test_a_walk_emits_its_totals_and_not_the_pairs(spark):
+    length = 3000
+    parents = {child: [parent] for child, parent in chain(length)}
+    graphs = frame(spark, [("deep", parents, list(parents))], GRAPH).withColumn("labels", F.expr("map('c0', 'root')"))
+    expected = [("deep", f"c{step}", "root", 1, "c0", step, step) for step in range(1, length + 1)]
+    expected += [("deep", f"c{step}", None, step - 1, f"c{step - 1}", 1, step - 1) for step in range(2, length + 1)]
+    assert_rows(walks.totals_by_label(graphs, upward=True), expected)
+
+
+def test_an_id_is_no_ancestor_of_itself_even_on_a_cycle(spark):
+    graphs = frame(spark, [("d", {"a": ["b"], "b": ["a"], "c": ["d"], "d": ["e"]}, ["a", "c", "d"])], GRAPH)
+    assert_rows(walks.ancestors_of_any(graphs), [("d", vertex) for vertex in "bde"])
 
 
 @pytest.mark.parametrize("edges", [chain(3), sorted(set(random_edges(4, 12, 20) + chain(25)))], ids=["short", "cyclic"])
