@@ -2,21 +2,37 @@
 
 Datasets that share a *rare* name are few and are paired directly. For *common* names, note that ties go to the least
 datasource: of all datasets that hold a given set of names, only the first few can be anyone's best match through that
-set. Every route below yields matches whose shared count is never too high, and is exact for the true best ones.
+set. A dataset with too many common names to list their subsets searches through them from the rarest on, and stops as
+soon as no partner that it has not met could beat those that it has.
+
+Every route below yields matches whose shared count is never too high, and is exact for the true best ones.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metamart.distributed.joins import lookup_join, tiled_join
+from metamart.distributed.joins import lookup_join, tiles
 from metamart.distributed.ordering import top_per_group
 from metamart.storage.scratch import materialize
 
+# Ships ``_best_in_tile`` inside the task, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A name is rare if at most this many datasets use it.
 RARE_LIMIT = 50
 # Up to this many common names, a dataset's subsets of them are listed. Neither limit affects the result.
 SUBSET_LIMIT = 8
 
+_TILE_ROWS = 1000
+_NAMES_AT_ONCE = 4096
+_MATCHES = "common array<string>, related_datasource string, shared_entities long, first_entity string"
+
 
 def related_datasets(
     entities: DataFrame, count: int = 5, rare_limit: int = RARE_LIMIT, subset_limit: int = SUBSET_LIMIT
@@ -67,11 +83,10 @@ def _matches_of_common_sets(profiles: DataFrame, count: int, subset_limit: int)
     sets = leaders.where("rank = 1").select("common")
     partners = leaders.select("common", F.col("datasource").alias("related_datasource"))
     is_small = F.size("common") <= subset_limit
-    matches = _matches_by_subsets(sets.where(is_small), partners.where(is_small), count)
+    best = _best_matches(_matches_by_subsets(sets.where(is_small), partners.where(is_small), count), "common", count)
     if not sets.where(~is_small).isEmpty():
-        matches = matches.unionByName(_matches_by_counting(sets.where(~is_small), partners))
-        matches = matches.unionByName(_matches_by_counting(sets.where(is_small), partners.where(~is_small)))
-    return _best_matches(matches, "common", count).drop("rank")
+        best = _search_rarest_first(sets, partners, is_small, materialize(best), count)
+    return best.drop("rank")
 
 
 def _matches_by_subsets(sets: DataFrame, partners: DataFrame, count: int) -> DataFrame:
@@ -87,12 +102,59 @@ def _matches_by_subsets(sets: DataFrame, partners: DataFrame, count: int) -> Dat
     )
 
 
-def _matches_by_counting(sets: DataFrame, partners: DataFrame) -> DataFrame:
+def _search_rarest_first(sets: DataFrame, partners: DataFrame, is_small: Column, best: DataFrame, count: int) -> DataFrame:
+    """Improve the ``best`` matches by the pairs in which either side is not small.
+
+    Each round doubles the number of names that a set has tried. A partner that it has not met has none of those, so the
+    set retires once its last match shares more names than it has left to try.
+    """
     name = F.explode("common").alias("entity_name")
-    return (
-        tiled_join(sets.select("common", name), partners.select("related_datasource", name), ["entity_name"])
-        .groupBy("common", "related_datasource")
-        .agg(F.count("*").alias("shared_entities"), F.min("entity_name").alias("first_entity"))
+    # Lane 1 is for small sets, which have met the small partners already.
+    holders = partners.select(name, "related_datasource", F.col("common").alias("held"), is_small.cast("int").alias("lane"))
+    holders = holders.withColumn("lane", F.explode(F.sequence(F.lit(0), 1 - F.col("lane"))))
+    uses = sets.select(name, is_small.cast("int").alias("lane"), "common")
+    rarity = F.row_number().over(Window.partitionBy("common").orderBy("count", "entity_name"))
+    untried = materialize(lookup_join(uses, uses.groupBy("entity_name").count(), "entity_name").withColumn("turn", rarity))
+    tried = 1
+    while not untried.isEmpty():
+        tried *= 2
+        asking = untried.where(F.col("turn") <= tried).select("entity_name", "lane", "common")
+        left, right, tile = tiles(asking, holders.join(asking, ["entity_name", "lane"], "left_semi"), ["entity_name", "lane"], _TILE_ROWS)
+        found = left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile))
+        found = found.applyInArrow(lambda asked, held: _best_in_tile(asked, held, count), _MATCHES)
+        best = materialize(_best_matches(best.drop("rank").unionByName(found), "common", count))
+        certain = best.where((F.col("rank") == count) & (F.col("shared_entities") > F.size("common") - tried))
+        untried = materialize(untried.where(F.col("turn") > tried).join(certain, "common", "left_anti"))
+    return best
+
+
+def _best_in_tile(asking: pa.Table, holders: pa.Table, count: int) -> pa.Table:
+    """Each asking set's ``count`` best holders. All overlaps are one matrix product, and only the best leave the task."""
+    holders = holders.sort_by("related_datasource")
+    sets, held = asking["common"].combine_chunks(), holders["held"].combine_chunks()
+    names = sets.flatten().unique()
+
+    def incidence(lists: pa.ListArray, of_names: pa.Array) -> np.ndarray:
+        columns = pc.index_in(lists.flatten(), of_names).fill_null(len(of_names)).to_numpy()
+        matrix = np.zeros((len(lists), len(of_names) + 1), np.float32)
+        matrix[pc.list_parent_indices(lists).to_numpy(), columns] = 1
+        return matrix[:, :-1]
+
+    shared = np.zeros((len(sets), len(held)), np.int64)
+    for first in range(0, len(names), _NAMES_AT_ONCE):
+        some = names.slice(first, _NAMES_AT_ONCE)
+        shared += (incidence(sets, some) @ incidence(held, some).T).astype(np.int64)
+    partner = np.argsort(-shared, axis=1, kind="stable")[:, :count].ravel()
+    owner = np.repeat(np.arange(len(sets)), min(count, len(held)))
+    own_names, held_names = sets.to_pylist(), list(map(set, held.to_pylist()))
+    least = [next(name for name in own_names[a] if name in held_names[b]) for a, b in zip(owner, partner)]
+    return pa.table(
+        {
+            "common": sets.take(owner),
+            "related_datasource": holders["related_datasource"].take(partner),
+            "shared_entities": shared[owner, partner],
+            "first_entity": pa.array(least, pa.string()),
+        }
     )
 
 

@@ -29,6 +29,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     Both sides are read twice, so pass ones that are cheap to compute.
     """
+    left, right, tile = tiles(left, right, keys, tile_rows)
+    return left.join(right.hint("merge"), tile).drop("_left_band", "_right_band")
+
+
+def tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a ``tiled_join``, partitioned by tile, and the columns that name a tile."""
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     frequent = (
@@ -46,8 +54,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         keys += ["_left_band", "_right_band"]
     # A stated number of partitions keeps adaptive execution from merging the small inputs into a few tasks again.
     partitions = shuffle_partitions(left.sparkSession)
-    joined = left.repartition(partitions, *keys).join(right.repartition(partitions, *keys).hint("merge"), keys)
-    return joined.drop("_left_band", "_right_band")
+    return left.repartition(partitions, *keys), right.repartition(partitions, *keys), keys
 
 
 def _in_tiles(rows: DataFrame, frequent: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
