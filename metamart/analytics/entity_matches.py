@@ -13,74 +13,87 @@ from metamart.storage.scratch import materialize
 # Words that only say that a column is a key, not what it identifies.
 KEY_WORDS = ("id", "key", "code", "cd", "no", "num", "number", "pk", "fk", "sk", "uuid")
 # How the evidence is weighed; the weights sum to 1.
-WEIGHTS = {"usage": 0.4, "name": 0.2, "column": 0.2, "type": 0.2}
+WEIGHTS = {"meaning": 0.4, "name": 0.2, "column": 0.2, "type": 0.2}
 MIN_SCORE = 0.5
 
 # The parts of a key expression that name no column: function names, table qualifiers, strings and numbers.
 _NOT_A_COLUMN = r"(?U)\w+\s*[(.]|'[^']*'|\b\d+\b"
+_PLURAL = r"(?<=ss|x|ch|sh)es\z|(?<=.[^siu])s\z"
 
 
 def suggest_entity_matches(entities: DataFrame, catalogs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """For an entity name, the more widely used name that it could be merged into, with a score from 0 to 1.
 
-    Names are grouped by the *subject* of their usual key column: ``city_id``, ``t.city_code`` and ``left(city, 2)``
-    are all about ``city``. Each name is compared only with the most widely used name of its subject, so n synonyms
-    give n - 1 suggestions that lead to one name. The score rises when both names mostly use that subject, have words
-    in common, and usually have the same key column and physical type.
+    A name has a *stem*, its singular words without those that only say "key", and the *subject* of its usual key
+    column: ``city_id``, ``t.city_code`` and ``left(city, 2)`` are all about ``city``, and a plain ``id`` is about the
+    stem. Names meet in a block for the stem, for the subject and for each word of either. In each of its blocks a name
+    is scored against the most widely used one, and the best of those wins, so n synonyms give n - 1 suggestions. The
+    score rises when both mean the same, have words in common, and usually have the same key column and physical type.
     """
     profiles = materialize(_profiles(entities, catalogs))
-    leaders = top_per_group(profiles, ["subject"], [F.desc("table_count"), "entity_name"], 1)
-    pairs = lookup_join(profiles, leaders.select("subject", F.struct(*profiles.columns).alias("match")), "subject")
-    name_words = _meaningful_words("entity_name"), _meaningful_words("match.entity_name")
+    blocks = F.array_distinct(F.concat(F.array("stem", "subject"), _words("stem"), _words("subject")))
+    members = profiles.withColumn("block", F.explode(blocks))
+    leaders = top_per_group(members, ["block"], [F.desc("table_count"), "entity_name"], 1)
+    pairs = lookup_join(members, leaders.select("block", F.struct(*profiles.columns).alias("match")), "block")
+    name_words = _words("stem"), _words("match.stem")
     same_type = F.col("data_type") == F.col("match.data_type")
+    by_usage = F.when(F.col("subject") == F.col("match.subject"), F.col("subject_share") * F.col("match.subject_share"))
     evidence = {
-        "usage": F.col("subject_share") * F.col("match.subject_share"),
+        "meaning": F.when(F.col("stem") == F.col("match.stem"), 1.0).otherwise(by_usage),
         "name": F.try_divide(F.size(F.array_intersect(*name_words)), F.size(F.array_union(*name_words))),
-        "column": (F.col("key_column") == F.col("match.key_column")).cast("int"),
+        "column": (F.col("key_column") == F.col("match.key_column")).cast("int") * F.when(F.col("is_plain"), 0.5).otherwise(1),
         "type": F.coalesce(same_type.cast("int"), F.lit(0.5)),
     }
     score = F.round(sum(WEIGHTS[name] * F.zeroifnull(value) for name, value in evidence.items()), 6)
-    return (
-        pairs.where("entity_name != match.entity_name")
-        .select(
-            "entity_name",
-            F.col("match.entity_name").alias("matched_entity_name"),
-            "subject",
-            "key_column",
-            F.col("match.key_column").alias("matched_key_column"),
-            same_type.alias("types_match"),
-            "table_count",
-            F.col("match.table_count").alias("matched_table_count"),
-            score.alias("score"),
-        )
-        .where(F.col("score") >= min_score)
+    scored = pairs.where("entity_name != match.entity_name").select(
+        "entity_name",
+        F.col("match.entity_name").alias("matched_entity_name"),
+        "subject",
+        "key_column",
+        F.col("match.key_column").alias("matched_key_column"),
+        same_type.alias("types_match"),
+        "table_count",
+        F.col("match.table_count").alias("matched_table_count"),
+        score.alias("score"),
     )
+    best_first = [F.desc("score"), F.desc("matched_table_count"), "matched_entity_name"]
+    return top_per_group(scored.where(F.col("score") >= min_score), ["entity_name"], best_first, 1).drop("rank")
 
 
 def _profiles(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """Per entity name: its usual subject, the share of its tables with it, and their usual key column and type."""
-    subject = F.array_join(_meaningful_words(F.regexp_replace("column_name", _NOT_A_COLUMN, " ")), " ")
+    """Per entity name: its stem, its usual subject, the share of its tables with that, and their usual key and type."""
+    subject = _stem(F.regexp_replace("column_name", _NOT_A_COLUMN, " "))
     data_type = non_blank(fold("catalog_type"))
     key = F.struct(subject.alias("subject"), fold("column_name").alias("key_column"), data_type.alias("data_type"))
     usual_key = F.min(F.struct(F.isnull("data_type"), -F.col("count"), "key_column", "data_type")).alias("key")
-    usual_subject = F.min(F.struct(-F.col("tables"), "subject", "tables", "key")).alias("usual")
+    usual_subject = F.min(F.struct(F.col("subject") == "", -F.col("tables"), "subject", "tables", "key")).alias("usual")
+    stem, is_plain = F.coalesce(F.nullif(_stem("entity_name"), F.lit("")), fold("entity_name")), F.col("usual.subject") == ""
     return (
         typed_key_columns(entities, catalogs)
         .groupBy("entity_name", *NODE_KEY)
         .agg(F.max(key).alias("key"))
-        .where("key.subject != ''")
         .groupBy("entity_name", "key.subject", "key.key_column", "key.data_type")
         .count()
         .groupBy("entity_name", "subject")
         .agg(F.sum("count").alias("tables"), usual_key)
         .groupBy("entity_name")
-        .agg(F.sum("tables").alias("table_count"), usual_subject)
+        .agg(F.sum("tables").alias("table_count"), F.expr("sum(tables) filter (where subject != '') as telling"), usual_subject)
         .select(
-            "entity_name", "table_count", "usual.subject", "usual.key.key_column", "usual.key.data_type",
-            (F.col("usual.tables") / F.col("table_count")).alias("subject_share"),
+            "entity_name", "table_count", "usual.key.key_column", "usual.key.data_type",
+            stem.alias("stem"),
+            is_plain.alias("is_plain"),
+            F.when(is_plain, stem).otherwise(F.col("usual.subject")).alias("subject"),
+            F.coalesce(F.col("usual.tables") / F.col("telling"), F.lit(1.0)).alias("subject_share"),
         )
     )
 
 
-def _meaningful_words(text: Column | str) -> Column:
-    return F.array_except(tokens(text), F.lit(list(KEY_WORDS)))
+def _stem(name: Column | str) -> Column:
+    """The meaningful words of a name in snake or camel case, without English plural endings."""
+    parted = tokens(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", " "))
+    singular = F.transform(parted, lambda word: F.regexp_replace(F.regexp_replace(word, r"(?<=..)ies\z", "y"), _PLURAL, ""))
+    return F.array_join(F.array_except(singular, F.lit(list(KEY_WORDS))), " ")
+
+
+def _words(stem: str) -> Column:
+    return F.array_remove(F.split(stem, " "), "")

@@ -1,10 +1,13 @@
 """Topics of datasets: spherical k-means over the TF-IDF weights of their words."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metamart.distributed.ordering import number_within
 from metamart.functions.text import tokens
 from metamart.operators.columns import column_texts
 from metamart.operators.flatten import join_documents, section_array
@@ -12,6 +15,7 @@ from metamart.operators.nodes import NODE, is_model
 from metamart.storage.scratch import checkpoint, materialize
 
 TOPICS = 20
+MIN_CAPACITY = 50
 # Words are hashed into this many dimensions, which fixes the size of the model whatever the vocabulary.
 DIMENSIONS = 1 << 15
 # A word that fewer datasets use says something about them, but nothing about a topic.
@@ -22,10 +26,18 @@ SEED = 1
 
 
 def cluster_datasets_by_topic(descriptors: DataFrame, manifests: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """``(datasource, cluster_id, cluster_size)`` per descriptor. Tags are not used, so they can verify the result."""
+    """``(datasource, cluster_id, cluster_size)`` per descriptor. Tags are not used, so they can verify the result.
+
+    A cluster has room for a third of all datasets, and always for ``MIN_CAPACITY``. If it is full, as with mass copies,
+    its farthest members go to their next-nearest centre. Only that can part two datasets with the same text.
+    """
     hashing = HashingTF(numFeatures=DIMENSIONS, inputCol="words", outputCol="counts")
-    counted = materialize(hashing.transform(_dataset_words(descriptors, manifests)).drop("words"))
-    clusters = _split_oversized(materialize(_k_means(counted, topics)), topics)
+    words = _dataset_words(descriptors, manifests).withColumn("text_hash", F.xxhash64("words"))
+    counted = materialize(hashing.transform(words).drop("words"))
+    clusters = counted.select("datasource", F.lit(0).alias("cluster_id"))
+    if total := counted.count():
+        capacity = max(MIN_CAPACITY, total // 3, -(-total // topics))
+        clusters = _within_capacity(*_k_means(counted, topics), capacity)
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     # There is one size per topic.
     return clusters.join(F.broadcast(sizes), "cluster_id").select("datasource", "cluster_id", "cluster_size")
@@ -39,36 +51,49 @@ def _dataset_words(descriptors: DataFrame, manifests: DataFrame) -> DataFrame:
     return joined.select("datasource", tokens(F.concat_ws(" ", "title", "description", "models")).alias("words"))
 
 
-def _k_means(counted: DataFrame, topics: int) -> DataFrame:
-    """``(datasource, cluster_id)``. Datasets without any telling word are dealt evenly over all topics."""
-    any_topic = _drawn_from(list(range(topics))).alias("cluster_id")
-    if counted.isEmpty():
-        return counted.select("datasource", any_topic)
+def _k_means(counted: DataFrame, topics: int) -> tuple[DataFrame, np.ndarray]:
+    """``(datasource, features, cluster_id)`` and the centres. A text without a telling word gets a topic by its hash."""
     weighting = IDF(minDocFreq=MIN_DATASETS, inputCol="counts", outputCol="weights").fit(counted)
     scaling = Normalizer(inputCol="weights", outputCol="features")
     # K-means draws its first centres by position, so the layout must depend on nothing but the data.
     tasks = max(MIN_TASKS, weighting.numDocs // DATASETS_PER_TASK)
     layout = counted.repartition(tasks, "datasource").sortWithinPartitions("datasource")
-    vectors = checkpoint(scaling.transform(weighting.transform(layout)).select("datasource", "features"))
+    vectors = checkpoint(scaling.transform(weighting.transform(layout)).select("datasource", "features", "text_hash"))
     is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    telling, dealt = vectors.where(is_telling), vectors.where(~is_telling).select("datasource", any_topic)
-    if telling.isEmpty():
-        return dealt
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id").fit(telling)
-    return dealt.union(model.transform(telling).drop("features"))
+    telling, centres = vectors.where(is_telling), np.zeros((topics, DIMENSIONS))
+    clusters = vectors.where(~is_telling).withColumn("cluster_id", F.pmod("text_hash", topics).cast("int"))
+    if not telling.isEmpty():
+        model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id").fit(telling)
+        clusters = clusters.union(model.transform(telling))
+        centres[: len(model.clusterCenters())] = model.clusterCenters()
+    return materialize(clusters.drop("text_hash")), centres
 
 
-def _split_oversized(clusters: DataFrame, topics: int) -> DataFrame:
-    """Spread a cluster with over a third of all datasets, as mass copies cause, over itself and the smallest ones."""
-    sizes = dict.fromkeys(range(topics), 0) | dict(clusters.groupBy("cluster_id").count().collect())
-    total, smallest_first = sum(sizes.values()), iter(sorted(sizes, key=sizes.get))
-    cluster_id = F.col("cluster_id")
-    for cluster, size in sizes.items():
-        if 3 * size > total:
-            parts = [cluster, *(next(smallest_first, cluster) for _ in range(6 * size // total))]
-            cluster_id = F.when(F.col("cluster_id") == cluster, _drawn_from(parts)).otherwise(cluster_id)
-    return clusters.withColumn("cluster_id", cluster_id)
+def _within_capacity(clusters: DataFrame, centres: np.ndarray, capacity: int) -> DataFrame:
+    """Each pass closes the clusters that are over capacity, of which there can be three at most."""
+    full: list[int] = []
+    while overfull := [row[0] for row in clusters.groupBy("cluster_id").count().where(F.col("count") > capacity).collect()]:
+        if not full:
+            clusters = materialize(_with_closeness(clusters, centres))
+        full += overfull
+        with_room = [topic for topic in range(len(centres)) if topic not in full]
+        next_nearest = F.array_min(F.transform(F.lit(with_room), lambda t: F.struct(-F.col("closeness")[t], t.alias("id"))))
+        distances = clusters.withColumn("distance", -F.col("closeness")[F.col("cluster_id")])
+        ranked = number_within(distances, "cluster_id", ["distance", "datasource"], "seat")
+        moved = F.when(F.col("seat") > capacity, next_nearest["id"]).otherwise(F.col("cluster_id"))
+        clusters = materialize(ranked.select("datasource", "closeness", moved.alias("cluster_id")))
+    return clusters.select("datasource", "cluster_id")
 
 
-def _drawn_from(cluster_ids: list[int]) -> Column:
-    return F.get(F.lit(cluster_ids), F.pmod(F.xxhash64("datasource"), len(cluster_ids)).cast("int"))
+def _with_closeness(clusters: DataFrame, centres: np.ndarray) -> DataFrame:
+    """In place of ``features``, their cosine with each centre. The centres have a fixed size."""
+    by_word = pa.table({"word": np.arange(DIMENSIONS, dtype=np.int32), "centres": list(centres.T)})
+    vector = F.unwrap_udt("features")
+    weights = clusters.select("datasource", "cluster_id", F.inline_outer(F.arrays_zip(vector["indices"], vector["values"])))
+    cosines = (F.round(F.zeroifnull(F.sum(F.col("weight") * F.col("centres")[t])), 9) for t in range(len(centres)))
+    return (
+        weights.toDF("datasource", "cluster_id", "word", "weight")
+        .join(F.broadcast(clusters.sparkSession.createDataFrame(by_word)), "word", "left")
+        .groupBy("datasource", "cluster_id")
+        .agg(F.array(*cosines).alias("closeness"))
+    )

@@ -80,7 +80,7 @@ def known_roles(plain):
     [(suggestions.predict_column_types, known_types, 1000), (suggestions.predict_semantic_roles, known_roles, 500)],
     ids=["types", "roles"],
 )
-def test_held_out_predictions_beat_the_commonest_label(spark, tables, tmp_path, query, truth, enough):
+def test_held_out_predictions_beat_the_commonest_label(spark, tables, sample_tables, tmp_path, query, truth, enough):
     result, known = query(spark, tables, str(tmp_path)), truth(plain_catalog(tables))
     assert_rows(result.select(result.columns[:4]), [(*key, label) for key, label in known.items()])
     labels, rows = Counter(filter(None, known.values())), rows_of(result)
@@ -88,11 +88,12 @@ def test_held_out_predictions_beat_the_commonest_label(spark, tables, tmp_path,
     hits = sum(row[3] == row[4] for row in rows)
     [score] = stored_rows(tmp_path / "score")
     assert score == {"labelled": labels.total(), "hits": hits, "hit_rate": hits / labels.total()}
-    if labels.total() >= enough:
+    if tables == sample_tables:
+        assert labels.total() >= enough
         assert hits >= max(labels.values()) + 0.2 * labels.total()
 
 
-def test_held_out_tags_beat_the_three_commonest(spark, tables):
+def test_held_out_tags_beat_the_three_commonest(spark, tables, sample_tables):
     known = {key: set(tags(node)) for key, node in plain_catalog(tables).published.items()}
     rows = rows_of(suggestions.suggest_table_tags(spark, tables))
     assert sorted(row[:3] for row in rows) == sorted((*key, len(held)) for key, held in known.items())
@@ -100,7 +101,8 @@ def test_held_out_tags_beat_the_three_commonest(spark, tables):
         assert len(suggested) == len(set(suggested)) == 3
         assert set(suggested) <= {tag for (other, _), held in known.items() if other != owner for tag in held}
     tagged = [held for held in known.values() if held]
-    if len(tagged) >= 300:
+    if tables == sample_tables:
+        assert len(tagged) >= 300
         commonest = {tag for tag, _ in Counter(tag for held in tagged for tag in held).most_common(3)}
         hits = sum(bool(known[row[:2]] & set(row[3])) for row in rows)
         assert hits >= sum(bool(held & commonest) for held in tagged) + 0.15 * len(tagged)
@@ -123,6 +125,13 @@ def test_copies_and_datasets_without_text_do_not_make_a_giant_topic(spark, tmp_p
     rows = rows_of(discovery.cluster_datasets_by_topic(spark, write_documents(tmp_path, descriptor=descriptors)))
     assert len(rows) == len(titles)
     assert all(cluster in range(20) and size <= len(titles) / 3 for _, cluster, size in rows)
+    assert len({cluster for name, cluster, _ in rows if int(name[1:]) < 100}) <= 3
+
+
+def test_equal_texts_share_a_topic_that_has_room_for_them(spark, tmp_path):
+    descriptors = {f"{title}{n}": f"meta.title = '{title}'" for title in ("rain", "trains") for n in range(10)}
+    rows = rows_of(discovery.cluster_datasets_by_topic(spark, write_documents(tmp_path, descriptor=descriptors)))
+    assert len({(name[:4], cluster) for name, cluster, _ in rows}) == len({cluster for _, cluster, _ in rows}) == 2
 
 
 @pytest.mark.parametrize("query", [suggestions.suggest_table_tags, discovery.cluster_datasets_by_topic])

@@ -44,6 +44,17 @@ def test_similar_tables_misses_no_pair_of_any_width(spark, tmp_path):
     assert_rows(similar_tables(spark, write_documents(tmp_path, manifest=manifests)), expected)
 
 
+def matches_of(spark, folder, keys):
+    """The suggestions, best first, for one table per ``(entity name, key column, type)``."""
+    manifests, catalogs = {}, {}
+    for number, (name, column, data_type) in enumerate(keys):
+        semantic = {"node_relation": {"alias": "t"}, "entities": [{"name": name, "expr": column}]}
+        manifests[f"d{number}"] = {"semantic_models": {"s": semantic}}
+        catalogs[f"d{number}"] = {"nodes": {f"model.d{number}.t": {"columns": {column: {"type": data_type}}}}}
+    matches = suggest_entity_matches(spark, write_documents(folder, manifest=manifests, catalog=catalogs))
+    return rows_of(matches.orderBy("score", ascending=False), "entity_name", "matched_entity_name", "types_match")
+
+
 def test_entities_with_the_same_key_are_matched_to_the_most_used_name(spark, tmp_path):
     keys = [
         ("city", "city_id", "INTEGER"),
@@ -57,14 +68,14 @@ def test_entities_with_the_same_key_are_matched_to_the_most_used_name(spark, tmp
         ("item", "id", "INTEGER"),
         (None, "city_id", "INTEGER"),
     ]
-    manifests, catalogs = {}, {}
-    for number, (name, column, data_type) in enumerate(keys):
-        semantic = {"node_relation": {"alias": "t"}, "entities": [{"name": name, "expr": column}]}
-        manifests[f"d{number}"] = {"semantic_models": {"s": semantic}}
-        catalogs[f"d{number}"] = {"nodes": {f"model.d{number}.t": {"columns": {column: {"type": data_type}}}}}
-    matches = suggest_entity_matches(spark, write_documents(tmp_path, manifest=manifests, catalog=catalogs))
-    found = rows_of(matches.orderBy("score", ascending=False), "entity_name", "matched_entity_name", "types_match")
-    assert found == [("City", "city", True), ("town", "city", True), ("home_city", "city", None)]
+    assert matches_of(spark, tmp_path, keys) == [("City", "city", True), ("town", "city", True), ("home_city", "city", None)]
+
+
+def test_spellings_of_one_name_are_matched_whatever_their_key_is_called(spark, tmp_path):
+    keys = [(name, "id", None) for name in ("customer", "customer", "Customer", "customers", "order", "order_item")]
+    keys += [("prefecture", "pref_code", None), ("Prefecture", "prefecture_code", None), ("client", "customerId", None)]
+    expected = {"Customer": "customer", "customers": "customer", "client": "customer", "prefecture": "Prefecture"}
+    assert {name: match for name, match, _ in matches_of(spark, tmp_path, keys)} == expected
 
 
 def test_a_name_that_is_hidden_on_one_table_is_found_again(spark, sample_tables):
