@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metamart.operators.nodes import nodes
+from metamart.operators.search import keyed_search_entries
 from metamart.operators.semantics import link_ends, links_between, semantic_entities
 from metamart.schemas import MART_SCHEMAS, schema_of
 from metamart.sources.descriptors import normalise_descriptors
@@ -53,16 +54,21 @@ class MergedMart(ABC):
         """
         known = self._latest.read()
         arrived = uploads.where(F.col("artifact").isin(*self.artifacts)).select(*_LATEST_SCHEMA.names)
+        # Finding what changed takes only the positions, so no body is read until some dataset has advanced.
         both = known.withColumn("is_known", F.lit(True)).union(arrived.withColumn("is_known", F.lit(False)))
         last = F.max(F.struct(upload_position(), "is_known")).alias("last")
         advanced = both.groupBy("datasource", "artifact").agg(last).where("not last.is_known")
         delisted = known.select("datasource").join(registry, "datasource", "left_anti")
         changed = materialize(scope_to_registry(advanced.select("datasource"), registry).union(delisted).distinct())
         if not changed.isEmpty():
-            of_changed = latest_uploads(known.union(arrived), "artifact").join(changed, "datasource", "left_semi")
+            # Where one document is all there is to a dataset, the new upload is enough and no body need be kept.
+            keeps_bodies = len(self.artifacts) > 1
+            candidates = arrived.union(known.join(changed, "datasource", "left_semi")) if keeps_bodies else arrived
+            of_changed = latest_uploads(candidates, "artifact").join(changed, "datasource", "left_semi")
             latest = materialize(scope_to_registry(of_changed, registry))
             self._redo(changed, latest)
-            self._latest.merge(latest, remove=changed)
+            recorded = latest if keeps_bodies else latest.withColumn("body", F.lit(None).cast("string"))
+            self._latest.merge(recorded, remove=changed)
         return changed
 
     @abstractmethod
@@ -82,6 +88,18 @@ class MergedNodes(MergedMart):
         self.table.merge(tracked_nodes(manifests, descriptors), remove=changed)
 
 
+class MergedSearchEntries(MergedMart):
+    """The search entries, with the id of their table and of the manifest upload that they stem from."""
+
+    artifacts = (MANIFEST,)
+    schema = StructType([*MART_SCHEMAS["mart_search_entries"], *schema_of("unique_id upload_id:long")])
+    owners = ("datasource",)
+
+    def _redo(self, changed: DataFrame, latest: DataFrame) -> None:
+        manifests = readable(latest.select("datasource", "upload_id", "body"), MANIFEST)
+        self.table.merge(keyed_search_entries(manifests, "upload_id"), remove=changed)
+
+
 class MergedLinks(MergedMart):
     """The entity links mart. Links between two unchanged datasets are neither computed nor written again."""
 

@@ -21,7 +21,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams checkpoint every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job is many short queries. These let them share compiled code and Python workers, and make plans cheap to build.
     "spark.sql.codegen.cache.maxEntries": "2000",

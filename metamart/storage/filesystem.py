@@ -30,6 +30,10 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._filesystem.getContentSummary(self._path).getLength()
 
+    def remove(self) -> None:
+        """Remove the folder now. Only for folders that this application made."""
+        self._filesystem.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders that this application made."""
         self._filesystem.deleteOnExit(self._path)

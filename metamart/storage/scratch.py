@@ -3,12 +3,16 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metamart.storage.filesystem import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -20,15 +24,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from a scratch table.
 
     This cuts the lineage like a checkpoint. In addition, readers can prune columns, and Spark knows the table's true
-    size when it chooses whether to broadcast it. The table gets a new folder, which goes when the application ends.
+    size when it chooses whether to broadcast it. The table gets a new folder, which goes when the application or the
+    surrounding ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
-    Folder(spark, path).remove_on_exit()
+    if (scoped := _scoped_folders.get()) is None:
+        Folder(spark, path).remove_on_exit()
+    else:
+        scoped.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread's calls of ``materialize`` write in a block as soon as it ends, as streams must."""
+    made: list[Folder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint. Unlike ``materialize`` it keeps the partitions, and Spark can clean it up once unused."""
     context = rows.sparkSession.sparkContext

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from metamart.session import temporary_settings
 from metamart.sources.uploads import UPLOAD_SCHEMA, upload_table_path
-from metamart.storage.scratch import checkpoint
+from metamart.storage.scratch import materialize, scratch_scope
 from metamart.storage.table import StoredTable
 
 _STATE_SETTINGS = {
@@ -89,7 +89,8 @@ class MergingStreamJob(StreamJob):
 
     def _run_batch(self, updates: DataFrame, batch_id: int) -> None:
         # Without this, each use of the batch would read its files and load its state again.
-        self._merge(checkpoint(updates), batch_id)
+        with scratch_scope():
+            self._merge(materialize(updates), batch_id)
 
     @abstractmethod
     def _updates(self, uploads: DataFrame) -> DataFrame:

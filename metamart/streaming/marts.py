@@ -1,61 +1,47 @@
 """Marts that are kept current while documents arrive.
 
-The state holds each datasource's latest uploads. An upload that arrives late or twice therefore changes nothing, a
-batch never has to search the stored table, and the rows that it writes are the same however often it runs.
+Each batch is one ``MergedMart.merge``, so these jobs keep no stream state. Uploads of unregistered datasets are dropped
+first, and a dataset is only rebuilt when its upload position advances: a late or repeated upload writes nothing.
 """
 
-from abc import abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
-from metamart.operators.search import keyed_search_entries
-from metamart.plans.merge import TRACKED_NODES_SCHEMA, tracked_nodes
-from metamart.schemas import MART_SCHEMAS, schema_of
-from metamart.sources.documents import DESCRIPTOR, MANIFEST, readable
-from metamart.sources.registry import scope_to_registry
-from metamart.sources.uploads import UPLOAD_ORDER
-from metamart.streaming.job import MergingStreamJob
+from metamart.plans.merge import MergedMart, MergedNodes, MergedSearchEntries
+from metamart.storage.scratch import scratch_scope
+from metamart.streaming.job import StreamJob, labelled
 
 
-class _MartStream(MergingStreamJob):
-    """Rebuilds the rows of every registered datasource that uploaded something in a batch."""
+class _MartStream(StreamJob):
+    kind: type[MergedMart]
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(spark, folder)
+        self.mart = self.kind(spark, folder)
         self._registry = registry
 
-    def _updates(self, uploads: DataFrame) -> DataFrame:
-        upload = F.struct(*UPLOAD_ORDER, "body")
-        latest = (F.max(F.when(F.col("artifact") == name, upload)).alias(name) for name in self.artifacts)
-        return uploads.groupBy("datasource").agg(*latest)
+    def read(self) -> DataFrame:
+        return self.mart.table.read()
 
-    def _merge(self, updates: DataFrame, batch_id: int) -> None:
-        registered = scope_to_registry(updates, self._registry)
-        latest = (registered.select("datasource", f"{name}.upload_id", f"{name}.body") for name in self.artifacts)
-        self.table.merge(self._rows(*latest), remove=updates.select("datasource"))
+    def _writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
+        return labelled(streams).writeStream.foreachBatch(self._run_batch)
 
-    @abstractmethod
-    def _rows(self, *latest: DataFrame) -> DataFrame:
-        """The mart's rows, given the latest uploads of each of the ``artifacts``."""
+    def _run_batch(self, uploads: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.mart.merge(uploads, self._registry)
 
 
 class NodesStream(_MartStream):
     """The nodes mart, with the uploads behind each row. A new descriptor also changes nodes that are stored already."""
 
-    artifacts = (MANIFEST, DESCRIPTOR)
-    schema = TRACKED_NODES_SCHEMA
-
-    def _rows(self, *latest: DataFrame) -> DataFrame:
-        return tracked_nodes(*latest)
+    kind = MergedNodes
+    artifacts = kind.artifacts
 
 
 class SearchEntriesStream(_MartStream):
     """The search entries, with their table's id and manifest upload. Tables no longer published are withdrawn."""
 
-    artifacts = (MANIFEST,)
-    schema = StructType([*MART_SCHEMAS["mart_search_entries"], *schema_of("unique_id upload_id:long")])
-
-    def _rows(self, *latest: DataFrame) -> DataFrame:
-        return keyed_search_entries(readable(*latest, MANIFEST), "upload_id")
+    kind = MergedSearchEntries
+    artifacts = kind.artifacts

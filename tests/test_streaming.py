@@ -15,7 +15,7 @@ from metamart.streaming.marts import NodesStream, SearchEntriesStream
 from metamart.streaming.pairing import RunPairingStream
 from tests.support.plain import plain_catalog
 from tests.support.sql import run_sql
-from tests.support.tables import UPLOAD_COLUMNS, assert_rows, upload
+from tests.support.tables import UPLOAD_COLUMNS, assert_rows, frame, model, upload
 
 
 def deliver(inbox, artifact, rows):
@@ -66,6 +66,20 @@ def test_search_entries(spark, replay, odd_tables):
     assert_rows(entries.select("datasource", "unique_id", "upload_id").distinct(), origins)
 
 
+@pytest.mark.parametrize("kind", [NodesStream, SearchEntriesStream])
+def test_stale_repeated_and_unregistered_uploads_write_nothing(spark, settings, tmp_path, kind):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": f"{tmp_path}/shared"})
+    job, body = kind(spark, str(tmp_path / "job"), frame(spark, [("a",)], "datasource string")), {"nodes": {"m": model()}}
+    current = upload("a", body, minute=5)
+    deliver(tmp_path / "inbox", "descriptor", [])
+    for rows in ([current], [current, upload("a", None, minute=1), upload("stranger", body, minute=9)]):
+        deliver(tmp_path / "inbox", "manifest", rows)
+        job.start({name: read_upload_stream(spark, str(tmp_path / "inbox"), name) for name in kind.artifacts}).awaitTermination()
+        assert (job.mart.table.version(), job.read().count()) == (1, 1)
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+    assert list((tmp_path / "shared").iterdir()) and not list((tmp_path / "shared").glob("*/*"))
+
+
 def test_activity(replay, odd_tables):
     assert_rows(replay(UploadActivityStream), plain_catalog(odd_tables).upload_activity())
 
