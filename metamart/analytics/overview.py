@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,3 +116,17 @@ def _with_every_table(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     column = counts.columns[0]
     listed = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(column))
     return listed.join(counts, column, "left").fillna(0)
+
+
+def table_sizes(*tables: tuple[str, str, DataFrame]) -> DataFrame:
+    """The numbers of rows and of datasources for each ``(layer, table_name, its column of datasources)``."""
+    sizes = (
+        owners.toDF("owner").agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("owner").alias("datasource_count"),
+        )
+        for layer, name, owners in tables
+    )
+    return reduce(DataFrame.union, sizes)

@@ -5,23 +5,27 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
-from metamart.plans.build import ALL_MARTS, InvalidInput, build_catalog
-from metamart.plans.intake import prepare_descriptors
-from metamart.plans.merge import MergedLinks, MergedNodes
-from metamart.plans.publish import UnfinishedBuild, dry_run, publish, publish_changes
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from metamart.analytics.report import dataset_report
+from metamart.plans.build import ALL_MARTS, InvalidInput, build_catalog, build_from_raw
+from metamart.plans.intake import prepare_descriptors, store_raw_layer
+from metamart.plans.merge import MergedLinks, MergedNodes, MergedSearchEntries
+from metamart.plans.publish import dry_run, publish, publish_changes
 from metamart.plans.refresh import refresh_catalog
 from metamart.queries import all_queries
 from metamart.session import create_session
-from metamart.sources.descriptors import DEFAULT_TARGET, Target
+from metamart.sources.descriptors import DEFAULT_TARGET, Target, read_descriptor_records
 from metamart.sources.documents import DESCRIPTOR, Documents
 from metamart.sources.folders import DEFAULT_LAYOUT, read_folders
-from metamart.sources.registry import read_registry
-from metamart.sources.uploads import UploadLog, read_documents
+from metamart.sources.raw import IncompleteRawLayer, RawLayer
+from metamart.sources.registry import InvalidRegistry, read_registry, require_datasets
+from metamart.sources.uploads import UploadLog
 from metamart.storage.jdbc import JdbcServingStore
-from metamart.storage.marts import MartStore, MissingMart
+from metamart.storage.marts import MartStore, MissingMart, UnfinishedBuild
 from metamart.storage.serving import BATCH_SIZE, FileServingStore, ServingStore
+from metamart.storage.table import StoredTable
 from metamart.streaming.activity import UploadActivityStream
 from metamart.streaming.bursts import UploadBurstStream
 from metamart.streaming.job import read_upload_stream
@@ -33,7 +37,8 @@ log = logging.getLogger("metamart")
 # The environment variables that hold the serving database's login, which keeps it out of the process list.
 LOGIN_VARIABLES = {"user": "METAMART_JDBC_USER", "password": "METAMART_JDBC_PASSWORD"}
 
-_MERGED_MARTS = {"nodes": MergedNodes, "links": MergedLinks}
+_REFUSALS = (InvalidInput, InvalidRegistry, IncompleteRawLayer, MissingMart, UnfinishedBuild, FileNotFoundError)
+_MERGED_MARTS = {"nodes": MergedNodes, "links": MergedLinks, "search": MergedSearchEntries}
 _MART_STREAMS = {"nodes": NodesStream, "search": SearchEntriesStream}
 _TRAFFIC_STREAMS = {"activity": UploadActivityStream, "bursts": UploadBurstStream, "pairing": RunPairingStream}
 
@@ -48,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or create_session(), options)
-    except (InvalidInput, MissingMart, UnfinishedBuild, FileNotFoundError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -59,10 +64,19 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     prepare_descriptors(_documents(spark, options), options.output)
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Parse the live documents once and keep them as raw tables."""
+    records = read_descriptor_records(spark, options.descriptor_records) if options.descriptor_records else None
+    store_raw_layer(_documents(spark, options), RawLayer(spark, options.output), records)
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build, check and store the marts."""
     store = MartStore(spark, options.marts)
-    build_catalog(_documents(spark, options), store, strict=options.strict, marts=options.only)
+    if options.raw:
+        build_from_raw(RawLayer(spark, options.raw), store, strict=options.strict, marts=options.only)
+    else:
+        build_catalog(_documents(spark, options), store, strict=options.strict, marts=options.only)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +86,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         statements = dry_run(marts, options.dry_run, options.batch_size)
         log.info("%d statements written to %s", statements.count(), options.dry_run)
     elif options.changes_only:
-        publish_changes(marts, _serving_store(spark, options.serving))
+        publish_changes(marts, _serving_store(spark, options.serving), options.batch_size)
     else:
         publish(marts, _serving_store(spark, options.serving), options.batch_size)
 
@@ -86,7 +100,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring one mart up to date by redoing only the changed datasets."""
     uploads, mart = UploadLog(spark, options.tables), _MERGED_MARTS[options.mart](spark, options.output)
-    log.info("%d datasets redone", mart.merge(uploads.labelled_uploads(*mart.artifacts), uploads.registry).count())
+    registry = require_datasets(uploads.registry)
+    log.info("%d datasets redone", mart.merge(uploads.labelled_uploads(*mart.artifacts), registry).count())
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,9 +116,24 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = all_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_queries()[options.name](spark, options.tables), options.output)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report on every dataset from the stored marts."""
+    _deliver(dataset_report(MartStore(spark, options.marts)), options.output)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that stored tables no longer use, one per line, for a retention job to remove."""
+    for path in options.table:
+        for folder in StoredTable(spark, path, StructType()).superseded_folders():
+            print(folder)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -111,9 +141,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _documents(spark: SparkSession, options: argparse.Namespace) -> Documents:
     target = Target(options.target, options.fallback_url)
     if options.tables:
-        return read_documents(spark, options.tables, target)
-    layout = DEFAULT_LAYOUT | {DESCRIPTOR: options.descriptor_file}
-    return read_folders(options.storage, read_registry(spark, options.registry), target, layout)
+        documents = UploadLog(spark, options.tables).documents(target)
+    else:
+        layout = DEFAULT_LAYOUT | {DESCRIPTOR: options.descriptor_file}
+        documents = read_folders(options.storage, read_registry(spark, options.registry), target, layout, options.by_name)
+    require_datasets(documents.registry)
+    return documents
 
 
 def _serving_store(spark: SparkSession, location: str) -> ServingStore:
@@ -130,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     marts = {"metavar": "FOLDER", "required": True, "help": "the mart store"}
     serving = {"metavar": "FOLDER_OR_URL", "help": "the serving store: a folder or a jdbc: URL"}
     output = {"metavar": "FOLDER", "required": True, "help": "where the result is kept"}
+    shown = {"metavar": "FOLDER", "help": "a new folder for the result; without it, show a few rows"}
     strict = {"action": "store_true", "help": "fail on missing documents and unreadable values"}
 
     def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -137,10 +171,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    def reading_documents(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def reading_documents(added: argparse.ArgumentParser, or_raw: bool = False) -> argparse.ArgumentParser:
         origin = added.add_mutually_exclusive_group(required=True)
         origin.add_argument("--tables", **tables)
         origin.add_argument("--storage", metavar="FOLDER", help="folder that holds one folder per dataset")
+        if or_raw:
+            origin.add_argument("--raw", metavar="FOLDER", help="raw tables, as the command store wrote them")
+        added.add_argument("--by-name", action="store_true", help="with --storage: open the files without listing it")
         added.add_argument("--registry", metavar="PATH", help="with --storage: the datasets, as Parquet or YAML")
         added.add_argument("--descriptor-file", default=DEFAULT_LAYOUT[DESCRIPTOR], help="with --storage: its name")
         added.add_argument("--target", default=DEFAULT_TARGET.name, help="the target whose public URL is published")
@@ -149,7 +186,11 @@ def _parser() -> argparse.ArgumentParser:
 
     reading_documents(command("prepare", _prepare)).add_argument("--output", **output)
 
-    build = reading_documents(command("build", _build))
+    store = reading_documents(command("store", _store))
+    store.add_argument("--output", **output)
+    store.add_argument("--descriptor-records", metavar="FOLDER", help="normalised descriptors to use, as *_meta.json")
+
+    build = reading_documents(command("build", _build), or_raw=True)
     build.add_argument("--marts", **marts)
     build.add_argument("--strict", **strict)
     build.add_argument("--only", nargs="+", choices=ALL_MARTS, default=ALL_MARTS, metavar="MART", help="just these")
@@ -160,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     destination.add_argument("--serving", **serving)
     destination.add_argument("--dry-run", metavar="FOLDER", help="write the statements here and publish nothing")
     publishing.add_argument("--changes-only", action="store_true", help="send only inserts, updates and deletes")
-    publishing.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per batch of a full load")
+    publishing.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per batch")
 
     refresh = reading_documents(command("refresh", _refresh))
     refresh.add_argument("--marts", **marts)
@@ -180,6 +221,12 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, **tables)
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, show a few rows")
+    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of the upload tables, or of raw tables")
+    query.add_argument("--output", **shown)
+
+    report = command("report", _report)
+    report.add_argument("--marts", **marts)
+    report.add_argument("--output", **shown)
+
+    command("superseded", _superseded).add_argument("table", nargs="+", metavar="FOLDER", help="a stored table")
     return parser

@@ -13,15 +13,20 @@ from metamart.operators.columns import as_index, observed_columns
 from metamart.operators.flatten import section_array
 from metamart.operators.nodes import FALSE_WORDS, IS_PUBLISHED_MODEL, TRUE_WORDS, declared_nodes
 from metamart.operators.semantics import ROLE_LISTS
-from metamart.sources.documents import CATALOG, MANIFEST, parse_bodies
-from metamart.sources.uploads import upload_position
+from metamart.sources.documents import CATALOG, MANIFEST, readable
+from metamart.sources.uploads import UploadLog
+from metamart.storage.scratch import materialize
 
 
-def upload_states(uploads: DataFrame, artifact: str) -> DataFrame:
-    """Per datasource, the ``state`` of its latest upload and the time of its last readable one. No body is shuffled."""
-    last_ok_at = F.max(F.when(F.col("state") == "ok", F.col("uploaded_at")))
-    per_datasource = parse_bodies(uploads, artifact).groupBy("datasource")
-    return per_datasource.agg(F.max_by("state", upload_position()).alias("state"), last_ok_at.alias("last_ok_at"))
+def upload_states(log: UploadLog, artifact: str) -> DataFrame:
+    """Per registered datasource, the ``state`` of its latest upload and, unless that is ok, when one last was.
+
+    Only those few datasources have their history parsed.
+    """
+    latest = materialize(log.documents().parsed(artifact).select("datasource", "state"))
+    history = log.uploads(artifact).join(latest.where("state != 'ok'"), "datasource", "left_semi")
+    last_ok = readable(history, artifact).groupBy("datasource").agg(F.max("uploaded_at").alias("last_ok_at"))
+    return latest.join(last_ok, "datasource", "left")
 
 
 def missing_artifacts(registry: DataFrame, states: Mapping[str, DataFrame], absent: str = "absent") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,16 @@ from metamart.plans.reports import report, report_missing
 from metamart.schemas import MART_SCHEMAS, enforce_schema
 from metamart.session import map_concurrently
 from metamart.sources.documents import ARTIFACTS, Documents
+from metamart.sources.raw import RawLayer
 from metamart.storage.marts import MartStore
 
 ALL_MARTS = tuple(MART_SCHEMAS)
 
 
+class InvalidInput(ValueError):
+    """A strict build found missing documents or bad values, and left the marts as they were."""
+
+
 @dataclass(frozen=True)
 class InputProblems:
     """The numbers of rows in a build's two reports."""
@@ -29,9 +35,11 @@ class InputProblems:
     missing_documents: int
     bad_values: int
 
-
-class InvalidInput(ValueError):
-    """A strict build found missing documents or bad values, and left the marts as they were."""
+    def refuse(self, reports: str) -> None:
+        """Raise ``InvalidInput`` if there is any."""
+        if self.missing_documents or self.bad_values:
+            found = f"{self.missing_documents} missing documents and {self.bad_values} bad values"
+            raise InvalidInput(f"{found}; see {reports}")
 
 
 def build_marts(
@@ -71,21 +79,39 @@ def build_catalog(
     any other goes on with what is usable. Each mart is replaced in one step and from the documents alone, so a build
     that was stopped is simply run again.
     """
-    reports = f"{store.path}/reports"
     with documents.cached(*ARTIFACTS):
-        violations = strict_value_violations(documents.manifests, documents.catalogs)
         checks = (
-            lambda: report_missing(documents, reports, *ARTIFACTS),
-            lambda: report(violations, f"{reports}/strict_value_violations", "unreadable values"),
+            lambda: report_missing(documents, f"{store.path}/reports", *ARTIFACTS),
+            lambda: _report_bad_values(documents, store),
         )
         problems = InputProblems(*map_concurrently(store.spark, call, checks))
-        if strict and (problems.missing_documents or problems.bad_values):
-            raise InvalidInput(
-                f"{problems.missing_documents} missing documents and {problems.bad_values} bad values; see {reports}"
-            )
-        if descriptors is None:
-            descriptors = documents.descriptors
-        built = build_marts(documents.manifests, documents.catalogs, descriptors, marts)
-        with store.building():
-            map_concurrently(store.spark, lambda name: store.replace(name, built[name]), built)
+        if strict:
+            problems.refuse(f"{store.path}/reports")
+        _replace_marts(documents, documents.descriptors if descriptors is None else descriptors, store, marts)
     return problems
+
+
+def build_from_raw(
+    raw: RawLayer, store: MartStore, *, strict: bool = False, marts: Collection[str] = ALL_MARTS
+) -> InputProblems:
+    """``build_catalog`` from stored raw tables, without reading a document. Missing ones were reported with those."""
+    absent = (raw.registry.join(raw.table(artifact).read(), "datasource", "left_anti") for artifact in ARTIFACTS)
+    checks = (reduce(DataFrame.union, absent).count, lambda: _report_bad_values(raw, store))
+    problems = InputProblems(*map_concurrently(store.spark, call, checks))
+    if strict:
+        problems.refuse(f"{raw.path}/missing_artifacts and {store.path}/reports")
+    _replace_marts(raw, raw.descriptors, store, marts)
+    return problems
+
+
+def _report_bad_values(documents: Documents | RawLayer, store: MartStore) -> int:
+    violations = strict_value_violations(documents.manifests, documents.catalogs)
+    return report(violations, f"{store.path}/reports/strict_value_violations", "unreadable values")
+
+
+def _replace_marts(
+    documents: Documents | RawLayer, descriptors: DataFrame, store: MartStore, marts: Collection[str]
+) -> None:
+    built = build_marts(documents.manifests, documents.catalogs, descriptors, marts)
+    with store.journal.recording(marts):
+        map_concurrently(store.spark, lambda name: store.replace(name, built[name]), built)

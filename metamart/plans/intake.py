@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from metamart.distributed.ordering import least_after, with_running
 from metamart.plans.reports import report_missing
-from metamart.session import temporary_settings
+from metamart.session import map_concurrently, temporary_settings
 from metamart.sources.descriptors import from_stored_records, to_stored_records
-from metamart.sources.documents import ARTIFACTS, DESCRIPTOR, Documents, parse_bodies, raw_sections
+from metamart.sources.documents import ARTIFACTS, DESCRIPTOR, SECTIONS, Documents, parse_bodies, raw_sections
+from metamart.sources.raw import RawLayer
+from metamart.sources.registry import scope_to_registry
 from metamart.sources.uploads import UPLOAD_ORDER, UploadLog, upload_hour
 from metamart.storage.table import StoredTable
 
 _UPLOAD_KEY = ["artifact", "upload_id"]
+# The keys within a section are ids, different in every document, so there is no common layout to shred into.
+_UNSHREDDED = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 
 def prepare_descriptors(documents: Documents, output: str) -> DataFrame:
@@ -32,14 +36,30 @@ def store_raw_table(documents: Documents, artifact: str, output: str) -> DataFra
 
     Files that are missing or unreadable are listed in ``<output>/missing_artifacts``.
     """
-    spark = documents.registry.sparkSession
     with documents.cached(artifact):
         report_missing(documents, output, artifact)
-        # The keys within a section are ids, different in every document, so there is no common layout to shred into.
-        with temporary_settings(spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+        with temporary_settings(documents.registry.sparkSession, _UNSHREDDED):
             return StoredTable.save(raw_sections(documents.live(artifact), artifact), f"{output}/raw")
 
 
+def store_raw_layer(documents: Documents, raw: RawLayer, descriptors: DataFrame | None = None) -> None:
+    """Replace the three raw tables by the live documents, using prepared ``descriptors`` if given.
+
+    Documents that are missing or unreadable are listed in ``<raw>/missing_artifacts``.
+    """
+    artifacts = ARTIFACTS if descriptors is None else tuple(SECTIONS)
+    with documents.cached(*artifacts):
+        report_missing(documents, raw.path, *artifacts)
+        records = documents.descriptors if descriptors is None else scope_to_registry(descriptors, documents.registry)
+        writes = [
+            *((raw.table(artifact), raw_sections(documents.live(artifact), artifact)) for artifact in SECTIONS),
+            (raw.table(DESCRIPTOR), records),
+            (raw.registry_table, documents.registry.distinct()),
+        ]
+        with raw.journal.recording(), temporary_settings(raw.spark, _UNSHREDDED):
+            map_concurrently(raw.spark, lambda write: StoredTable.replace(*write), writes)
+
+
 def take_inventory(log: UploadLog, output: str) -> DataFrame:
     """Store every datasource's latest uploads with their bodies at ``output``, and describe them."""
     latest = StoredTable.save(_with_states({artifact: log.latest(artifact) for artifact in ARTIFACTS}), output)

@@ -19,7 +19,7 @@ from metamart.schemas import (
 )
 from metamart.session import map_concurrently
 from metamart.storage.filesystem import no_rows
-from metamart.storage.marts import SUCCEEDED, MartStore, MissingMart
+from metamart.storage.marts import MartStore, MissingMart
 from metamart.storage.scratch import materialize
 from metamart.storage.serving import BATCH_SIZE, ServingStore
 from metamart.storage.table import StoredTable
@@ -30,14 +30,9 @@ log = logging.getLogger(__name__)
 PUBLISHED_MARTS = ("mart_datasets", "mart_schemas", "mart_nodes", "mart_columns", "mart_column_semantics")
 
 
-class UnfinishedBuild(RuntimeError):
-    """The last build did not finish, so the marts may stem from different builds."""
-
-
 def serving_rows(marts: MartStore) -> dict[ServingTable, DataFrame]:
     """Each serving table's rows before key collisions are settled. Fails if the marts are not fit to publish."""
-    if (status := marts.last_build()) not in (None, SUCCEEDED):
-        raise UnfinishedBuild(f"the last build of {marts.path} is marked as {status}; run it again before publishing")
+    marts.require_finished(PUBLISHED_MARTS)
     datasets, schemas, nodes, columns = map(marts.read, PUBLISHED_MARTS[:-1])
     try:
         semantics = marts.read("mart_column_semantics")
@@ -70,16 +65,18 @@ def dry_run(marts: MartStore, output: str, batch_size: int = BATCH_SIZE) -> Data
     return StoredTable.save(export.statements(serving_rows(marts), batch_size), output)
 
 
-def synchronise(serving: ServingStore, table: ServingTable, wanted: DataFrame) -> DataFrame:
+def synchronise(
+    serving: ServingStore, table: ServingTable, wanted: DataFrame, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Make a serving table equal to ``wanted`` by sending only the differences, and return those ``row_changes``."""
     changes = materialize(export.row_changes(serving.read(table), wanted, table))
     if not changes.isEmpty():
         written = changes.where("action != 'delete'").select(*table.schema.names)
-        serving.upsert(table, written, deleted=changes.where("action = 'delete'"))
+        serving.upsert(table, written, changes.where("action = 'delete'"), batch_size)
     return changes
 
 
-def publish_changes(marts: MartStore, serving: ServingStore) -> DataFrame:
+def publish_changes(marts: MartStore, serving: ServingStore, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Reach the same tables as ``publish`` in place, so that readers never find one empty.
 
     Returns what was sent, as ``(serving_table, action, row_count)``.
@@ -87,7 +84,7 @@ def publish_changes(marts: MartStore, serving: ServingStore) -> DataFrame:
     rows = serving_rows(marts)
 
     def update(table: ServingTable) -> DataFrame:
-        changes = synchronise(serving, table, export.last_write_wins(rows[table], table))
+        changes = synchronise(serving, table, export.last_write_wins(rows[table], table), batch_size)
         return changes.select(F.lit(table.name).alias("serving_table"), "action")
 
     sent = reduce(DataFrame.union, map_concurrently(marts.spark, update, rows))

@@ -5,23 +5,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metamart.analytics.overview import link_changes
+from metamart.analytics.overview import link_changes, table_sizes
+from metamart.analytics.report import REPORTED_MARTS, dataset_report
 from metamart.operators.nodes import NODE_KEY
 from metamart.plans import build
+from metamart.plans.intake import store_raw_layer
 from metamart.plans.merge import MergedLinks, MergedNodes
 from metamart.queries.defaults import EARLIER_BUILD
-from metamart.sources.uploads import UploadLog, read_documents
-from metamart.storage.marts import MartStore
+from metamart.sources.raw import RAW_TABLES, RawLayer
+from metamart.sources.uploads import UploadLog
+from metamart.storage.marts import OWNERS, MartStore
 from metamart.storage.scratch import scratch_folder
 
 
 def build_catalog(spark: SparkSession, tables: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Build, check and store all ten marts, and count each dataset's stored rows."""
     store = MartStore(spark, output or scratch_folder(spark, "marts"))
-    build.build_catalog(read_documents(spark, tables), store, strict=strict)
+    build.build_catalog(UploadLog(spark, tables).documents(), store, strict=strict)
     return store.row_counts()
 
 
+def build_from_raw_layer(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the live documents as three raw tables, build the ten marts from those alone, and count all thirteen."""
+    output = output or scratch_folder(spark, "layers")
+    raw, store = RawLayer(spark, f"{output}/raw"), MartStore(spark, f"{output}/marts")
+    store_raw_layer(UploadLog(spark, tables).documents(), raw)
+    build.build_from_raw(raw, store)
+    return table_sizes(
+        *(("raw", name, raw.table(artifact).read().select("datasource")) for artifact, name in RAW_TABLES.items()),
+        *(("mart", name, store.read(name).select(owner)) for name, owner in OWNERS.items()),
+    )
+
+
+def dataset_report_from_marts(spark: SparkSession, tables: str, marts: MartStore | None = None) -> DataFrame:
+    """Each dataset's search, lineage and license figures from stored ``marts``; without any, they are built first."""
+    if marts is None:
+        marts = MartStore(spark, scratch_folder(spark, "marts"))
+        build.build_catalog(UploadLog(spark, tables).documents(), marts, marts=REPORTED_MARTS)
+    return dataset_report(marts)
+
+
 def merge_changed_datasets(
     spark: SparkSession, tables: str, output: str | None = None, since: datetime = EARLIER_BUILD
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metamart.operators import validation
 from metamart.plans import intake
+from metamart.session import map_concurrently
 from metamart.sources.descriptors import DEFAULT_TARGET, Target
 from metamart.sources.documents import ARTIFACTS
 from metamart.sources.uploads import UploadLog, read_documents
@@ -14,7 +15,7 @@ def prepare_descriptors(
     spark: SparkSession, tables: str, output: str | None = None, target: Target = DEFAULT_TARGET
 ) -> DataFrame:
     """Turn each registered dataset's TOML descriptor into a stored twelve-field record."""
-    documents = read_documents(spark, tables, target)
+    documents = UploadLog(spark, tables).documents(target)
     return intake.prepare_descriptors(documents, output or scratch_folder(spark, "descriptors"))
 
 
@@ -37,8 +38,8 @@ def quarantine_bad_uploads(spark: SparkSession, tables: str, output: str | None
 def missing_artifacts(spark: SparkSession, tables: str) -> DataFrame:
     """Each registered dataset's absent or unusable documents, with the time at which one was last readable."""
     log = UploadLog(spark, tables)
-    states = {artifact: validation.upload_states(log.uploads(artifact), artifact) for artifact in ARTIFACTS}
-    return validation.missing_artifacts(log.registry, states, absent="never_uploaded")
+    states = map_concurrently(spark, lambda artifact: validation.upload_states(log, artifact), ARTIFACTS)
+    return validation.missing_artifacts(log.registry, dict(zip(ARTIFACTS, states)), absent="never_uploaded")
 
 
 def strict_value_violations(spark: SparkSession, tables: str) -> DataFrame:

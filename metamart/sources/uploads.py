@@ -17,9 +17,11 @@ from metamart.functions.time import HOUR, time_slot
 from metamart.schemas import schema_of
 from metamart.sources.descriptors import DEFAULT_TARGET, Target
 from metamart.sources.documents import Documents
+from metamart.sources.raw import RawLayer
 from metamart.sources.registry import read_registry, scope_to_registry
 
 UPLOAD_SCHEMA = schema_of("upload_id:long datasource uploaded_at:timestamp received_at:timestamp body")
+COMPILED_FILE_SCHEMA = schema_of("file_id:long datasource unique_id body")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 
@@ -94,6 +96,12 @@ class UploadLog:
         return Documents(active, self.as_of(moment).latest), Documents(active, self.latest)
 
 
-def read_documents(spark: SparkSession, folder: str, target: Target = DEFAULT_TARGET) -> Documents:
-    """The current documents according to the ``UploadLog`` in a folder."""
-    return UploadLog(spark, folder).documents(target)
+def read_documents(spark: SparkSession, folder: str) -> Documents | RawLayer:
+    """The live documents in a folder: those of its ``RawLayer`` if it is one, else those of its ``UploadLog``."""
+    raw = RawLayer(spark, folder)
+    return raw if raw.exists() else UploadLog(spark, folder).documents()
+
+
+def read_compiled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL files that the datasets' last builds wrote for their models. A later file has a greater id."""
+    return spark.read.schema(COMPILED_FILE_SCHEMA).parquet(f"{folder}/compiled_files.parquet")

@@ -1,17 +1,21 @@
 """The mart store: ten schema-checked tables, and a journal of the builds that wrote them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metamart.schemas import MART_SCHEMAS
-from metamart.storage.filesystem import Folder
+from metamart.storage.journal import SUCCEEDED, Journal
 from metamart.storage.table import StoredTable
 
-RUNNING, FAILED, SUCCEEDED = "running", "failed", "succeeded"
+# The column that says whose row it is; a link belongs to the datasource that it starts from.
+OWNERS = dict.fromkeys(MART_SCHEMAS, "datasource") | {"mart_entity_links": "from_datasource"}
+
+
+class UnfinishedBuild(RuntimeError):
+    """A build did not finish, so the marts may stem from different builds."""
 
 
 class MissingMart(LookupError):
@@ -24,6 +28,7 @@ class MartStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.journal = Journal(spark, f"{path}/_builds", tuple(MART_SCHEMAS))
 
     def table(self, mart: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{mart}", MART_SCHEMAS[mart])
@@ -40,33 +45,18 @@ class MartStore:
         return table.read()
 
     def row_counts(self) -> DataFrame:
-        """``(mart, datasource, row_count)``; a link counts under the datasource that it starts from."""
-        owners = dict.fromkeys(MART_SCHEMAS, "datasource") | {"mart_entity_links": "from_datasource"}
+        """``(mart, datasource, row_count)`` by the ``OWNERS`` of the rows."""
         rows = (
             self.read(mart).select(F.lit(mart).alias("mart"), F.col(owner).alias("datasource"))
-            for mart, owner in owners.items()
+            for mart, owner in OWNERS.items()
         )
         return reduce(DataFrame.union, rows).groupBy("mart", "datasource").agg(F.count("*").alias("row_count"))
 
-    def last_build(self) -> str | None:
-        """'succeeded', 'failed' or 'running' (also what a killed build leaves); None before the first build."""
-        entries = self._journal().markers()
-        return entries[0].split("-")[1] if entries else None
-
-    @contextmanager
-    def building(self) -> Iterator[None]:
-        """Journal a block that replaces marts, so that readers can tell whether they all stem from one build."""
-        self._record(RUNNING)
-        try:
-            yield
-        except BaseException:
-            self._record(FAILED)
-            raise
-        self._record(SUCCEEDED)
-
-    def _journal(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_builds")
-
-    def _record(self, status: str) -> None:
-        journal = self._journal()
-        journal.add_marker(f"{len(journal.markers()) + 1:010d}-{status}")
+    def last_build(self, marts: Collection[str] | None = None) -> str | None:
+        """The ``Journal.status`` of the named marts, by default of all. A build of others does not change it."""
+        return self.journal.status(marts)
+
+    def require_finished(self, marts: Collection[str]) -> None:
+        """Raise ``UnfinishedBuild`` if the last build of any of these marts did not finish."""
+        if (status := self.last_build(marts)) not in (None, SUCCEEDED):
+            raise UnfinishedBuild(f"a build of {self.path} is marked as {status}; run it again before using its marts")

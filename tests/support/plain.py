@@ -533,3 +533,19 @@ class PlainCatalog:
                     if near and run is not None and run == text(catalog.doc, "metadata", "invocation_id"):
                         ready_at = max(manifest.uploaded_at, catalog.uploaded_at)
                         yield manifest.upload_id, catalog.upload_id, name, run, ready_at
+
+    def dataset_report_from_marts(self):
+        titles = {row.datasource: row.title for row in self.mart_datasets()}
+        listed = {name for name, doc in self.manifests.items() if entries(doc, "nodes") or entries(doc, "sources")}
+        for name in listed | titles.keys():
+            manifest = self.manifests.get(name)
+            tables = {key: node for (owner, key), node in self.published.items() if owner == name}
+            licenses = [self.inherited(name, key, "license")[0] for key in tables]
+            widths = {key: len(entries(node, "columns")) for key, node in tables.items()}
+            feeding = {ancestor for key in tables for ancestor in distances(edges(manifest), key)}
+            yield (
+                *(name, titles.get(name), len(tables), sum(not one for one in licenses), sorted(set(filter(None, licenses)))),
+                *(sum(widths.values()), sum(widths.values()) + len(tables)),
+                sum(1 + widths[key] for key, node in tables.items() if href(name, node) is None),
+                *(len(entries(manifest, "sources")), len(feeding & entries(manifest, "sources").keys())),
+            )

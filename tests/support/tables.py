@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metamart.sources.documents import ARTIFACTS
-from metamart.sources.uploads import UPLOAD_SCHEMA
+from metamart.sources.uploads import COMPILED_FILE_SCHEMA, UPLOAD_SCHEMA
 
 START = datetime(2025, 6, 1, tzinfo=UTC)
 UPLOAD_COLUMNS = to_arrow_schema(UPLOAD_SCHEMA)
@@ -34,8 +34,8 @@ def upload(datasource, body, minute=0, delay=0):
     }
 
 
-def write_tables(folder, registry=None, phrases=(), **uploads):
-    """Write the five input tables and return the folder. By default, everyone who uploads is registered."""
+def write_tables(folder, registry=None, phrases=(), files=(), **uploads):
+    """Write the input tables and return the folder. By default, everyone who uploads is registered."""
     if registry is None:
         registry = sorted({row["datasource"] for rows in uploads.values() for row in rows})
     tables = {f"{name}_uploads": pa.Table.from_pylist(uploads.get(name, []), UPLOAD_COLUMNS) for name in ARTIFACTS}
@@ -43,15 +43,18 @@ def write_tables(folder, registry=None, phrases=(), **uploads):
     tables["search_phrases"] = pa.table(
         {"phrase_id": pa.array(range(len(phrases)), pa.int64()), "phrase": pa.array(phrases, pa.string())}
     )
+    compiled = [dict(zip(COMPILED_FILE_SCHEMA.names, (number, *file))) for number, file in enumerate(files)]
+    tables["compiled_files"] = pa.Table.from_pylist(compiled, to_arrow_schema(COMPILED_FILE_SCHEMA))
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
-def write_documents(folder, **bodies):
+def write_documents(folder, files=(), **bodies):
     """``write_tables`` for one upload per datasource, given as ``artifact={datasource: body}``."""
-    return write_tables(folder, **{name: [upload(*item) for item in files.items()] for name, files in bodies.items()})
+    uploads = {name: [upload(*item) for item in by_datasource.items()] for name, by_datasource in bodies.items()}
+    return write_tables(folder, files=files, **uploads)
 
 
 def model(*columns, published=True, tags=(), **fields):

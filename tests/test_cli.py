@@ -30,6 +30,20 @@ def test_build_fails_on_missing_documents_only_if_strict(spark, one_dataset, tmp
     assert_rows(MartStore(spark, str(tmp_path / "marts")).read("mart_schemas"), [("a", "main", "Main")])
 
 
+def test_store_once_then_build_report_and_list_what_is_superseded(spark, one_dataset, tmp_path, capsys):
+    raw, marts = str(tmp_path / "raw"), str(tmp_path / "marts")
+    assert main(["build", "--raw", raw, "--marts", marts]) == 1
+    for _ in range(2):
+        assert main(["store", "--tables", one_dataset, "--output", raw]) == 0
+    assert main(["build", "--raw", raw, "--marts", marts, "--strict"]) == 1
+    assert main(["build", "--raw", raw, "--marts", marts]) == 0
+    assert main(["report", "--marts", marts, "--output", str(tmp_path / "report")]) == 0
+    assert_rows(pq.read_table(tmp_path / "report"), [("a", "", 0, 0, [], 0, 0, 0, 0, 0)])
+    capsys.readouterr()
+    assert main(["superseded", f"{raw}/raw_descriptors", f"{marts}/mart_schemas"]) == 0
+    assert capsys.readouterr().out.split() == [str(min((tmp_path / "raw" / "raw_descriptors").glob("0*")))]
+
+
 def test_query_shows_or_writes_its_result(one_dataset, tmp_path, capsys):
     command = ["query", "mart_schemas", "--tables", one_dataset]
     assert main(command) == 0

@@ -4,20 +4,22 @@ import json
 import shutil
 from collections import Counter
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
+from metamart.analytics.report import dataset_report
 from metamart.cli import main
-from metamart.operators.columns import columns
 from metamart.plans.build import ALL_MARTS, InvalidInput, build_catalog
-from metamart.plans.intake import quarantine_bad_uploads, store_raw_table
+from metamart.plans.intake import quarantine_bad_uploads
 from metamart.plans.merge import MergedLinks, MergedNodes
-from metamart.plans.publish import UnfinishedBuild, dry_run, publish, synchronise
-from metamart.queries import queries_with_sql
+from metamart.plans.publish import dry_run, publish, synchronise
+from metamart.queries import all_queries, queries_with_sql
 from metamart.schemas import MART_SCHEMAS, SERVED_NODES, SERVED_SEMANTICS, SERVING_TABLES
-from metamart.sources.documents import CATALOG, MANIFEST, from_raw_sections
+from metamart.sources.raw import IncompleteRawLayer, RawLayer
 from metamart.sources.uploads import UploadLog, read_documents
-from metamart.storage.marts import FAILED, SUCCEEDED, MartStore, MissingMart
+from metamart.storage.journal import FAILED, SUCCEEDED
+from metamart.storage.marts import MartStore, MissingMart, UnfinishedBuild
 from metamart.storage.serving import FileServingStore
 from metamart.storage.table import StoredTable
 from tests.support.plain import DECEMBER, plain_catalog
@@ -58,6 +60,8 @@ def marts(spark, odd_tables, tmp_path_factory):
         build_catalog(log.documents(), Stopping(spark, store.path))
     assert store.last_build() == FAILED
     assert [store.table(mart).version() for mart in ALL_MARTS] == [2] * 3 + [1] * 7
+    build_catalog(log.documents(), store, marts=["mart_sources"])
+    assert (store.last_build(["mart_sources"]), store.last_build()) == (SUCCEEDED, FAILED)
     with pytest.raises(UnfinishedBuild):
         publish(store, FileServingStore(spark, str(tmp_path_factory.mktemp("unused"))))
     build_catalog(log.documents(), store)
@@ -173,10 +177,29 @@ def test_a_merge_follows_the_registry(spark, tmp_path):
         assert_rows(MergedNodes(spark, str(tmp_path / "nodes")).table.read().select("datasource"), zip(registry))
 
 
-def test_marts_can_be_built_from_stored_raw_tables(spark, odd_tables, tmp_path):
-    documents = read_documents(spark, odd_tables)
-    raw = [store_raw_table(documents, artifact, str(tmp_path / artifact)) for artifact in (MANIFEST, CATALOG)]
-    assert_rows(columns(*map(from_raw_sections, raw)), expected_mart(odd_tables, "mart_columns"))
+def test_marts_and_queries_work_from_the_stored_raw_tables_alone(spark, odd_tables, tmp_path):
+    sizes, plain = all_queries()["build_from_raw_layer"](spark, odd_tables, str(tmp_path)), plain_catalog(odd_tables)
+    expected = [("raw", f"raw_{kind}", *[len(getattr(plain, kind))] * 2) for kind in ("manifests", "catalogs", "descriptors")]
+    for mart, schema in MART_SCHEMAS.items():
+        rows, owner = expected_mart(odd_tables, mart), [name.endswith("datasource") for name in schema.names].index(True)
+        assert_rows(MartStore(spark, f"{tmp_path}/marts").read(mart), rows)
+        expected.append(("mart", mart, len(rows), len({row[owner] for row in rows})))
+    assert_rows(sizes, expected)
+    for query in ("published_table_licenses", "dataset_outage_reach"):
+        assert_rows(all_queries()[query](spark, f"{tmp_path}/raw"), expected_mart(odd_tables, query))
+
+    with pytest.raises(Stop), RawLayer(spark, f"{tmp_path}/raw").journal.recording():
+        raise Stop
+    with pytest.raises(IncompleteRawLayer):
+        all_queries()["mart_nodes"](spark, f"{tmp_path}/raw")
+
+
+def test_the_report_needs_its_marts_and_changes_none(marts, odd_tables, tmp_path):
+    files = sorted(Path(marts.path).rglob("*"))
+    assert_rows(dataset_report(marts), plain_catalog(odd_tables).dataset_report_from_marts())
+    assert sorted(Path(marts.path).rglob("*")) == files
+    with pytest.raises(MissingMart):
+        dataset_report(copy_without(marts, "mart_sources", tmp_path / "fewer"))
 
 
 def test_every_upload_is_either_accepted_or_quarantined_with_its_body(spark, odd_tables, tmp_path):
