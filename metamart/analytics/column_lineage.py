@@ -1,62 +1,80 @@
-"""Column-level lineage, read from the models' compiled SQL.
+"""Column-level lineage, read from the models' SQL.
 
-Each select item gives edges from the column that it makes to the columns that it reads. Names match regardless of
-ASCII case. The subqueries of a model share one namespace, so where two of them use one name for different things, a
-column is traced to the origins of both.
+Spark outlines every query and resolves its table names by joins. What is left is a graph walk within each dataset, on a
+row that is no larger than that dataset's SQL. The walk emits only the ends of each trail.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metamart.analytics import column_flow
+from metamart.analytics.sql_reads import node_sql, path_part, resolve_paths, sql_outlines
 from metamart.distributed import walks
-from metamart.functions.collections import keys
-from metamart.functions.sql_text import columns_used, output_name, select_items, tables_used, without_comments
+from metamart.distributed.joins import lookup_join
 from metamart.functions.text import fold
-from metamart.functions.variant import KEYS_ONLY, Field, Record
+from metamart.functions.variant import Record
 from metamart.operators.columns import COLUMN_KEY, PHYSICAL_COLUMN, column_list
-from metamart.operators.flatten import outline, outline_rows, section_array
-from metamart.operators.lineage import SOURCE, distinct_edges
-from metamart.operators.nodes import IS_PUBLISHED_MODEL, NODE, NODE_KEY
+from metamart.operators.flatten import outline_rows, section_array
+from metamart.operators.lineage import distinct_edges
+from metamart.operators.nodes import IS_PUBLISHED_MODEL, NODE_KEY
+from metamart.operators.sql_outline import SqlOutline
+from metamart.schemas import schema_of
 from metamart.storage.scratch import materialize
 
-_NODE = NODE.only(
-    "resource_type", "is_published", "name", "alias", "schema_name", "database", "column_names",
-    reads=Field("compiled_code", finish=lambda sql: tables_used(without_comments(sql))),
-    items=Field("compiled_code", finish=lambda sql: select_items(without_comments(sql))),
-)
-_SOURCE = SOURCE.only(
-    "name", "schema_name", "database", alias=Field("identifier"), column_names=Field("columns", KEYS_ONLY, keys)
-)
+# Ships ``_trails`` inside the task, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ORIGIN = ["origin_datasource", "origin_id"]
+_TARGET = ["target_datasource", "target_id"]
+_TRAIL_ENDS = schema_of("datasource unique_id column_name status origin_datasource origin_id origin_column distance:int")
 
 
-def trace_columns(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """Each declared column of a published table with each column at which its trail ends.
+def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: DataFrame | None = None) -> DataFrame:
+    """Each declared column of a published table with each column at which its trail ends, and the ``status`` there.
 
-    As a rule that origin ``is_source``. Otherwise it is a constant, or belongs to a seed or a model without SQL.
-    ``distance`` is the fewest select items between the two. A column that reads no other gives one row with nulls.
+    * 'source': a column of a raw source, with its observed type and the source's database;
+    * 'other_dataset': a column of another dataset's node;
+    * 'no_sql': a column of a seed or another node without SQL;
+    * 'constant': a column that reads no other;
+    * 'not_understood': a column whose SQL is invalid, does not make it, or reads something unknown or ambiguous.
+
+    ``distance`` is the fewest steps from table to table, and 0 if the trail ends at the published column itself.
     """
-    outlines = outline(manifests, nodes=_NODE, sources=_SOURCE)
-    nodes, sources = outline_rows(outlines, "nodes"), outline_rows(outlines, "sources")
-    tables = nodes.unionByName(sources, allowMissingColumns=True).where("resource_type is distinct from 'test'")
-    known = materialize(_known_columns(tables, catalogs))
-    uses = materialize(_column_uses(nodes.join(_inputs(tables, distinct_edges(outlines)), NODE_KEY)))
-    edges = materialize(_column_edges(_with_stars_expanded(uses, known), known))
-
-    published = nodes.where(IS_PUBLISHED_MODEL).select(*NODE_KEY, F.explode("column_names").alias("column_name"))
-    published = published.withColumn("start_id", _vertex("unique_id", fold("column_name")))
-    reached = walks.ancestors(_graphs(edges, published))
-    origins = reached.join(_origins(edges, sources, known).hint("merge"), ["datasource", "reached_id"])
-    return published.join(origins.hint("merge"), ["datasource", "start_id"], "left").select(
-        *COLUMN_KEY, "origin_id", "origin_column", "origin_type", "is_source", "source_database", "distance"
+    outlines = sql_outlines(manifests)
+    nodes = outline_rows(outlines, "nodes").where("resource_type is distinct from 'test'")
+    sources = outline_rows(outlines, "sources")
+    relations = nodes.unionByName(sources, allowMissingColumns=True)
+    known = materialize(_known_columns(relations, catalogs))
+    sql = SqlOutline(node_sql(nodes, compiled_files))
+    names = known.groupBy(*NODE_KEY).agg(F.collect_list("column")).toDF(*_TARGET, "column_names")
+    tables = lookup_join(_resolved(materialize(sql.tables()), relations, outlines), names, _TARGET, "left")
+
+    published = F.when(F.expr(IS_PUBLISHED_MODEL), F.col("column_names")).alias("published")
+    models = nodes.select(*NODE_KEY, published).join(sql.verdicts(), NODE_KEY, "left")
+    for name, parts in {"items": sql.items(), "tables": tables}.items():
+        in_order = F.sort_array(F.collect_list(F.struct("segment", *parts.drop(*NODE_KEY, "segment").columns)))
+        models = models.join(parts.groupBy(*NODE_KEY).agg(in_order.alias(name)), NODE_KEY, "left")
+    datasets = models.groupBy("datasource").agg(F.collect_list(F.struct(*models.drop("datasource").columns)))
+    databases = sources.select(*NODE_KEY, "database").toDF(*_ORIGIN, "source_database")
+    return (
+        walks.per_dataset(datasets, _trails, _TRAIL_ENDS)
+        .withColumn("column", fold("origin_column"))
+        .join(known.toDF(*_ORIGIN, "column", "origin_type"), [*_ORIGIN, "column"], "left")
+        .join(databases, _ORIGIN, "left")
+        .select(*COLUMN_KEY, "status", *_ORIGIN, "origin_column", "origin_type", "source_database", "distance")
     )
 
 
-def _known_columns(tables: DataFrame, catalogs: DataFrame) -> DataFrame:
+def _known_columns(relations: DataFrame, catalogs: DataFrame) -> DataFrame:
     """The folded name (``column``) and observed type of every column that either document gives a node or source."""
     record = Record(columns=column_list(PHYSICAL_COLUMN.only("catalog_type")))
     listed = F.concat(section_array("nodes", record), section_array("sources", record))
     observed = catalogs.select("datasource", F.inline(listed)).select(*NODE_KEY, F.inline("columns"))
-    declared = tables.select(*NODE_KEY, F.explode("column_names").alias("column_name"))
+    declared = relations.select(*NODE_KEY, F.explode("column_names").alias("column_name"))
     return (
         observed.unionByName(declared, allowMissingColumns=True)
         .groupBy(*NODE_KEY, fold("column_name").alias("column"))
@@ -64,115 +82,59 @@ def _known_columns(tables: DataFrame, catalogs: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(tables: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Per model, the ``inputs`` that its SQL reads: each one's ``qualifier`` there and its node or source id.
+def _resolved(tables: DataFrame, relations: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The tables with their relation: one of the own manifest that fits the path in any case, else the exact one.
 
-    Among tables of the same name, a listed parent is preferred, then one with the same schema and database.
+    A copied project still spells the original's database, so its own nodes come first, and of those a listed parent.
     """
-    reads = tables.select(*NODE_KEY, F.inline("reads")).withColumn("table", _from_end(1))
-    names = F.array_distinct(F.array(*map(fold, ("name", "alias", F.substring_index("unique_id", ".", -1)))))
-    candidates = tables.select(
-        "datasource", F.col("unique_id").alias("input_id"), "schema_name", "database", F.explode(names).alias("table")
+    names = F.array_distinct(F.array(fold(F.coalesce("name", F.substring_index("unique_id", ".", -1))), fold("alias")))
+    own = relations.select(
+        "datasource", F.col("unique_id").alias("own_id"), "alias", "schema_name", "database", F.explode(names).alias("table")
     )
-    parents = lineage.toDF(*NODE_KEY, "input_id").withColumn("is_parent", F.lit(True))
-    merits = (F.col("is_parent"), fold("schema_name") == _from_end(2), fold("database") == _from_end(3))
-    shortcomings = F.struct(*(~merit.eqNullSafe(True) for merit in merits), "input_id")
-    return (
-        reads.join(candidates, ["datasource", "table"])
-        .join(parents, [*NODE_KEY, "input_id"], "left")
-        # A bare name that is no parent is a subquery which happens to be called like a table.
-        .where("input_id != unique_id and (is_parent or size(path) > 1)")
-        .repartition(*NODE_KEY)
-        .groupBy(*NODE_KEY, "path", "qualifier")
-        .agg(F.min_by("input_id", shortcomings).alias("input_id"))
-        .groupBy(*NODE_KEY)
-        .agg(F.collect_list(F.struct("qualifier", "input_id")).alias("inputs"))
+    parents = distinct_edges(outlines).toDF(*NODE_KEY, "own_id").withColumn("is_parent", F.lit(True))
+    fits = [F.coalesce(fold(name) == fold(path_part(part)), F.lit(True)) for name, part in (("schema_name", 2), ("database", 3))]
+    merits = (F.col("is_parent"), F.col("alias") == path_part(1), F.col("schema_name") == path_part(2))
+    shortcomings = F.struct(*(~merit.eqNullSafe(True) for merit in merits), "own_id")
+    nearest = (
+        tables.withColumn("table", fold(path_part(1)))
+        .join(own, ["datasource", "table"])
+        .where((F.col("own_id") != F.col("unique_id")) & fits[0] & fits[1])
+        .join(parents, [*NODE_KEY, "own_id"], "left")
+        .groupBy(*NODE_KEY, "segment")
+        .agg(F.min_by("own_id", shortcomings).alias("own_id"))
     )
-
-
-def _column_uses(models: DataFrame) -> DataFrame:
-    """Each column that a select item reads: the item's ``output``, the ``spelling`` read, and where it may be from."""
-    item = F.col("item")
-    named = F.filter("inputs", lambda table: table["qualifier"] == fold(_from_end(2)))["input_id"]
-    is_qualified = F.size(named) > 0
-    return (
-        models.withColumn("item", F.explode("items"))
-        .select(*NODE_KEY, "inputs", fold(output_name(item)).alias("output"), "item")
-        .withColumn("path", F.explode(columns_used(item)))
-        .select(
-            *NODE_KEY,
-            "output",
-            _from_end(1).alias("spelling"),
-            is_qualified.alias("is_qualified"),
-            F.array_distinct(F.when(is_qualified, named).otherwise(F.col("inputs.input_id"))).alias("candidates"),
-        )
-    )
-
-
-def _with_stars_expanded(uses: DataFrame, known: DataFrame) -> DataFrame:
-    """A star passes on every known column of the model that no other item makes."""
-    unexplained = known.join(uses.withColumnRenamed("output", "column"), [*NODE_KEY, "column"], "left_anti")
-    passed_on = uses.where("output = '*'").join(unexplained, NODE_KEY)
-    spelled_out = passed_on.withColumns({"output": F.col("column"), "spelling": F.col("column")})
-    return uses.where("output != '*'").union(spelled_out.select(*uses.columns))
-
-
-def _column_edges(uses: DataFrame, known: DataFrame) -> DataFrame:
-    """From a model's ``output`` column to the ``column`` of ``input_id`` that it reads, both folded.
-
-    A name is looked for in the inputs known to have it and among those that the model's own subqueries derive. Failing
-    both, it belongs to the only input that it can be from, as sources seldom list their columns.
-    """
-    renamed = F.when(F.col("output") != F.col("column"), F.col("output"))
-    is_derived = F.array_contains(F.collect_set(renamed).over(Window.partitionBy(*NODE_KEY)), F.col("column"))
-    held = known.select("datasource", F.col("unique_id").alias("input_id"), "column", F.lit(True).alias("is_held"))
-    return (
-        uses.withColumn("column", fold("spelling"))
-        .withColumn("is_derived", is_derived & ~F.col("is_qualified"))
-        .withColumn("input_id", F.explode(F.array_append("candidates", F.col("unique_id"))))
-        .join(held, ["datasource", "input_id", "column"], "left")
-        .where("if(input_id = unique_id, is_derived, is_held or (size(candidates) = 1 and not is_derived))")
-        .select(*NODE_KEY, "output", "input_id", "column", "spelling")
-    )
-
-
-def _graphs(edges: DataFrame, published: DataFrame) -> DataFrame:
-    """One graph per dataset. It stems from that dataset's two documents, and grows only with them."""
-    starts = published.groupBy("datasource").agg(F.collect_list("start_id").alias("starts"))
-    return (
-        edges.repartition("datasource")
-        .groupBy("datasource", _vertex("unique_id", "output").alias("child"))
-        .agg(F.collect_list(_vertex("input_id", "column")).alias("inputs"))
-        .groupBy("datasource")
-        .agg(F.map_from_entries(F.collect_list(F.struct("child", "inputs"))).alias("parents"))
-        .join(starts, "datasource")
-    )
-
-
-def _origins(edges: DataFrame, sources: DataFrame, known: DataFrame) -> DataFrame:
-    """The columns that are read but read no other."""
-    marked_sources = sources.select(*NODE_KEY, F.struct("database").alias("source"))
-    return (
-        edges.groupBy("datasource", F.col("input_id").alias("unique_id"), "column")
-        .agg(F.min("spelling").alias("origin_column"))
-        .join(edges.select(*NODE_KEY, F.col("output").alias("column")), [*NODE_KEY, "column"], "left_anti")
-        .join(known, [*NODE_KEY, "column"], "left")
-        .join(marked_sources, NODE_KEY, "left")
-        .select(
-            "datasource",
-            _vertex("unique_id", "column").alias("reached_id"),
-            F.col("unique_id").alias("origin_id"),
-            "origin_column",
-            F.col("catalog_type").alias("origin_type"),
-            F.isnotnull("source").alias("is_source"),
-            F.col("source.database").alias("source_database"),
-        )
-    )
-
-
-def _vertex(table: str, column: Column | str) -> Column:
-    return F.concat_ws("\0", table, column)
-
-
-def _from_end(place: int) -> Column:
-    return F.try_element_at("path", F.lit(-place))
+    owner = F.when(F.isnotnull("own_id"), F.col("datasource")).otherwise(F.col("target_datasource"))
+    resolved = resolve_paths(tables, outlines).join(nearest, [*NODE_KEY, "segment"], "left")
+    return resolved.withColumns(dict(zip(_TARGET, (owner, F.coalesce("own_id", "target_id"))))).drop("own_id", "path")
+
+
+def _trails(datasource: str, listed: list[dict]) -> Iterator[tuple]:
+    """A breadth-first search from each published column. A relation of the dataset that is no node is a source."""
+    nodes = {node["unique_id"]: node for node in listed}
+    flows = {key: column_flow.ColumnFlow(n["items"] or [], n["tables"] or []) for key, n in nodes.items() if n["is_valid"]}
+    steps: dict[tuple, tuple[str | None, list[tuple]]] = {}
+
+    def step(owner: str, key: str, name: str) -> tuple[str | None, list[tuple]]:
+        """The status of a column if a trail ends there, and the columns that it reads with their spelling."""
+        if owner != datasource or key not in nodes:
+            return "source" if owner == datasource else "other_dataset", []
+        if key not in flows:
+            return "no_sql" if nodes[key]["is_valid"] is None else "not_understood", []
+        reads = flows[key].reads(name)
+        onward = [((*relation, column_flow.fold(path[-1])), path[-1]) for relation, path in reads if relation]
+        return "constant" if not reads else "not_understood" if len(onward) < len(reads) else None, onward
+
+    for key, node in nodes.items():
+        for column_name in node["published"] or ():
+            layer, distance = {(datasource, key, column_flow.fold(column_name)): column_name}, 0
+            seen = set(layer)
+            while layer:
+                reached = []
+                for column, spelling in layer.items():
+                    status, onward = steps.get(column) or steps.setdefault(column, step(*column))
+                    reached += onward
+                    if status:
+                        yield key, column_name, status, *column[:2], spelling, distance
+                layer = {column: spelling for column, spelling in sorted(reached, reverse=True) if column not in seen}
+                seen.update(layer)
+                distance += 1

@@ -3,11 +3,12 @@
 import json
 from datetime import UTC, date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metamart.functions.sql_text import columns_used, output_name, select_items, tables_used, without_comments
+from metamart.functions.sql_text import name_parts, sql_tokens
 from metamart.functions.text import SPACES, fold, non_blank, tokens, trim_spaces, words
 from metamart.functions.time import utc_date, utc_month
 from metamart.functions.toml import toml_to_json
@@ -31,7 +32,25 @@ def test_only_a_single_whole_object_is_parsed(spark):
     whole = ["{}", " {\n} \r\n", '{"a": {"b": "}"}}', '{"é": "😀"}\t']
     broken = [None, "", " ", "}", "[]", "[{}]", '"{}"', "null", "{} x", "{}{}", '{"a": 1}, {"b": 2}', '{"a": {}', "{}}"]
     broken += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "}', "\ufeff{}", "{}\u3000", "{,}"]
-    check(spark, lambda body: parse_object(body).isNotNull(), dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
+    whole += ['{"seal": "1"}', '{"__end_of_document__": true}']
+    broken += ['{},{"seal":"0"}]', '{"__end_of_document__":true} junk }', '{"a": 1, "b": [}']
+    expected = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
+    for sections in ([], ["a"]):
+        check(spark, lambda body: parse_object(body, sections, F.lit("name")).isNotNull(), expected)
+
+
+def test_very_long_strings_do_not_make_a_document_unreadable(spark):
+    def parsed(template):
+        before, after = map(F.lit, template.split("@"))
+        body = spark.range(0, 1, 1, 1).select(F.concat(before, F.repeat(F.col("id").cast("string"), 20_000_001), after))
+        return body.toDF("body").select(parse_object(F.col("body"), ["nodes"], F.lit("big_one")).alias("document"))
+
+    length = F.length(F.variant_get("document", "$.nodes.m", "string"))
+    assert parsed('{"docs": "@", "nodes": {"m": "x"}}').select(length).first()[0] == 1
+    assert parsed('{"nodes": {"m": "@"}}').select(length).first()[0] == 20_000_001
+    assert parsed('{"nodes": {"m": "@"}} junk').select(length).first()[0] is None
+    with pytest.raises(Exception, match="too large to hold: big_one"):
+        parsed('{"nodes": {"m": "@", "m": 1}}').select(length).first()
 
 
 _KEYS = st.text(max_size=3)
@@ -100,35 +119,14 @@ def test_dates_are_utc(spark):
     check(spark, utc_month, {late: date(2025, 1, 1), early: date(1969, 12, 1)}, "timestamp")
 
 
-def test_select_items_follow_brackets_quotes_and_comments(spark):
+def test_sql_tokens_follow_quotes_and_drop_comments(spark):
     expected = {
-        "-- don't, select a\nSELECT f(a, b) x, \"from, \"\"it\"\"\" /* , z */, 'x, y' FROM t": [
-            "f(a, b) x",
-            '"from, ""it"""',
-            "''",
-        ],
-        "with c as (select a from t) select extract(year from a) y from c;": ["a", "extract(year from a) y"],
-        "select " + ", ".join(["t.c"] * 5000) + " from t": ["t.c"] * 5000,
-    }
-    check(spark, lambda sql: F.transform(select_items(without_comments(sql)), lambda item: F.trim(item)), expected)
-
-
-def test_what_a_select_item_makes_and_reads(spark):
-    items = {
-        ' t0."a b" ': ("a b", [["t0", "a b"]]),
-        " distinct a": ("a", [["a"]]),
-        'cast(t."x" as decimal(9,2)) as "Y"': ("Y", [["t", "x"]]),
-        "a::date + coalesce(b, 1) total": ("total", [["a"], ["b"]]),
-        "case when a is null then date '' else s.t.b end as c": ("c", [["a"], ["s", "t", "b"]]),
-        "cast(null as varchar[]) as 人口": ("人口", []),
-        "count(*)": (None, []),
-        " t.*": ("*", [["t", "*"]]),
+        "a . \"b.c\".`d`, t.* -- e\n/* ( */ 'it''s'::人口": ['a . "b.c".`d`', ",", "t.*", "'it''s'", "::", "人口"],
+        "1.5e-3+x1\u3000'open /*": ["1.5e-3", "+", "x1", "'", "open", "/*"],
+        "": [],
     }
-    check(spark, output_name, {item: name for item, (name, _) in items.items()})
-    check(spark, columns_used, {item: used for item, (_, used) in items.items()})
+    check(spark, sql_tokens, expected)
 
 
-def test_tables_used(spark):
-    sql = 'select "from x" from "Db"."s"."a.b" t0 left join raw.C as "Q" on 1 = 1 join d where true'
-    uses = [(["db", "s", "a.b"], "t0"), (["raw", "c"], "q"), (["d"], "d")]
-    check(spark, tables_used, {sql: [{"path": path, "qualifier": qualifier} for path, qualifier in uses]})
+def test_names_are_unquoted(spark):
+    check(spark, name_parts, {'a . "b.""c".`d"`': ["a", 'b."c', 'd"'], "t.*": ["t"], "*": []})
