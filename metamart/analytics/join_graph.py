@@ -110,6 +110,9 @@ def join_paths_to_hub(entities: DataFrame) -> DataFrame:
             .agg(F.lit(len(layers)).alias("hops"), F.min(F.struct(*NODE_KEY)).alias("next"))
         )
         layers.append(materialize(onward.join(seen, "entity_name", "left_anti")))
+        # After 2, 4, 8... hops the names behind the search are dropped, so that the rest of it scans only what is left.
+        if len(layers) > 2 and (len(layers) - 1).bit_count() == 1:
+            bridges = materialize(bridges.join(reduce(DataFrame.union, layers[:-1]), "entity_name", "left_anti"))
     exits = memberships.join(reduce(DataFrame.union, layers), "entity_name", "left")
     best = F.min(F.when(F.isnotnull("hops"), F.struct("hops", "entity_name", "next"))).alias("best")
     return (

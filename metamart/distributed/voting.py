@@ -41,8 +41,12 @@ def suggest_labels(examples: DataFrame, group: str, count: int) -> DataFrame:
     )
     labelled = prepared.where(F.size("labels") > 0)
     rates = materialize(_label_rates(labelled))
-    sightings = prepared.select("example", "fold", "labels", F.explode("features").alias("feature"))
-    tallies = lookup_join(sightings, _votes(sightings, rates), ["fold", "feature"]).groupBy("example", "label")
+    label_set = F.when(F.size("labels") > 0, F.xxhash64(F.to_json(F.sort_array("labels")))).alias("label_set")
+    sightings = prepared.select("example", "fold", label_set, "features")
+    sightings = sightings.withColumn("feature", F.explode("features")).drop("features")
+    label_sets = labelled.select(label_set, "labels").select("label_set", F.explode("labels").alias("label")).distinct()
+    votes = _votes(sightings, label_sets, rates)
+    tallies = lookup_join(sightings, votes, ["fold", "feature"]).groupBy("example", "label")
     elected = _best_labels(tallies.agg(F.sum("vote").alias("score")), "example", count)
     commonest = _best_labels(rates.withColumnRenamed("rate", "score"), "fold", count)
     by_fold = commonest.agg(F.map_from_entries(F.collect_list(F.struct("fold", "best")))).scalar()
@@ -52,14 +56,14 @@ def suggest_labels(examples: DataFrame, group: str, count: int) -> DataFrame:
     return suggested.drop("example", "fold", "features", "best")
 
 
-def _count_outside_each_fold(condition: Column) -> Column:
-    """An aggregate that trains all folds at once: for each, how many rows of the other folds meet the condition."""
-    return F.array(*(F.count_if(condition & (F.col("fold") != fold)) for fold in range(FOLDS)))
+def _count_outside_each_fold(weight: Column) -> Column:
+    """An aggregate that trains all folds at once: for each, the summed weight of the other folds' rows."""
+    return F.array(*(F.sum(F.when(F.col("fold") != fold, weight).otherwise(0)) for fold in range(FOLDS)))
 
 
 def _label_rates(labelled: DataFrame) -> DataFrame:
     """``(fold, label, rate)``: the share of the other folds' labelled examples that have the label."""
-    counts = _count_outside_each_fold(F.lit(True))
+    counts = _count_outside_each_fold(F.lit(1))
     return (
         labelled.withColumn("label", F.explode("labels"))
         .groupBy("label")
@@ -70,12 +74,15 @@ def _label_rates(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _votes(sightings: DataFrame, rates: DataFrame) -> DataFrame:
-    """``(fold, feature, label, vote)`` for the features that occur in a fold, as learned from the other folds."""
-    features = (
+def _votes(sightings: DataFrame, label_sets: DataFrame, rates: DataFrame) -> DataFrame:
+    """``(fold, feature, label, vote)`` for the features that occur in a fold, as learned from the other folds.
+
+    A feature of a single fold can never vote. Those go, and equal label sets are counted, before features meet labels.
+    """
+    features = materialize(
         sightings.groupBy("feature")
         .agg(
-            _count_outside_each_fold(F.size("labels") > 0).alias("totals"),
+            _count_outside_each_fold(F.isnotnull("label_set").cast("long")).alias("totals"),
             F.bit_or(F.expr("shiftleft(1, fold)")).alias("folds"),
         )
         .where(F.bit_count("folds") > 1)
@@ -83,9 +90,12 @@ def _votes(sightings: DataFrame, rates: DataFrame) -> DataFrame:
     total = F.get("totals", "fold")
     gain = (F.col("together") - total * F.col("rate")) / (total + SMOOTHING)
     return (
-        sightings.withColumn("label", F.explode("labels"))
+        sightings.join(features, "feature", "left_semi")
+        .groupBy("feature", "fold", "label_set")
+        .count()
+        .join(label_sets, "label_set")
         .groupBy("feature", "label")
-        .agg(_count_outside_each_fold(F.lit(True)).alias("counts"))
+        .agg(_count_outside_each_fold(F.col("count")).alias("counts"))
         .join(features, "feature")
         .select("feature", "label", "totals", "folds", F.posexplode("counts").alias("fold", "together"))
         .where("together > 0 and getbit(folds, fold) = 1")

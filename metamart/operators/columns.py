@@ -118,9 +118,12 @@ def indexed_columns(
     """
     matched = matched_columns(manifests, catalogs, ["data_type", *declared], ["catalog_type", "catalog_index"], of_node)
     typed = materialize(matched.withColumn("data_type", best_known_type()).drop("catalog_type"))
-    numbered = number_within(typed, "unique_id", ["column_name", "datasource"], "place")
-    index = F.coalesce("catalog_index", F.col("place").cast("int"))
-    return numbered.withColumn("column_index", index).drop("catalog_index", "place")
+    lacking = typed.where("catalog_index is null")
+    # Only the keys of the node ids that need a place are sorted, and only the rows without an index are joined to them.
+    rivals = typed.select(*COLUMN_KEY).join(lacking.select("unique_id").distinct(), "unique_id", "left_semi")
+    places = number_within(rivals, "unique_id", ["column_name", "datasource"], "place")
+    placed = lacking.join(places, COLUMN_KEY).withColumn("catalog_index", F.col("place").cast("int")).drop("place")
+    return typed.where("catalog_index is not null").unionByName(placed).withColumnRenamed("catalog_index", "column_index")
 
 
 def columns(manifests: DataFrame, catalogs: DataFrame, *of_node: str) -> DataFrame:

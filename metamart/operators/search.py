@@ -7,6 +7,8 @@ from metamart.functions.text import or_empty
 from metamart.operators.columns import DECLARED_COLUMN, column_list
 from metamart.operators.nodes import published_models
 
+_OF_MODEL = ("schema_name", "name", "title", "description", "tags")
+
 
 def table_href() -> Column:
     """The path of a node's page, not URL-encoded; null without ``schema_name`` or ``name``."""
@@ -18,13 +20,35 @@ def keyed_search_entries(manifests: DataFrame, *kept: str) -> DataFrame:
 
     A model's entries all come from its own row, the table's from a null put before the columns, so nothing is joined.
     """
-    columns = column_list(DECLARED_COLUMN.only("title", "description"))
-    models = published_models(manifests, "schema_name", "name", "title", "description", "tags", columns=columns)
-    entries = models.withColumn("column", F.explode(F.concat(F.array(F.lit(None)), "columns")))
+    return _entries(_models_with_columns(manifests), F.explode(F.concat(F.array(F.lit(None)), "columns")), *kept)
+
+
+def search_entries(manifests: DataFrame) -> DataFrame:
+    """One 'table' entry per published model and one 'column' entry per column that it declares."""
+    return keyed_search_entries(manifests).drop("unique_id")
+
+
+def table_search_entries(manifests: DataFrame) -> DataFrame:
+    """The entries of tables: their name, title, description and tags. No column is read."""
+    no_column = F.lit(None).cast("struct<column_name:string,title:string,description:string>")
+    return _entries(published_models(manifests, *_OF_MODEL), no_column).drop("unique_id")
+
+
+def column_search_entries(manifests: DataFrame) -> DataFrame:
+    """The entries of columns: their name, title and description, and their table's name."""
+    return _entries(_models_with_columns(manifests), F.explode("columns")).drop("unique_id")
+
+
+def _models_with_columns(manifests: DataFrame) -> DataFrame:
+    return published_models(manifests, *_OF_MODEL, columns=column_list(DECLARED_COLUMN.only("title", "description")))
+
+
+def _entries(models: DataFrame, column: Column, *kept: str) -> DataFrame:
+    """The entry of each model's ``column``, or of the table itself where that is null."""
     table_text = _joined(_spaced("name"), "title", "description", F.array_join("tags", " "))
     column_text = _joined(_spaced("column.column_name"), "column.title", "column.description", _spaced("name"))
     is_table = F.isnull("column")
-    return entries.select(
+    return models.withColumn("column", column).select(
         F.when(is_table, "table").otherwise("column").alias("entry_type"),
         "datasource",
         "unique_id",
@@ -39,21 +63,6 @@ def keyed_search_entries(manifests: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def search_entries(manifests: DataFrame) -> DataFrame:
-    """One 'table' entry per published model and one 'column' entry per column that it declares."""
-    return keyed_search_entries(manifests).drop("unique_id")
-
-
-def table_search_entries(manifests: DataFrame) -> DataFrame:
-    """The entries of tables: their name, title, description and tags."""
-    return search_entries(manifests).where("entry_type = 'table'")
-
-
-def column_search_entries(manifests: DataFrame) -> DataFrame:
-    """The entries of columns: their name, title and description, and their table's name."""
-    return search_entries(manifests).where("entry_type = 'column'")
-
-
 def _spaced(name: str) -> Column:
     return F.replace(name, F.lit("_"), F.lit(" "))
 

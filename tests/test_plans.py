@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from metamart.operators.validation import upload_states
 from metamart.queries import all_queries
 from metamart.sources.uploads import UploadLog
 from tests.support.plain import DECEMBER
@@ -54,11 +55,25 @@ def shuffle_keys(plan):
 def test_documents_are_parsed_once_and_flattened_in_place(spark, odd_tables, plan_of, name, json_parses, toml_parses):
     plan = plan_of(QUERIES[name](spark, odd_tables))
     assert shuffle_keys(plan) == {("datasource",)}
-    assert sum("substring_index(body" in line for line in plan.splitlines()) == json_parses
+    assert sum("xxhash64(body" in line for line in plan.splitlines()) == json_parses
     assert [step for step in operators(plan) if re.search("Python|Arrow", step)] == ["ArrowEvalPython"] * toml_parses
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange"} & set(operators(plan))
 
 
+def test_table_entries_read_no_columns(spark, odd_tables, plan_of):
+    assert "columns" not in plan_of(QUERIES["table_search_entries"](spark, odd_tables))
+
+
+def test_only_the_history_of_unusable_documents_is_parsed(spark, odd_tables, plan_of):
+    plan = plan_of(upload_states(UploadLog(spark, odd_tables), "manifest"))
+    assert plan.index("Join type: LeftSemi") < plan.index("xxhash64(body")
+
+
+def test_only_the_keys_of_columns_are_sorted_for_their_place(spark, odd_tables, plan_of):
+    [window] = re.findall(r"\) Window\nInput \[\d+\]: \[(.*)\]", plan_of(QUERIES["mart_columns"](spark, odd_tables)))
+    assert set(re.findall(r"(\w+)#", window)) == {"datasource", "unique_id", "column_name"}
+
+
 def test_superseded_bodies_are_dropped_before_the_shuffle(spark, odd_tables, plan_of):
     plan = plan_of(UploadLog(spark, odd_tables).documents().manifests)
     assert plan.index("partial_max_by") < plan.index("Arguments: hashpartitioning")
