@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -27,14 +27,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     size when it chooses whether to broadcast it. The table gets a new folder, which goes when the application or the
     surrounding ``scratch_scope`` ends.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path, mode="errorifexists")
-    if (scoped := _scoped_folders.get()) is None:
-        Folder(spark, path).remove_on_exit()
-    else:
-        scoped.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scoped_folders.get())
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a computation returns, and remove the scratch tables that it wrote on the way."""
+    surrounding = _scoped_folders.get()
+    with scratch_scope():
+        return _store(compute(), surrounding)
 
 
 @contextmanager
@@ -58,6 +58,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _store(rows: DataFrame, scoped: list[Folder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path, mode="errorifexists")
+    if scoped is None:
+        Folder(spark, path).remove_on_exit()
+    else:
+        scoped.append(Folder(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
