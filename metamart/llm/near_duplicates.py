@@ -27,7 +27,7 @@ from metamart.distributed.joins import lookup_join, tiled_join
 from metamart.llm.bag_minhash import band_keys, occurrences, shingle_bags, signatures
 from metamart.llm.characters import lists, text_chunks
 from metamart.llm.frames import drop_marked, join_on_text, text_key, texts
-from metamart.storage.scratch import materialize
+from metamart.storage.scratch import materialize, materialize_result
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _SLACK = 1e-9
@@ -65,7 +65,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    corpus = texts(documents, text_key().alias("text_key"))
+    """The stored class of every row. The sketches and shingles, which are far larger, do not outlive the call."""
+    return materialize_result(lambda: _assign_classes(texts(documents, text_key().alias("text_key")), similarity))
+
+
+def _assign_classes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id long, text_key binary, size long, buckets array<long>"
     sketches = materialize(corpus.mapInArrow(lambda batches: _sketch(batches, similarity), schema))
     distinct = materialize(
