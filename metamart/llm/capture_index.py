@@ -8,7 +8,7 @@ losers. A capture's place in its archive is part of its key, so even one URL's h
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
+from itertools import batched
 from operator import itemgetter
 
 import pyarrow as pa
@@ -45,7 +45,7 @@ _DATE_PUNCTUATION = str.maketrans("", "", "-T:Z")
 
 
 def index_archives(manifest: DataFrame, run_captures: int = RUN_CAPTURES, range_captures: int = RANGE_CAPTURES) -> DataFrame:
-    """The ``FIELDS`` of every capture in the listed archives. ``(key_range, position)`` is the global order."""
+    """The ``FIELDS`` of every capture in the listed archives, in global order, which ``(key_range, position)`` records."""
     merged = merge_runs(materialize(sorted_runs(manifest, run_captures)), range_captures)
     parts = merged.select("key_range", "position", F.split("line", " ").alias("parts"))
     fields = (F.nullif(F.col("parts")[i], F.lit("-")).cast(kind).alias(name) for i, (name, kind) in enumerate(FIELDS.items()))
@@ -87,15 +87,14 @@ def merge_runs(runs: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFra
             yield pa.record_batch({"key_range": [ranges[i] for i in starts], "lines": slices})
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for key_range, of_range in groupby(slices, itemgetter("key_range")):
-            for placed in batched(enumerate(merge_sorted(map(itemgetter("lines"), of_range))), _LINES_PER_BATCH):
-                positions, lines = zip(*placed)
-                yield pa.record_batch({"key_range": [key_range] * len(lines), "position": positions, "line": lines})
+        slices = [row for batch in batches for row in batch.to_pylist()]
+        for placed in batched(enumerate(merge_sorted(row["lines"] for row in slices)), _LINES_PER_BATCH):
+            positions, lines = zip(*placed)
+            yield pa.record_batch({"key_range": [slices[0]["key_range"]] * len(lines), "position": positions, "line": lines})
 
     slices = runs.mapInArrow(cut, "key_range long, lines array<string>")
-    gathered = slices.repartition(len(splitters) + 1, "key_range").sortWithinPartitions("key_range")
-    return gathered.mapInArrow(merge, "key_range long, position long, line string")
+    by_range = slices.repartitionById(len(splitters) + 1, F.col("key_range").cast("int"))
+    return by_range.mapInArrow(merge, "key_range long, position long, line string")
 
 
 def _splitters(runs: DataFrame, range_captures: int) -> list[str]:

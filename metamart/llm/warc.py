@@ -102,7 +102,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
 
 def spread_archives(manifest: DataFrame) -> DataFrame:
     """About one archive per task, although their names take no room."""
-    return manifest.select("archive").repartition(max(manifest.count(), 1))
+    return manifest.select("archive").repartitionByRange(max(manifest.count(), 1), "archive")
 
 
 def archive_names(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:

@@ -82,7 +82,8 @@ def test_pages_survive_the_round_trip(manifest, pages):
 def test_the_index_is_globally_ordered_and_points_at_the_records(manifest, pages):
     assert manifest.count() > 2
     index = index_archives(manifest, run_captures=25, range_captures=30)
-    rows = index.orderBy("key_range", "position").collect()
+    rows = index.collect()
+    assert rows == sorted(rows, key=lambda row: (row.key_range, row.position))
     keys = [(row.url_key, row.timestamp) for row in rows]
     assert len(rows) == len(pages) and keys == sorted(keys)
     assert max(Counter(row.key_range for row in rows).values()) <= 60
