@@ -101,12 +101,12 @@ class ColumnFlow:
 
     def _table_shape(self, table: dict) -> Shape:
         shape = [Star((_relation(table),))] if table["inner_block"] is None else self._shape(table["inner_block"])
-        renamed, placed = table["renamed"], _placed(shape)
+        renamed, placed = table["renamed"] or [], _placed(shape)
         columns = [Item(name, shape[place].reads if place < placed else _UNKNOWN) for place, name in enumerate(renamed)]
         return columns + shape[min(len(renamed), placed) :]
 
     def _find(self, spelling: str, shape: Shape, absent: frozenset[Read]) -> frozenset[Read]:
-        """A name is the item that spells it out, else a column of the only star, else of the only one known to have it."""
+        """A name is the item that spells it, else a column of the only star, or of the only one known to have it."""
         name = fold(spelling)
         if spelled := [part.reads for part in shape if isinstance(part, Item) and part.name == name]:
             return frozenset().union(*spelled)

@@ -30,7 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ORIGIN = ["origin_datasource", "origin_id"]
 _TARGET = ["target_datasource", "target_id"]
-_TRAIL_ENDS = schema_of("datasource unique_id column_name status origin_datasource origin_id origin_column distance:int")
+_TRAIL_ENDS = schema_of(
+    "datasource unique_id column_name status origin_datasource origin_id origin_column distance:int"
+)
 
 
 def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: DataFrame | None = None) -> DataFrame:
@@ -87,18 +89,17 @@ def _resolved(tables: DataFrame, relations: DataFrame, outlines: DataFrame) -> D
 
     A copied project still spells the original's database, so its own nodes come first, and of those a listed parent.
     """
-    names = F.array_distinct(F.array(fold(F.coalesce("name", F.substring_index("unique_id", ".", -1))), fold("alias")))
-    own = relations.select(
-        "datasource", F.col("unique_id").alias("own_id"), "alias", "schema_name", "database", F.explode(names).alias("table")
-    )
+    names = F.array_distinct(F.array(fold(F.coalesce("name", F.substring_index("own_id", ".", -1))), fold("alias")))
+    own = relations.select("datasource", F.col("unique_id").alias("own_id"), "name", "alias", "schema_name", "database")
+    own = own.withColumn("table", F.explode(names))
     parents = distinct_edges(outlines).toDF(*NODE_KEY, "own_id").withColumn("is_parent", F.lit(True))
-    fits = [F.coalesce(fold(name) == fold(path_part(part)), F.lit(True)) for name, part in (("schema_name", 2), ("database", 3))]
+    contradicts = (fold("schema_name") != fold(path_part(2))) | (fold("database") != fold(path_part(3)))
     merits = (F.col("is_parent"), F.col("alias") == path_part(1), F.col("schema_name") == path_part(2))
     shortcomings = F.struct(*(~merit.eqNullSafe(True) for merit in merits), "own_id")
     nearest = (
         tables.withColumn("table", fold(path_part(1)))
         .join(own, ["datasource", "table"])
-        .where((F.col("own_id") != F.col("unique_id")) & fits[0] & fits[1])
+        .where((F.col("own_id") != F.col("unique_id")) & ~contradicts.eqNullSafe(True))
         .join(parents, [*NODE_KEY, "own_id"], "left")
         .groupBy(*NODE_KEY, "segment")
         .agg(F.min_by("own_id", shortcomings).alias("own_id"))
@@ -111,7 +112,11 @@ def _resolved(tables: DataFrame, relations: DataFrame, outlines: DataFrame) -> D
 def _trails(datasource: str, listed: list[dict]) -> Iterator[tuple]:
     """A breadth-first search from each published column. A relation of the dataset that is no node is a source."""
     nodes = {node["unique_id"]: node for node in listed}
-    flows = {key: column_flow.ColumnFlow(n["items"] or [], n["tables"] or []) for key, n in nodes.items() if n["is_valid"]}
+    flows = {
+        key: column_flow.ColumnFlow(node["items"] or [], node["tables"] or [])
+        for key, node in nodes.items()
+        if node["is_valid"]
+    }
     steps: dict[tuple, tuple[str | None, list[tuple]]] = {}
 
     def step(owner: str, key: str, name: str) -> tuple[str | None, list[tuple]]:

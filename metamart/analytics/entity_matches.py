@@ -41,7 +41,7 @@ def suggest_entity_matches(entities: DataFrame, catalogs: DataFrame, min_score:
     evidence = {
         "meaning": F.when(F.col("stem") == F.col("match.stem"), 1.0).otherwise(by_usage),
         "name": F.try_divide(F.size(F.array_intersect(*name_words)), F.size(F.array_union(*name_words))),
-        "column": (F.col("key_column") == F.col("match.key_column")).cast("int") * F.when(F.col("is_plain"), 0.5).otherwise(1),
+        "column": F.when(F.col("key_column") == F.col("match.key_column"), F.expr("if(is_plain, 0.5D, 1D)")),
         "type": F.coalesce(same_type.cast("int"), F.lit(0.5)),
     }
     score = F.round(sum(WEIGHTS[name] * F.zeroifnull(value) for name, value in evidence.items()), 6)
@@ -67,7 +67,8 @@ def _profiles(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
     key = F.struct(subject.alias("subject"), fold("column_name").alias("key_column"), data_type.alias("data_type"))
     usual_key = F.min(F.struct(F.isnull("data_type"), -F.col("count"), "key_column", "data_type")).alias("key")
     usual_subject = F.min(F.struct(F.col("subject") == "", -F.col("tables"), "subject", "tables", "key")).alias("usual")
-    stem, is_plain = F.coalesce(F.nullif(_stem("entity_name"), F.lit("")), fold("entity_name")), F.col("usual.subject") == ""
+    stem = F.coalesce(F.nullif(_stem("entity_name"), F.lit("")), fold("entity_name"))
+    is_plain, with_subject = F.col("usual.subject") == "", F.sum(F.when(F.col("subject") != "", F.col("tables")))
     return (
         typed_key_columns(entities, catalogs)
         .groupBy("entity_name", *NODE_KEY)
@@ -77,7 +78,7 @@ def _profiles(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
         .groupBy("entity_name", "subject")
         .agg(F.sum("count").alias("tables"), usual_key)
         .groupBy("entity_name")
-        .agg(F.sum("tables").alias("table_count"), F.expr("sum(tables) filter (where subject != '') as telling"), usual_subject)
+        .agg(F.sum("tables").alias("table_count"), with_subject.alias("telling"), usual_subject)
         .select(
             "entity_name", "table_count", "usual.key.key_column", "usual.key.data_type",
             stem.alias("stem"),
@@ -91,7 +92,8 @@ def _profiles(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
 def _stem(name: Column | str) -> Column:
     """The meaningful words of a name in snake or camel case, without English plural endings."""
     parted = tokens(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", " "))
-    singular = F.transform(parted, lambda word: F.regexp_replace(F.regexp_replace(word, r"(?<=..)ies\z", "y"), _PLURAL, ""))
+    with_y = F.transform(parted, lambda word: F.regexp_replace(word, r"(?<=..)ies\z", "y"))
+    singular = F.transform(with_y, lambda word: F.regexp_replace(word, _PLURAL, ""))
     return F.array_join(F.array_except(singular, F.lit(list(KEY_WORDS))), " ")
 
 

@@ -83,7 +83,8 @@ def upstream_license_conflicts(manifests: DataFrame, descriptors: DataFrame) ->
     licenses = materialize(resolved.select(*NODE_KEY, "license"))
     # Each map holds the nodes of a single manifest.
     by_id = F.map_from_entries(F.collect_list(F.struct("unique_id", "license"))).alias("labels")
-    graphs = outlines.withColumn("starts", published_model_ids()).join(licenses.groupBy("datasource").agg(by_id), "datasource")
+    labelled = outlines.join(licenses.groupBy("datasource").agg(by_id), "datasource")
+    graphs = labelled.withColumn("starts", published_model_ids())
     return (
         walks.totals_by_label(graphs, upward=True)
         .toDF(*NODE_KEY, "upstream_license", "ancestor_count", "nearest_ancestor_id", "distance", "max_distance")

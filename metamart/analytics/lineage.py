@@ -114,13 +114,15 @@ def downstream_impact(changed_tables: DataFrame, manifests: DataFrame) -> DataFr
 
 def _downstream(graphs: DataFrame) -> DataFrame:
     def labelled(node: Column) -> Column:
-        label = F.when(is_published_model(node), "published").when(node["resource_type"].isin("model", "test"), node["resource_type"])
+        kind = node["resource_type"]
+        label = F.when(is_published_model(node), "published").when(kind.isin("model", "test"), kind)
         return F.struct(node["unique_id"], label)
 
     def count(*labels: str) -> Column:
         return F.sum(F.when(F.col("label").isin(*labels), F.col("id_count")).otherwise(0))
 
-    totals = walks.totals_by_label(graphs.withColumn("labels", F.map_from_entries(F.transform("nodes", labelled))), upward=False)
+    labels = F.map_from_entries(F.transform("nodes", labelled))
+    totals = walks.totals_by_label(graphs.withColumn("labels", labels), upward=False)
     return totals.groupBy("datasource", F.col("start_id").alias("unique_id")).agg(
         count("model", "published").alias("model_count"),
         count("published").alias("published_count"),

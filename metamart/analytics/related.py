@@ -102,24 +102,28 @@ def _matches_by_subsets(sets: DataFrame, partners: DataFrame, count: int) -> Dat
     )
 
 
-def _search_rarest_first(sets: DataFrame, partners: DataFrame, is_small: Column, best: DataFrame, count: int) -> DataFrame:
+def _search_rarest_first(
+    sets: DataFrame, partners: DataFrame, is_small: Column, best: DataFrame, count: int
+) -> DataFrame:
     """Improve the ``best`` matches by the pairs in which either side is not small.
 
-    Each round doubles the number of names that a set has tried. A partner that it has not met has none of those, so the
+    Each pass doubles the number of names that a set has tried. A partner that it has not met has none of those, so the
     set retires once its last match shares more names than it has left to try.
     """
     name = F.explode("common").alias("entity_name")
     # Lane 1 is for small sets, which have met the small partners already.
-    holders = partners.select(name, "related_datasource", F.col("common").alias("held"), is_small.cast("int").alias("lane"))
+    lane, keys = is_small.cast("int").alias("lane"), ["entity_name", "lane"]
+    holders = partners.select(name, "related_datasource", F.col("common").alias("held"), lane)
     holders = holders.withColumn("lane", F.explode(F.sequence(F.lit(0), 1 - F.col("lane"))))
-    uses = sets.select(name, is_small.cast("int").alias("lane"), "common")
+    uses = sets.select(name, lane, "common")
     rarity = F.row_number().over(Window.partitionBy("common").orderBy("count", "entity_name"))
-    untried = materialize(lookup_join(uses, uses.groupBy("entity_name").count(), "entity_name").withColumn("turn", rarity))
+    counted = lookup_join(uses, uses.groupBy("entity_name").count(), "entity_name")
+    untried = materialize(counted.withColumn("turn", rarity))
     tried = 1
     while not untried.isEmpty():
         tried *= 2
         asking = untried.where(F.col("turn") <= tried).select("entity_name", "lane", "common")
-        left, right, tile = tiles(asking, holders.join(asking, ["entity_name", "lane"], "left_semi"), ["entity_name", "lane"], _TILE_ROWS)
+        left, right, tile = tiles(asking, holders.join(asking, keys, "left_semi"), keys, _TILE_ROWS)
         found = left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile))
         found = found.applyInArrow(lambda asked, held: _best_in_tile(asked, held, count), _MATCHES)
         best = materialize(_best_matches(best.drop("rank").unionByName(found), "common", count))
@@ -129,7 +133,7 @@ def _search_rarest_first(sets: DataFrame, partners: DataFrame, is_small: Column,
 
 
 def _best_in_tile(asking: pa.Table, holders: pa.Table, count: int) -> pa.Table:
-    """Each asking set's ``count`` best holders. All overlaps are one matrix product, and only the best leave the task."""
+    """Each asking set's ``count`` best holders. The overlaps are a matrix product, and only the best leave the task."""
     holders = holders.sort_by("related_datasource")
     sets, held = asking["common"].combine_chunks(), holders["held"].combine_chunks()
     names = sets.flatten().unique()

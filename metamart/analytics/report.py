@@ -10,7 +10,9 @@ from metamart.functions.collections import or_no_elements
 from metamart.operators.nodes import IS_PUBLISHED_MODEL, NODE_KEY
 from metamart.storage.marts import MartStore
 
-REPORTED_MARTS = ("mart_datasets", "mart_nodes", "mart_columns", "mart_sources", "mart_lineage_edges", "mart_search_entries")
+REPORTED_MARTS = (
+    "mart_datasets", "mart_nodes", "mart_columns", "mart_sources", "mart_lineage_edges", "mart_search_entries",
+)
 
 
 def dataset_report(marts: MartStore) -> DataFrame:

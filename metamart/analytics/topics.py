@@ -52,7 +52,7 @@ def _dataset_words(descriptors: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def _k_means(counted: DataFrame, topics: int) -> tuple[DataFrame, np.ndarray]:
-    """``(datasource, features, cluster_id)`` and the centres. A text without a telling word gets a topic by its hash."""
+    """``(datasource, features, cluster_id)`` and the centres. A text with no telling word gets a topic by its hash."""
     weighting = IDF(minDocFreq=MIN_DATASETS, inputCol="counts", outputCol="weights").fit(counted)
     scaling = Normalizer(inputCol="weights", outputCol="features")
     # K-means draws its first centres by position, so the layout must depend on nothing but the data.
@@ -63,7 +63,8 @@ def _k_means(counted: DataFrame, topics: int) -> tuple[DataFrame, np.ndarray]:
     telling, centres = vectors.where(is_telling), np.zeros((topics, DIMENSIONS))
     clusters = vectors.where(~is_telling).withColumn("cluster_id", F.pmod("text_hash", topics).cast("int"))
     if not telling.isEmpty():
-        model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id").fit(telling)
+        k_means = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=SEED, predictionCol="cluster_id")
+        model = k_means.fit(telling)
         clusters = clusters.union(model.transform(telling))
         centres[: len(model.clusterCenters())] = model.clusterCenters()
     return materialize(clusters.drop("text_hash")), centres
@@ -72,12 +73,14 @@ def _k_means(counted: DataFrame, topics: int) -> tuple[DataFrame, np.ndarray]:
 def _within_capacity(clusters: DataFrame, centres: np.ndarray, capacity: int) -> DataFrame:
     """Each pass closes the clusters that are over capacity, of which there can be three at most."""
     full: list[int] = []
-    while overfull := [row[0] for row in clusters.groupBy("cluster_id").count().where(F.col("count") > capacity).collect()]:
+    is_over = F.col("count") > capacity
+    while overfull := [row.cluster_id for row in clusters.groupBy("cluster_id").count().where(is_over).collect()]:
         if not full:
             clusters = materialize(_with_closeness(clusters, centres))
         full += overfull
         with_room = [topic for topic in range(len(centres)) if topic not in full]
-        next_nearest = F.array_min(F.transform(F.lit(with_room), lambda t: F.struct(-F.col("closeness")[t], t.alias("id"))))
+        choices = F.transform(F.lit(with_room), lambda topic: F.struct(-F.col("closeness")[topic], topic.alias("id")))
+        next_nearest = F.array_min(choices)
         distances = clusters.withColumn("distance", -F.col("closeness")[F.col("cluster_id")])
         ranked = number_within(distances, "cluster_id", ["distance", "datasource"], "seat")
         moved = F.when(F.col("seat") > capacity, next_nearest["id"]).otherwise(F.col("cluster_id"))
@@ -89,7 +92,8 @@ def _with_closeness(clusters: DataFrame, centres: np.ndarray) -> DataFrame:
     """In place of ``features``, their cosine with each centre. The centres have a fixed size."""
     by_word = pa.table({"word": np.arange(DIMENSIONS, dtype=np.int32), "centres": list(centres.T)})
     vector = F.unwrap_udt("features")
-    weights = clusters.select("datasource", "cluster_id", F.inline_outer(F.arrays_zip(vector["indices"], vector["values"])))
+    entries = F.arrays_zip(vector["indices"], vector["values"])
+    weights = clusters.select("datasource", "cluster_id", F.inline_outer(entries))
     cosines = (F.round(F.zeroifnull(F.sum(F.col("weight") * F.col("centres")[t])), 9) for t in range(len(centres)))
     return (
         weights.toDF("datasource", "cluster_id", "word", "weight")

@@ -144,7 +144,8 @@ def _documents(spark: SparkSession, options: argparse.Namespace) -> Documents:
         documents = UploadLog(spark, options.tables).documents(target)
     else:
         layout = DEFAULT_LAYOUT | {DESCRIPTOR: options.descriptor_file}
-        documents = read_folders(options.storage, read_registry(spark, options.registry), target, layout, options.by_name)
+        registry = read_registry(spark, options.registry)
+        documents = read_folders(options.storage, registry, target, layout, options.by_name)
     require_datasets(documents.registry)
     return documents
 
@@ -221,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of the upload tables, or of raw tables")
+    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of upload tables or of raw tables")
     query.add_argument("--output", **shown)
 
     report = command("report", _report)

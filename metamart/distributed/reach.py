@@ -40,7 +40,7 @@ def reach_totals(edges: DataFrame, weights: DataFrame, max_shipped_edges: int =
     numbered = number_rows(vertices.fillna(0, "weight"), ["unreached", "vertex"], "number")
     vertices = materialize(numbered.withColumn("number", F.col("number") - 1))
     numbers = vertices.select("vertex", "number")
-    links = edges.join(numbers.toDF("src", "tail"), "src").join(numbers.toDF("dst", "head"), "dst").select("tail", "head")
+    links = edges.join(numbers.toDF("src", "tail"), "src").join(numbers.toDF("dst", "head"), "dst").drop("src", "dst")
     search = _search_in_tasks if edges.count() <= max_shipped_edges else _search_by_joins
     return search(links, vertices).join(numbers, "number").select("vertex", "reached_by", "weight", "max_distance")
 
@@ -81,7 +81,7 @@ def _search_block(targets: np.ndarray, firsts: np.ndarray, tails: np.ndarray, we
 
 
 def _search_by_joins(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """One join per step for all blocks together, on rows of ``(number, block)`` with the ``seen`` and ``fresh`` bits."""
+    """One join per step for all blocks at once, on ``(number, block)`` rows with their ``seen`` and ``fresh`` bits."""
     links, own_bit = materialize(links), f"shiftleft(1L, int(number % {_BITS}))"
     state = vertices.where("not unreached").selectExpr("number", f"number div {_BITS} as block", own_bit, own_bit)
     state, advances = state.toDF("number", "block", "seen", "fresh"), []
@@ -110,5 +110,6 @@ def _search_by_joins(links: DataFrame, vertices: DataFrame) -> DataFrame:
         reached_by=lambda bit: F.expr(f"sum(getbit(seen, {bit}))"),
         weight=lambda bit: F.expr(f"sum(getbit(seen, {bit}) * weight)"),
     )
-    depths = per_target(reduce(DataFrame.union, advances), max_distance=lambda bit: F.expr(f"max(getbit(bits, {bit}) * distance)"))
+    steps = reduce(DataFrame.union, advances)
+    depths = per_target(steps, max_distance=lambda bit: F.expr(f"max(getbit(bits, {bit}) * distance)"))
     return totals.where("reached_by > 0").join(depths, "number")

@@ -115,7 +115,7 @@ def cycles(graphs: DataFrame) -> DataFrame:
 
 
 def per_dataset(rows: DataFrame, walk: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
-    """Call ``walk`` with each row's values, and stream its tuples out in bounded batches, after the row's first value."""
+    """Call ``walk`` with each row's values, and stream its tuples out in bounded batches behind the first of them."""
     arrow_schema = to_arrow_schema(schema)
 
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

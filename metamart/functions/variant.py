@@ -42,7 +42,8 @@ def parse_object(body: Column, sections: Sequence[str] = (), name: Column | None
     opens_object = F.substring_index(body, "{", 1).rlike(r"\A[ \t\r\n]*\z")
 
     def opened(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1].seal", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+        is_sealed = F.try_variant_get(pair, "$[1].seal", "string") == seal
+        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
     def held(found: Column) -> Column:
         too_large = F.raise_error(F.concat_ws(" ", F.lit("a valid document is too large to hold:"), name))

@@ -123,7 +123,8 @@ def indexed_columns(
     rivals = typed.select(*COLUMN_KEY).join(lacking.select("unique_id").distinct(), "unique_id", "left_semi")
     places = number_within(rivals, "unique_id", ["column_name", "datasource"], "place")
     placed = lacking.join(places, COLUMN_KEY).withColumn("catalog_index", F.col("place").cast("int")).drop("place")
-    return typed.where("catalog_index is not null").unionByName(placed).withColumnRenamed("catalog_index", "column_index")
+    indexed = typed.where("catalog_index is not null").unionByName(placed)
+    return indexed.withColumnRenamed("catalog_index", "column_index")
 
 
 def columns(manifests: DataFrame, catalogs: DataFrame, *of_node: str) -> DataFrame:

@@ -14,7 +14,8 @@ from metamart.storage.table import StoredTable
 RAW_TABLES = {MANIFEST: "raw_manifests", CATALOG: "raw_catalogs", DESCRIPTOR: "raw_descriptors"}
 
 _SCHEMAS = {
-    **{name: schema_of(" ".join(["datasource", *(f"{key}:variant" for key in keys)])) for name, keys in SECTIONS.items()},
+    MANIFEST: schema_of("datasource" + "".join(f" {section}:variant" for section in SECTIONS[MANIFEST])),
+    CATALOG: schema_of("datasource" + "".join(f" {section}:variant" for section in SECTIONS[CATALOG])),
     DESCRIPTOR: schema_of(" ".join(RECORD_SCHEMA.names)),
 }
 

@@ -47,7 +47,8 @@ def _listed_names(text: str, path: str) -> list[str]:
         document = yaml.load(text, yaml.BaseLoader)
     except yaml.YAMLError as error:
         raise InvalidRegistry(f"{path} is not valid YAML: {error}") from error
-    lists = [value for value in (document.values() if isinstance(document, dict) else [document]) if isinstance(value, list)]
+    top_level = document.values() if isinstance(document, dict) else [document]
+    lists = [value for value in top_level if isinstance(value, list)]
     if len(lists) != 1 or not lists[0]:
         raise InvalidRegistry(f"{path} must hold exactly one list of datasets, and that must not be empty")
     names = [entry.get("name") if isinstance(entry, dict) else None for entry in lists[0]]

@@ -95,10 +95,9 @@ class JdbcServingStore(ServingStore):
         with self._transaction() as connection:
             key = _quoted(connection, table.key)
             columns = ", ".join(_quoted(connection, name) for name in table.schema.names)
-        self._execute(
-            *(f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {name})" for name in (new_rows, *deleted_keys)),
-            f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {new_rows}",
-        )
+        delete = f"DELETE FROM {table.name} WHERE {key} IN"
+        deletes = (f"{delete} (SELECT {key} FROM {staged})" for staged in (new_rows, *deleted_keys))
+        self._execute(*deletes, f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {new_rows}")
 
     def _fill(self, rows: DataFrame, name: str, key: str, batch_size: int) -> None:
         """Fill an empty staging table exactly once.

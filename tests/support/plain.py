@@ -544,7 +544,8 @@ class PlainCatalog:
             widths = {key: len(entries(node, "columns")) for key, node in tables.items()}
             feeding = {ancestor for key in tables for ancestor in distances(edges(manifest), key)}
             yield (
-                *(name, titles.get(name), len(tables), sum(not one for one in licenses), sorted(set(filter(None, licenses)))),
+                *(name, titles.get(name), len(tables)),
+                *(sum(not one for one in licenses), sorted(set(filter(None, licenses)))),
                 *(sum(widths.values()), sum(widths.values()) + len(tables)),
                 sum(1 + widths[key] for key, node in tables.items() if href(name, node) is None),
                 *(len(entries(manifest, "sources")), len(feeding & entries(manifest, "sources").keys())),

@@ -8,7 +8,7 @@ from functools import cache
 import duckdb
 import pyarrow.parquet as pq
 
-from tests.support.plain import edges, entries, first, fold, models, plain_catalog, text
+from tests.support.plain import at, edges, entries, first, fold, models, plain_catalog, text
 
 UNKNOWN = "unknown"
 _QUOTATIONS = re.compile(r"""--[^\n]*|/\*.*?\*/|'[^']*'|"[^"]*"|`([^`]*)`""", re.S)
@@ -19,7 +19,7 @@ sys.setrecursionlimit(20_000)
 @cache
 def parse(sql):
     """The tree of a query, None for a blank text, and UNKNOWN for an invalid one."""
-    if not (sql := (sql or "").strip(" \t\r\n 　")):
+    if not (sql := (sql or "").strip(" \t\r\n\u00a0\u3000")):
         return None
     standard = _QUOTATIONS.sub(lambda found: found[0] if found[1] is None else f'"{found[1]}"', sql)
     parsed = json.loads(duckdb.execute("select json_serialize_sql(?)", [standard]).fetchall()[0][0])
@@ -49,13 +49,13 @@ class PlainSql:
 
     def relation(self, owner, path):
         database, schema, table = (owner, owner, *path)[-3:]
-        sources, nodes = entries(self.plain.manifests[owner], "sources"), entries(self.plain.manifests.get(database), "nodes")
+        sources = entries(self.plain.manifests[owner], "sources")
+        nodes = entries(self.plain.manifests.get(database), "nodes")
         named = [
             (owner, key) for key, source in sources.items()
             if (text(source, "database"), text(source, "schema")) == (database, schema)
             and table in (text(source, "name"), text(source, "identifier"))
-        ]
-        named = named or [(database, key) for key, n in nodes.items() if (text(n, "schema"), text(n, "alias")) == (schema, table)]
+        ] or [(database, key) for key, n in nodes.items() if (text(n, "schema"), text(n, "alias")) == (schema, table)]
         return min(named) if named and len(path) in (2, 3) else (None, None)
 
     def undeclared_dependencies(self):
@@ -93,8 +93,9 @@ class PlainSql:
     @cache
     def _nearest_relation(self, owner, key, path):
         manifest, wanted = self.plain.manifests[owner], dict(zip(("schema", "database"), path[-2::-1]))
+        parents = {parent for child, parent in edges(manifest) if child == key}
         fitting = [
-            ((key, other) not in edges(manifest), text(n, alias) != path[-1], text(n, "schema") != wanted.get("schema"), other)
+            (other not in parents, text(n, alias) != path[-1], text(n, "schema") != wanted.get("schema"), other)
             for section, alias in (("nodes", "alias"), ("sources", "identifier"))
             for other, n in entries(manifest, section).items()
             if fold(path[-1]) in (fold(text(n, "name") or ""), fold(text(n, alias) or ""))
@@ -113,7 +114,8 @@ class PlainSql:
 
     def _column_names(self, owner, key):
         documents = self.plain.manifests.get(owner), self.plain.catalogs.get(owner)
-        return {fold(n) for doc in documents for part in ("nodes", "sources") for n in entries(doc, part, key, "columns")}
+        listed = (entries(document, part, key, "columns") for document in documents for part in ("nodes", "sources"))
+        return {fold(name) for names in listed for name in names}
 
     def _by_name(self, model, query, name, ctes):
         ctes, select = _with_ctes(query, ctes), _branches(query)[0]
@@ -129,10 +131,10 @@ class PlainSql:
 
     def _by_place(self, model, query, place, ctes):
         def reads(tree, select):
-            if isinstance(tree, dict) and tree.get("class") == "COLUMN_REF" and fold(tree["column_names"][0]) != "current_date":
+            if at(tree, "class") == "COLUMN_REF" and fold(tree["column_names"][0]) != "current_date":
                 qualifier, name = ["", *map(fold, tree["column_names"])][-2:]
                 return self._owned(*self._in_tables(model, select["from_table"], qualifier, name, ctes), name)
-            if isinstance(tree, dict) and tree.get("class") == "SUBQUERY":
+            if at(tree, "class") == "SUBQUERY":
                 return self._by_place(model, tree["subquery"]["node"], 0, ctes)
             parts = tree.values() if isinstance(tree, dict) else tree if isinstance(tree, list) else ()
             return set().union(*(reads(part, select) for part in parts))
@@ -153,7 +155,8 @@ class PlainSql:
             return [], {self._nearest_relation(*model, path)}
         cte, visible = ctes[fold(path[0])]
         if listed := list(map(fold, cte.get("aliases", []))):
-            return [self._by_place(model, cte["query_node"], listed.index(name), visible)] if name in listed else [], set()
+            places = [place for place, alias in enumerate(listed) if alias == name]
+            return [self._by_place(model, cte["query_node"], place, visible) for place in places], set()
         return self._by_name(model, cte["query_node"], name, visible)
 
 

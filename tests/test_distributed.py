@@ -110,7 +110,8 @@ def test_reach_through_cycles_and_long_chains(spark, shipped, length):
         for vertex, distance in distances(edges, start).items():
             reached[vertex][start] = distance
     expected = [(v, len(by), sum(weights.get(start, 0) for start in by), max(by.values())) for v, by in reached.items()]
-    totals = reach_totals(frame(spark, edges, EDGES), frame(spark, weights.items(), "vertex string, weight long"), shipped)
+    weighted = frame(spark, weights.items(), "vertex string, weight long")
+    totals = reach_totals(frame(spark, edges, EDGES), weighted, shipped)
     assert_rows(totals, expected)
 
 

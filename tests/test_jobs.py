@@ -179,9 +179,11 @@ def test_a_merge_follows_the_registry(spark, tmp_path):
 
 def test_marts_and_queries_work_from_the_stored_raw_tables_alone(spark, odd_tables, tmp_path):
     sizes, plain = all_queries()["build_from_raw_layer"](spark, odd_tables, str(tmp_path)), plain_catalog(odd_tables)
-    expected = [("raw", f"raw_{kind}", *[len(getattr(plain, kind))] * 2) for kind in ("manifests", "catalogs", "descriptors")]
+    live = {"manifests": plain.manifests, "catalogs": plain.catalogs, "descriptors": plain.descriptors}
+    expected = [("raw", f"raw_{kind}", len(documents), len(documents)) for kind, documents in live.items()]
     for mart, schema in MART_SCHEMAS.items():
-        rows, owner = expected_mart(odd_tables, mart), [name.endswith("datasource") for name in schema.names].index(True)
+        rows = expected_mart(odd_tables, mart)
+        owner = [name.endswith("datasource") for name in schema.names].index(True)
         assert_rows(MartStore(spark, f"{tmp_path}/marts").read(mart), rows)
         expected.append(("mart", mart, len(rows), len({row[owner] for row in rows})))
     assert_rows(sizes, expected)

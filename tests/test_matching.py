@@ -68,7 +68,8 @@ def test_entities_with_the_same_key_are_matched_to_the_most_used_name(spark, tmp
         ("item", "id", "INTEGER"),
         (None, "city_id", "INTEGER"),
     ]
-    assert matches_of(spark, tmp_path, keys) == [("City", "city", True), ("town", "city", True), ("home_city", "city", None)]
+    expected = [("City", "city", True), ("town", "city", True), ("home_city", "city", None)]
+    assert matches_of(spark, tmp_path, keys) == expected
 
 
 def test_spellings_of_one_name_are_matched_whatever_their_key_is_called(spark, tmp_path):

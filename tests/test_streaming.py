@@ -68,13 +68,16 @@ def test_search_entries(spark, replay, odd_tables):
 
 @pytest.mark.parametrize("kind", [NodesStream, SearchEntriesStream])
 def test_stale_repeated_and_unregistered_uploads_write_nothing(spark, settings, tmp_path, kind):
-    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": f"{tmp_path}/shared"})
-    job, body = kind(spark, str(tmp_path / "job"), frame(spark, [("a",)], "datasource string")), {"nodes": {"m": model()}}
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path / "shared")})
+    job = kind(spark, str(tmp_path / "job"), frame(spark, [("a",)], "datasource string"))
+    body = {"nodes": {"m": model()}}
     current = upload("a", body, minute=5)
     deliver(tmp_path / "inbox", "descriptor", [])
     for rows in ([current], [current, upload("a", None, minute=1), upload("stranger", body, minute=9)]):
         deliver(tmp_path / "inbox", "manifest", rows)
-        job.start({name: read_upload_stream(spark, str(tmp_path / "inbox"), name) for name in kind.artifacts}).awaitTermination()
+        streams = {name: read_upload_stream(spark, str(tmp_path / "inbox"), name) for name in kind.artifacts}
+        job.start(streams).awaitTermination()
         assert (job.mart.table.version(), job.read().count()) == (1, 1)
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
     assert list((tmp_path / "shared").iterdir()) and not list((tmp_path / "shared").glob("*/*"))
