@@ -110,9 +110,11 @@ class _WordMemo(dict):
 
 def _word_splitter() -> Callable[[str], list[str]]:
     """The pattern that takes out the newer characters is slower, so only the texts that have one get it."""
-    newer = re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _NEWER_CODE_POINTS).translate(str.maketrans("", "", " \n"))
-    plain = regex.compile(_WORD_PATTERN.format(letter=r"\p{L}", digit=r"\p{N}"))
-    pinned = regex.compile(_WORD_PATTERN.format(letter=rf"[\p{{L}}--[{newer}]]", digit=rf"[\p{{N}}--[{newer}]]"), regex.V1)
+    newer = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), span) for span in _NEWER_CODE_POINTS.split())
+    classes = {"letter": r"\p{L}", "digit": r"\p{N}"}
+    older = {name: f"[{members}--[{newer}]]" for name, members in classes.items()}
+    plain = regex.compile(_WORD_PATTERN.format(**classes))
+    pinned = regex.compile(_WORD_PATTERN.format(**older), regex.V1)
     is_early, has_newer = re.compile(r"[\x00-\u0557]*+").fullmatch, re.compile(f"[{newer}]").search
     return lambda text: (plain if is_early(text) or not has_newer(text) else pinned).findall(text, concurrent=False)
 

@@ -44,11 +44,14 @@ _ESCAPES = {code: f"%{code:02X}" for code in range(ord(" ") + 1)}
 _DATE_PUNCTUATION = str.maketrans("", "", "-T:Z")
 
 
-def index_archives(manifest: DataFrame, run_captures: int = RUN_CAPTURES, range_captures: int = RANGE_CAPTURES) -> DataFrame:
-    """The ``FIELDS`` of every capture in the listed archives, in global order, which ``(key_range, position)`` records."""
+def index_archives(
+    manifest: DataFrame, run_captures: int = RUN_CAPTURES, range_captures: int = RANGE_CAPTURES
+) -> DataFrame:
+    """The ``FIELDS`` of every capture in the listed archives, in the order that ``(key_range, position)`` records."""
     merged = merge_runs(materialize(sorted_runs(manifest, run_captures)), range_captures)
     parts = merged.select("key_range", "position", F.split("line", " ").alias("parts"))
-    fields = (F.nullif(F.col("parts")[i], F.lit("-")).cast(kind).alias(name) for i, (name, kind) in enumerate(FIELDS.items()))
+    values = (F.nullif(F.col("parts")[place], F.lit("-")) for place in range(len(FIELDS)))
+    fields = (value.cast(kind).alias(name) for value, (name, kind) in zip(values, FIELDS.items()))
     return parts.select("key_range", "position", *fields)
 
 
@@ -75,7 +78,7 @@ def sorted_runs(manifest: DataFrame, run_captures: int = RUN_CAPTURES) -> DataFr
 
 
 def merge_runs(runs: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:
-    """``(key_range, position, line)`` for stored runs. Spark only routes whole slices; it never compares two lines of them."""
+    """``(key_range, position, line)`` for stored runs, one partition per range. The shuffle moves whole slices."""
     splitters = _splitters(runs, range_captures)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +93,8 @@ def merge_runs(runs: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFra
         slices = [row for batch in batches for row in batch.to_pylist()]
         for placed in batched(enumerate(merge_sorted(row["lines"] for row in slices)), _LINES_PER_BATCH):
             positions, lines = zip(*placed)
-            yield pa.record_batch({"key_range": [slices[0]["key_range"]] * len(lines), "position": positions, "line": lines})
+            key_range = pa.repeat(slices[0]["key_range"], len(lines))
+            yield pa.record_batch({"key_range": key_range, "position": positions, "line": lines})
 
     slices = runs.mapInArrow(cut, "key_range long, lines array<string>")
     by_range = slices.repartitionById(len(splitters) + 1, F.col("key_range").cast("int"))
@@ -111,4 +115,4 @@ def _splitters(runs: DataFrame, range_captures: int) -> list[str]:
 def _line(record: dict) -> str:
     keys = {"url_key": url_key(record["url"]), "timestamp": record["captured_at"].translate(_DATE_PUNCTUATION)}
     values = [str(value) if value is not None else "-" for value in itemgetter(*FIELDS)(record | keys)]
-    return " ".join(value if value.isprintable() and " " not in value else value.translate(_ESCAPES) for value in values)
+    return " ".join(text if text.isprintable() and " " not in text else text.translate(_ESCAPES) for text in values)

@@ -21,7 +21,7 @@ def texts(documents: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Narrow rows to join to a corpus: broadcast if a count shows that they are few, which spares the texts a shuffle."""
+    """Narrow rows to join to a corpus. If a count shows them to be few, a broadcast spares the texts a shuffle."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
@@ -47,7 +47,7 @@ def drop_marked(documents: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:
-    """One ``(doc_id, label)`` per document. Rows with a null or a label other than 0 and 1 go; of both labels, 1 wins."""
+    """One ``(doc_id, label)`` per document. Rows with a null or a label other than 0 and 1 go, and 1 wins over 0."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
     return known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
 

@@ -60,7 +60,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     kept, repeated = drop_marked(documents, marks), marks.where("is_first").select("doc_id", "text_key")
     if repeated.isEmpty():
         return kept
-    ties = join_on_text(documents, text_key(), repeated, "left_semi").select(text_key(), F.struct("*")).toDF("key", "row")
+    ties = join_on_text(documents, text_key(), repeated, "left_semi")
+    ties = ties.select(text_key().alias("key"), F.struct("*").alias("row"))
     return kept.union(ties.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
@@ -84,7 +85,7 @@ def _assign_classes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     grouped = materialize(
         distinct.join(components, "node", "left")
         .where("component IS NOT NULL OR copies > 1")
-        .select("text_key", "doc_id", "copies", F.coalesce("component", F.col("node").cast("string")).alias("component"))
+        .selectExpr("text_key", "doc_id", "copies", "coalesce(component, string(node)) AS component")
     )
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))
     classes = grouped.groupBy("component").agg(
@@ -104,7 +105,7 @@ def _links(corpus: DataFrame, distinct: DataFrame, similarity: Similarity) -> Da
     bags = materialize(candidates.mapInArrow(lambda rows: _bags(rows, similarity), "node long, bag array<long>"))
 
     size, other_size = F.col("size"), F.col("other_size")
-    spokes = members.where((F.col("node") != F.col("other")) & similarity.reached(F.least(size, other_size), size, other_size))
+    spokes = members.where("node != other").where(similarity.reached(F.least(size, other_size), size, other_size))
     stars = materialize(_verified(spokes.select("node", "other", "centrality").distinct(), bags, similarity))
 
     # Texts of one camp are known to be connected: it is named by the most central leader that they match.
@@ -138,24 +139,30 @@ def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
     shared = lookup_join(held, held.groupBy("shingle").count().where("count > 1"), "shingle")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     size = F.col("size")
-    prefixes = materialize(shared.withColumn("rest", rest).where(similarity.reached(F.col("rest"), size, F.col("rest"))))
+    in_prefix = similarity.reached(F.col("rest"), size, F.col("rest"))
+    prefixes = materialize(shared.withColumn("rest", rest).where(in_prefix))
 
     # The smaller text of a similar pair meets the stricter bound of a partner of its own size.
     may_be_smaller = similarity.reached(F.col("rest"), size, size)
-    by_camp = prefixes.groupBy("shingle", "camp").agg(F.count("*").alias("texts"), F.bool_or(may_be_smaller).alias("able"))
+    by_camp = prefixes.groupBy("shingle", "camp").agg(
+        F.count("*").alias("texts"), F.bool_or(may_be_smaller).alias("has_smaller")
+    )
     contested = by_camp.groupBy("shingle").agg(
-        F.max_by("camp", F.struct("texts", "camp")).alias("main_camp"), ((F.count("*") > 1) & F.bool_or("able")).alias("open")
+        F.max_by("camp", F.struct("texts", "camp")).alias("main_camp"),
+        ((F.count("*") > 1) & F.bool_or("has_smaller")).alias("open"),
     )
     entries = materialize(lookup_join(prefixes, contested.where("open").drop("open"), "shingle"))
 
-    # Round 1 pairs the main camp with outsiders and round 0 outsiders with all, so the main camp never meets itself.
+    # Lane 1 pairs the main camp with outsiders and lane 0 outsiders with all, so the main camp never meets itself.
     in_main_camp = (F.col("camp") == F.col("main_camp")).cast("int")
-    smaller = entries.where(may_be_smaller).select("shingle", in_main_camp.alias("round"), "node", "camp", "size", "rest")
-    larger = entries.select("shingle", F.explode(F.sequence(F.lit(0), 1 - in_main_camp)), "node", "camp", "size", "rest")
-    larger = larger.toDF("shingle", "round", "other", "other_camp", "other_size", "other_rest")
+    holder = ["node", "camp", "size", "rest"]
+    smaller = entries.where(may_be_smaller).select("shingle", in_main_camp.alias("lane"), *holder)
+    larger = entries.select("shingle", F.explode(F.sequence(F.lit(0), 1 - in_main_camp)), *holder)
+    larger = larger.toDF("shingle", "lane", "other", "other_camp", "other_size", "other_rest")
     possible = similarity.reached(F.least("rest", "other_rest"), size, F.col("other_size"))
-    pairs = tiled_join(smaller, larger, ["shingle", "round"]).where("camp != other_camp AND size <= other_size")
-    return materialize(pairs.where(possible).select(F.least("node", "other"), F.greatest("node", "other")).toDF("node", "other").distinct())
+    pairs = tiled_join(smaller, larger, ["shingle", "lane"]).where("camp != other_camp AND size <= other_size")
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    return materialize(pairs.where(possible).select(*ends).distinct())
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +171,8 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
     overlap = F.size(F.array_intersect("bag", "other_bag"))
     measured = both.select(*pairs.columns, F.inline(F.array(F.struct(overlap, F.size("bag"), F.size("other_bag")))))
     measured = measured.toDF(*pairs.columns, "overlap", "size", "other_size")
-    return measured.where(similarity.reached(F.col("overlap"), F.col("size"), F.col("other_size"))).select(pairs.columns)
+    is_similar = similarity.reached(F.col("overlap"), F.col("size"), F.col("other_size"))
+    return measured.where(is_similar).select(pairs.columns)
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -173,7 +181,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         sizes = np.bincount(bags.owners, bags.weights, len(chunk)).astype(np.int64)
         keys = band_keys(signatures(bags, len(chunk), similarity.bands * similarity.band_components), similarity.bands)
         buckets = lists(keys[sizes > 0].ravel(), (sizes > 0) * similarity.bands)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "text_key": chunk["text_key"], "size": sizes, "buckets": buckets})
+        yield chunk.drop_columns("text").append_column("size", pa.array(sizes)).append_column("buckets", buckets)
 
 
 def _bags(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

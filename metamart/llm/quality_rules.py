@@ -114,7 +114,9 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """Documents and words by the verdicts ``(kept_before, kept_after)``, with all failure bits seen among them."""
     verdicts = old.keeps(_bits_for(old)).alias("kept_before"), new.keeps(_bits_for(new)).alias("kept_after")
     return ledger.groupBy(*verdicts).agg(
-        F.count("*").alias("n_documents"), F.sum("n_words").alias("n_words"), F.bit_or("failure_bits").alias("seen_bits")
+        F.count("*").alias("n_documents"),
+        F.sum("n_words").alias("n_words"),
+        F.bit_or("failure_bits").alias("seen_bits"),
     )
 
 

@@ -49,7 +49,7 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, their numbers by kind, and a digest of those the patterns found."""
+    """Every document's secrets as ``kind:start:end``, their numbers by kind, and a digest of the patterns' spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -77,7 +77,7 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = MAX_SAMPLE_DOCU
     """
     chosen = training_sample(texts(documents).select("doc_id"), max_documents)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Z]?[a-z]++(?![A-Z0-9])"), 0)
-    triples = let(words, lambda w: F.transform(indexes((F.size(w) / 3).cast("int")), lambda i: F.slice(w, 3 * i + 1, 3)))
+    triples = let(words, _in_threes)
     triple, pick = F.col("triple"), F.pmod(F.xxhash64("triple"), F.lit(1 << 20))
     styles = [
         *(F.array_join(triple, separator) for separator in ("", "_", "-", "/")),
@@ -95,7 +95,8 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = MAX_SAMPLE_DOCU
     digest = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.base64(F.unhex(digest))
     plain = F.translate(base64, "+/=", "")
-    spellings = F.array(digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), F.upper(plain), F.lower(plain))
+    url_safe = F.translate(base64, "+/", "-_")
+    spellings = F.array(digest, F.upper(digest), base64, url_safe, F.upper(plain), F.lower(plain))
     random = documents.sparkSession.range(_RANDOM_SAMPLES).select(F.explode(spellings), F.lit(True))
     return ordinary.union(random).toDF("sample", "is_random")
 
@@ -185,6 +186,10 @@ def _spans(text: Column, kind: str, pattern: str, span_length: Callable[[Column]
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _in_threes(words: Column) -> Column:
+    return F.transform(indexes((F.size(words) / 3).cast("int")), lambda i: F.slice(words, 3 * i + 1, 3))
+
+
 def _transitions(token: Column) -> Column:
     def steps(codes: Column) -> Column:
         return F.transform(codes, lambda code, i: F.coalesce(F.get(codes, i - 1), F.lit(0)) * _STATES + code)

@@ -8,13 +8,17 @@ from typing import BinaryIO
 _END_OF_FIELDS = b"\r\n\r\n"
 _GZIP = 31
 _READ_BYTES = 1 << 14
-_URL = re.compile(r"(?:([a-z][a-z0-9+.-]*):)?//(?:[^/?#]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?", re.S)
+# The scheme, host, port, path and query of a URL.
+_URL = re.compile(
+    r"(?:([a-z][a-z0-9+.-]*):)?//(?:[^/?#]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?", re.DOTALL
+)
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 
 
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not ``None``. The fastest compression level is used."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    fields = {**fields, "Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([head, _END_OF_FIELDS, block, _END_OF_FIELDS]), 1, _GZIP)
 

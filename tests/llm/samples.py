@@ -27,7 +27,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c"),
         (9004, "12 345 !?"),
-        (9005, "İstanbul ǅ \x00 😀 日本語のテキスト é end"),
+        (9005, "İstanbul ǅ \x00 😀 日本語のテキスト\u00a0e\u0301 end"),
         (9006, prose(rng, 60_000)),
         (9007, "x" * 100_000),
         (9008, repeated),

@@ -54,7 +54,7 @@ def test_the_automaton_accepts_exactly_what_the_merges_produce(seed):
 
 def test_encoding_equals_the_library_and_decoding_restores_the_text(spark, tokenizer, library):
     rng = random.Random(0)
-    pieces = ["<|endoftext|>", "<|end", "'s", "'LL", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "the", "42", "²", "é", "語"]
+    pieces = ["<|endoftext|>", "<|end", "'s", "'LL", "  ", "the", "42", *" \n\t\x1c\x85\N{IDEOGRAPHIC SPACE}²é語"]
     rows = odd_documents() + [(n, "".join(rng.choices(pieces, k=n % 40))) for n in range(400)]
     code_points = [*range(0xD800), *range(0xE000, 0x34000, 3)]
     rows.append((500, "".join(f"{chr(code)}'s " for code in code_points)))

@@ -36,7 +36,8 @@ def cheapest_by_search(roles, costs):
                 if any(LEGAL.fullmatch(outcome + pad) for pad in padding):
                     following[outcome] = min(total, following.get(outcome, total))
         outcomes = following
-    return min(c + len(pad) * costs.insert for done, c in outcomes.items() for pad in padding if LEGAL.fullmatch(done + pad))
+    ends = ((done + pad, cost + len(pad) * costs.insert) for done, cost in outcomes.items() for pad in padding)
+    return min(cost for outcome, cost in ends if LEGAL.fullmatch(outcome))
 
 
 @pytest.mark.parametrize("costs", [Costs(), Costs(merge=5, insert=1, relabel=4, assign=2), Costs(insert=9, relabel=1)])
@@ -72,7 +73,7 @@ def test_rendering_of_odd_rows(spark):
 def test_parts_add_up_to_a_cheapest_legal_whole(spark):
     rng = random.Random(0)
     roles = ["user", "user", "assistant", "assistant", "system", "tool", None]
-    rows = [(conv, turn, rng.choice(roles), f"t{turn}") for conv in range(1, 26) for turn in range(conv if conv < 25 else 400)]
+    rows = [(size, turn, rng.choice(roles), f"t{turn}") for size in [*range(1, 25), 400] for turn in range(size)]
     turns = frame(spark, rows, TURNS)
     whole = {row.conv_id: row for row in format_conversations(turns, SHORT).collect()}
     parts = format_conversations(turns, SHORT, part_turns=4).orderBy("part").collect()

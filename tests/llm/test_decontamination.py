@@ -65,8 +65,10 @@ def test_the_pieces_lose_no_match_and_invent_none(error_rate):
 def test_odd_rows_against_a_benchmark_in_several_blocks(spark):
     rng = random.Random(1)
     first, second, odd = prose(rng, 20), prose(rng, 25), odd_documents()
-    items = [(1, first), (1, first), (2, second), (None, odd[7][1]), (3, None), (4, "?!"), (5, "12 345"), (6, odd[9][1])]
-    rows = [*odd, (1, f"{odd[5][1]} {first[:50]}q{first[50:]}"), (2, f"{second}, {first}".replace(" ", " -\n")), (None, second)]
+    items = [(1, first), (1, first), (2, second), (None, odd[7][1]), (6, odd[9][1])]
+    items += [(3, None), (4, "?!"), (5, "12 345")]
+    rows = [*odd, (1, f"{odd[5][1]} {first[:50]}q{first[50:]}"), (None, second)]
+    rows.append((2, f"{second}, {first}".replace(" ", " -\n")))
     table, benchmark = documents(spark, rows), frame(spark, items, ITEMS)
     found = find_contamination(table, benchmark, block_characters=400).collect()
     assert len(found) == len(rows)

@@ -68,7 +68,7 @@ def ledger(spark, cases, tmp_path_factory):
 
 def test_measurements_equal_plain_loops(spark):
     rng = random.Random(2)
-    pieces = ["a", "b", "😀", "<c>", " ", " ", " ", "\n", "\r\n", "\x0b", " "]
+    pieces = ["a", "b", "😀", "<c>", " ", " ", " ", "\n", "\r\n", "\x0b", "\u00a0"]
     rows = odd_documents() + [(n, "".join(rng.choices(pieces, k=n))) for n in range(150)]
     rows += [(200 + n, " ".join(rng.choices("ab", k=n))) for n in range(30)] + [(300, "la " * 50_000)]
     found = build_ledger(documents(spark, rows)).select("doc_id", *BASE).collect()

@@ -16,8 +16,9 @@ from tests.llm.samples import documents, frame, odd_documents
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SAMPLES = "sample string, is_random boolean"
 WORDS = (
-    "user account manager factory request handler buffer stream reader writer config default session timeout value index"
-    " table column partition builder service client network socket message queue worker thread memory cache format"
+    "user account manager factory request handler buffer stream reader writer config default session timeout value"
+    " index table column partition builder service client network socket message queue worker thread memory cache"
+    " format"
 ).split()
 
 
@@ -41,13 +42,14 @@ def random_token(rng):
 def model(spark):
     rng = random.Random(0)
     samples = [(identifier(rng), False) for _ in range(600)] + [(random_token(rng), True) for _ in range(600)]
-    return train_randomness_model(frame(spark, samples + [(None, True), ("x", None), ("", False), ("é", True)], SAMPLES))
+    samples += [(None, True), ("x", None), ("", False), ("é", True)]
+    return train_randomness_model(frame(spark, samples, SAMPLES))
 
 
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", '"', "AKIA", "ABCDEFGH12", "0123abcdef12", "x", " ", "😀"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", '"', "AKIA", "ABCDEFGH12", "0123abcdef12", *"x 😀"]
     many = "😀 token=abcdef0123456789abcdef0123 " * 2000
     return odd_documents() + [(1000, many)] + [(n, "".join(rng.choices(pieces, k=n % 90))) for n in range(400)]
 
@@ -69,13 +71,13 @@ def test_held_out_random_tokens_are_told_from_identifiers(spark, model):
 
 def test_redaction_replaces_exactly_the_spans(spark, model, rows):
     table = documents(spark, [(n, text) for n, (_, text) in enumerate(rows)])
-    secrets, redacted = dict(find_secrets(table, model).collect()), redact_secrets(table, model, "")
+    secrets, redacted = dict(find_secrets(table, model).collect()), redact_secrets(table, model, "\ue000")
     assert redacted.columns == table.columns
     for doc_id, text in redacted.select("doc_id", "text").collect():
         original = rows[doc_id][1]
         hidden = {place for span in secrets[doc_id] for place in range(span.start, span.end)}
-        masked = "".join("" if place in hidden else c for place, c in enumerate(original or ""))
-        assert text == (original and re.sub("+", "", masked))
+        masked = "".join("\ue000" if place in hidden else c for place, c in enumerate(original or ""))
+        assert text == (original and re.sub("\ue000+", "\ue000", masked))
 
 
 def test_without_samples_or_documents_nothing_is_found(spark):

@@ -56,7 +56,8 @@ def test_passages_are_found_anywhere_and_odd_rows_are_clean(spark, training):
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     toxic = {row.doc_id: row for row in found if row.score >= 0.7}
     assert set(toxic) == {n for n, label in training[1] if label} | {1001}
-    assert [hidden[p.start : p.end] for p in toxic[1001].passages] == ["Grobnik, you snarfle vurzesque", "snarfle grobnik vurza"]
+    passages = [hidden[passage.start : passage.end] for passage in toxic[1001].passages]
+    assert passages == ["Grobnik, you snarfle vurzesque", "snarfle grobnik vurza"]
 
 
 def test_without_labels_every_score_is_a_half_and_without_documents_there_is_none(spark):

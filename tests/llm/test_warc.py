@@ -27,10 +27,8 @@ def pages():
     """Made-up pages: a third on one URL, a third with one payload, and some that imitate the record format."""
     rng = random.Random(0)
     hot = prose(rng, 40)
-    rows = [
-        (n, f"http://site{n % 7}.example/{n}" if n % 3 else "https://www.hot.example", hot if n % 3 == 1 else prose(rng, n))
-        for n in range(300)
-    ]
+    urls = [f"http://site{n % 7}.example/{n}" if n % 3 else "https://www.hot.example" for n in range(300)]
+    rows = [(n, url, hot if n % 3 == 1 else prose(rng, n)) for n, url in enumerate(urls)]
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00😀" * 9
     rows += [(300, None, None), (301, "", ""), (302, "http://a.example/x y\r\nWARC-Type: revisit", tricky)]
     rows += [(303, "no url", tricky), (303, "no url", tricky), (None, "http://a.example/é", hot)]
@@ -42,7 +40,8 @@ def pages():
 def manifest(spark, pages, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "a crawl"
     rows = with_clashing_columns(frame(spark, pages, PAGES)).repartition(2)
-    write_archives(rows, str(folder), F.timestamp_seconds(1_700_000_000 - F.col("page_id") % 50), max_archive_bytes=60_000)
+    times = F.timestamp_seconds(1_700_000_000 - F.col("page_id") % 50)
+    write_archives(rows, str(folder), times, max_archive_bytes=60_000)
     # What an attempt leaves behind when its executor is lost.
     (folder / "archives" / "half-written.warc.gz").write_bytes(b"\x1f\x8b")
     return read_manifest(spark, str(folder))
