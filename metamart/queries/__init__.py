@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-The folder holds an upload log (see ``metamart.sources.uploads``) and, for two search queries, ``search_phrases``.
+The folder holds an upload log (see ``metamart.sources.uploads``) and, for a few queries, ``search_phrases``,
+``compiled_files`` or ``key_profiles``. Queries that need only the live documents also take a folder of raw tables.
 Queries that store something take an ``output`` folder, and use a new one below ``spark.checkpoint.dir`` without it.
 
 Where SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect, as an independent check.

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metamart.analytics import entity_matches, join_graph, related, similarity
+from metamart.analytics import entity_matches, join_graph, key_domains, related, similarity
 from metamart.queries.marts import semantic_entities
-from metamart.sources.uploads import read_documents
+from metamart.sources.uploads import read_documents, read_key_profiles
 
 
 def entity_fanout(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,3 +41,8 @@ def suggest_entity_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Differently named entities that seem to mean the same key, and so hide a join."""
     catalogs = read_documents(spark, tables).catalogs
     return entity_matches.suggest_entity_matches(semantic_entities(spark, tables), catalogs)
+
+
+def match_entities_by_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Entities whose key columns hold the same values, which finds the joins that no name gives away."""
+    return key_domains.match_entities_by_values(semantic_entities(spark, tables), read_key_profiles(spark, tables))

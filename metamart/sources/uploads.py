@@ -12,6 +12,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from metamart.functions.time import HOUR, time_slot
 from metamart.schemas import schema_of
@@ -22,6 +23,7 @@ from metamart.sources.registry import read_registry, scope_to_registry
 
 UPLOAD_SCHEMA = schema_of("upload_id:long datasource uploaded_at:timestamp received_at:timestamp body")
 COMPILED_FILE_SCHEMA = schema_of("file_id:long datasource unique_id body")
+KEY_PROFILE_SCHEMA = schema_of("datasource unique_id column_name").add("key_values", ArrayType(StringType()))
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 
@@ -105,3 +107,8 @@ def read_documents(spark: SparkSession, folder: str) -> Documents | RawLayer:
 def read_compiled_files(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL files that the datasets' last builds wrote for their models. A later file has a greater id."""
     return spark.read.schema(COMPILED_FILE_SCHEMA).parquet(f"{folder}/compiled_files.parquet")
+
+
+def read_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that the datasets' builds found in the key columns of their models."""
+    return spark.read.schema(KEY_PROFILE_SCHEMA).parquet(f"{folder}/key_profiles.parquet")

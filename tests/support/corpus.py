@@ -46,7 +46,10 @@ def write_odd_corpus(folder, seed=3):
     for rows in uploads.values():
         maker.shuffle(rows)
     registry = [*(name for name in DATASOURCES if name not in ("DS1", "ds23")), "ds0", "ds2", "silent"]
-    return write_tables(folder, registry, PHRASES + PHRASES[3:5], **uploads)
+    values = [None, " ", "0", "N/A", "007", "K1 ", "k1", *map(str, range(60))]
+    keys = ((owner, f"model.{owner}.{name}", column) for owner in DATASOURCES for name in NAMES for column in COLUMNS)
+    profiles = [(*key, maker.some(values, 9) or None) for key in keys for _ in range(maker.randint(0, 2))]
+    return write_tables(folder, registry, PHRASES + PHRASES[3:5], profiles=profiles, **uploads)
 
 
 def to_toml(value):

@@ -14,6 +14,8 @@ from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 
+from metamart.analytics.key_domains import PLACEHOLDERS
+from metamart.functions.text import BLANKS
 from metamart.schemas import MART_SCHEMAS, SERVED_NODES, SERVING_TABLES
 
 ARTIFACTS = ("manifest", "catalog", "descriptor")
@@ -550,3 +552,18 @@ class PlainCatalog:
                 sum(1 + widths[key] for key, node in tables.items() if href(name, node) is None),
                 *(len(entries(manifest, "sources")), len(feeding & entries(manifest, "sources").keys())),
             )
+
+    def match_entities_by_values(self):
+        profiled, domains = defaultdict(set), defaultdict(set)
+        for row in pq.read_table(f"{self.folder}/key_profiles.parquet").to_pylist():
+            values = (fold(value.strip(BLANKS)).lstrip("0") for value in row["key_values"] or [] if value)
+            profiled[row["datasource"], row["unique_id"], row["column_name"]].update(values)
+        for datasource, table, name, expr, _ in self.members("entities"):
+            if name is not None:
+                domains[name] |= profiled[datasource, table, expr] - set(PLACEHOLDERS)
+        widest_first = sorted(domains, key=lambda name: (-len(domains[name]), name))
+        for name, values in domains.items():
+            credited = Counter(next(other for other in widest_first if value in domains[other]) for value in values)
+            for shared, other in sorted((-count, other) for other, count in credited.items() if other != name)[:1]:
+                if -shared >= max(3, 0.2 * len(values) - 1e-9):
+                    yield name, other, len(values), len(domains[other]), -shared, -shared / len(values)

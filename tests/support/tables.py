@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metamart.sources.documents import ARTIFACTS
-from metamart.sources.uploads import COMPILED_FILE_SCHEMA, UPLOAD_SCHEMA
+from metamart.sources.uploads import COMPILED_FILE_SCHEMA, KEY_PROFILE_SCHEMA, UPLOAD_SCHEMA
 
 START = datetime(2025, 6, 1, tzinfo=UTC)
 UPLOAD_COLUMNS = to_arrow_schema(UPLOAD_SCHEMA)
@@ -34,7 +34,7 @@ def upload(datasource, body, minute=0, delay=0):
     }
 
 
-def write_tables(folder, registry=None, phrases=(), files=(), **uploads):
+def write_tables(folder, registry=None, phrases=(), files=(), profiles=(), **uploads):
     """Write the input tables and return the folder. By default, everyone who uploads is registered."""
     if registry is None:
         registry = sorted({row["datasource"] for rows in uploads.values() for row in rows})
@@ -45,6 +45,8 @@ def write_tables(folder, registry=None, phrases=(), files=(), **uploads):
     )
     compiled = [dict(zip(COMPILED_FILE_SCHEMA.names, (number, *file))) for number, file in enumerate(files)]
     tables["compiled_files"] = pa.Table.from_pylist(compiled, to_arrow_schema(COMPILED_FILE_SCHEMA))
+    profiled = [dict(zip(KEY_PROFILE_SCHEMA.names, profile)) for profile in profiles]
+    tables["key_profiles"] = pa.Table.from_pylist(profiled, to_arrow_schema(KEY_PROFILE_SCHEMA))
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

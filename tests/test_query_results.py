@@ -3,7 +3,8 @@
 import pytest
 
 from metamart.queries import all_queries, queries_with_sql
-from metamart.schemas import SERVING_TABLES
+from metamart.schemas import MART_SCHEMAS, SERVING_TABLES
+from metamart.sources.raw import RAW_TABLES
 from tests.support.plain import PlainCatalog, plain_catalog
 from tests.support.sql import run_sql
 from tests.support.tables import assert_rows, running_ahead
@@ -12,6 +13,10 @@ QUERIES = all_queries()
 WITH_SQL = queries_with_sql()
 WITH_LOOPS = sorted(name for name in QUERIES if name not in WITH_SQL and hasattr(PlainCatalog, name))
 ROWS_WITHOUT_INPUT = {
+    "build_from_raw_layer": [
+        *(("raw", name, 0, 0) for name in RAW_TABLES.values()),
+        *(("mart", name, 0, 0) for name in MART_SCHEMAS),
+    ],
     "license_rollup": [("total", "(all)", "(all)", 0, 0, 0)],
     "approx_distinct_columns": [("all", 0, 0, 0)],
     "publish_dry_run": [(place, 1, "delete", table.name, None, None) for place, table in enumerate(SERVING_TABLES, 1)],
