@@ -16,13 +16,22 @@ from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from metamart.distributed.ordering import number_within
 from metamart.llm.frames import broadcast_if_few, whole_text
-from metamart.llm.role_repair import START, Costs, Edit, Repair, cheapest_repairs, cheapest_route, closing, crossing_costs
+from metamart.llm.role_repair import (
+    START,
+    Costs,
+    Edit,
+    Repair,
+    cheapest_repairs,
+    cheapest_route,
+    closing,
+    crossing_costs,
+)
 from metamart.storage.scratch import materialize
 
 PART_TURNS = 1_000
@@ -45,6 +54,7 @@ _FORMATTED = pa.schema(
     }
 )
 _PARTS_PER_BATCH = 128
+_TURN_ORDER = ("no_turn", "turn", "no_role", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -71,29 +81,47 @@ def format_conversations(
             for first in range(0, len(batch), _PARTS_PER_BATCH):
                 rows = []
                 for part in batch.slice(first, _PARTS_PER_BATCH).to_pylist():
-                    cost, edits = repair(tuple(part["roles"]), part["entry"] or START, part["exit"])
+                    cost, edits = repair(tuple(part["roles"]), part["entry"], part["exit"])
                     rendered = _render(part["texts"], edits, template, part["part"] > 0, part["exit"] is None)
                     rows.append({"conv_id": part["conv_id"], "part": part["part"], "repair_cost": cost, **rendered})
                 yield pa.RecordBatch.from_pylist(rows, _FORMATTED)
 
-    parts = materialize(_parts(turns, part_turns))
-    seams = broadcast_if_few(materialize(_seams(parts, costs, part_turns)))
-    return parts.join(seams, ["conv_id", "part"], "left").mapInArrow(render, from_arrow_schema(_FORMATTED))
-
-
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """``(conv_id, part, roles, texts)`` with up to ``part_turns`` consecutive turns each."""
     role = F.lower(F.trim("role")).alias("role")
     rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
-    rows = rows.where("conv_id IS NOT NULL").replace(ROLE_ALIASES, subset="role").distinct()
-    rows = materialize(rows.withColumns({"no_turn": F.isnull("turn"), "no_role": F.isnull("role")}))
-    placed = number_within(rows, "conv_id", ["no_turn", "turn", "no_role", "role", "text"], "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    grouped = placed.groupBy("conv_id", F.expr(f"(place - 1) DIV {part_turns:d}").alias("part"))
-    return grouped.agg(in_order["role"].alias("roles"), in_order["text"].alias("texts"))
+    rows = rows.where("conv_id IS NOT NULL").replace(ROLE_ALIASES, subset="role")
+    rows = rows.withColumns({"no_turn": F.isnull("turn"), "no_role": F.isnull("role")})
+    return _parts(rows, costs, part_turns).mapInArrow(render, from_arrow_schema(_FORMATTED))
+
+
+def _parts(rows: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
+    """``(conv_id, part, roles, texts, entry, exit)`` with up to ``part_turns`` consecutive turns each.
+
+    A count of the ids alone tells which conversations fit into one part. Their texts are shuffled once and not stored.
+    """
+
+    def in_order(turns: Column) -> tuple[Column, Column]:
+        return F.sort_array(turns)["role"].alias("roles"), F.sort_array(turns)["text"].alias("texts")
+
+    def whole(short: DataFrame) -> DataFrame:
+        ends = F.lit(START).alias("entry"), F.lit(None).cast("string").alias("exit")
+        first = F.lit(0).cast("long").alias("part")
+        return short.groupBy("conv_id").agg(first, *in_order(F.collect_set(F.struct(*_TURN_ORDER))), *ends)
+
+    long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    if long_ids.isEmpty():
+        return whole(rows)
+    long_ids = broadcast_if_few(long_ids)
+    long = materialize(rows.join(long_ids, "conv_id", "left_semi").distinct())
+    cut = materialize(
+        number_within(long, "conv_id", _TURN_ORDER, "place")
+        .groupBy("conv_id", F.expr(f"(place - 1) DIV {part_turns:d}").alias("part"))
+        .agg(*in_order(F.collect_list(F.struct("place", "role", "text"))))
+    )
+    seams = broadcast_if_few(materialize(_seams(cut, costs)))
+    return whole(rows.join(long_ids, "conv_id", "left_anti")).unionByName(cut.join(seams, ["conv_id", "part"]))
 
 
-def _seams(parts: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
+def _seams(parts: DataFrame, costs: Costs) -> DataFrame:
     """``(conv_id, part, entry, exit)``: the states around each part of a long conversation. The last exit is null."""
 
     def cross(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +137,7 @@ def _seams(parts: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
                 yield pa.record_batch({**keys, "entry": entries, "exit": pa.array(exits, pa.string())})
 
     return (
-        parts.where((F.col("part") > 0) | (F.size("roles") == part_turns))
-        .select("conv_id", "part", "roles")
+        parts.select("conv_id", "part", "roles")
         .mapInArrow(cross, "conv_id long, part long, crossing array<long>")
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("part", "crossing")))["crossing"].alias("crossings"))
