@@ -20,6 +20,7 @@ from metamart.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STEPS_PER_CHECKPOINT = 4
+_EDGES_AT_ONCE = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,14 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each iteration every vertex merges into the one with the least hash that it is seen to be connected to. Direct
     neighbours alone make the graph shrink by a constant factor, even if it is one long chain (Boegeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Following the edges within each batch as well saves most
+    Todor, "In-database connected component analysis", 2020). Following the edges within each task as well saves most
     of the late iterations.
     """
     merges = []
     edges = materialize(edges.select("src", "dst").distinct())
-    while not merges or not edges.isEmpty():
+    while (remaining := edges.count()) or not merges:
         hashes = {f"{end}_hash": F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")}
-        offers = edges.withColumns(hashes).mapInArrow(_local_leaders, "vertex string, hash long, leader string")
+        shares = edges.coalesce(remaining // _EDGES_AT_ONCE + 1)
+        offers = shares.withColumns(hashes).mapInArrow(_local_leaders, "vertex string, hash long, leader string")
         best_offer = F.min_by("leader", F.struct("hash", "leader"))
         merged = materialize(offers.groupBy("vertex").agg(best_offer.alias("component")))
         merges.append(merged)
@@ -84,15 +86,15 @@ def page_rank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, dampi
 
 
 def _local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each vertex of a batch of edges, the least ``(hash, vertex)`` that those edges connect it to."""
-    for batch in batches:
-        src, dst, src_hash, dst_hash = (column.to_pylist() for column in batch.columns)
+    """For each vertex of a bounded number of edges, the least ``(hash, vertex)`` that those edges connect it to."""
+    edges = (edge for batch in batches for edge in zip(*(column.to_pylist() for column in batch.columns)))
+    for some in batched(edges, _EDGES_AT_ONCE):
         above: dict[tuple, tuple] = {}
-        for ends in zip(zip(src_hash, src), zip(dst_hash, dst)):
-            lesser, greater = sorted(_root(above, end) for end in ends)
+        for src, dst, src_hash, dst_hash in some:
+            lesser, greater = sorted((_root(above, (src_hash, src)), _root(above, (dst_hash, dst))))
             above[greater] = lesser
-        if found := [(vertex[1], *_root(above, vertex)) for vertex in above]:
-            yield pa.record_batch(list(zip(*found)), names=["vertex", "hash", "leader"])
+        found = [(vertex[1], *_root(above, vertex)) for vertex in above]
+        yield pa.record_batch(list(zip(*found)), names=["vertex", "hash", "leader"])
 
 
 def _root(above: dict[tuple, tuple], vertex: tuple) -> tuple:

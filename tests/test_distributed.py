@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from metamart.distributed import walks
+from metamart.distributed import graph, walks
 from metamart.distributed.graph import connected_components, page_rank
 from metamart.distributed.joins import tiled_join
 from metamart.distributed.ordering import (
@@ -89,9 +89,9 @@ def test_the_last_row_of_a_key_survives_whole_and_nulls_come_last(spark):
     assert_rows(last_per_key(rows, "k", ["a", "b"]), [("k", None, 2), ("j", "a", 3)])
 
 
-@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, settings, edges_per_batch):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)})
+@pytest.mark.parametrize("edges_at_once", [2, 10_000])
+def test_components_of_a_chain_a_star_and_random_edges(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(graph, "_EDGES_AT_ONCE", edges_at_once)
     edges = chain(40) + [("hub", f"s{n}") for n in range(60)] + random_edges(2, 60, 35)
     both_ways = edges + [edge[::-1] for edge in edges]
     found = defaultdict(set)
