@@ -48,11 +48,15 @@ def fold(name: str) -> str:
     return name.translate(_FOLD)
 
 
+def relation_of(table: dict) -> Relation | None:
+    return None if table["target_id"] is None else (table["target_datasource"], table["target_id"])
+
+
 class ColumnFlow:
-    """The ``items`` and ``tables`` of one model, as dicts. A table knows its relation's ``column_names``."""
+    """The ``items`` and ``tables`` of one model, as dicts, and the folded column names ``known`` for each relation."""
 
-    def __init__(self, items: list[dict], tables: list[dict]):
-        self._known = {_relation(table): set(table["column_names"] or ()) for table in tables}
+    def __init__(self, items: list[dict], tables: list[dict], known: dict[Relation, set[str]]):
+        self._known = known
         self._tables, self._shapes = defaultdict(list), {}
         blocks = defaultdict(lambda: defaultdict(list))
         for table in tables:
@@ -100,7 +104,7 @@ class ColumnFlow:
         return shape
 
     def _table_shape(self, table: dict) -> Shape:
-        shape = [Star((_relation(table),))] if table["inner_block"] is None else self._shape(table["inner_block"])
+        shape = [Star((relation_of(table),))] if table["inner_block"] is None else self._shape(table["inner_block"])
         renamed, placed = table["renamed"] or [], _placed(shape)
         columns = [Item(name, shape[place].reads if place < placed else _UNKNOWN) for place, name in enumerate(renamed)]
         return columns + shape[min(len(renamed), placed) :]
@@ -133,10 +137,6 @@ class ColumnFlow:
         return [_united(part, lower[place] if place < matched else None) for place, part in enumerate(upper)]
 
 
-def _relation(table: dict) -> Relation | None:
-    return None if table["target_id"] is None else (table["target_datasource"], table["target_id"])
-
-
 def _placed(shape: Shape) -> int:
     """How many columns have a known position: those before the first star."""
     return next((place for place, part in enumerate(shape) if isinstance(part, Star)), len(shape))

@@ -1,7 +1,7 @@
 """Column-level lineage, read from the models' SQL.
 
 Spark outlines every query and resolves its table names by joins. What is left is a graph walk within each dataset, on a
-row that is no larger than that dataset's SQL. The walk emits only the ends of each trail.
+row that grows only with that dataset's SQL and the tables that it names. The walk emits only the ends of each trail.
 """
 
 import sys
@@ -53,7 +53,8 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: Dat
     known = materialize(_known_columns(relations, catalogs))
     sql = SqlOutline(node_sql(nodes, compiled_files))
     names = known.groupBy(*NODE_KEY).agg(F.collect_list("column")).toDF(*_TARGET, "column_names")
-    tables = lookup_join(_resolved(materialize(sql.tables()), relations, outlines), names, _TARGET, "left")
+    tables = materialize(_resolved(materialize(sql.tables()), relations, outlines))
+    held = lookup_join(tables.select("datasource", *_TARGET).distinct(), names, _TARGET).groupBy("datasource")
 
     published = F.when(F.expr(IS_PUBLISHED_MODEL), F.col("column_names")).alias("published")
     models = nodes.select(*NODE_KEY, published).join(sql.verdicts(), NODE_KEY, "left")
@@ -61,6 +62,7 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: Dat
         in_order = F.sort_array(F.collect_list(F.struct("segment", *parts.drop(*NODE_KEY, "segment").columns)))
         models = models.join(parts.groupBy(*NODE_KEY).agg(in_order.alias(name)), NODE_KEY, "left")
     datasets = models.groupBy("datasource").agg(F.collect_list(F.struct(*models.drop("datasource").columns)))
+    datasets = datasets.join(held.agg(F.collect_list(F.struct(*names.columns)).alias("held")), "datasource", "left")
     databases = sources.select(*NODE_KEY, "database").toDF(*_ORIGIN, "source_database")
     return (
         walks.per_dataset(datasets, _trails, _TRAIL_ENDS)
@@ -109,11 +111,12 @@ def _resolved(tables: DataFrame, relations: DataFrame, outlines: DataFrame) -> D
     return resolved.withColumns(dict(zip(_TARGET, (owner, F.coalesce("own_id", "target_id"))))).drop("own_id", "path")
 
 
-def _trails(datasource: str, listed: list[dict]) -> Iterator[tuple]:
+def _trails(datasource: str, listed: list[dict], held: list[dict] | None) -> Iterator[tuple]:
     """A breadth-first search from each published column. A relation of the dataset that is no node is a source."""
     nodes = {node["unique_id"]: node for node in listed}
+    known = {column_flow.relation_of(entry): set(entry["column_names"]) for entry in held or ()}
     flows = {
-        key: column_flow.ColumnFlow(node["items"] or [], node["tables"] or [])
+        key: column_flow.ColumnFlow(node["items"] or [], node["tables"] or [], known)
         for key, node in nodes.items()
         if node["is_valid"]
     }
