@@ -31,31 +31,25 @@ _STRICT_JSON = {
 def parse_object(body: Column, sections: Sequence[str] = (), name: Column | None = None) -> Column:
     """The VARIANT of a text that is exactly one JSON object, else null.
 
-    Spark stops reading after the first JSON value and would accept ``{...} junk``. So the text is read as the first
-    element of an array whose second holds the text's own hash, which the text cannot imitate.
+    Spark stops reading after the first JSON value and would accept ``{...} junk``. So one more key is put before the
+    text's last brace: the text was a single object exactly if that key turns up at the top level. The key is the hash
+    of the text, which the text cannot hold itself.
 
     If Spark's VARIANT parser gives up on a valid object, as it does on very long strings, just the top-level
     ``sections`` are streamed out of it. If even those are too large, the job fails with the document's ``name``.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    opens_object = F.substring_index(body, "{", 1).rlike(r"\A[ \t\r\n]*\z")
-
-    def opened(pair: Column) -> Column:
-        is_sealed = F.try_variant_get(pair, "$[1].seal", "string") == seal
-        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", "variant"))
+    seal, tail = F.hex(F.xxhash64(body)), F.substring_index(body, "}", -1)
+    head = F.substring(body.cast("binary"), 1, F.octet_length(body) - F.octet_length(tail) - 1).cast("string")
+    unparsed = F.when(head.rlike(r"\A[ \t\r\n]*\{[ \t\r\n]*\z"), F.parse_json(F.lit("{}")))
+    if sections:
+        unparsed = unparsed.otherwise(_streamed_sections(body, seal, sections, name))
 
-    def held(found: Column) -> Column:
-        too_large = F.raise_error(F.concat_ws(" ", F.lit("a valid document is too large to hold:"), name))
-        kept = F.when(found["_rest"].isNull(), F.to_variant_object(found.dropFields("_rest")))
-        return kept.when(F.octet_length(body) >= _LARGE_BYTES, too_large)
+    def whole(document: Column) -> Column:
+        is_sealed = F.try_variant_get(document, F.concat(F.lit("$."), seal), "boolean")
+        return F.when(document.isNull(), unparsed).when(is_sealed, document)
 
-    document = F.transform(F.array(F.try_parse_json(sealed)), opened)[0]
-    if sections:
-        is_valid = F.get(F.from_json(sealed, "array<struct<seal:string>>", _STRICT_JSON), 1)["seal"] == seal
-        streamed = F.from_json(body, ", ".join([*(f"{key} variant" for key in sections), "_rest string"]), _STRICT_JSON)
-        document = F.coalesce(document, F.when(is_valid, F.transform(F.array(streamed), held)[0]))
-    return F.when(opens_object, document)
+    marked = F.try_parse_json(F.concat(head, F.lit(',"'), seal, F.lit('":true}')))
+    return F.when(tail.rlike(r"\A[ \t\r\n]*\z"), F.transform(F.array(marked), whole)[0])
 
 
 def get(value: Column | str, path: str = "", as_type: str = "string") -> Column:
@@ -161,3 +155,17 @@ class Record:
         value = item[field.top_key]
         already_cast = not field.subpath and self._key_types[field.top_key] == field.as_type
         return value if already_cast else get(value, field.subpath, field.as_type)
+
+
+def _streamed_sections(body: Column, seal: Column, sections: Sequence[str], name: Column) -> Column:
+    """A first pass only skips through the text, as the element of an array before one that holds the seal."""
+
+    def held(found: Column) -> Column:
+        too_large = F.raise_error(F.concat_ws(" ", F.lit("a valid document is too large to hold:"), name))
+        kept = F.when(found["_rest"].isNull(), F.to_variant_object(found.dropFields("_rest")))
+        return kept.when(F.octet_length(body) >= _LARGE_BYTES, too_large)
+
+    pair = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    is_valid = F.get(F.from_json(pair, "array<struct<seal:string>>", _STRICT_JSON), 1)["seal"] == seal
+    streamed = F.from_json(body, ", ".join([*(f"{key} variant" for key in sections), "_rest string"]), _STRICT_JSON)
+    return F.when(is_valid, F.transform(F.array(streamed), held)[0])

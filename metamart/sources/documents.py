@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.functions.toml import toml_to_json
@@ -24,24 +24,17 @@ SECTIONS = {
     CATALOG: ("nodes", "sources"),
 }
 _DOCUMENTS_PER_PARTITION = 2000
+_STATE = """
+    case when body is null then 'deleted' when body = '' then 'empty'
+    when document is null then 'unreadable' else 'ok' end
+"""
 
 
 def parse_bodies(files: DataFrame, artifact: str) -> DataFrame:
     """Add ``document``, the parsed ``body`` or null, and ``state``: 'deleted', 'empty', 'unreadable' or 'ok'."""
-    body = F.col("body")
-    if artifact == DESCRIPTOR:
-        document = F.try_parse_json(toml_to_json(body))
-    else:
-        name = F.concat(F.lit(f"the {artifact} of "), "datasource")
-        document = parse_object(body, sorted({*SECTIONS[artifact], "metadata"}), name)
-    state = (
-        F.when(body.isNull(), "deleted")
-        .when(body == "", "empty")
-        .when(F.isnull("document"), "unreadable")
-        .otherwise("ok")
-    )
+    document = F.try_parse_json(toml_to_json(F.col("body"))) if artifact == DESCRIPTOR else _json_document(artifact)
     # Filters are copied below a projection but not below a generator, so this way each body is parsed only once.
-    return files.withColumn("document", F.explode(F.array(document))).withColumn("state", state)
+    return files.withColumn("document", F.explode(F.array(document))).withColumn("state", F.expr(_STATE))
 
 
 def readable(files: DataFrame, artifact: str) -> DataFrame:
@@ -117,3 +110,10 @@ class Documents:
         finally:
             for parsed in ours:
                 parsed.unpersist()
+
+
+@cache
+def _json_document(artifact: str) -> Column:
+    """Nearly every plan holds this expression, which takes hundreds of calls into the JVM to build."""
+    name = F.concat(F.lit(f"the {artifact} of "), "datasource")
+    return parse_object(F.col("body"), sorted({*SECTIONS[artifact], "metadata"}), name)
