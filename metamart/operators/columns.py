@@ -118,11 +118,12 @@ def indexed_columns(
     """
     matched = matched_columns(manifests, catalogs, ["data_type", *declared], ["catalog_type", "catalog_index"], of_node)
     typed = materialize(matched.withColumn("data_type", best_known_type()).drop("catalog_type"))
-    lacking = typed.where("catalog_index is null")
-    # Only the keys of the node ids that need a place are sorted, and only the rows without an index are joined to them.
-    rivals = typed.select(*COLUMN_KEY).join(lacking.select("unique_id").distinct(), "unique_id", "left_semi")
-    places = number_within(rivals, "unique_id", ["column_name", "datasource"], "place")
-    placed = lacking.join(places, COLUMN_KEY).withColumn("catalog_index", F.col("place").cast("int")).drop("place")
+    # Only the node ids that need a place are sorted. Of their other columns, only the keys take part.
+    lacks_index = F.isnull("catalog_index")
+    rivals = typed.join(typed.where(lacks_index).select("unique_id"), "unique_id", "left_semi")
+    keyed = rivals.select(*COLUMN_KEY, F.when(lacks_index, F.struct("*")).alias("row"))
+    numbered = number_within(keyed, "unique_id", ["column_name", "datasource"], "place").where("row is not null")
+    placed = numbered.select(F.inline(F.array(F.col("row").withField("catalog_index", F.col("place").cast("int")))))
     indexed = typed.where("catalog_index is not null").unionByName(placed)
     return indexed.withColumnRenamed("catalog_index", "column_index")
 

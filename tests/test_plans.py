@@ -69,9 +69,11 @@ def test_only_the_history_of_unusable_documents_is_parsed(spark, odd_tables, pla
     assert plan.index("Join type: LeftSemi") < plan.index("xxhash64(body")
 
 
-def test_only_the_keys_of_columns_are_sorted_for_their_place(spark, odd_tables, plan_of):
-    [window] = re.findall(r"\) Window\nInput \[\d+\]: \[(.*)\]", plan_of(QUERIES["mart_columns"](spark, odd_tables)))
-    assert set(re.findall(r"(\w+)#", window)) == {"datasource", "unique_id", "column_name"}
+def test_only_columns_without_an_index_are_sorted_whole(spark, odd_tables, plan_of):
+    plan = plan_of(QUERIES["mart_columns"](spark, odd_tables))
+    [window] = re.findall(r"\) Window\nInput \[\d+\]: \[(.*)\]", plan)
+    assert set(re.findall(r"(\w+)#", window)) == {"datasource", "unique_id", "column_name", "row"}
+    assert plan.index("Join type: LeftSemi") < plan.index(") Window") and "CASE WHEN isnull(catalog_index" in plan
 
 
 def test_superseded_bodies_are_dropped_before_the_shuffle(spark, odd_tables, plan_of):
