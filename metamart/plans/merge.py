@@ -56,19 +56,24 @@ class MergedMart(ABC):
         arrived = uploads.where(F.col("artifact").isin(*self.artifacts)).select(*_LATEST_SCHEMA.names)
         # Finding what changed takes only the positions, so no body is read until some dataset has advanced.
         both = known.withColumn("is_known", F.lit(True)).union(arrived.withColumn("is_known", F.lit(False)))
-        last = F.max(F.struct(upload_position(), "is_known")).alias("last")
-        advanced = both.groupBy("datasource", "artifact").agg(last).where("not last.is_known")
-        delisted = known.select("datasource").join(registry, "datasource", "left_anti")
-        changed = materialize(scope_to_registry(advanced.select("datasource"), registry).union(delisted).distinct())
-        if not changed.isEmpty():
-            # Where one document is all there is to a dataset, the new upload is enough and no body need be kept.
-            keeps_bodies = len(self.artifacts) > 1
-            candidates = arrived.union(known.join(changed, "datasource", "left_semi")) if keeps_bodies else arrived
-            of_changed = latest_uploads(candidates, "artifact").join(changed, "datasource", "left_semi")
-            latest = materialize(scope_to_registry(of_changed, registry))
-            self._redo(changed, latest)
-            recorded = latest if keeps_bodies else latest.withColumn("body", F.lit(None).cast("string"))
-            self._latest.merge(recorded, remove=changed)
+        last = F.struct(upload_position(), "is_known")
+        lasts = (F.max(F.when(F.col("artifact") == artifact, last))["is_known"] for artifact in self.artifacts)
+        advanced = both.groupBy("datasource").agg(F.array_min(F.array(*lasts)).alias("is_known")).where("not is_known")
+        delisted = known.select("datasource").join(registry, "datasource", "left_anti").distinct()
+        changed = materialize(scope_to_registry(advanced.select("datasource"), registry).union(delisted))
+        if changed.isEmpty():
+            return changed
+
+        def latest_of(rows: DataFrame) -> DataFrame:
+            return scope_to_registry(latest_uploads(rows, "artifact"), scope_to_registry(changed, registry))
+
+        if len(self.artifacts) == 1:
+            # The new upload is all there is to its dataset, so no body need be kept.
+            latest, recorded = latest_of(arrived), latest_of(arrived.withColumn("body", F.lit(None).cast("string")))
+        else:
+            latest = recorded = materialize(latest_of(known.union(arrived)))
+        self._redo(changed, latest)
+        self._latest.merge(recorded, remove=changed)
         return changed
 
     @abstractmethod
