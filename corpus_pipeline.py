@@ -35,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and bring ``n_chars`` up to date. All documents stay."""
     redacted = redact_secrets(docs, train_randomness_model(bootstrap_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
