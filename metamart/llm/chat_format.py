@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from metamart.distributed.ordering import number_within
-from metamart.llm.frames import broadcast_if_few, whole_text
+from metamart.llm.frames import broadcast_if_small, whole_text
 from metamart.llm.role_repair import (
     START,
     Costs,
@@ -110,14 +110,14 @@ def _parts(rows: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
     long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
     if long_ids.isEmpty():
         return whole(rows)
-    long_ids = broadcast_if_few(long_ids)
+    long_ids = broadcast_if_small(long_ids)
     long = materialize(rows.join(long_ids, "conv_id", "left_semi").distinct())
     cut = materialize(
         number_within(long, "conv_id", _TURN_ORDER, "place")
         .groupBy("conv_id", F.expr(f"(place - 1) DIV {part_turns:d}").alias("part"))
         .agg(*in_order(F.collect_list(F.struct("place", "role", "text"))))
     )
-    seams = broadcast_if_few(materialize(_seams(cut, costs)))
+    seams = broadcast_if_small(materialize(_seams(cut, costs)))
     return whole(rows.join(long_ids, "conv_id", "left_anti")).unionByName(cut.join(seams, ["conv_id", "part"]))
 
 

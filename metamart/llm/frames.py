@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _SAMPLE_SLOTS = 1 << 40
 
@@ -20,9 +20,10 @@ def texts(documents: DataFrame, *others: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Narrow rows to join to a corpus. If a count shows them to be few, a broadcast spares the texts a shuffle."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Rows to join to a corpus. If they measure small even as JSON, a broadcast spares the texts a shuffle."""
+    [size] = rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def text_key() -> Column:
@@ -37,7 +38,7 @@ def join_on_text(rows: DataFrame, key: Column, marks: DataFrame, how: str) -> Da
     """
     packed = rows.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), key.alias("row_key"))
     same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
-    joined = packed.join(broadcast_if_few(marks), same, how)
+    joined = packed.join(broadcast_if_small(marks), same, how)
     return joined.select("row.*", *joined.drop(*packed.columns, "doc_id", "text_key").columns)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from metamart.distributed.joins import lookup_join
 from metamart.llm.characters import Characters, run_heads, span_hasher, tally, text_chunks
-from metamart.llm.frames import binary_labels, broadcast_if_few, texts
+from metamart.llm.frames import binary_labels, broadcast_if_small, texts
 from metamart.storage.scratch import materialize
 
 MAX_TERMS = 100_000
@@ -83,7 +83,7 @@ def train_lexicon(documents: DataFrame, labels: DataFrame, max_terms: int = MAX_
     A word counts once per document, and a family of near copies counts as one document. A stem stands for words that
     were not seen, so its most frequent toxic word is left out of its count. Without both labels the lexicon is empty.
     """
-    weighted = texts(documents).join(broadcast_if_few(_family_weights(documents, labels)), "doc_id")
+    weighted = texts(documents).join(broadcast_if_small(_family_weights(documents, labels)), "doc_id")
     partial = weighted.mapInArrow(_count_words, "term string, toxic double, clean double")
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words = materialize(partial.groupBy("term").agg(*sums))
@@ -203,7 +203,7 @@ def _fit_logistic(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, f
 
 def _family_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, toxic, clean)``: one over the size of the document's family, in the column of its label."""
-    labelled = texts(documents).join(broadcast_if_few(labels), "doc_id")
+    labelled = texts(documents).join(broadcast_if_small(labels), "doc_id")
     members = materialize(labelled.mapInArrow(_families, "doc_id long, label int, family long"))
     weight = 1 / F.col("count")
     return (

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from metamart.distributed.joins import lookup_join
 from metamart.llm.characters import text_chunks
-from metamart.llm.frames import broadcast_if_few
+from metamart.llm.frames import broadcast_if_small
 from metamart.llm.warc_records import pack_record, split_message, unpack_records
 from metamart.storage.filesystem import Folder
 from metamart.storage.scratch import materialize
@@ -72,7 +72,7 @@ def write_archives(
         text.alias("text"),
         F.sha2(text, 256).alias("digest"),
     )
-    planned = captures.join(broadcast_if_few(_revisits(captures)), ["page_id", "digest"], "left")
+    planned = captures.join(broadcast_if_small(_revisits(captures)), ["page_id", "digest"], "left")
     uri = Folder(spark, f"{folder}/archives").arrow_uri()
     manifest = planned.mapInArrow(lambda batches: _write(batches, uri, max_archive_bytes), _MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")

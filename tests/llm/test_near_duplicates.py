@@ -60,7 +60,7 @@ def test_occurrences_turn_multiset_overlap_into_set_overlap():
 
 def test_classes_equal_those_of_all_pairs(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(1)
     original, template, boilerplate, chain = prose(rng, 150), prose(rng, 100), prose(rng, 90), [prose(rng, 100)]
     for _ in range(25):
