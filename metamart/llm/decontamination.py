@@ -12,18 +12,21 @@ Repeated items count once. Every document row gets its own result, repeated rows
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from metamart.functions.collections import or_no_elements
 from metamart.llm.characters import Characters, expand, offsets_of, text_chunks
 from metamart.llm.edit_distance import best_match, best_matches
-from metamart.llm.frames import drop_marked, join_on_text, text_key, texts, whole_text
+from metamart.llm.frames import join_on_text, text_key, texts, whole_text
 from metamart.storage.scratch import materialize
 
 ERROR_RATE = 0.1
@@ -36,7 +39,6 @@ _WORD_BITS = 64
 _HITS_AT_ONCE = 8_192
 _SCAN_BYTES = 1 << 20
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
-_SCHEMA = "doc_id long, text_key binary, matches array<struct<item_id: long, distance: int>>"
 
 
 def find_contamination(
@@ -47,17 +49,15 @@ def find_contamination(
     An item of n characters may have ``floor(error_rate * n)`` errors. The ``(item_id, text)`` rows of the benchmark go
     to the tasks in blocks of about ``block_characters``, with one pass over the corpus for each.
     """
-    found = _contaminated(documents, benchmark, error_rate, block_characters)
-    keys = texts(documents).select("doc_id", text_key().alias("text_key"))
-    matches = F.coalesce("matches", F.array()).alias("matches")
-    return join_on_text(keys, F.col("text_key"), found, "left").select("doc_id", matches)
+    matched = _matched(documents.select("doc_id", "text"), benchmark, error_rate, block_characters)
+    return matched.select("document.doc_id", F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_characters: int = BLOCK_CHARACTERS
 ) -> DataFrame:
     """The rows that hold no item, with all their columns."""
-    return drop_marked(documents, _contaminated(documents, benchmark, error_rate, block_characters))
+    return _matched(documents, benchmark, error_rate, block_characters).where("size(matches) = 0").select("document.*")
 
 
 class ItemMatcher:
@@ -129,35 +129,41 @@ class ItemMatcher:
             yield from zip(end[near].tolist(), group[near].tolist(), origin[near].tolist())
 
 
-def _contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float, block_characters: int) -> DataFrame:
-    """One ``(doc_id, text_key, matches)`` for each contaminated document."""
+def _matched(documents: DataFrame, benchmark: DataFrame, error_rate: float, block_characters: int) -> DataFrame:
+    """Each row as the struct ``document``, with its ``matches``.
+
+    The first block of items is matched in passing, so a benchmark of one block causes no join and no shuffle. The hits
+    of any further blocks are stored first and joined to the rows.
+    """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below one half")
-    corpus, found = texts(documents, text_key().alias("text_key")), None
-    for items in _blocks(benchmark, block_characters):
-        of_block = materialize(corpus.mapInArrow(lambda rows, items=items: _scan(rows, items, error_rate), _SCHEMA))
-        found = of_block if found is None else found.union(of_block)
-    distinct = found.select("doc_id", "text_key", F.inline("matches")).groupBy("doc_id", "text_key", "item_id")
-    nearest = distinct.agg(F.min("distance").alias("distance")).groupBy("doc_id", "text_key")
-    return materialize(nearest.agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("matches")))
-
-
-def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct items, dealt by hash into at least one block, and fetched one block at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    total = items.distinct().agg(F.sum(F.length("text") + MIN_ITEM_LENGTH)).first()[0] or 1
-    count = math.ceil(total / block_characters)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        yield [tuple(row) for row in block.distinct().collect()]
-
-
-def _scan(batches: Iterable[pa.RecordBatch], items: list, error_rate: float) -> Iterator[pa.RecordBatch]:
-    matcher = ItemMatcher(items, error_rate)
-    for chunk in text_chunks(batches, _SCAN_BYTES):
-        if found := matcher.search(chunk["text"]):
-            keys = chunk.select(["doc_id", "text_key"]).take(list(found))
-            yield keys.append_column("matches", pa.array(list(found.values()), _MATCHES))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.length("text") + MIN_ITEM_LENGTH)).first()[0] or 1) / block_characters)
+
+    def matches_of(block: int) -> Column:
+        of_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        # No filter is pushed through a generator, so that each text is searched once.
+        return F.explode(F.array(_searcher(list(map(tuple, of_block.collect())), error_rate)("text"))).alias("matches")
+
+    rows = texts(documents, F.struct("*").alias("document"))
+    if blocks == 1:
+        return rows.select("document", matches_of(0))
+    passes = (rows.select("doc_id", text_key().alias("text_key"), matches_of(block)) for block in range(1, blocks))
+    hits = reduce(DataFrame.union, (materialize(found.withColumn("matches", F.explode("matches"))) for found in passes))
+    further = materialize(hits.groupBy("doc_id", "text_key").agg(F.collect_set("matches").alias("further")))
+    joined = join_on_text(rows, text_key(), further, "left").select("document", "further", matches_of(0))
+    return joined.select("document", F.concat("matches", or_no_elements("further")).alias("matches"))
+
+
+def _searcher(items: list[tuple[int | None, str]], error_rate: float) -> Callable[[str], Column]:
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = ItemMatcher(items, error_rate)
+        for chunk in text_chunks((pa.record_batch({"text": column}) for column in columns), _SCAN_BYTES):
+            found = matcher.search(chunk["text"])
+            yield pa.array([found.get(number, []) for number in range(len(chunk))], _MATCHES)
+
+    return search
 
 
 def _normalise(column: pa.Array) -> tuple[np.ndarray, str, list[int]]:
