@@ -24,7 +24,7 @@ RULES = {
     "repeated_windows": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "100 * n_symbols > 25 * n_words",
     "mostly_capitals": "100 * n_capitals > 50 * word_chars",
-    "few_letters": "100 * n_non_letters > 50 * word_chars",
+    "few_letters": "100 * n_non_letters > 70 * word_chars",
     "stuttering": "100 * n_echo_words > 30 * n_words",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 12 * n_words",

@@ -56,6 +56,7 @@ def cases():
         (" ".join(prose(rng, 4).replace(" ", "") for _ in range(20)), {"odd_word_length"}),
         ("\n".join(f"- {prose(rng, 9)}" for _ in range(6)), {"mostly_bullets"}),
         ("\n".join(f"- {prose(rng, 9)}... " for _ in range(6)), {"mostly_bullets", "trailing_ellipses"}),
+        ("Do ring us on +1 (555) 010-0199 or at 203.0.113.250 as of 2025-01-01.", set()),
         (prose(rng, 5).upper(), {"too_few_words", "mostly_capitals"}),
     ]
 
