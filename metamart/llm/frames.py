@@ -42,11 +42,6 @@ def join_on_text(rows: DataFrame, key: Column, marks: DataFrame, how: str) -> Da
     return joined.select("row.*", *joined.drop(*packed.columns, "doc_id", "text_key").columns)
 
 
-def drop_marked(documents: DataFrame, marks: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that are not among the stored ``(doc_id, text_key)`` rows."""
-    return join_on_text(documents, text_key(), marks.select("doc_id", "text_key"), "left_anti")
-
-
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``(doc_id, label)`` per document. Rows with a null or a label other than 0 and 1 go, and 1 wins over 0."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))

@@ -26,7 +26,7 @@ from metamart.distributed.graph import connected_components
 from metamart.distributed.joins import lookup_join, tiled_join
 from metamart.llm.bag_minhash import band_keys, occurrences, shingle_bags, signatures
 from metamart.llm.characters import lists, text_chunks
-from metamart.llm.frames import drop_marked, join_on_text, text_key, texts
+from metamart.llm.frames import broadcast_if_small, join_on_text, text_key, texts
 from metamart.storage.scratch import materialize, materialize_result
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
@@ -48,16 +48,13 @@ class Similarity:
 
 def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, class_id, class_size)`` for every row. A class is named by its least ``doc_id``."""
-    return _classes(documents, similarity).select("doc_id", "class_id", "class_size")
+    return materialize_result(lambda: _classes(documents, similarity).select("doc_id", "class_id", "class_size"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the least ``doc_id``, with all its columns."""
-    is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))
-    grouped = _classes(documents, similarity).where("class_size > 1").groupBy("doc_id", "text_key")
-    marks = grouped.agg(F.bool_or(is_first).alias("is_first"), F.count("*").alias("rows"))
-    marks = materialize(marks.where("NOT is_first OR rows > 1"))
-    kept, repeated = drop_marked(documents, marks), marks.where("is_first").select("doc_id", "text_key")
+    marks = materialize_result(lambda: _surplus(_classes(documents, similarity)))
+    kept, repeated = join_on_text(documents, text_key(), marks, "left_anti"), marks.where("is_first")
     if repeated.isEmpty():
         return kept
     ties = join_on_text(documents, text_key(), repeated, "left_semi")
@@ -65,12 +62,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.union(ties.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
-def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored class of every row. The sketches and shingles, which are far larger, do not outlive the call."""
-    return materialize_result(lambda: _assign_classes(texts(documents, text_key().alias("text_key")), similarity))
+def _surplus(classes: DataFrame) -> DataFrame:
+    """The documents that are not the first of their class, and those that are but stand in several rows."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))
+    documents = classes.where("class_size > 1").groupBy("doc_id", "text_key")
+    marks = documents.agg(F.bool_or(is_first).alias("is_first"), F.count("*").alias("rows"))
+    return marks.where("NOT is_first OR rows > 1")
 
 
-def _assign_classes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    corpus = texts(documents, text_key().alias("text_key"))
     schema = "doc_id long, text_key binary, size long, buckets array<long>"
     sketches = materialize(corpus.mapInArrow(lambda batches: _sketch(batches, similarity), schema))
     distinct = materialize(
@@ -103,31 +104,36 @@ def _links(corpus: DataFrame, distinct: DataFrame, similarity: Similarity) -> Da
     wanted = materialize(distinct.join(members, "node", "left_semi").select("doc_id", "text_key", "node"))
     candidates = join_on_text(corpus, F.col("text_key"), wanted, "inner").select("node", "text").distinct()
     bags = materialize(candidates.mapInArrow(lambda rows: _bags(rows, similarity), "node long, bag array<long>"))
-
-    size, other_size = F.col("size"), F.col("other_size")
-    spokes = members.where("node != other").where(similarity.reached(F.least(size, other_size), size, other_size))
-    stars = materialize(_verified(spokes.select("node", "other", "centrality").distinct(), bags, similarity))
+    stars = materialize(_verified(_spokes(members, similarity), bags, similarity))
 
     # Texts of one camp are known to be connected: it is named by the most central leader that they match.
     camps = stars.groupBy("node").agg(F.max_by("other", F.struct("centrality", "other")).alias("camp"))
     placed = members.join(camps, "node", "left").select("bucket", "node", F.coalesce("camp", "node").alias("camp"))
     divided = placed.groupBy("bucket").agg(((F.count("*") > 2) & (F.min("camp") != F.max("camp"))).alias("divided"))
     unsettled = lookup_join(placed, divided.where("divided"), "bucket", "left_semi").select("node", "camp").distinct()
-    pairs = _prefix_candidates(materialize(bags.join(unsettled, "node")), similarity)
-    return stars.select("node", "other").union(_verified(pairs, bags, similarity))
+    open_bags = materialize(bags.join(broadcast_if_small(materialize(unsettled)), "node"))
+    pairs = materialize(_prefix_candidates(open_bags, similarity))
+    return stars.select("node", "other").union(_verified(pairs, open_bags.drop("camp"), similarity))
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """The members of all buckets with several, each with its bucket's leader ``other``.
+    """The members of all buckets with several.
 
-    A text's centrality is the summed size of its buckets, which is greatest for the original of a group of copies.
+    A text's ``centrality`` is the summed size of its buckets, which is greatest for the original of a group of copies.
     """
     entries = distinct.select(F.explode("buckets").alias("bucket"), "node", "size")
-    shared = lookup_join(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
-    ranked = materialize(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
-    leader = F.max(F.struct("centrality", F.col("node").alias("other"), F.col("size").alias("other_size")))
-    leaders = ranked.groupBy("bucket").agg(leader.alias("leader")).select("bucket", "leader.*")
-    return materialize(lookup_join(ranked.select("bucket", "node", "size"), leaders, "bucket"))
+    shared = _with_company(entries, "bucket")
+    return materialize(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
+
+
+def _spokes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with the leader of each of its buckets, as ``other``, unless their sizes alone rule out a link."""
+    size, other_size = F.col("size"), F.col("other_size")
+    leader = F.max(F.struct("centrality", F.col("node").alias("other"), size.alias("other_size")))
+    leaders = members.groupBy("bucket").agg(leader.alias("leader")).select("bucket", "leader.*")
+    spokes = lookup_join(members.select("bucket", "node", "size"), leaders, "bucket").where("node != other")
+    possible = similarity.reached(F.least(size, other_size), size, other_size)
+    return spokes.where(possible).select("node", "other", "centrality").distinct()
 
 
 def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,7 +142,7 @@ def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
     With shingles in order of rarity, two texts overlap in at most the ``rest`` that each has from that shingle on.
     """
     held = bags.select("node", "camp", F.size("bag").cast("long").alias("size"), F.explode("bag").alias("shingle"))
-    shared = lookup_join(held, held.groupBy("shingle").count().where("count > 1"), "shingle")
+    shared = _with_company(held, "shingle")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     size = F.col("size")
     in_prefix = similarity.reached(F.col("rest"), size, F.col("rest"))
@@ -162,7 +168,12 @@ def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
     possible = similarity.reached(F.least("rest", "other_rest"), size, F.col("other_size"))
     pairs = tiled_join(smaller, larger, ["shingle", "lane"]).where("camp != other_camp AND size <= other_size")
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(pairs.where(possible).select(*ends).distinct())
+    return pairs.where(possible).select(*ends).distinct()
+
+
+def _with_company(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key other rows have too, with its ``count``."""
+    return lookup_join(rows, rows.groupBy(key).count().where("count > 1"), key)
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
