@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from metamart.distributed.ordering import number_within
-from metamart.llm.frames import broadcast_if_small, whole_text
+from metamart.llm.frames import broadcast_if_small, valid_text
 from metamart.llm.role_repair import (
     START,
     Costs,
@@ -87,7 +87,7 @@ def format_conversations(
                 yield pa.RecordBatch.from_pylist(rows, _FORMATTED)
 
     role = F.lower(F.trim("role")).alias("role")
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, valid_text())
     rows = rows.where("conv_id IS NOT NULL").replace(ROLE_ALIASES, subset="role")
     rows = rows.withColumns({"no_turn": F.isnull("turn"), "no_role": F.isnull("role")})
     return _parts(rows, costs, part_turns).mapInArrow(render, from_arrow_schema(_FORMATTED))

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from metamart.functions.collections import or_no_elements
 from metamart.llm.characters import Characters, expand, offsets_of, text_chunks
 from metamart.llm.edit_distance import best_match, best_matches
-from metamart.llm.frames import join_on_text, text_key, texts, whole_text
+from metamart.llm.frames import join_on_text, text_key, texts, valid_text
 from metamart.storage.scratch import materialize
 
 ERROR_RATE = 0.1
@@ -137,7 +137,7 @@ def _matched(documents: DataFrame, benchmark: DataFrame, error_rate: float, bloc
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below one half")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text") + MIN_ITEM_LENGTH)).first()[0] or 1) / block_characters)
 
     def matches_of(block: int) -> Column:

@@ -15,9 +15,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``whole_text`` as Python tasks need it: with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def texts(documents: DataFrame, *others: Column | str) -> DataFrame:
-    """Only ``doc_id`` as a long, the non-null ``text`` and the named columns, so that no other name can clash."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
+    """Only ``doc_id`` as a long, the ``valid_text`` and the named columns, so that no other name can clash."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text(), *others)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metamart.llm.characters import Characters, scramble, text_chunks
-from metamart.llm.frames import texts, whole_text
+from metamart.llm.frames import texts, valid_text
 from metamart.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -48,7 +48,7 @@ def train_language_filters(labelled: DataFrame, min_share: float = 5e-6, max_rat
     A filter gets the n-grams that make up at least ``min_share`` of its language's, which bounds its fill at any
     corpus size, unless another language uses them over ``max_ratio`` times as often, which keeps quotations out.
     """
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
+    rows = labelled.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
     partial = rows.mapInArrow(_count_grams, "lang string, gram long, occurrences long")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("occurrences").alias("occurrences")))
     totals = counts.groupBy("lang").agg(F.sum("occurrences").alias("total"))

@@ -63,7 +63,7 @@ def write_archives(
     revisits, which keep the HTTP headers only.
     """
     spark = pages.sparkSession
-    text = F.coalesce(F.col("html"), F.lit(""))
+    text = F.make_valid_utf8(F.coalesce(F.col("html"), F.lit("")))
     seconds = F.lit(None) if captured_at is None else F.unix_seconds(captured_at)
     captures = pages.select(
         F.col("page_id").cast("long"),

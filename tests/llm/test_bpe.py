@@ -74,6 +74,12 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     assert decoded == {n: library.decode(ids, skip_special_tokens=False) for n, ids in rows} | {300: "", 301: "a"}
 
 
+def test_bytes_that_are_no_text_do_not_fail_the_job(spark, tokenizer):
+    # The corrupted text is made up for the test.
+    corrupted = spark.range(1).selectExpr("id AS doc_id", "string(unhex('61FF62')) AS text")
+    assert bpe.round_trip(corrupted, tokenizer).first().decoded == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_an_empty_table_has_no_tokens(spark, tokenizer):
     assert bpe.round_trip(documents(spark, []), tokenizer).collect() == []
 
