@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from metamart.distributed.joins import lookup_join
 from metamart.llm.characters import Characters, run_heads, span_hasher, tally, text_chunks
 from metamart.llm.frames import binary_labels, broadcast_if_small, texts
-from metamart.storage.scratch import materialize
+from metamart.storage.scratch import materialize, materialize_result
 
 MAX_TERMS = 100_000
 MIN_LOG_ODDS = 2.0
@@ -83,11 +83,8 @@ def train_lexicon(documents: DataFrame, labels: DataFrame, max_terms: int = MAX_
     A word counts once per document, and a family of near copies counts as one document. A stem stands for words that
     were not seen, so its most frequent toxic word is left out of its count. Without both labels the lexicon is empty.
     """
-    weighted = texts(documents).join(broadcast_if_small(_family_weights(documents, labels)), "doc_id")
-    partial = weighted.mapInArrow(_count_words, "term string, toxic double, clean double")
-    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    words = materialize(partial.groupBy("term").agg(*sums))
-    all_toxic, all_clean, tested = words.agg(*sums, F.count_if(F.col("toxic") + F.col("clean") >= 3)).first()
+    words = materialize_result(lambda: _word_counts(documents, labels))
+    all_toxic, all_clean, tested = words.selectExpr("sum(toxic)", "sum(clean)", "count_if(toxic + clean >= 3)").first()
     if not all_toxic or not all_clean:
         return Lexicon({}, -_MIN_WORD_COST)
 
@@ -201,9 +198,16 @@ def _fit_logistic(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, f
     return float(weights[0]), max(float(weights[1]), 0.0)
 
 
-def _family_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _word_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(term, toxic, clean)``: the weight of the documents of either label that have each word."""
+    labelled = materialize(texts(documents).join(broadcast_if_small(labels), "doc_id"))
+    weighted = labelled.join(broadcast_if_small(materialize(_family_weights(labelled))), "doc_id")
+    partial = weighted.mapInArrow(_count_words, "term string, toxic double, clean double")
+    return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _family_weights(labelled: DataFrame) -> DataFrame:
     """``(doc_id, toxic, clean)``: one over the size of the document's family, in the column of its label."""
-    labelled = texts(documents).join(broadcast_if_small(labels), "doc_id")
     members = materialize(labelled.mapInArrow(_families, "doc_id long, label int, family long"))
     weight = 1 / F.col("count")
     return (
