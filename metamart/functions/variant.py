@@ -20,6 +20,8 @@ KEYS_ONLY = "map<string,boolean>"
 
 # No shorter text reaches Spark's limits on one VARIANT or on one string in it.
 _LARGE_BYTES = 16 << 20
+# More than a section's name and its bookkeeping take up in a VARIANT object.
+_KEY_BYTES = 64
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -162,7 +164,10 @@ def _streamed_sections(body: Column, seal: Column, sections: Sequence[str], name
 
     def held(found: Column) -> Column:
         too_large = F.raise_error(F.concat_ws(" ", F.lit("a valid document is too large to hold:"), name))
-        kept = F.when(found["_rest"].isNull(), F.to_variant_object(found.dropFields("_rest")))
+        # Making an object cannot be tried, but making an array of the same values and names, which is no smaller, can.
+        parts = [found[key] for key in sections] + [F.lit(key.ljust(_KEY_BYTES)).cast("variant") for key in sections]
+        fits = found["_rest"].isNull() & F.array(*parts).try_cast("variant").isNotNull()
+        kept = F.when(fits, F.to_variant_object(found.dropFields("_rest")))
         return kept.when(F.octet_length(body) >= _LARGE_BYTES, too_large)
 
     pair = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))

@@ -53,6 +53,14 @@ def test_very_long_strings_do_not_make_a_document_unreadable(spark):
         parsed('{"nodes": {"m": "@", "m": 1}}').select(length).first()
 
 
+def test_sections_that_are_only_too_large_together_fail_by_name(spark):
+    half = F.repeat(F.col("id").cast("string"), (64 << 20) + 1)
+    body = F.concat(F.lit('{"nodes": "'), half, F.lit('", "sources": "'), half, F.lit('"}')).alias("body")
+    document = parse_object(F.col("body"), ["nodes", "sources"], F.lit("big_one"))
+    with pytest.raises(Exception, match="too large to hold: big_one"):
+        spark.range(0, 1, 1, 1).select(body).select(document.isNull()).first()
+
+
 _KEYS = st.text(max_size=3)
 _JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**18), 10**18) | st.text(max_size=5),
