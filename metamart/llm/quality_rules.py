@@ -7,7 +7,7 @@ A word is a run of characters other than ASCII white space. A null text is empty
 fails ``too_few_words``. Every input row gives one ledger row, repeated rows and null ids included.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +33,8 @@ RULES = {
 }
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# Small enough that a polynomial in the 32-bit checksums of a window's words fits a long.
+_CHECKSUM_BASE = 181
 
 
 def rule_mask(names: Iterable[str]) -> int:
@@ -162,26 +164,46 @@ def _trails_off(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together. In text order, each then adds the words that the one before left out."""
+    """Only windows that share a checksum are spelled out and compared, so a collision costs time but changes nothing.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    In text order, each repeated window then adds the words that the one before left out.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_distinct, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    checksums = let(F.transform(words, lambda word: F.crc32(word)), _window_checksums)
+    suspects = F.transform(let(checksums, _places_of_shared_checksums), spelled)
+    return let(F.sort_array(_with_twins(suspects, lambda suspect: suspect["window"])["start"]), covered)
+
+
+def _window_checksums(of_words: Column) -> Column:
+    def checksum(start: Column) -> Column:
+        terms = (of_words[start + place] for place in range(WINDOW_WORDS))
+        return reduce(lambda total, term: total * _CHECKSUM_BASE + term, terms)
+
+    return F.transform(indexes(F.size(of_words) - (WINDOW_WORDS - 1)), checksum)
+
+
+def _places_of_shared_checksums(checksums: Column) -> Column:
+    """32 bits of a checksum and its place are packed into one number, which sorts much faster than a struct."""
+    packed = F.transform(checksums, lambda checksum, place: F.shiftleft(checksum, 32) + place)
+    shared = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+    places = F.transform(shared, lambda entry: F.pmod(entry, _long(1 << 32)).cast("int"))
+    return F.when(F.size(F.array_distinct(checksums)) < F.size(checksums), places).otherwise(F.array())
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. They must sort by their key first."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: key(entry).isin(*(key(F.get(ordered, i + step)) for step in (-1, 1))))
 
-    starts = indexes(F.size(words) - (WINDOW_WORDS - 1))
-    return let(F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, WINDOW_WORDS))), count)
+    return let(F.sort_array(entries), beside_a_twin)
 
 
 def _long(value: int) -> Column:

@@ -1,5 +1,6 @@
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -124,3 +125,9 @@ def test_the_query_equals_its_sql(spark, sample_tables):
     found = queries.quality_verdicts(spark, sample_tables).collect()
     assert sorted(row[:7] for row in found) == sql_rows(BASE_MEASUREMENTS, sample_tables, "documents")
     assert not any(row.kept and row.base_failed for row in found)
+
+
+def test_windows_that_only_share_a_checksum_are_not_repeated(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(1, "a b plumless c d a b buckeroo c d"), (2, "a b plumless c d x a b buckeroo c d y a b plumless c d")]
+    assert dict(build_ledger(documents(spark, rows)).select("doc_id", "n_repeat_words").collect()) == {1: 0, 2: 10}
