@@ -5,8 +5,12 @@ is stored as Parquet in the cluster's shared folder before the next stage reads
 than a part of one stage. All stages but the last return the columns of ``docs``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metamart.llm import bpe
 from metamart.llm.decontamination import drop_contaminated
@@ -14,7 +18,9 @@ from metamart.llm.near_duplicates import drop_near_duplicates
 from metamart.llm.quality_rules import drop_rejected
 from metamart.llm.queries import default_tokenizer, read_table
 from metamart.llm.secret_scan import bootstrap_samples, redact_secrets, train_randomness_model
-from metamart.storage.scratch import materialize
+from metamart.session import create_session
+from metamart.storage.scratch import materialize_result, scratch_scope
+from metamart.storage.table import StoredTable
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +59,47 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the ``documents`` table, and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all ``STAGES`` to the ``documents`` table, and return the last one's result.
+
+    A stage's table is removed once the next one is stored, so the shared folder holds at most two of them.
+    """
+
+    def result_of(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(lambda: stage(spark, result_of(count - 1), sf_dir))
+
+    return result_of(len(STAGES))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result as the stored table ``<output>/<name>``, and return them by name.
+
+    A stage whose table is complete is not run again, so a job that was stopped goes on where it was. Use a new
+    ``output`` when the input tables have changed.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if complete := StoredTable(spark, path, StructType()).folders_in_use():
+            docs = spark.read.parquet(*complete)
+        else:
+            with scratch_scope():
+                docs = StoredTable.save(stage(spark, docs, sf_dir), path)
+        results[name] = docs
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and print how many documents each stage left."""
+    parser = argparse.ArgumentParser(description="Turn a table of raw documents into token ids.")
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables; give it again to resume")
+    options = parser.parse_args(arguments)
+    for name, docs in run_resumably(create_session(), options.tables, options.output).items():
+        print(f"{name}: {docs.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,4 +1,9 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from metamart.llm import bpe, queries
@@ -51,3 +56,39 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_the_whole_pipeline_runs_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens"] and result.collect() == []
+
+
+def dropping(doc_id, calls):
+    """A stage that drops one document and notes the files that it was given."""
+
+    def stage(spark, docs, tables):
+        calls.append((doc_id, [Path(urlparse(file).path) for file in docs.inputFiles()]))
+        return docs.where(F.col("doc_id") != doc_id)
+
+    return f"without_{doc_id}", stage
+
+
+def test_a_run_keeps_its_input_and_its_result_but_no_table_between(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(n, calls) for n in range(3)])
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(n, "text") for n in range(4)], []))
+    assert [row.doc_id for row in result.collect()] == [3]
+    assert [{file.exists() for file in files} for _, files in calls] == [{True}, {False}, {False}]
+
+
+def test_a_run_that_failed_within_a_stage_resumes_at_that_stage(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, tables):
+        return docs.where(F.when(F.col("doc_id") < 3, True).otherwise(F.raise_error("stopped while writing")))
+
+    calls, output = [], str(tmp_path / "output")
+    tables = write_tables(spark, tmp_path, [(n, "text") for n in range(4)], [])
+    stages = [dropping(n, calls) for n in range(3)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], ("without_1", failing), stages[2]])
+    with pytest.raises(Exception, match="stopped while writing"):
+        corpus_pipeline.run_resumably(spark, tables, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "create_session", lambda: spark)
+    corpus_pipeline.main(["--tables", tables, "--output", output])
+    assert [doc_id for doc_id, _ in calls] == [0, 1, 2]
+    assert capsys.readouterr().out.splitlines()[-3:] == [f"without_{n}: {3 - n} documents" for n in range(3)]
