@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from metamart.analytics import join_graph
+from metamart.distributed import joins, voting
 from metamart.operators.validation import upload_states
 from metamart.queries import all_queries
 from metamart.sources.uploads import UploadLog
+from metamart.storage.scratch import materialize
 from tests.support.plain import DECEMBER
 
 QUERIES = all_queries()
@@ -26,6 +29,23 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def steps_of(monkeypatch):
+    """A function that returns a list, to which each table that a module stores is added as ``(rows, stored)``."""
+
+    def watch(module):
+        steps = []
+
+        def recording(rows):
+            steps.append((rows, materialize(rows)))
+            return steps[-1][1]
+
+        monkeypatch.setattr(module, "materialize", recording)
+        return steps
+
+    return watch
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -97,3 +117,25 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_tables, plan_of):
 def test_a_plan_does_not_grow_with_the_number_of_datasets(spark, odd_tables, sample_tables, plan_of):
     few, many = (operators(plan_of(QUERIES["export_nodes"](spark, tables))) for tables in (odd_tables, sample_tables))
     assert few == many
+
+
+def test_features_of_a_single_fold_never_meet_the_labels(spark, plan_of, steps_of):
+    steps, lookups = steps_of(voting), steps_of(joins)
+    examples = spark.range(0, 40, 1, 1).selectExpr(
+        "id AS owner", "array('shared', concat('own', id)) AS features", "array('a', string(id % 3)) AS labels"
+    )
+    voting.suggest_labels(examples, "owner", 1)
+    [features] = [stored for _, stored in steps if "folds" in stored.columns]
+    assert [row.feature for row in features.collect()] == ["shared"]
+    [(votes, _)] = lookups
+    plan = plan_of(votes)
+    assert plan.index("Join type: LeftSemi") < plan.index("Left keys [1]: [label_set")
+
+
+def test_the_search_for_the_hub_drops_the_bridges_behind_it(spark, steps_of):
+    steps = steps_of(join_graph)
+    chain = spark.range(0, 6, 1, 1).selectExpr(
+        "'d' AS datasource", "string(id) AS table_unique_id", "explode(array(string(id), string(id + 1))) entity_name"
+    )
+    assert sorted(row.hops for row in join_graph.join_paths_to_hub(chain).collect()) == [0, 0, 1, 2, 3, 4]
+    assert [stored.count() for _, stored in steps if "names" in stored.columns] == [12, 7, 3]
