@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metamart.analytics.join_graph import typed_key_columns
-from metamart.distributed.joins import lookup_join
+from metamart.distributed.joins import tiled_join
 from metamart.distributed.ordering import top_per_group
 from metamart.functions.text import fold, non_blank, tokens
 from metamart.operators.nodes import NODE_KEY
@@ -20,21 +20,38 @@ MIN_SCORE = 0.5
 _NOT_A_COLUMN = r"(?U)\w+\s*[(.]|'[^']*'|\b\d+\b"
 _PLURAL = r"(?<=ss|x|ch|sh)es\z|(?<=.[^siu])s\z"
 
+# The kinds of block: what its names agree on, the other traits that a score depends on, and the evidence there can be.
+# The last two hold for the pairs that no earlier kind brings together. A ``word`` is any one word of the stem.
+_BLOCK_KINDS = (
+    (("stem",), ("key_column", "data_type"), ("meaning", "name", "column", "type")),
+    (("subject", "word"), ("stem", "subject_share", "key_column", "data_type"), ("meaning", "name", "column", "type")),
+    (("subject",), ("subject_share", "key_column", "data_type"), ("meaning", "column", "type")),
+    (("key_column", "word"), ("stem", "data_type"), ("name", "column", "type")),
+    (("word",), ("stem", "data_type"), ("name", "type")),
+    (("key_column",), ("data_type",), ("column", "type")),
+    ((), ("data_type",), ("type",)),
+)
+
 
 def suggest_entity_matches(entities: DataFrame, catalogs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """For an entity name, the more widely used name that it could be merged into, with a score from 0 to 1.
 
     A name has a *stem*, its singular words without those that only say "key", and the *subject* of its usual key
     column: ``city_id``, ``t.city_code`` and ``left(city, 2)`` are all about ``city``, and a plain ``id`` is about the
-    stem. Names meet in a block for the stem, for the subject and for each word of either. In each of its blocks a name
-    is scored against the most widely used one, and the best of those wins, so n synonyms give n - 1 suggestions. The
-    score rises when both mean the same, have words in common, and usually have the same key column and physical type.
+    stem. The score rises when both mean the same, have words in common, and usually have the same key column and
+    physical type. A name gets the best of all names that are on more tables, or on as many and sort before it, so n
+    synonyms give n - 1 suggestions. Of equal scores the most widely used name wins.
+
+    The result is that of scoring every pair. Names meet in blocks, and of those that are alike in all that a block's
+    scores depend on, only the most widely used one can win, so it stands for the others.
     """
     profiles = materialize(_profiles(entities, catalogs))
-    blocks = F.array_distinct(F.concat(F.array("stem", "subject"), _words("stem"), _words("subject")))
-    members = profiles.withColumn("block", F.explode(blocks))
-    leaders = top_per_group(members, ["block"], [F.desc("table_count"), "entity_name"], 1)
-    pairs = lookup_join(members, leaders.select("block", F.struct(*profiles.columns).alias("match")), "block")
+    members = profiles.select("*", F.inline(_blocks(min_score)))
+    leaders = top_per_group(members, ["block", "traits"], [F.desc("table_count"), "entity_name"], 1)
+    leaders = materialize(leaders.select("block", F.struct(*profiles.columns).alias("match")))
+    pairs = tiled_join(members.drop("traits"), leaders, ["block"]).where(
+        "match.table_count > table_count or (match.table_count = table_count and match.entity_name < entity_name)"
+    )
     name_words = _words("stem"), _words("match.stem")
     same_type = F.col("data_type") == F.col("match.data_type")
     by_usage = F.when(F.col("subject") == F.col("match.subject"), F.col("subject_share") * F.col("match.subject_share"))
@@ -45,7 +62,7 @@ def suggest_entity_matches(entities: DataFrame, catalogs: DataFrame, min_score:
         "type": F.coalesce(same_type.cast("int"), F.lit(0.5)),
     }
     score = F.round(sum(WEIGHTS[name] * F.zeroifnull(value) for name, value in evidence.items()), 6)
-    scored = pairs.where("entity_name != match.entity_name").select(
+    scored = pairs.select(
         "entity_name",
         F.col("match.entity_name").alias("matched_entity_name"),
         "subject",
@@ -60,6 +77,24 @@ def suggest_entity_matches(entities: DataFrame, catalogs: DataFrame, min_score:
     return top_per_group(scored.where(F.col("score") >= min_score), ["entity_name"], best_first, 1).drop("rank")
 
 
+def _blocks(min_score: float) -> Column:
+    """A profile's ``(block, traits)`` for every kind of block whose evidence can add up to ``min_score``."""
+
+    def of_kind(kind: int, shared: tuple[str, ...], traits: tuple[str, ...]) -> Column:
+        def entry(word: Column) -> Column:
+            block = F.array(F.lit(str(kind)), *(word if name == "word" else F.col(name) for name in shared))
+            return F.struct(F.to_json(block).alias("block"), F.to_json(F.struct(*traits)).alias("traits"))
+
+        return F.transform(_words("stem") if "word" in shared else F.lit([""]), entry)
+
+    reachable = (
+        of_kind(kind, shared, traits)
+        for kind, (shared, traits, evidence) in enumerate(_BLOCK_KINDS)
+        if round(sum(WEIGHTS[name] for name in evidence), 6) >= min(min_score, 1)
+    )
+    return F.concat(*reachable)
+
+
 def _profiles(entities: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Per entity name: its stem, its usual subject, the share of its tables with that, and their usual key and type."""
     subject = _stem(F.regexp_replace("column_name", _NOT_A_COLUMN, " "))

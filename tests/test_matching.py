@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -69,6 +71,8 @@ def test_entities_with_the_same_key_are_matched_to_the_most_used_name(spark, tmp
         (None, "city_id", "INTEGER"),
     ]
     expected = [("City", "city", True), ("town", "city", True), ("home_city", "city", None)]
+    # Its type keeps this name from city, but not from home_city, whose type is unknown.
+    expected += [("unlikely", "home_city", None)]
     assert matches_of(spark, tmp_path, keys) == expected
 
 
@@ -98,3 +102,53 @@ def test_a_name_that_is_hidden_on_one_table_is_found_again(spark, sample_tables)
     assert len(disguises) >= 20
     assert sum(verdicts) >= 0.7 * len(disguises)
     assert sum(verdicts) >= 0.8 * len(verdicts)
+
+
+def best_of_all_pairs(profiles, min_score):
+    """``(name, match, score)`` from scoring each profile against every more widely used one."""
+
+    def score(a, b):
+        same_subject = a.subject_share * b.subject_share if a.subject == b.subject else 0
+        x, y = words[a.entity_name], words[b.entity_name]
+        column = (0.5 if a.is_plain else 1) if a.key_column == b.key_column else 0
+        data_type = 0.5 if None in (a.data_type, b.data_type) else a.data_type == b.data_type
+        others = len(x & y) / max(len(x | y), 1) + column + data_type
+        return round(0.4 * (1 if a.stem == b.stem else same_subject) + 0.2 * others, 6)
+
+    ranked = [SimpleNamespace(**row.asDict()) for row in profiles.collect()]
+    ranked.sort(key=lambda profile: (-profile.table_count, profile.entity_name))
+    words = {profile.entity_name: set(profile.stem.split(" ")) - {""} for profile in ranked}
+    for place, profile in enumerate(ranked[1:], 1):
+        scores = [score(profile, other) for other in ranked[:place]]
+        if max(scores) >= min_score:
+            yield profile.entity_name, ranked[scores.index(max(scores))].entity_name, max(scores)
+
+
+def test_names_are_matched_behind_a_most_used_name_that_fits_neither(spark, tmp_path):
+    keys = [("city", "city_id", "INTEGER")] * 3 + [("town", "city_code", "TEXT")] * 2 + [("burg", "city_code", "TEXT")]
+    assert matches_of(spark, tmp_path, keys) == [("burg", "town", True)]
+
+
+@pytest.mark.parametrize("min_score", [0.1, 0.4, 0.5, 0.9])
+def test_matches_of_random_profiles_are_the_best_of_all_pairs(spark, monkeypatch, min_score):
+    rng, pool, rows = random.Random(8), [f"w{n}" for n in range(25)], []
+    for number in range(250):
+        stem, is_plain = " ".join(rng.sample(pool, rng.randint(1, 3))), rng.random() < 0.3
+        subject, share = (stem, 1.0) if is_plain else (rng.choice(pool), rng.choice([0.25, 0.5, 1.0]))
+        key = "id" if is_plain else rng.choice([f"{subject}_id", f"{subject}_code", "ref"])
+        data_type = rng.choice(["integer", "text", "date", None])
+        rows.append((f"e{number}", rng.randint(1, 5), key, data_type, stem, is_plain, subject, share))
+    schema = "entity_name string, table_count long, key_column string, data_type string, stem string, is_plain boolean"
+    profiles = frame(spark, rows, f"{schema}, subject string, subject_share double")
+    monkeypatch.setattr(entity_matches, "_profiles", lambda *_: profiles)
+    matches = entity_matches.suggest_entity_matches(None, None, min_score)
+    assert_rows(matches.select("entity_name", "matched_entity_name", "score"), best_of_all_pairs(profiles, min_score))
+
+
+def test_matches_of_a_large_catalog_are_the_best_of_all_pairs(spark, sample_tables):
+    tables = str(Path(sample_tables).with_name("sf0.1"))
+    documents = read_documents(spark, tables)
+    profiles = entity_matches._profiles(semantic_entities(documents.manifests), documents.catalogs)
+    expected = list(best_of_all_pairs(profiles, entity_matches.MIN_SCORE))
+    assert len(expected) > 300
+    assert_rows(suggest_entity_matches(spark, tables).select("entity_name", "matched_entity_name", "score"), expected)
