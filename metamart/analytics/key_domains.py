@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metamart.distributed.joins import lookup_join
-from metamart.distributed.ordering import top_per_group
+from metamart.distributed.joins import lookup_join, tiled_join
+from metamart.distributed.ordering import number_within, top_per_group
 from metamart.functions.text import BLANKS, fold
 from metamart.operators.columns import COLUMN_KEY
 from metamart.storage.scratch import materialize
@@ -14,30 +14,59 @@ PLACEHOLDERS = ("", "-", "-1", "n/a", "na", "none", "null", "unknown", "不明")
 MIN_SHARED_VALUES = 3
 MIN_COVERAGE = 0.2
 
+_NAME = ["entity_name", "value_count"]
+_MATCH = ["matched_entity_name", "matched_value_count"]
+
 
 def match_entities_by_values(
     entities: DataFrame, profiles: DataFrame, min_shared: int = MIN_SHARED_VALUES, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
-    """For an entity name, the other name whose domain takes in most of its key values.
+    """For an entity name, the name with a wider domain that takes in most of its key values.
 
     A name's *domain* is the distinct values of all its profiled key columns, trimmed, folded and without leading zeros.
-    Each value is credited to the widest domain that holds it, so names are never paired, and n synonyms give at most
-    n - 1 rows. ``coverage`` is the share of the name's values that are credited to its match.
+    Of two equally wide domains, that of the lesser name counts as wider, so n synonyms give at most n - 1 rows. Ties
+    go to the widest domain. ``coverage`` is the share of the name's values that its match holds.
     """
     keyed = entities.select("datasource", "table_unique_id", "expr", "entity_name").toDF(*COLUMN_KEY, "entity_name")
     listed = keyed.dropna().distinct().join(profiles, COLUMN_KEY).select("entity_name", F.explode("key_values"))
     value = F.ltrim(fold(F.btrim("col", F.lit(BLANKS))), F.lit("0")).alias("value")
     values = materialize(listed.select("entity_name", value).where(~F.col("value").isin(*PLACEHOLDERS)).distinct())
-    held = lookup_join(values, values.groupBy("entity_name").agg(F.count("*").alias("value_count")), "entity_name")
+    widths = values.groupBy("entity_name").agg(F.count("*").alias("value_count"))
+    held = materialize(lookup_join(values, widths, "entity_name").select("value", *_NAME))
 
-    widest = F.min(F.struct(-F.col("value_count"), "entity_name", "value_count"))
-    owners = held.groupBy("value").agg(*(widest[n].alias(f"matched_{n}") for n in ("entity_name", "value_count")))
-    credited = (
-        lookup_join(held, owners, "value")
-        .where("entity_name != matched_entity_name")
+    overlaps = (
+        tiled_join(materialize(_candidates(held, min_shared, min_coverage)), values, ["entity_name"])
+        .join(values.toDF("matched_entity_name", "value"), ["matched_entity_name", "value"])
         .groupBy("entity_name", "matched_entity_name", "value_count", "matched_value_count")
         .agg(F.count("*").alias("shared_values"))
         .withColumn("coverage", F.col("shared_values") / F.col("value_count"))
         .where((F.col("shared_values") >= min_shared) & (F.col("coverage") >= min_coverage))
     )
-    return top_per_group(credited, ["entity_name"], [F.desc("shared_values"), "matched_entity_name"], 1).drop("rank")
+    best_first = [F.desc("shared_values"), F.desc("matched_value_count"), "matched_entity_name"]
+    return top_per_group(overlaps, ["entity_name"], best_first, 1).drop("rank")
+
+
+def _candidates(held: DataFrame, min_shared: int, min_coverage: float) -> DataFrame:
+    """Pairs of a name and a wider one, with their widths, among which is every name's best match.
+
+    Crediting each value to its widest holder gives a lower bound of the best overlap. A holder credited with all that
+    a name can share is its match, so copies are never paired. Otherwise a name that reaches the bound lacks at most
+    ``shareable - bound`` values, and so holds one of the rarest ``shareable - bound + 1``.
+    """
+    widest = F.min_by(F.struct(*_NAME), F.struct(-F.col("value_count"), "entity_name"))
+    owners = held.groupBy("value").agg(F.count("*").alias("holders"), widest.alias("owner"))
+    shareable = materialize(lookup_join(held, owners, "value").where("entity_name != owner.entity_name"))
+    credits = shareable.groupBy(*_NAME, "owner").count().groupBy(*_NAME)
+    bounds = materialize(
+        credits.agg(F.sum("count").alias("shareable"), F.max("count").alias("credited"), F.min("owner").alias("owner"))
+    )
+    settled = bounds.where("credited = shareable").select(*_NAME, "owner.*")
+
+    bound = F.greatest("credited", F.lit(min_shared), F.floor(F.col("value_count") * min_coverage))
+    contested = materialize(shareable.join(bounds.where("credited < shareable").drop("owner"), _NAME))
+    by_rarity = number_within(contested, "entity_name", ["holders", "value"], "place")
+    rarest = by_rarity.where(F.col("place") <= F.col("shareable") - bound + 1).select("value", *_NAME)
+    rivals = tiled_join(materialize(rarest), held.toDF("value", *_MATCH), ["value"]).where(
+        "matched_value_count > value_count or (matched_value_count = value_count and matched_entity_name < entity_name)"
+    )
+    return rivals.select(*_NAME, *_MATCH).distinct().union(settled)

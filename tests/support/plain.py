@@ -562,8 +562,9 @@ class PlainCatalog:
             if name is not None:
                 domains[name] |= profiled[datasource, table, expr] - set(PLACEHOLDERS)
         widest_first = sorted(domains, key=lambda name: (-len(domains[name]), name))
-        for name, values in domains.items():
-            credited = Counter(next(other for other in widest_first if value in domains[other]) for value in values)
-            for shared, other in sorted((-count, other) for other, count in credited.items() if other != name)[:1]:
-                if -shared >= max(3, 0.2 * len(values) - 1e-9):
-                    yield name, other, len(values), len(domains[other]), -shared, -shared / len(values)
+        for place, name in enumerate(widest_first[1:], 1):
+            values = domains[name]
+            overlaps = [len(values & domains[other]) for other in widest_first[:place]]
+            shared, other = max(overlaps), widest_first[overlaps.index(max(overlaps))]
+            if shared >= max(3, 0.2 * len(values) - 1e-9):
+                yield name, other, len(values), len(domains[other]), shared, shared / len(values)

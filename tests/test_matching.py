@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from metamart.analytics import entity_matches
+from metamart.analytics import entity_matches, key_domains
 from metamart.analytics.related import related_datasets
 from metamart.operators.semantics import semantic_entities
 from metamart.queries.joins import similar_tables, suggest_entity_matches
@@ -152,3 +152,30 @@ def test_matches_of_a_large_catalog_are_the_best_of_all_pairs(spark, sample_tabl
     expected = list(best_of_all_pairs(profiles, entity_matches.MIN_SCORE))
     assert len(expected) > 300
     assert_rows(suggest_entity_matches(spark, tables).select("entity_name", "matched_entity_name", "score"), expected)
+
+
+def value_matches_of(spark, domains):
+    """``(name, match, shared values)`` for one table per name, whose key column holds the given numbers."""
+    keys = [("d", name, "k", name) for name in domains]
+    lists = [("d", name, "k", [f"v{number}" for number in numbers]) for name, numbers in domains.items()]
+    entities = frame(spark, keys, "datasource string, table_unique_id string, expr string, entity_name string")
+    profiles = frame(spark, lists, "datasource string, unique_id string, column_name string, key_values array<string>")
+    matches = key_domains.match_entities_by_values(entities, profiles)
+    return matches.select("entity_name", "matched_entity_name", "shared_values")
+
+
+def test_a_value_counts_for_every_domain_that_holds_it(spark):
+    domains = {"small": range(10), "close": range(1, 13), "wide": [*range(6), *range(100, 130)]}
+    assert_rows(value_matches_of(spark, domains), [("small", "close", 9), ("close", "wide", 5)])
+
+
+def test_matches_by_values_are_the_best_of_all_pairs(spark):
+    rng, expected = random.Random(9), []
+    domains = {f"e{n}": set(rng.sample(range(rng.choice([40, 400])), rng.randint(2, 30))) for n in range(120)}
+    domains |= {f"copy{n}": set(range(1000, 1010)) for n in range(20)}
+    ranked = sorted(domains, key=lambda name: (-len(domains[name]), name))
+    for place, name in enumerate(ranked[1:], 1):
+        overlaps = [len(domains[name] & domains[other]) for other in ranked[:place]]
+        if max(overlaps) >= 3 and 5 * max(overlaps) >= len(domains[name]):
+            expected.append((name, ranked[overlaps.index(max(overlaps))], max(overlaps)))
+    assert_rows(value_matches_of(spark, domains), expected)
