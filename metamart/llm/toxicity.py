@@ -32,8 +32,8 @@ MIN_LOG_ODDS = 2.0
 MAX_E_VALUE = 0.1
 STEM_LENGTHS = (7, 5, 4)
 
-# What a word outside the lexicon costs at least, so that a passage ends after some dozens of them.
-_MIN_WORD_COST = 0.05
+# The log-odds of a word outside the lexicon if the labels give no negative one, without which no passage would end.
+_FALLBACK_BACKGROUND = -0.05
 _SCAN_BYTES = 1 << 20
 _WORDS_PER_COUNT = 1_000_000
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64())]))
@@ -86,7 +86,7 @@ def train_lexicon(documents: DataFrame, labels: DataFrame, max_terms: int = MAX_
     words = materialize_result(lambda: _word_counts(documents, labels))
     all_toxic, all_clean, tested = words.selectExpr("sum(toxic)", "sum(clean)", "count_if(toxic + clean >= 3)").first()
     if not all_toxic or not all_clean:
-        return Lexicon({}, -_MIN_WORD_COST)
+        return Lexicon({}, _FALLBACK_BACKGROUND)
 
     stems = (
         words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS))))
@@ -112,7 +112,8 @@ def train_lexicon(documents: DataFrame, labels: DataFrame, max_terms: int = MAX_
     whole = [row for row in chosen if not row.term.endswith("*")]
     rest_toxic = (all_toxic - sum(row.toxic for row in whole) + share) / all_toxic
     rest_clean = (all_clean - sum(row.clean for row in whole) + 1 - share) / all_clean
-    return Lexicon({row.term: row.log_odds for row in chosen}, min(math.log(rest_toxic / rest_clean), -_MIN_WORD_COST))
+    background = math.log(rest_toxic / rest_clean)
+    return Lexicon({row.term: row.log_odds for row in chosen}, background if background < 0 else _FALLBACK_BACKGROUND)
 
 
 def find_passages(documents: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from metamart.llm import queries
-from metamart.llm.toxicity import classify_toxicity, maximal_segments, train_lexicon
+from metamart.llm.toxicity import classify_toxicity, find_passages, maximal_segments, train_lexicon
 from tests.llm.samples import documents, frame, held_out_confusion, odd_documents, prose
 
 LABELS = "doc_id long, label int"
@@ -46,6 +46,22 @@ def test_the_lexicon_holds_the_insults_and_nothing_that_only_copies_share(spark,
     assert lexicon.background < 0
 
 
+def test_insults_as_far_apart_as_in_the_training_texts_are_one_passage(spark):
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("bcdfhklmpt", k=8)) for _ in range(300)]
+    rows = [(n, " ".join(rng.sample(vocabulary, 100) + INSULTS[: n % 2])) for n in range(200)]
+    lexicon = train_lexicon(documents(spark, rows), frame(spark, [(n, n % 2) for n, _ in rows], LABELS))
+    assert lexicon.background == pytest.approx(np.log(100 / 101), abs=1e-3)
+    text = " ".join([INSULTS[0], *vocabulary[:200], INSULTS[0]])
+    [found] = find_passages(documents(spark, [(1, text)]), lexicon).collect()
+    assert [(passage.start, passage.end) for passage in found.passages] == [(0, len(text))]
+
+
+def test_other_words_cost_something_even_if_the_labels_do_not_say_so(spark):
+    rows, labels = [(0, "alike in both"), (1, "alike in both")], [(0, 0), (1, 1)]
+    assert train_lexicon(documents(spark, rows), frame(spark, labels, LABELS)).background < 0
+
+
 def test_passages_are_found_anywhere_and_odd_rows_are_clean(spark, training):
     rng = random.Random(1)
     calm = prose(rng, 3000)
