@@ -27,6 +27,7 @@ from metamart.llm.characters import Characters, run_heads, span_hasher, tally, t
 from metamart.llm.frames import binary_labels, broadcast_if_small, texts
 from metamart.storage.scratch import materialize, materialize_result
 
+# Up to this many terms every task gets the lexicon, and a larger one is joined. The limit does not affect the result.
 MAX_TERMS = 100_000
 MIN_LOG_ODDS = 2.0
 MAX_E_VALUE = 0.1
@@ -41,10 +42,14 @@ _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lo
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of words, of stems written as ``stem*``, and of any other word."""
+    """The log-odds of words, of stems written as ``stem*``, and of any other word.
+
+    Terms too many to send to every task are the ``(term, log_odds)`` rows of ``stored`` instead of ``log_odds``.
+    """
 
     log_odds: dict[str, float]
     background: float
+    stored: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -78,7 +83,7 @@ def classify_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_lexicon(documents: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
-    """The most significant terms of label 1, at most ``max_terms``, from one non-null label per ``doc_id``.
+    """All significant terms of label 1, as a table beyond ``max_terms``, from one non-null label per ``doc_id``.
 
     A word counts once per document, and a family of near copies counts as one document. A stem stands for words that
     were not seen, so its most frequent toxic word is left out of its count. Without both labels the lexicon is empty.
@@ -101,28 +106,31 @@ def train_lexicon(documents: DataFrame, labels: DataFrame, max_terms: int = MAX_
         F.when(count > 0, count * F.log(count / ((toxic + clean) * expected))).otherwise(0)
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
-    chosen = (
+    chosen = materialize(
         words.unionByName(stems)
         .withColumn("log_odds", log_odds)
         .where((F.col("log_odds") >= MIN_LOG_ODDS) & (surprise >= math.log(max(tested, 20))))
-        .orderBy(surprise.desc(), "term")
-        .limit(max_terms)
-        .collect()
     )
-    whole = [row for row in chosen if not row.term.endswith("*")]
-    rest_toxic = (all_toxic - sum(row.toxic for row in whole) + share) / all_toxic
-    rest_clean = (all_clean - sum(row.clean for row in whole) + 1 - share) / all_clean
-    background = math.log(rest_toxic / rest_clean)
-    return Lexicon({row.term: row.log_odds for row in chosen}, background if background < 0 else _FALLBACK_BACKGROUND)
+    of_whole_words = (F.zeroifnull(F.sum(F.when(~F.col("term").endswith("*"), count))) for count in (toxic, clean))
+    size, chosen_toxic, chosen_clean = chosen.agg(F.count("*"), *of_whole_words).first()
+    rest_toxic = (all_toxic - chosen_toxic + share) / all_toxic
+    rest_clean = (all_clean - chosen_clean + 1 - share) / all_clean
+    learned, terms = math.log(rest_toxic / rest_clean), chosen.select("term", "log_odds")
+    background = learned if learned < 0 else _FALLBACK_BACKGROUND
+    return Lexicon(dict(terms.collect()), background) if size <= max_terms else Lexicon({}, background, terms)
 
 
 def find_passages(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(doc_id, n_words, passages)`` with ``(start, end, log_odds)`` of every maximal segment, in code points."""
+    log_odds, background, is_joined = lexicon.log_odds, lexicon.background, lexicon.stored is not None
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = pa.array(list(lexicon.log_odds), pa.string())
-        term_scores = np.array([*lexicon.log_odds.values(), lexicon.background])
+        terms = pa.array(list(log_odds), pa.string())
+        term_scores = np.array([*log_odds.values(), background])
         for chunk in text_chunks(batches, _SCAN_BYTES):
+            if is_joined:
+                terms, joined_scores = chunk["terms"].flatten().flatten()
+                term_scores = np.append(joined_scores.to_numpy(), background)
             owners, starts, ends, words = _words(chunk["text"])
             scores = term_scores[_most_specific(words.dictionary, terms)][words.indices.to_numpy()]
             bounds = np.searchsorted(owners, np.arange(len(chunk) + 1))
@@ -134,7 +142,8 @@ def find_passages(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield pa.record_batch(columns)
 
     schema = "doc_id long, n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
-    return texts(documents).mapInArrow(scan, schema)
+    rows = _with_terms(texts(documents), lexicon.stored) if is_joined else texts(documents)
+    return rows.mapInArrow(scan, schema)
 
 
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
@@ -199,6 +208,23 @@ def _fit_logistic(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, f
     return float(weights[0]), max(float(weights[1]), 0.0)
 
 
+def _with_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each text with the ``terms`` that fit its words. Texts of equal hash share theirs, which changes no score."""
+    keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+    fitting = keyed.mapInArrow(_list_forms, "text_hash long, term string").join(terms, "term").distinct()
+    listed = fitting.groupBy("text_hash").agg(F.collect_list(F.struct("term", "log_odds")).alias("terms"))
+    return lookup_join(keyed, listed, "text_hash", "left")
+
+
+def _list_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _SCAN_BYTES):
+        owners, _, _, words = _words(chunk["text"])
+        owners, numbers, _ = tally(owners, words.indices.to_numpy())
+        hashes = chunk["text_hash"].take(owners)
+        for form in _forms(words.dictionary):
+            yield pa.record_batch({"text_hash": hashes, "term": form.take(numbers)})
+
+
 def _word_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``(term, toxic, clean)``: the weight of the documents of either label that have each word."""
     labelled = materialize(texts(documents).join(broadcast_if_small(labels), "doc_id"))
@@ -266,5 +292,9 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Dic
 
 def _most_specific(words: pa.Array, terms: pa.Array) -> np.ndarray:
     """For each word the place in ``terms`` of itself, else of its longest stem, else the place after the last."""
-    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in STEM_LENGTHS)
-    return pc.coalesce(*(pc.index_in(form, terms) for form in (words, *stems))).fill_null(len(terms)).to_numpy()
+    return pc.coalesce(*(pc.index_in(form, terms) for form in _forms(words))).fill_null(len(terms)).to_numpy()
+
+
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The words themselves, and then their stems from the longest to the shortest."""
+    return [words, *(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in STEM_LENGTHS)]

@@ -62,6 +62,15 @@ def test_other_words_cost_something_even_if_the_labels_do_not_say_so(spark):
     assert train_lexicon(documents(spark, rows), frame(spark, labels, LABELS)).background < 0
 
 
+def test_a_lexicon_too_large_to_send_to_the_tasks_loses_no_term(spark, training):
+    labelled = documents(spark, training[0]), frame(spark, training[1], LABELS)
+    corpus = documents(spark, [*training[0], *odd_documents(), (1001, "so vurzesque"), (1001, "so vurzesque")])
+    sent, joined = train_lexicon(*labelled), train_lexicon(*labelled, max_terms=2)
+    expected, found = (sorted(find_passages(corpus, lexicon).collect(), key=repr) for lexicon in (sent, joined))
+    assert found == expected and len(joined.log_odds) <= 2
+    assert find_passages(documents(spark, [(1, None)]), joined).collect() == [(1, 0, [])]
+
+
 def test_passages_are_found_anywhere_and_odd_rows_are_clean(spark, training):
     rng = random.Random(1)
     calm = prose(rng, 3000)
