@@ -46,18 +46,26 @@ def reach_totals(edges: DataFrame, weights: DataFrame, max_shipped_edges: int =
 
 
 def _search_in_tasks(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Tasks share out the blocks of targets, and each follows its own to any depth."""
-    spark, table, known = links.sparkSession, links.toArrow(), vertices.select("number", "weight").toArrow()
-    table, weights = table.sort_by("head"), known.sort_by("number")["weight"].to_numpy()
-    tails, firsts = table["tail"].to_numpy(), np.searchsorted(table["head"].to_numpy(), np.arange(len(weights) + 1))
-    targets = int(np.count_nonzero(np.diff(firsts)))
+    """Tasks share out the blocks of targets, and each follows its own to any depth in a shuffled copy of the graph."""
+    spark, targets = links.sparkSession, vertices.where("not unreached").count()
+    pieces = max(1, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, targets // _BITS))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in (number for batch in batches for number in batch["id"].to_pylist()):
+        if not (batches := list(batches)):
+            return
+        rows = pa.Table.from_batches(batches)
+        edges = rows.select(["head", "tail"]).drop_null().sort_by("head")
+        weights = rows.select(["number", "weight"]).drop_null().sort_by("number")["weight"].to_numpy()
+        tails, firsts = edges["tail"].to_numpy(), np.searchsorted(edges["head"].to_numpy(), np.arange(len(weights) + 1))
+        for first in range(rows["piece"][0].as_py() * _BITS, targets, pieces * _BITS):
             yield _search_block(np.arange(first, min(first + _BITS, targets)), firsts, tails, weights)
 
-    partitions = max(1, min(shuffle_partitions(spark), targets // _BITS))
-    return spark.range(0, targets, _BITS, partitions).mapInArrow(search, _TOTALS)
+    return (
+        links.unionByName(vertices.select("number", "weight"), allowMissingColumns=True)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+        .repartitionById(pieces, "piece")
+        .mapInArrow(search, _TOTALS)
+    )
 
 
 def _search_block(targets: np.ndarray, firsts: np.ndarray, tails: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:

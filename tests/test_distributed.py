@@ -101,7 +101,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, monkeypatch, edges
     assert set(map(frozenset, found.values())) == expected
 
 
-@pytest.mark.parametrize(("shipped", "length"), [(1000, 150), (0, 5)], ids=["in tasks", "by joins"])
+@pytest.mark.parametrize(("shipped", "length"), [(1000, 150), (0, 5), (0, 20)], ids=["in tasks", "by joins", "deeper"])
 def test_reach_through_cycles_and_long_chains(spark, shipped, length):
     edges = chain(length) + random_edges(3, 15, 30) + [(f"leaf{n}", f"stem{n % 70}") for n in range(90)]
     weights = {vertex: len(vertex) * 7 for vertex, _ in edges[::2]}
@@ -115,6 +115,15 @@ def test_reach_through_cycles_and_long_chains(spark, shipped, length):
     assert_rows(totals, expected)
 
 
+def test_reach_keeps_the_graph_on_the_executors(spark, monkeypatch):
+    edges, weights = frame(spark, chain(300), EDGES), frame(spark, [("c300", 7)], "vertex string, weight long")
+    with monkeypatch.context() as patched:
+        for method in ("toArrow", "toPandas", "collect", "toLocalIterator"):
+            patched.setattr(type(edges), method, lambda *_: pytest.fail("rows left the executors"))
+        totals = reach_totals(edges, weights)
+    assert_rows(totals, [(f"c{step}", 300 - step, 7, 300 - step) for step in range(300)])
+
+
 def test_a_walk_emits_its_totals_and_not_the_pairs(spark):
     length = 3000
     parents = {child: [parent] for child, parent in chain(length)}
