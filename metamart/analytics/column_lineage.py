@@ -2,10 +2,12 @@
 
 Spark outlines every query and resolves its table names by joins. What is left is a graph walk within each dataset, on a
 row that grows only with that dataset's SQL and the tables that it names. The walk emits only the ends of each trail.
+A large dataset's published columns are shared among tasks, each of which resolves only the models that its trails meet.
 """
 
 import sys
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from metamart.operators.lineage import distinct_edges
 from metamart.operators.nodes import IS_PUBLISHED_MODEL, NODE_KEY
 from metamart.operators.sql_outline import SqlOutline
 from metamart.schemas import schema_of
+from metamart.session import shuffle_partitions
 from metamart.storage.scratch import materialize
 
 # Ships ``_trails`` inside the task, so that executors need no copy of this package.
@@ -61,11 +64,12 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: Dat
     for name, parts in {"items": sql.items(), "tables": tables}.items():
         in_order = F.sort_array(F.collect_list(F.struct("segment", *parts.drop(*NODE_KEY, "segment").columns)))
         models = models.join(parts.groupBy(*NODE_KEY).agg(in_order.alias(name)), NODE_KEY, "left")
-    datasets = models.groupBy("datasource").agg(F.collect_list(F.struct(*models.drop("datasource").columns)))
+    listed = F.collect_list(F.struct(*models.drop("datasource").columns)).alias("models")
+    datasets = models.groupBy("datasource").agg(listed, F.sum(F.array_size("published")).alias("starts"))
     datasets = datasets.join(held.agg(F.collect_list(F.struct(*names.columns)).alias("held")), "datasource", "left")
     databases = sources.select(*NODE_KEY, "database").toDF(*_ORIGIN, "source_database")
     return (
-        walks.per_dataset(datasets, _trails, _TRAIL_ENDS)
+        walks.per_dataset(_in_pieces(datasets), _trails, _TRAIL_ENDS)
         .withColumn("column", fold("origin_column"))
         .join(known.toDF(*_ORIGIN, "column", "origin_type"), [*_ORIGIN, "column"], "left")
         .join(databases, _ORIGIN, "left")
@@ -111,38 +115,50 @@ def _resolved(tables: DataFrame, relations: DataFrame, outlines: DataFrame) -> D
     return resolved.withColumns(dict(zip(_TARGET, (owner, F.coalesce("own_id", "target_id"))))).drop("own_id", "path")
 
 
-def _trails(datasource: str, listed: list[dict], held: list[dict] | None) -> Iterator[tuple]:
-    """A breadth-first search from each published column. A relation of the dataset that is no node is a source."""
+def _in_pieces(datasets: DataFrame) -> DataFrame:
+    """Each dataset with published columns once per ``piece``, in more ``pieces`` the longer its trails can be."""
+    partitions = shuffle_partitions(datasets.sparkSession)
+    pieces = F.least(F.ceil(F.col("starts") * F.size("models") / walks.PAIRS_PER_PIECE), F.lit(partitions))
+    return (
+        datasets.where("starts > 0")
+        .select("datasource", "models", "held", pieces.alias("pieces"))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .repartition(partitions, "datasource", "piece")
+    )
+
+
+def _trails(datasource: str, listed: list[dict], held: list[dict] | None, pieces: int, piece: int) -> Iterator[tuple]:
+    """A breadth-first search from each published column of a piece. An own relation that is no node is a source."""
     nodes = {node["unique_id"]: node for node in listed}
     known = {column_flow.relation_of(entry): set(entry["column_names"]) for entry in held or ()}
-    flows = {
-        key: column_flow.ColumnFlow(node["items"] or [], node["tables"] or [], known)
-        for key, node in nodes.items()
-        if node["is_valid"]
-    }
     steps: dict[tuple, tuple[str | None, list[tuple]]] = {}
 
+    @cache
+    def flow(key: str) -> column_flow.ColumnFlow:
+        return column_flow.ColumnFlow(nodes[key]["items"] or [], nodes[key]["tables"] or [], known)
+
     def step(owner: str, key: str, name: str) -> tuple[str | None, list[tuple]]:
         """The status of a column if a trail ends there, and the columns that it reads with their spelling."""
         if owner != datasource or key not in nodes:
             return "source" if owner == datasource else "other_dataset", []
-        if key not in flows:
+        if not nodes[key]["is_valid"]:
             return "no_sql" if nodes[key]["is_valid"] is None else "not_understood", []
-        reads = flows[key].reads(name)
+        reads = flow(key).reads(name)
         onward = [((*relation, column_flow.fold(path[-1])), path[-1]) for relation, path in reads if relation]
         return "constant" if not reads else "not_understood" if len(onward) < len(reads) else None, onward
 
-    for key, node in nodes.items():
-        for column_name in node["published"] or ():
-            layer, distance = {(datasource, key, column_flow.fold(column_name)): column_name}, 0
-            seen = set(layer)
-            while layer:
-                reached = []
-                for column, spelling in layer.items():
-                    status, onward = steps.get(column) or steps.setdefault(column, step(*column))
-                    reached += onward
-                    if status:
-                        yield key, column_name, status, *column[:2], spelling, distance
-                layer = {column: spelling for column, spelling in sorted(reached, reverse=True) if column not in seen}
-                seen.update(layer)
-                distance += 1
+    # Sorted, because a piece that is computed again may list the models in another order.
+    starts = sorted((key, column_name) for key, node in nodes.items() for column_name in node["published"] or ())
+    for key, column_name in starts[len(starts) * piece // pieces : len(starts) * (piece + 1) // pieces]:
+        layer, distance = {(datasource, key, column_flow.fold(column_name)): column_name}, 0
+        seen = set(layer)
+        while layer:
+            reached = []
+            for column, spelling in layer.items():
+                status, onward = steps.get(column) or steps.setdefault(column, step(*column))
+                reached += onward
+                if status:
+                    yield key, column_name, status, *column[:2], spelling, distance
+            layer = {column: spelling for column, spelling in sorted(reached, reverse=True) if column not in seen}
+            seen.update(layer)
+            distance += 1
