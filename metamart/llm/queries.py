@@ -58,7 +58,8 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
     documents = read_table(spark, tables, "documents")
-    return find_secrets(documents, train_randomness_model(bootstrap_samples(documents))).select(
+    model = train_randomness_model(bootstrap_samples(documents))
+    return find_secrets(documents, model, whole_assignments=True).select(
         "doc_id",
         *map(count, BASE_KINDS),
         F.sha2(_listed(of_kinds(*BASE_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),

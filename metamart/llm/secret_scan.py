@@ -24,7 +24,7 @@ KINDS = (*BASE_KINDS, "random")
 MAX_SAMPLE_DOCUMENTS = 1_000
 PLACEHOLDER = "[SECRET]"
 
-# Assigned credentials (the span is the value), cloud access keys, long hex strings, and tokens for the models.
+# Assigned credentials (a name and its value), cloud access keys, long hex strings, and tokens for the models.
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _MIN_VALUE_LENGTH = 6
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -101,13 +101,15 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = MAX_SAMPLE_DOCU
     return ordinary.union(random).toDF("sample", "is_random")
 
 
-def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(documents: DataFrame, model: RandomnessModel, whole_assignments: bool = False) -> DataFrame:
     """``(doc_id, secrets)`` with ``(kind, start, end)`` of each secret, by start and then in the order of ``KINDS``.
 
     Spans of different kinds may overlap. A random token is left out only if a pattern gives exactly its span.
+    The span of an assignment is its value or, with ``whole_assignments``, all from its name to the end of its value.
     """
+    secrets = _secrets(whole_text(), model, whole_assignments)
     # No filter or projection is pushed through a generator, so that each text is scanned once.
-    return documents.select("doc_id", F.explode(F.array(_secrets(whole_text(), model))).alias("secrets"))
+    return documents.select("doc_id", F.explode(F.array(secrets)).alias("secrets"))
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -133,10 +135,10 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, placeholder: st
     return documents.select(F.inline(F.array(row)))
 
 
-def _secrets(text: Column, model: RandomnessModel) -> Column:
-    def value_length(match: Column) -> Column:
+def _secrets(text: Column, model: RandomnessModel, whole_assignments: bool = False) -> Column:
+    def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
-        return F.when(length >= _MIN_VALUE_LENGTH, length)
+        return F.when(length >= _MIN_VALUE_LENGTH, F.length(match) if whole_assignments else length)
 
     def random_length(token: Column) -> Column:
         return F.when(model.score(token) >= model.threshold, F.length(token))
@@ -155,7 +157,7 @@ def _secrets(text: Column, model: RandomnessModel) -> Column:
         return F.transform(F.filter(ordered, is_new), with_name)
 
     # Each test is implied by the patterns behind it, and spares most texts their scans.
-    assigned = F.when(text.contains("=") | text.contains(":"), _spans(text, "assign", _ASSIGNMENT, value_length))
+    assigned = F.when(text.contains("=") | text.contains(":"), _spans(text, "assign", _ASSIGNMENT, assigned_length))
     in_tokens = F.when(
         text.rlike(_TOKEN),
         F.concat(

@@ -22,8 +22,8 @@ WORDS = (
 ).split()
 
 
-def base_spans(text):
-    found = [(*m.span(2), 0) for m in re.finditer(ASSIGNMENT, text or "", re.I | re.A) if len(m[2]) >= 6]
+def base_spans(text, group=2):
+    found = [(*m.span(group), 0) for m in re.finditer(ASSIGNMENT, text or "", re.I | re.A) if len(m[2]) >= 6]
     found += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     found += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return tuple((BASE_KINDS[kind], start, end) for start, end, kind in sorted(found, key=lambda s: (s[0], s[2])))
@@ -96,8 +96,16 @@ def test_the_query_finds_planted_tokens_and_leaves_prose_alone(spark, sample_tab
     assert not re.search("Exchange|Python|Arrow", result._jdf.queryExecution().executedPlan().toString())
     found = result.join(corpus, "doc_id").withColumn("planted", F.col("doc_id") < 0).collect()
     for row in found:
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(row.text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(row.text, group=0))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind in BASE_KINDS]
         assert row.planted or row.spans == listed
     assert sum(row.n_random for row in found if row.planted) >= 98
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f'😀 Token = "{"0a" * 12}" passwd:short api_key=AKIA{"Z" * 16}'
+    frame(spark, [(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = queries.secret_spans(spark, str(tmp_path)).collect()
+    listed = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    assert row[:6] == (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
