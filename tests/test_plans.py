@@ -6,6 +6,7 @@ import pytest
 
 from metamart.analytics import join_graph
 from metamart.distributed import joins, voting
+from metamart.operators import sql_outline
 from metamart.operators.validation import upload_states
 from metamart.queries import all_queries
 from metamart.sources.uploads import UploadLog
@@ -139,3 +140,16 @@ def test_the_search_for_the_hub_drops_the_bridges_behind_it(spark, steps_of):
     )
     assert sorted(row.hops for row in join_graph.join_paths_to_hub(chain).collect()) == [0, 0, 1, 2, 3, 4]
     assert [stored.count() for _, stored in steps if "names" in stored.columns] == [12, 7, 3]
+
+
+@pytest.mark.parametrize("tasks", [3, 6])
+def test_more_sql_is_outlined_by_more_tasks_even_after_a_join(spark, settings, monkeypatch, steps_of, tasks):
+    settings({"spark.sql.adaptive.enabled": "true"})
+    steps, sql = steps_of(sql_outline), "select a from t"
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(sql_outline, "SQL_BYTES_PER_TASK", 50 * len(sql) + 1)
+    models = spark.range(0, 50 * tasks, 1, 1).selectExpr("string(id % 2) AS datasource", "string(id) AS unique_id")
+    files = materialize(models.selectExpr("*", f"'{sql}' AS sql"))
+    outline = sql_outline.SqlOutline(models.join(files, models.columns, "left"))
+    assert outline.verdicts().where("is_valid").count() == 50 * tasks
+    assert len(steps[-1][1].inputFiles()) == tasks
