@@ -60,10 +60,7 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: Dat
     held = lookup_join(tables.select("datasource", *_TARGET).distinct(), names, _TARGET).groupBy("datasource")
 
     published = F.when(F.expr(IS_PUBLISHED_MODEL), F.col("column_names")).alias("published")
-    models = nodes.select(*NODE_KEY, published).join(sql.verdicts(), NODE_KEY, "left")
-    for name, parts in {"items": sql.items(), "tables": tables}.items():
-        in_order = F.sort_array(F.collect_list(F.struct("segment", *parts.drop(*NODE_KEY, "segment").columns)))
-        models = models.join(parts.groupBy(*NODE_KEY).agg(in_order.alias(name)), NODE_KEY, "left")
+    models = _models(nodes.select(*NODE_KEY, published), sql.verdicts(), items=sql.items(), tables=tables)
     listed = F.collect_list(F.struct(*models.drop("datasource").columns)).alias("models")
     datasets = models.groupBy("datasource").agg(listed, F.sum(F.array_size("published")).alias("starts"))
     datasets = datasets.join(held.agg(F.collect_list(F.struct(*names.columns)).alias("held")), "datasource", "left")
@@ -77,6 +74,17 @@ def trace_columns(manifests: DataFrame, catalogs: DataFrame, compiled_files: Dat
     )
 
 
+def _models(nodes: DataFrame, verdicts: DataFrame, **parts: DataFrame) -> DataFrame:
+    """The nodes with their verdict and a list of each kind of ``parts``, gathered by one shuffle on the datasource."""
+    rows = nodes.unionByName(verdicts, allowMissingColumns=True)
+    for name, segments in parts.items():
+        part = F.struct("segment", *segments.drop(*NODE_KEY, "segment").columns)
+        rows = rows.unionByName(segments.select(*NODE_KEY, part.alias(name)), allowMissingColumns=True)
+    stated = (F.first(name, ignorenulls=True).alias(name) for name in ("published", "is_valid"))
+    in_order = (F.sort_array(F.collect_list(name)).alias(name) for name in parts)
+    return rows.repartition("datasource").groupBy(*NODE_KEY).agg(*stated, *in_order)
+
+
 def _known_columns(relations: DataFrame, catalogs: DataFrame) -> DataFrame:
     """The folded name (``column``) and observed type of every column that either document gives a node or source."""
     record = Record(columns=column_list(PHYSICAL_COLUMN.only("catalog_type")))
@@ -85,6 +93,7 @@ def _known_columns(relations: DataFrame, catalogs: DataFrame) -> DataFrame:
     declared = relations.select(*NODE_KEY, F.explode("column_names").alias("column_name"))
     return (
         observed.unionByName(declared, allowMissingColumns=True)
+        .repartition(*NODE_KEY)
         .groupBy(*NODE_KEY, fold("column_name").alias("column"))
         .agg(F.min("catalog_type").alias("catalog_type"))
     )

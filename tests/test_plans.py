@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from metamart.analytics import join_graph
+from metamart.analytics import column_lineage, join_graph
 from metamart.distributed import joins, voting
 from metamart.operators import sql_outline
 from metamart.operators.validation import upload_states
@@ -153,3 +153,13 @@ def test_more_sql_is_outlined_by_more_tasks_even_after_a_join(spark, settings, m
     outline = sql_outline.SqlOutline(models.join(files, models.columns, "left"))
     assert outline.verdicts().where("is_valid").count() == 50 * tasks
     assert len(steps[-1][1].inputFiles()) == tasks
+
+
+def test_the_parts_of_a_datasets_models_are_gathered_in_one_shuffle(spark, plan_of):
+    keys = spark.range(0, 3, 1, 2).selectExpr("string(id % 2) AS datasource", "string(id) AS unique_id")
+    nodes, with_sql = keys.selectExpr("*", "array('c') AS published"), keys.where("unique_id = '0'")
+    items = with_sql.selectExpr("*", "explode(array(5, 2)) AS segment")
+    models = column_lineage._models(nodes, with_sql.selectExpr("*", "true AS is_valid"), items=items)
+    assert operators(plan_of(models.groupBy("datasource").agg({"items": "collect_list"}))).count("Exchange") == 1
+    expected = [("0", "0", ["c"], True, [(2,), (5,)]), ("0", "2", ["c"], None, []), ("1", "1", ["c"], None, [])]
+    assert sorted(models.collect()) == expected
