@@ -1,9 +1,10 @@
 """Storage folders: one folder per dataset below a common base, each holding that dataset's three files."""
 
+import os
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from itertools import batched, islice
 from types import MappingProxyType
 
 import pyarrow as pa
@@ -26,6 +27,9 @@ DEFAULT_LAYOUT = MappingProxyType(
 
 _FILE_SCHEMA = schema_of("datasource content:binary")
 _CONCURRENT_READS = 32
+_NAMES_PER_BATCH = 10_000
+# In a mounted base with more entries than this, the executors look for the files instead of the driver.
+MAX_FOLDERS_MATCHED = 1000
 # Stands in for a file that is not UTF-8. It is neither JSON nor TOML, so the file counts as unreadable.
 _NOT_TEXT = "\N{REPLACEMENT CHARACTER}"
 
@@ -59,8 +63,12 @@ def read_folders(
 def scan_files(spark: SparkSession, base: str, relative_path: str) -> DataFrame:
     """``(datasource, content)`` for every ``<base>/<datasource>/<relative_path>``, in one scan.
 
-    Spark passes over files of zero length, so they give no row, like missing ones.
+    Files of zero length give no row, like missing ones.
     """
+    if (base_uri := Folder(spark, base).arrow_uri()).startswith("file:"):
+        _, root = FileSystem.from_uri(base_uri)
+        if _has_many_entries(root):
+            return _scan_mounted(spark, root, relative_path)
     pattern = f"{_escape_glob(base.rstrip('/'))}/*/{_escape_glob(relative_path)}"
     # Left alone, Spark starts one listing task per file, and one reading task per few dozen.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
@@ -102,5 +110,42 @@ def fetch_files(registry: DataFrame, base: str, relative_path: str) -> DataFrame
     return spread.mapInArrow(fetch, _FILE_SCHEMA).where("content is not null")
 
 
+def _has_many_entries(root: str) -> bool:
+    if not os.path.isdir(root):
+        return False
+    with os.scandir(root) as entries:
+        return any(islice(entries, MAX_FOLDERS_MATCHED, None))
+
+
+def _scan_mounted(spark: SparkSession, root: str, relative_path: str) -> DataFrame:
+    """Only the base is listed, as a stream of names, and the tasks that these are dealt to open the files.
+
+    To match a pattern, the driver would look into one folder after the other and hold an entry for every file.
+    """
+    schema = pa.schema({"datasource": pa.binary(), "content": pa.binary()})
+    base, relative = os.fsencode(root), os.fsencode(relative_path)
+
+    def folders(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(base) as entries:
+            for listed in batched(entries, _NAMES_PER_BATCH):
+                yield pa.record_batch({"datasource": [entry.name for entry in listed]})
+
+    def content(name: bytes) -> bytes | None:
+        try:
+            with open(b"/".join((base, name, relative)), "rb", buffering=0) as file:
+                return file.read() or None
+        except (FileNotFoundError, NotADirectoryError, IsADirectoryError):
+            return None
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names in batched((name for batch in batches for name in batch[0].to_pylist()), _CONCURRENT_READS):
+            yield pa.record_batch([names, list(map(content, names))], schema=schema)
+
+    names = spark.range(0, 1, 1, 1).mapInArrow(folders, "datasource binary")
+    spread = names.repartition(spark.sparkContext.defaultParallelism, "datasource")
+    files = spread.mapInArrow(read, "datasource binary, content binary").where("content is not null")
+    return files.withColumn("datasource", F.col("datasource").cast("string"))
+
+
 def _escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

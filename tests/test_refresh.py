@@ -8,6 +8,7 @@ from metamart.analytics.overview import section_sizes, served_datasets
 from metamart.cli import main
 from metamart.plans.intake import prepare_descriptors, store_raw_table
 from metamart.schemas import SERVED_DATASETS, SERVED_SEMANTICS
+from metamart.sources import folders
 from metamart.sources.descriptors import Target, read_descriptor_records
 from metamart.sources.documents import CATALOG, MANIFEST
 from metamart.sources.folders import read_folders
@@ -239,3 +240,16 @@ def test_descriptor_records_are_plain_json_and_can_be_read_one_file_per_dataset(
     assert records["alpha_meta.json"]["tags"] == ["geo", "統計"]
     assert records["alpha_meta.json"]["ducklake_url"] == "https://fallback//alpha/ducklake.duckdb"
     assert_rows(read_descriptor_records(spark, write_files(tmp_path / "single", records)), rows_of(prepared))
+
+
+def test_the_driver_lists_no_files_of_a_base_with_many_folders(spark, tmp_path, monkeypatch):
+    names = ["a b%20c", "_hidden", ".dot", "統計", "x[1]*", "k=v"]
+    files = {f"{name}/dbt/manifest.json": name for name in names}
+    files |= {"empty/dbt/manifest.json": "", "other/dbt/catalog.json": "{}", "loose.txt": "x"}
+    base = write_files(tmp_path / "base [1]", files)
+    expected = [(name, name.encode()) for name in names]
+    assert_rows(folders.scan_files(spark, base, "dbt/manifest.json"), expected)
+    monkeypatch.setattr(folders, "MAX_FOLDERS_MATCHED", 3)
+    scanned = folders.scan_files(spark, base, "dbt/manifest.json")
+    assert not scanned.inputFiles()
+    assert_rows(scanned, expected)
