@@ -16,6 +16,7 @@ from metamart.streaming.job import StreamJob, labelled
 
 class _MartStream(StreamJob):
     kind: type[MergedMart]
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(spark, folder)

@@ -108,3 +108,14 @@ def test_an_upload_that_comes_months_late_unites_two_bursts(spark, tmp_path):
     deliver(tmp_path / "inbox", "descriptor", [upload("a", "", 30, delay=200_000)] * 2)
     assert main(command) == 0
     assert_rows(job.read().drop("first_at", "last_at"), [("a", 1, 1, 1)])
+
+
+def test_the_state_has_no_more_partitions_than_there_are_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    job, inbox = RunPairingStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for artifact in job.artifacts:
+        deliver(inbox, artifact, [upload("a", {"metadata": {"invocation_id": "run"}})])
+    query = job.start({artifact: read_upload_stream(spark, str(inbox), artifact) for artifact in job.artifacts})
+    query.awaitTermination()
+    assert {operator.numShufflePartitions for operator in query.lastProgress.stateOperators} == {2}
+    assert_rows(job.read().select("datasource", "invocation_id"), [("a", "run")])
