@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metamart.distributed.joins import set_apart
 from metamart.operators import export
-from metamart.operators.nodes import NODE_KEY
+from metamart.operators.nodes import IS_MODEL, NODE_KEY
 from metamart.schemas import (
     MART_SCHEMAS,
     SERVED_COLUMNS,
@@ -20,7 +21,7 @@ from metamart.schemas import (
 from metamart.session import map_concurrently
 from metamart.storage.filesystem import no_rows
 from metamart.storage.marts import MartStore, MissingMart
-from metamart.storage.scratch import materialize
+from metamart.storage.scratch import materialize, scratch_scope
 from metamart.storage.serving import BATCH_SIZE, ServingStore
 from metamart.storage.table import StoredTable
 
@@ -43,7 +44,7 @@ def serving_rows(marts: MartStore) -> dict[ServingTable, DataFrame]:
         SERVED_DATASETS: export.dataset_rows(datasets),
         SERVED_SCHEMAS: export.schema_rows(schemas),
         SERVED_NODES: export.node_rows(nodes),
-        SERVED_COLUMNS: export.column_rows(columns.join(nodes.select(*NODE_KEY, "resource_type"), NODE_KEY)),
+        SERVED_COLUMNS: export.column_rows(_with_resource_type(columns, nodes)),
         SERVED_SEMANTICS: export.semantic_rows(semantics),
     }
 
@@ -55,7 +56,8 @@ def publish(marts: MartStore, serving: ServingStore, batch_size: int = BATCH_SIZ
         serving.clear(table)
 
     def load(table: ServingTable) -> None:
-        serving.load(table, export.last_write_wins(rows[table], table), batch_size)
+        with scratch_scope():
+            serving.load(table, _settled(rows[table], table), batch_size)
 
     map_concurrently(marts.spark, load, rows)
 
@@ -89,3 +91,25 @@ def publish_changes(marts: MartStore, serving: ServingStore, batch_size: int = B
 
     sent = reduce(DataFrame.union, map_concurrently(marts.spark, update, rows))
     return sent.groupBy("serving_table", "action").agg(F.count("*").alias("row_count"))
+
+
+def _with_resource_type(columns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The columns joined to their node's type. Those of a node that is listed once, as a model, need no shuffle."""
+    types = nodes.select(*NODE_KEY, "resource_type")
+    owners = columns.select(*NODE_KEY, F.lit(True).alias("is_column"))
+    is_irregular = f"count(is_column) > 0 and (count_if(is_column is null) != 1 or count_if({IS_MODEL}) != 1)"
+    irregular = (
+        owners.unionByName(types.dropna(subset=NODE_KEY), allowMissingColumns=True)
+        .groupBy(*NODE_KEY)
+        .agg(F.expr(is_irregular).alias("is_irregular"))
+        .where("is_irregular")
+    )
+    doubtful, of_models = set_apart(columns, NODE_KEY, irregular.select(F.xxhash64(*NODE_KEY)))
+    return of_models.withColumn("resource_type", F.lit("model")).unionByName(doubtful.join(types, NODE_KEY))
+
+
+def _settled(rows: DataFrame, table: ServingTable) -> DataFrame:
+    """``last_write_wins`` for stored rows, of which only those that may share their key are shuffled."""
+    repeated = rows.groupBy(F.xxhash64(table.key)).count().where("count > 1").drop("count")
+    contested, alone = set_apart(rows, [table.key], repeated)
+    return alone.union(export.last_write_wins(contested, table))

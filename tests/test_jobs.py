@@ -10,12 +10,14 @@ import pytest
 
 from metamart.analytics.report import dataset_report
 from metamart.cli import main
+from metamart.distributed import joins
+from metamart.operators import export
 from metamart.plans.build import ALL_MARTS, InvalidInput, build_catalog
 from metamart.plans.intake import quarantine_bad_uploads
 from metamart.plans.merge import MergedLinks, MergedNodes
-from metamart.plans.publish import dry_run, publish, synchronise
+from metamart.plans.publish import PUBLISHED_MARTS, dry_run, publish, synchronise
 from metamart.queries import all_queries, queries_with_sql
-from metamart.schemas import MART_SCHEMAS, SERVED_NODES, SERVED_SEMANTICS, SERVING_TABLES
+from metamart.schemas import MART_SCHEMAS, SERVED_COLUMNS, SERVED_NODES, SERVED_SEMANTICS, SERVING_TABLES
 from metamart.sources.raw import IncompleteRawLayer, RawLayer
 from metamart.sources.uploads import UploadLog, read_documents
 from metamart.storage.journal import FAILED, SUCCEEDED
@@ -211,3 +213,28 @@ def test_every_upload_is_either_accepted_or_quarantined_with_its_body(spark, odd
     for table, states in (("accepted", ("ok", "deleted")), ("quarantine", ("empty", "unreadable"))):
         stored = map(itemgetter("artifact", "upload_id", "state", "body"), stored_rows(tmp_path / table))
         assert sorted(stored) == sorted(upload for upload in uploads if upload[2] in states)
+
+
+@pytest.mark.parametrize(("max_hashes", "shuffled"), [(100, 4), (0, 5)])
+def test_a_publish_shuffles_only_rows_that_share_their_key(spark, tmp_path, monkeypatch, max_hashes, shuffled):
+    nodes = [("a", "m", "model"), ("b", "m", "model"), ("b", "m/p", "model"), ("c", "m", "seed")]
+    columns = [("a", "m", name) for name in ("x", "y", "p/q")]
+    columns += [("b", "m", "x"), ("b", "m/p", "q"), ("c", "m", "x"), ("d", "m", "x"), ("a", None, "z")]
+    stated = {"mart_nodes": ("resource_type", nodes), "mart_columns": ("column_name", columns)}
+    marts, serving = MartStore(spark, str(tmp_path / "marts")), FileServingStore(spark, str(tmp_path / "serving"))
+    for mart in PUBLISHED_MARTS:
+        name, rows = stated.get(mart, ("unused", []))
+        records = [dict(zip(("datasource", "unique_id", name), row)) for row in rows]
+        schema = MART_SCHEMAS[mart]
+        marts.replace(mart, frame(spark, [tuple(map(record.get, schema.names)) for record in records], schema))
+    counts, last_write_wins = {}, export.last_write_wins
+
+    def counting(rows, table):
+        counts[table.name] = rows.count()
+        return last_write_wins(rows, table)
+
+    monkeypatch.setattr(export, "last_write_wins", counting)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", max_hashes)
+    publish(marts, serving)
+    assert_rows(serving.read(SERVED_COLUMNS).select("id", "datasource"), [("m/x", "b"), ("m/y", "a"), ("m/p/q", "b")])
+    assert counts[SERVED_COLUMNS.name] == shuffled
