@@ -6,9 +6,10 @@ import pytest
 
 from metamart.analytics import column_lineage, join_graph
 from metamart.distributed import joins, voting
-from metamart.operators import sql_outline
+from metamart.operators import export, sql_outline
 from metamart.operators.validation import upload_states
 from metamart.queries import all_queries
+from metamart.schemas import SERVED_SCHEMAS
 from metamart.sources.uploads import UploadLog
 from metamart.storage.scratch import materialize
 from tests.support.plain import DECEMBER
@@ -163,3 +164,10 @@ def test_the_parts_of_a_datasets_models_are_gathered_in_one_shuffle(spark, plan_
     assert operators(plan_of(models.groupBy("datasource").agg({"items": "collect_list"}))).count("Exchange") == 1
     expected = [("0", "0", ["c"], True, [(2,), (5,)]), ("0", "2", ["c"], None, []), ("1", "1", ["c"], None, [])]
     assert sorted(models.collect()) == expected
+
+
+def test_settled_rows_are_compared_without_another_shuffle(spark, plan_of):
+    rows = spark.range(0, 9, 1, 2).selectExpr(*(f"string(id % 3) AS {name}" for name in SERVED_SCHEMAS.schema.names))
+    wanted = export.last_write_wins(rows, SERVED_SCHEMAS)
+    plan = plan_of(export.row_changes(materialize(rows), wanted, SERVED_SCHEMAS))
+    assert operators(plan).count("Exchange") == 2 and "row_number(), 1, Partial" in plan
