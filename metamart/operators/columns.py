@@ -120,9 +120,9 @@ def indexed_columns(
     typed = materialize(matched.withColumn("data_type", best_known_type()).drop("catalog_type"))
     # Only the node ids that need a place are sorted. Of their other columns, only the keys take part.
     lacks_index = F.isnull("catalog_index")
-    rivals = typed.join(typed.where(lacks_index).select("unique_id"), "unique_id", "left_semi")
-    keyed = rivals.select(*COLUMN_KEY, F.when(lacks_index, F.struct("*")).alias("row"))
-    numbered = number_within(keyed, "unique_id", ["column_name", "datasource"], "place").where("row is not null")
+    keyed = typed.select(*COLUMN_KEY, F.when(lacks_index, F.struct("*")).alias("row"))
+    rivals = keyed.join(typed.where(lacks_index).select("unique_id").distinct(), "unique_id", "left_semi")
+    numbered = number_within(rivals, "unique_id", ["column_name", "datasource"], "place").where("row is not null")
     placed = numbered.select(F.inline(F.array(F.col("row").withField("catalog_index", F.col("place").cast("int")))))
     indexed = typed.where("catalog_index is not null").unionByName(placed)
     return indexed.withColumnRenamed("catalog_index", "column_index")

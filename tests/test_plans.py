@@ -171,3 +171,8 @@ def test_settled_rows_are_compared_without_another_shuffle(spark, plan_of):
     wanted = export.last_write_wins(rows, SERVED_SCHEMAS)
     plan = plan_of(export.row_changes(materialize(rows), wanted, SERVED_SCHEMAS))
     assert operators(plan).count("Exchange") == 2 and "row_number(), 1, Partial" in plan
+
+
+def test_the_texts_of_columns_with_an_index_are_not_shuffled(spark, odd_tables, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(QUERIES["mart_columns"](spark, odd_tables)))
+    assert set(re.findall(r"(\w+)#", " ".join(shuffled))) == {"datasource", "unique_id", "column_name", "row"}
