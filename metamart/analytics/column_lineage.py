@@ -5,6 +5,7 @@ row that grows only with that dataset's SQL and the tables that it names. The wa
 A large dataset's published columns are shared among tasks, each of which resolves only the models that its trails meet.
 """
 
+import json
 import sys
 from collections.abc import Iterator
 from functools import cache
@@ -125,21 +126,26 @@ def _resolved(tables: DataFrame, relations: DataFrame, outlines: DataFrame) -> D
 
 
 def _in_pieces(datasets: DataFrame) -> DataFrame:
-    """Each dataset with published columns once per ``piece``, in more ``pieces`` the longer its trails can be."""
+    """Each dataset with published columns once per ``piece``, in more ``pieces`` the longer its trails can be.
+
+    Its ``models`` and the relations ``held`` are one JSON text, which takes half the space of nested rows in a shuffle.
+    """
     partitions = shuffle_partitions(datasets.sparkSession)
     pieces = F.least(F.ceil(F.col("starts") * F.size("models") / walks.PAIRS_PER_PIECE), F.lit(partitions))
+    described = F.to_json(F.struct("models", "held"), {"ignoreNullFields": "false"})
     return (
         datasets.where("starts > 0")
-        .select("datasource", "models", "held", pieces.alias("pieces"))
+        .select("datasource", described.alias("described"), pieces.alias("pieces"))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .repartition(partitions, "datasource", "piece")
     )
 
 
-def _trails(datasource: str, listed: list[dict], held: list[dict] | None, pieces: int, piece: int) -> Iterator[tuple]:
+def _trails(datasource: str, described: str, pieces: int, piece: int) -> Iterator[tuple]:
     """A breadth-first search from each published column of a piece. An own relation that is no node is a source."""
-    nodes = {node["unique_id"]: node for node in listed}
-    known = {column_flow.relation_of(entry): set(entry["column_names"]) for entry in held or ()}
+    dataset = json.loads(described)
+    nodes = {node["unique_id"]: node for node in dataset["models"]}
+    known = {column_flow.relation_of(entry): set(entry["column_names"]) for entry in dataset["held"] or ()}
     steps: dict[tuple, tuple[str | None, list[tuple]]] = {}
 
     @cache

@@ -176,3 +176,10 @@ def test_settled_rows_are_compared_without_another_shuffle(spark, plan_of):
 def test_the_texts_of_columns_with_an_index_are_not_shuffled(spark, odd_tables, plan_of):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(QUERIES["mart_columns"](spark, odd_tables)))
     assert set(re.findall(r"(\w+)#", " ".join(shuffled))) == {"datasource", "unique_id", "column_name", "row"}
+
+
+def test_a_dataset_reaches_the_walk_without_nested_values(spark):
+    models = "array(named_struct('unique_id', 'm', 'is_valid', boolean(null))) AS models"
+    datasets = spark.range(1).selectExpr("'d' AS datasource", models, "1L AS starts", "array('統') AS held")
+    [piece] = column_lineage._in_pieces(datasets).collect()
+    assert piece == ("d", '{"models":[{"unique_id":"m","is_valid":null}],"held":["統"]}', 1, 0)
