@@ -1,11 +1,13 @@
 """Marts that are brought up to date by redoing only the datasets whose documents changed."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metamart.distributed.joins import set_apart
 from metamart.operators.nodes import nodes
 from metamart.operators.search import keyed_search_entries
 from metamart.operators.semantics import link_ends, links_between, semantic_entities
@@ -65,13 +67,17 @@ class MergedMart(ABC):
             return changed
 
         def latest_of(rows: DataFrame) -> DataFrame:
-            return scope_to_registry(latest_uploads(rows, "artifact"), scope_to_registry(changed, registry))
+            # Taken one artifact at a time, the bodies are partitioned by datasource, as the join needs them.
+            wanted = scope_to_registry(changed, registry)
+            each = (latest_uploads(rows.where(F.col("artifact") == artifact)) for artifact in self.artifacts)
+            return reduce(DataFrame.union, (scope_to_registry(latest, wanted) for latest in each))
 
         if len(self.artifacts) == 1:
             # The new upload is all there is to its dataset, so no body need be kept.
             latest, recorded = latest_of(arrived), latest_of(arrived.withColumn("body", F.lit(None).cast("string")))
         else:
-            latest = recorded = materialize(latest_of(known.union(arrived)))
+            concerned, _ = set_apart(known.union(arrived), ["datasource"], changed.select(F.xxhash64("datasource")))
+            latest = recorded = materialize(latest_of(concerned))
         self._redo(changed, latest)
         self._latest.merge(recorded, remove=changed)
         return changed

@@ -8,11 +8,13 @@ from metamart.analytics import column_lineage, join_graph
 from metamart.distributed import joins, voting
 from metamart.operators import export, sql_outline
 from metamart.operators.validation import upload_states
+from metamart.plans import merge
 from metamart.queries import all_queries
 from metamart.schemas import SERVED_SCHEMAS
-from metamart.sources.uploads import UploadLog
+from metamart.sources.uploads import UPLOAD_SCHEMA, UploadLog
 from metamart.storage.scratch import materialize
 from tests.support.plain import DECEMBER
+from tests.support.tables import frame, model, upload
 
 QUERIES = all_queries()
 
@@ -183,3 +185,13 @@ def test_a_dataset_reaches_the_walk_without_nested_values(spark):
     datasets = spark.range(1).selectExpr("'d' AS datasource", models, "1L AS starts", "array('統') AS held")
     [piece] = column_lineage._in_pieces(datasets).collect()
     assert piece == ("d", '{"models":[{"unique_id":"m","is_valid":null}],"held":["統"]}', 1, 0)
+
+
+def test_a_merge_shuffles_bodies_by_datasource_alone(spark, tmp_path, plan_of, steps_of):
+    steps, mart = steps_of(merge), merge.MergedNodes(spark, str(tmp_path))
+    rows = [tuple(upload(name, {"nodes": {"m": model()}}).values()) for name in "ab"]
+    uploads = materialize(frame(spark, rows, UPLOAD_SCHEMA).selectExpr("*", "'manifest' AS artifact"))
+    mart.merge(uploads, frame(spark, [("a",), ("b",)], "datasource string"))
+    [latest] = [rows for rows, _ in steps if "body" in rows.columns]
+    assert shuffle_keys(plan_of(latest)) == {("datasource",)}
+    assert sorted(row.datasource for row in mart.table.read().collect()) == ["a", "b"]
